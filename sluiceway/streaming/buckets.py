@@ -1,0 +1,95 @@
+"""Updates to a plain Parquet table that rewrite only the part they touch."""
+
+import math
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sluiceway.storage.files import Journal
+from sluiceway.storage.warehouse import Table, Warehouse, ddl, overwrite
+
+BUCKET = "_bucket"
+BUCKET_BYTES = "spark.sluiceway.bucketBytes"
+
+_DEFAULT_BUCKET_BYTES = 1 << 30
+_MAX_BUCKETS = 1 << 14
+
+
+class StagedRewrite(NamedTuple):
+    """The number of buckets after a rewrite, and those it replaces; None stands for all."""
+
+    bucket_count: int
+    replaced: list[int] | None
+
+
+class BucketedTable:
+    """A table split into folders by a hash of its `cluster_by` columns.
+
+    A table starts as one flat folder. The number of buckets doubles, in the course of an update,
+    whenever they have outgrown `spark.sluiceway.bucketBytes`; `layout` remembers it.
+
+    Parquet has no transactions, so an update has two steps. `stage` writes the new content of the
+    touched buckets elsewhere; `publish` copies it in and can be repeated until it succeeds.
+    """
+
+    def __init__(self, warehouse: Warehouse, table: Table, layout: Journal):
+        self._spark = warehouse.spark
+        self._table = table
+        self._folder = warehouse.folder(table)
+        self._staging = warehouse.state / "staged" / table.name
+        self._layout = layout
+        self._bucket_count = layout.latest(1)
+
+    def near(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of the buckets that the keys fall in."""
+        return self._read(self._touched(keys))
+
+    def stage(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> StagedRewrite:
+        """Stage what `change` makes of the stored rows of the buckets that the keys fall in."""
+        count = max(self._bucket_count, self._needed_buckets())
+        touched = self._touched(keys) if count == self._bucket_count else None
+        rows = change(self._read(touched)).select(*self._table.stored_columns)
+        if count == 1:
+            overwrite(rows, self._staging.path)
+        else:
+            rows = rows.withColumn(BUCKET, self._bucket(count)).hint("rebalance", BUCKET)
+            overwrite(rows, self._staging.path, partition_by=BUCKET)
+        return StagedRewrite(count, touched)
+
+    def publish(self, staged: StagedRewrite) -> None:
+        rows = self._spark.read.schema(ddl(self._table.stored_columns)).parquet(self._staging.path)
+        partition_by = BUCKET if BUCKET in rows.columns else None
+        if staged.replaced is None:
+            overwrite(rows, self._folder.path, partition_by)
+        else:
+            if partition_by:
+                writer = rows.write.option("partitionOverwriteMode", "dynamic")
+                writer.parquet(self._folder.path, mode="overwrite", partitionBy=BUCKET)
+            # A dynamic overwrite passes over buckets that have lost their last row.
+            folders = {f"{BUCKET}={bucket}" for bucket in staged.replaced}
+            for name in (folders & set(self._folder.names())) - set(self._staging.names()):
+                overwrite(rows.drop(BUCKET).limit(0), (self._folder / name).path)
+        if staged.bucket_count != self._bucket_count:
+            self._layout.append(staged.bucket_count)
+            self._bucket_count = staged.bucket_count
+
+    def _read(self, buckets: list[int] | None) -> DataFrame:
+        schema = ddl({**self._table.stored_columns, BUCKET: "int"})
+        rows = self._spark.read.schema(schema).parquet(self._folder.create().path)
+        return (rows if buckets is None else rows.where(F.col(BUCKET).isin(buckets))).drop(BUCKET)
+
+    def _touched(self, keys: DataFrame) -> list[int] | None:
+        if self._bucket_count == 1:
+            return None
+        buckets = keys.select(self._bucket(self._bucket_count)).distinct()
+        return [bucket for (bucket,) in buckets.collect()]
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(*self._table.cluster_by), F.lit(count)).cast("int")
+
+    def _needed_buckets(self) -> int:
+        bucket_bytes = int(self._spark.conf.get(BUCKET_BYTES, str(_DEFAULT_BUCKET_BYTES)))
+        needed = max(self._folder.size_in_bytes() / bucket_bytes, 1)
+        return min(2 ** math.ceil(math.log2(needed)), _MAX_BUCKETS)
