@@ -23,8 +23,7 @@ _PLACEHOLDERS = ("n a", "na", "nil", "none", "null", "tbc", "unknown")
 
 _ASIDES = r'"[^"]*+"|\([^()]*+\)|[\'’]'
 _EXTENSION = r"(?:ext|x|#)\D*+\d*+\s*+\z"
-_LOCAL_NUMBER_DIGITS = 8
-_SHORTEST_NUMBER = 7
+_LOCAL_NUMBER = r"(?!(\d)\1*+\z)\d{7,8}\z"
 _FUZZY_LENGTHS = (7, 80)
 
 
@@ -56,8 +55,7 @@ def comparable_phone(contact: Column) -> Column:
     Fragments and fillers that repeat one digit give null.
     """
     digits = F.regexp_replace(_folded(contact), rf"{_EXTENSION}|\D", "")
-    local = F.right(digits, F.lit(_LOCAL_NUMBER_DIGITS))
-    return F.when((F.length(local) >= _SHORTEST_NUMBER) & ~local.rlike(r"\A(\d)\1*\z"), local)
+    return F.nullif(F.regexp_extract(digits, _LOCAL_NUMBER, 0), F.lit(""))
 
 
 def near_spellings(text: Column) -> Column:
@@ -82,4 +80,4 @@ def _words(text: Column) -> Column:
     """Plain lower-case words with single spaces between them."""
     bare = F.regexp_replace(_folded(text), rf"{_ASIDES}|\p{{InCombiningDiacriticalMarks}}", "")
     words = F.trim(F.regexp_replace(bare, r"[^\p{L}\p{M}\p{N}]+", " "))
-    return F.when(~words.isin("", *_PLACEHOLDERS), words)
+    return F.nullif(F.regexp_replace(words, rf"\A(?:{'|'.join(_PLACEHOLDERS)})\z", ""), F.lit(""))

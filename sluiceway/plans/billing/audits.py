@@ -26,6 +26,7 @@ from sluiceway.plans.billing.bills import (
     route_periods,
 )
 from sluiceway.plans.billing.tables import EXPORT_COLUMNS
+from sluiceway.session import materialize
 
 # The tariff joined the export late, so a redelivery can carry it where the original does not.
 _COMPARED_COLUMNS = [name for name in EXPORT_COLUMNS if name not in (*BILL_KEY, "tariff_code")]
@@ -69,9 +70,14 @@ def file_scorecard(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_profile(raw: DataFrame) -> DataFrame:
-    """Each account and month that has several rows, and whether their contents agree."""
+    """Each account and month that has several rows, and whether their contents agree.
+
+    Most keys occur once. Counting hashes of the keys first spares their rows the comparison.
+    """
+    rows = route_periods(raw).accepted.withColumn("key_hash", F.xxhash64(*BILL_KEY))
+    hashes = summarize(rows, ["key_hash"], copies=F.count("*")).where("copies > 1").drop("copies")
     repeated = summarize(
-        route_periods(raw).accepted,
+        rows.join(materialize(hashes, "repeated-keys"), "key_hash", "left_semi"),
         BILL_KEY,
         row_count=F.count("*"),
         file_count=F.count_distinct("_source_file"),

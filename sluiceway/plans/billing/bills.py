@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.normalize import convert_units, normalize_values
 from sluiceway.functions.numbers import parse_number
-from sluiceway.operators.joins import union_all
 from sluiceway.operators.keyed import flag_superseded, latest_per_key
 from sluiceway.operators.quality import Routed, Rules, route
 from sluiceway.operators.totals import summarize
@@ -70,10 +69,9 @@ def current_bills(raw: DataFrame) -> DataFrame:
 
 def rejected_bills(raw: DataFrame) -> DataFrame:
     """The rows with an account that `current_bills` leaves out, each with its reason."""
-    versions = flag_superseded(bill_versions(raw), BILL_KEY, BILL_ORDER)
-    duplicates = route(versions, {DUPLICATE_BILL: F.col("is_superseded")}).rejected
-    duplicates = duplicates.drop("is_superseded")
-    return union_all([duplicates, route_periods(raw).rejected.select(*duplicates.columns)])
+    rows = route_accounts(raw).accepted.select(*BILL_KEY, *BILL_ORDER)
+    rules = {**period_rules(), DUPLICATE_BILL: F.col("is_superseded")}
+    return route(flag_superseded(rows, BILL_KEY, BILL_ORDER), rules).rejected
 
 
 def consumption_summary(bills: DataFrame) -> DataFrame:

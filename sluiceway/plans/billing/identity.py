@@ -77,17 +77,16 @@ def _profiles(raw: DataFrame) -> DataFrame:
 def _match_keys(profiles: DataFrame) -> DataFrame:
     """Spellings are only listed where the equal detail leaves another account to match."""
     kinds = [
-        F.struct(F.lit(kind).alias("kind"), F.expr(equal).alias("equal"), F.col(similar).alias("similar"))
-        for kind, equal, similar in _EVIDENCE
+        F.struct(F.lit(kind).alias("kind"), F.expr(equal).alias("equal"), F.col(like).alias("like"))
+        for kind, equal, like in _EVIDENCE
     ]
     evidence = profiles.select("account_id", F.inline(F.array(*kinds))).dropna()
-    candidates = checkpoint(_shared(evidence, ["kind", "equal"]).distinct())
-    similar = F.col("similar")
-    spellings = F.when(F.col("kind") == _HOUSEHOLD, F.split(similar, " ")).otherwise(
-        near_spellings(similar)
-    )
-    spelled = candidates.withColumn("similar", F.explode(spellings))
-    return spelled.select("account_id", F.struct("kind", "equal", "similar").alias("key"))
+    evidence = evidence.withColumn("equal", F.xxhash64("kind", "equal"))
+    like = F.col("like")
+    spellings = F.when(F.col("kind") == _HOUSEHOLD, F.split(like, " ")).otherwise(near_spellings(like))
+    spelled = checkpoint(_shared(evidence, ["equal"]).distinct()).withColumn("like", F.explode(spellings))
+    key = F.struct("kind", "equal", F.xxhash64("like").alias("like"))
+    return spelled.select("account_id", key.alias("key"))
 
 
 def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,7 +1,9 @@
 """The full rebuild of an environment from its raw tables."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +20,16 @@ PUBLISHED_TABLES = BILLING_TABLES + FINANCE_TABLES
 def rebuild_all(warehouse: Warehouse) -> DataFrame:
     """Replace every validated, quarantine and summary table, and return their `inventory`.
 
-    It runs the same flows as the routine jobs, from the start, so those carry on from here.
+    It runs the same flows as the routine jobs, from the start, so those carry on from here. The
+    two domains share no table and are built side by side.
     """
-    refresh_billing(warehouse, from_scratch=True)
-    refresh_finance(warehouse, from_scratch=True)
+    with ThreadPoolExecutor() as pool:
+        builds = [
+            pool.submit(inheritable_thread_target(warehouse.spark)(refresh), warehouse, from_scratch=True)
+            for refresh in (refresh_billing, refresh_finance)
+        ]
+    for build in builds:
+        build.result()
     return inventory(warehouse, PUBLISHED_TABLES)
 
 

@@ -1,95 +1,124 @@
 """What a described piece of work usually costs."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.operators.totals import summarize
 from sluiceway.session import checkpoint
 
 # The model learns from work completed before this day and is applied from it on.
-FIRST_SCORED_DAY = date(2024, 10, 1)
+FIRST_SCORED_DAY = "2024-10-01"
 
-# The commonest terms get a weight. The limit keeps the normal equations small at any scale.
-_MAX_TERMS = 500
+_MAX_TERMS = 200
 _MIN_ORDERS_PER_TERM = 3
+# The share of the variance of log cost that a term must explain by itself to get a weight.
+_MIN_EXPLAINED = 2e-4
 # Each weight is pulled towards zero as if this many more orders had shown it to have no effect.
-_PRIOR_ORDERS = 0.1
-# Orders further from the previous fit than this, in natural logarithms, sit out the next.
-_OUTLIER_LIMITS = (1.5, 0.75)
+_PRIOR_ORDERS = 0.2
+# Kinds of work further than this from the first fit, in natural logarithms, barely count in the
+# second.
+_OUTLIER_DISTANCE = 1.0
+_OUTLIER_WEIGHT = 1e-3
 
 
 @dataclass(frozen=True)
 class CostModel:
-    """A cost is a base amount times a factor for each word, the zone and the contractor.
+    """Log cost is an intercept plus a weight per known term, kept within the range learned from.
 
-    Predictions stay within `log_range`, the logarithms of the least and greatest cost learned
-    from. Without a regression, for lack of orders, all of them are its one value.
+    A term is a word of the description, the zone or the contractor.
     """
 
+    intercept: float
+    weights: Mapping[str, float]
     log_range: tuple[float, float]
-    vectorizer: CountVectorizerModel | None = None
-    regression: LinearRegressionModel | None = None
 
-    def predict(self, work_orders: DataFrame) -> DataFrame:
-        """The work orders with `expected_cost_sgd`, which is positive also for unknown work."""
+    def expected_cost(self) -> Column:
+        """A work order's usual cost, which is positive also for work never seen before."""
+        terms, weights = F.lit(list(self.weights)), F.lit(list(self.weights.values()))
+        weight_of = F.map_from_arrays(terms.cast("array<string>"), weights.cast("array<double>"))
+        known = F.array_intersect(_terms(), F.map_keys(weight_of))
+        log_cost = F.aggregate(known, F.lit(self.intercept), lambda total, term: total + weight_of[term])
         low, high = map(F.lit, self.log_range)
-        if self.regression is None:
-            return work_orders.withColumn("expected_cost_sgd", F.exp(low))
-        scored = self.regression.transform(self.vectorizer.transform(_with_terms(work_orders)))
-        expected = F.exp(F.least(F.greatest("prediction", low), high))
-        return scored.select(*work_orders.columns, expected.alias("expected_cost_sgd"))
+        return F.exp(F.least(F.greatest(log_cost, low), high))
 
 
-def expected_costs(work_orders: DataFrame, first_scored: date = FIRST_SCORED_DAY) -> DataFrame:
+def expected_costs(work_orders: DataFrame, first_scored: str = FIRST_SCORED_DAY) -> DataFrame:
     """Each charged work order from `first_scored` on, beside what earlier ones suggest it costs."""
     charged = work_orders.where("cost_sgd > 0")
-    is_scored = F.col("completion_date") >= F.lit(first_scored.isoformat()).cast("date")
-    scored = fit_cost_model(charged.where(~is_scored)).predict(charged.where(is_scored))
-    return scored.select(
-        "contractor_id", "work_order_id", "completion_date", "cost_sgd", "expected_cost_sgd"
+    is_scored = F.col("completion_date") >= F.lit(first_scored).cast("date")
+    model = fit_cost_model(charged.where(~is_scored))
+    return charged.where(is_scored).select(
+        "contractor_id",
+        "work_order_id",
+        "completion_date",
+        "cost_sgd",
+        model.expected_cost().alias("expected_cost_sgd"),
     )
 
 
 def fit_cost_model(work_orders: DataFrame) -> CostModel:
     """A ridge regression of log cost on terms, over work orders with a positive cost.
 
-    Misread costs, such as 1 for `$1,234.50`, are off by orders of magnitude and would drag least
-    squares along. So the regression is refitted without the orders that it explains worst.
+    Orders with the same telling terms are one kind of work, and the regression sees each kind
+    once, at its median cost. That makes it cheap at any scale, and keeps misread costs, such as 1
+    for `$1,234.50`, from dragging it along. A second fit discounts rare kinds that are far off.
     """
-    orders = checkpoint(_with_terms(work_orders).select("terms", F.log("cost_sgd").alias("label")))
-    count, low, median, high = orders.agg(
-        F.count("*"), F.min("label"), F.percentile_approx("label", 0.5), F.max("label")
+    orders = checkpoint(work_orders.select(_terms().alias("terms"), F.log("cost_sgd").alias("label")))
+    median = F.percentile_approx("label", 0.5, 1000)
+    overall = summarize(
+        orders,
+        [],
+        orders=F.count("*"),
+        mean=F.avg("label"),
+        variance=F.var_pop("label"),
+        low=F.min("label"),
+        median=median,
+        high=F.max("label"),
     ).first()
-    vocabulary = _vocabulary(orders)
-    if not vocabulary or low == high:
-        return CostModel((median or 0.0,) * 2)
-
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    features = vectorizer.transform(orders)
-    ridge = LinearRegression(solver="normal", regParam=_PRIOR_ORDERS / count, standardization=False)
-    regression = ridge.fit(features)
-    for limit in _OUTLIER_LIMITS:
-        error = F.abs(F.col("label") - F.col("prediction"))
-        typical = regression.transform(features).where(error < limit).drop("prediction")
-        (varies,) = typical.agg(F.min("label") < F.max("label")).first()
-        if varies:
-            regression = ridge.fit(typical)
-    return CostModel((low, high), vectorizer, regression)
-
-
-def _with_terms(work_orders: DataFrame) -> DataFrame:
+    if not overall.orders:
+        return CostModel(0.0, {}, (0.0, 0.0))
+    log_range = (overall.low, overall.high)
+    terms = _telling_terms(orders, overall.mean, overall.orders * overall.variance)
+    if not terms or overall.low == overall.high:
+        return CostModel(overall.median, {}, log_range)
+
+    kind = F.sort_array(F.array_intersect("terms", F.lit(terms)))
+    kinds = summarize(orders.withColumn("terms", kind), ["terms"], label=median, weight=F.count("*"))
+    kinds = checkpoint(CountVectorizerModel.from_vocabulary(terms, "terms", "features").transform(kinds))
+    ridge = LinearRegression(
+        solver="normal",
+        weightCol="weight",
+        regParam=_PRIOR_ORDERS / overall.orders,
+        standardization=False,
+    )
+    is_outlier = F.abs(F.col("label") - F.col("prediction")) > _OUTLIER_DISTANCE
+    weight = F.col("weight") * F.when(is_outlier, _OUTLIER_WEIGHT).otherwise(1.0)
+    fit = ridge.fit(ridge.fit(kinds).transform(kinds).withColumn("weight", weight).drop("prediction"))
+    weights = dict(zip(terms, map(float, fit.coefficients.toArray()), strict=True))
+    return CostModel(fit.intercept, weights, log_range)
+
+
+def _terms() -> Column:
     words = F.regexp_extract_all(F.lower("description"), F.lit(r"\p{L}+"), 0)
-    context = F.array(*(F.concat(F.lit(f"{name}="), name) for name in ("zone", "contractor_id")))
-    terms = F.array_union(F.coalesce(words, F.array()), F.array_compact(context))
-    return work_orders.withColumn("terms", terms)
+    context = [F.concat_ws("=", F.lit(f"[{name}]"), name) for name in ("zone", "contractor_id")]
+    return F.array_union(F.coalesce(words, F.array()), F.array(*context))
 
 
-def _vocabulary(orders: DataFrame) -> list[str]:
-    terms = summarize(orders.select(F.explode("terms").alias("term")), ["term"], orders=F.count("*"))
-    common = terms.where(F.col("orders") >= _MIN_ORDERS_PER_TERM).orderBy(F.desc("orders"), "term")
-    return [row["term"] for row in common.take(_MAX_TERMS)]
+def _telling_terms(orders: DataFrame, mean: float, sum_of_squares: float) -> list[str]:
+    """The terms whose orders cost most distinctly more or less than the others."""
+    terms = summarize(
+        orders.select(F.explode("terms").alias("term"), "label"),
+        ["term"],
+        orders=F.count("*"),
+        explained=F.count("*") * (F.avg("label") - mean) ** 2,
+    )
+    telling = terms.where(
+        (F.col("orders") >= _MIN_ORDERS_PER_TERM)
+        & (F.col("explained") > _MIN_EXPLAINED * sum_of_squares)
+    )
+    return [row["term"] for row in telling.orderBy(F.desc("explained"), "term").take(_MAX_TERMS)]

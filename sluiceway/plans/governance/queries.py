@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sluiceway.operators.joins import union_all
 from sluiceway.plans.billing.jobs import refresh_billing
 from sluiceway.plans.billing.tables import PERSONAL_COLUMNS, PII_CUSTOMER
-from sluiceway.plans.finance.jobs import refresh_finance
+from sluiceway.plans.company.rebuild import rebuild_all
 from sluiceway.plans.governance.access import Reader, access_report
 from sluiceway.plans.governance.policy import AUDIENCES
 from sluiceway.plans.governance.views import set_up_governance
@@ -29,8 +29,7 @@ def governance_setup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def reader_access_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:
     """What readers in no group, in each one and in two at once get from every table."""
     warehouse = Warehouse.scratch(spark, history=data_dir)
-    refresh_billing(warehouse)
-    refresh_finance(warehouse)
+    rebuild_all(warehouse)
     tables = set_up_governance(warehouse)
     memberships = [[], *([audience.name] for audience in AUDIENCES), ["analyst", "pii_reader"]]
     return access_report([Reader(warehouse, groups) for groups in memberships], tables)

@@ -1,10 +1,9 @@
 """Schemas inferred from JSON text, and how they grow from one landing run to the next."""
 
 import re
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -17,6 +16,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from sluiceway.session import overriding
+
 # Keys that differ in case are different keys, and a repeated key is valid JSON.
 _INFERENCE_SETTINGS = {
     "spark.sql.caseSensitive": "true",
@@ -32,7 +33,7 @@ def infer_json_schema(objects: DataFrame, column: str) -> StructType:
 
     A field that is only ever null has the type void, so that a later run can still settle it.
     """
-    with _settings(objects.sparkSession, _INFERENCE_SETTINGS):
+    with overriding(objects.sparkSession, _INFERENCE_SETTINGS):
         (merged,) = objects.agg(F.schema_of_variant_agg(F.try_parse_json(column))).first()
     schema = DataType.fromDDL(
         _FIELD_NAME_OR_TYPE.sub(lambda found: _TABLE_TYPES.get(found[1], found[0]), merged)
@@ -110,15 +111,3 @@ def _fields(kind: DataType | None) -> dict[str, DataType]:
 
 def _element(kind: DataType) -> DataType:
     return kind.elementType if isinstance(kind, ArrayType) else NullType()
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
