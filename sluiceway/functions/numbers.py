@@ -5,8 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain cast would also take NaN, Infinity, 1d and hexadecimal floats.
-_DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+# A cast alone would also take NaN, Infinity, 1d, hexadecimal floats and outer tabs.
+_DECIMAL_CHARACTERS = "0123456789.-+eE "
 _FIRST_RUN = r"[\d.]+"
 _SOLE_AMOUNT = r"\A\D*?(-?(?<![.,])(?:\d{1,3}(?:,\d{3})++|\d++)(?:\.\d++)?)(?![.,])\D*+\z"
 _THOUSANDS_COMMA = r",(?=\d{3}(?!\d))"
@@ -18,7 +18,8 @@ _DECORATIONS = ("approx.", "SGD", "S$", "$", " ")
 def parse_number(text: Column) -> Column:
     """A finite decimal with optional sign, exponent and outer spaces."""
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < math.inf), number)
+    is_plain = F.ltrim(text, F.lit(_DECIMAL_CHARACTERS)) == ""
+    return F.when(is_plain & (F.abs(number) < math.inf), number)
 
 
 def first_number(text: Column) -> Column:

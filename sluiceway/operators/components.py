@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sluiceway.operators.joins import join_by
 from sluiceway.operators.totals import summarize, with_group_totals
 from sluiceway.session import checkpoint, materialize
+from sluiceway.settings import EDGES_PER_TASK
 
 
 def linked_groups(links: DataFrame, member: str, token: str) -> DataFrame:
@@ -19,13 +20,13 @@ def linked_groups(links: DataFrame, member: str, token: str) -> DataFrame:
     """
     links = links.select(F.col(member).alias("node"), F.col(token).alias("token"))
     held = links.where("token IS NOT NULL")
-    shared = summarize(held, ["token"], other=F.min("node"), last=F.max("node")).where("other < last")
-    edges = join_by(held, shared, ["token"]).where("node <> other").select("node", "other")
+    holders = summarize(held, ["token"], other=F.min("node"), last=F.max("node"))
+    edges = join_by(held, holders.where("other < last"), ["token"]).where("node <> other")
 
-    linked = with_group_totals(
-        _label_components(edges), ["label"], group_id=F.min("node"), group_size=F.count("*")
-    )
-    return links.select("node").distinct().join(linked, "node", "left").select(
+    labels = _label_components(edges.select("node", "other"))
+    linked = with_group_totals(labels, ["label"], group_id=F.min("node"), group_size=F.count("*"))
+    members = links.select("node").distinct()
+    return members.join(linked, "node", "left").select(
         F.col("node").alias(member),
         F.coalesce("group_id", "node").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -38,19 +39,19 @@ def _label_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). In each pass every node merges into the neighbour, itself included, with the
     lowest hash. A constant share of the nodes is expected to go each time, whatever the shape of
-    the graph, so a chain of n nodes takes on the order of log n ever smaller passes.
+    the graph. The last passes would be all overhead, so once a count shows that few edges are
+    left, a union-find settles those.
     """
     merges = []
     edges = materialize(edges, "edges")
-    while not edges.isEmpty():
+    while edges.count() > EDGES_PER_TASK.of(edges.sparkSession):
         merges.append(checkpoint(_lowest_neighbours(edges, seed=len(merges))))
         edges = materialize(_contract(edges, merges[-1]), "edges")
 
-    labels = merges.pop() if merges else edges.toDF("node", "label")
+    labels = _union_find(edges)
     for earlier in reversed(merges):
-        labels = earlier.join(labels.toDF("label", "final"), "label", "left").select(
-            "node", F.coalesce("final", "label").alias("label")
-        )
+        relabelled = join_by(earlier, labels.toDF("label", "final"), ["label"], "left")
+        labels = relabelled.select("node", F.coalesce("final", "label").alias("label"))
     return checkpoint(labels)
 
 
@@ -59,11 +60,40 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("label"))
         for end in ("node", "other")
     ]
-    offers = edges.select(F.explode(F.array("node", "other")).alias("node"), F.least(*ends).alias("end"))
+    offers = edges.select(
+        F.explode(F.array("node", "other")).alias("node"), F.least(*ends).alias("end")
+    )
     return summarize(offers, ["node"], label=F.min("end")["label"])
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The edges between the nodes that remain after merging, each once."""
     moved = edges.join(merged.toDF("node", "a"), "node").join(merged.toDF("other", "b"), "other")
-    return moved.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct()
+    between = moved.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
+    return between.distinct()
+
+
+def _union_find(few_edges: DataFrame) -> DataFrame:
+    """The labels of a graph that is known to be small enough for one task."""
+
+    # Defined here so that it is sent to the executors whole, and they need not have this package.
+    def label(batches):
+        import pyarrow as pa
+
+        parents = {}
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            kind = batch["node"].type
+            for node, other in zip(*batch.to_pydict().values(), strict=True):
+                parents[root(node)] = root(other)
+        if parents:
+            columns = {"node": list(parents), "label": [root(node) for node in parents]}
+            yield pa.record_batch({name: pa.array(nodes, kind) for name, nodes in columns.items()})
+
+    return few_edges.coalesce(1).mapInArrow(label, few_edges.toDF("node", "label").schema)

@@ -2,50 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.functions.dates import utc_date
+from sluiceway.operators.groups import Groups
 
 
-def validity_intervals(
-    observations: DataFrame, keys: Sequence[str], time: str, attributes: Sequence[str]
-) -> DataFrame:
+def validity_intervals(observations: Groups, time: str, attributes: Sequence[str]) -> DataFrame:
     """One row per stretch of time over which a key's attributes stayed the same.
 
     `valid_to` is exclusive, and null for the current stretch. Null attributes equal each other.
     A key must have at most one observation per instant.
-
-    Stretches are found day by day, and only the first and last of each day are then compared
-    across days. So the task that sees all of a key's timeline gets two rows per day at most.
     """
-    state, valid_from, valid_to = F.col("_state"), F.col("valid_from"), F.col("valid_to")
-    timeline = observations.select(
-        *keys,
-        F.col(time).alias("valid_from"),
-        F.struct(*attributes).alias("_state"),
-        utc_date(F.col(time)).alias("_day"),
-    )
-
-    day = Window.partitionBy(*keys, "_day").orderBy("valid_from")
-    opens_day = F.col("_before").isNull()
-    daily = (
-        timeline.withColumn("_before", F.lag(state).over(day))
-        .where(~state.eqNullSafe(F.col("_before")))
-        .withColumns({"_opens_day": opens_day, "valid_to": F.lead(valid_from).over(day)})
-    )
-
-    # Stretches in the middle of a day are final and stay in their day's partition.
-    opens_day = F.col("_opens_day")
-    daily = daily.withColumn("_day", F.when(~opens_day & valid_to.isNotNull(), F.col("_day")))
-    backwards = Window.partitionBy(*keys, "_day").orderBy(valid_from.desc())
-    continues = opens_day & state.eqNullSafe(F.lead(state).over(backwards))
-    next_change = F.min(F.when(F.col("_continues"), valid_to).otherwise(valid_from)).over(
-        backwards.rowsBetween(Window.unboundedPreceding, -1)
+    instant, state = F.col(time), F.struct(*attributes)
+    observed = F.struct(instant, state.alias("state"))
+    changes = (
+        observations.with_running("_previous", F.max, observed, order=instant)
+        .where(~state.eqNullSafe(F.col("_previous.state")))
+        .with_running("valid_to", F.min, instant, order=instant.desc())
     )
-    return (
-        daily.withColumn("_continues", continues)
-        .withColumn("valid_to", F.coalesce(valid_to, next_change))
-        .where("NOT _continues")
-        .select(*keys, "valid_from", "valid_to", "_state.*")
+    return changes.rows().select(
+        *observations.keys, instant.alias("valid_from"), "valid_to", *attributes
     )

@@ -6,12 +6,12 @@ settle ties, so the outcome never depends on input order or partitioning.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluiceway.operators.hot_keys import split_hot_keys
 
-def _ranking(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
-    return [*order, *(name for name in rows.columns if name not in (*keys, *order))]
+SUPERSEDED = "is_superseded"
 
 
 def latest_per_key(
@@ -27,16 +27,31 @@ def latest_per_key(
     return rows.groupBy(*keys).agg(latest, *counts.values()).select(*columns, *counts)
 
 
-def flag_superseded(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str = "is_superseded"
-) -> DataFrame:
-    """All rows, flagged unless `latest_per_key` keeps them. Of identical rows one is kept.
+def flag_superseded(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """All rows, with `is_superseded` unless `latest_per_key` keeps them. Of copies one is kept.
 
-    A window over the key would sort a hot key in one task. Instead a key's rows first compete in
-    heats, one per input partition, and only the winners of the heats meet in the final.
+    Ordinary keys are ranked in one window. That would sort a hot key in one task, so its rows
+    first compete in heats, one per input partition, and only the winners meet in a final.
     """
     greatest_first = [F.desc(name) for name in _ranking(rows, keys, order)]
-    lost = F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(*greatest_first)) > 1
-    heats = rows.withColumn("_heat", F.spark_partition_id()).withColumn(flag, lost)
-    final = heats.withColumn("_heat", F.when(F.col(flag), F.col("_heat")))
-    return final.withColumn(flag, F.col(flag) | lost).drop("_heat")
+
+    def loses_within(*group: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*group).orderBy(*greatest_first)) > 1
+
+    ordinary, hot = split_hot_keys(rows, keys)
+    flagged = ordinary.withColumn(SUPERSEDED, loses_within(*keys))
+    if hot is None:
+        return flagged
+
+    has_lost = F.col(SUPERSEDED)
+    hot = (
+        hot.withColumn("_heat", F.spark_partition_id())
+        .withColumn(SUPERSEDED, loses_within(*keys, "_heat"))
+        .withColumn("_heat", F.when(has_lost, F.col("_heat")))
+        .withColumn(SUPERSEDED, has_lost | loses_within(*keys, "_heat"))
+    )
+    return flagged.unionByName(hot.drop("_heat"))
+
+
+def _ranking(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
+    return [*order, *(name for name in rows.columns if name not in (*keys, *order))]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.normalize import has_text
 from sluiceway.operators.components import linked_groups
+from sluiceway.operators.groups import Groups
 from sluiceway.operators.history import validity_intervals
 from sluiceway.operators.joins import join_by
 from sluiceway.operators.keyed import latest_per_key
@@ -39,8 +40,12 @@ def current_accounts(raw: DataFrame) -> DataFrame:
 
 def account_timeline(raw: DataFrame) -> DataFrame:
     """What `current_accounts` showed at any time, with `valid_from` and `valid_to`."""
-    states = latest_per_key(account_versions(raw), ["account_id", "_ingest_ts"], _ORDER[1:])
-    return validity_intervals(states, ["account_id"], "_ingest_ts", _ATTRIBUTES)
+
+    def one_per_landing(versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, ["account_id", "_ingest_ts"], _ORDER[1:])
+
+    states = Groups.of(account_versions(raw), ["account_id"], reduce=one_per_landing)
+    return validity_intervals(states, "_ingest_ts", _ATTRIBUTES)
 
 
 def meter_groups(raw: DataFrame) -> DataFrame:

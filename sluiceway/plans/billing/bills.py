@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.normalize import convert_units, normalize_values
 from sluiceway.functions.numbers import parse_number
-from sluiceway.operators.keyed import flag_superseded, latest_per_key
-from sluiceway.operators.quality import Routed, Rules, route
+from sluiceway.operators.groups import Groups
+from sluiceway.operators.keyed import SUPERSEDED, flag_superseded, latest_per_key
+from sluiceway.operators.quality import Routed, Rules, label_first_failure, route
 from sluiceway.operators.totals import summarize
 from sluiceway.plans.billing.accounts import route_accounts
 from sluiceway.plans.billing.personal import CONTACT_MASK
@@ -49,29 +50,42 @@ def route_periods(raw: DataFrame) -> Routed:
     return route(route_accounts(raw).accepted, period_rules())
 
 
+def bill_candidates(raw: DataFrame) -> DataFrame:
+    """The billing columns of every row that names an account."""
+    return route_accounts(raw).accepted.select(*BILL_KEY, *BILL_ORDER)
+
+
 def bill_versions(raw: DataFrame) -> DataFrame:
     """The billing columns of every row that names an account and a month."""
     return route_periods(raw).accepted.select(*BILL_KEY, *BILL_ORDER)
 
 
-def current_bills(raw: DataFrame) -> DataFrame:
-    """The winning version of each bill, with its status and reading in standard form."""
+def label_bills(candidates: DataFrame) -> DataFrame:
+    """Every candidate, with a `_dq_reason` if it has no month or loses to another version."""
+    rules = {**period_rules(), DUPLICATE_BILL: F.col(SUPERSEDED)}
+    ranked = flag_superseded(candidates, BILL_KEY, BILL_ORDER)
+    return label_first_failure(ranked, rules).drop(SUPERSEDED)
+
+
+def standardize(versions: DataFrame) -> DataFrame:
+    """The rows with their status and reading in standard form, and negative readings flagged."""
     reading = convert_units(
         parse_number(F.col("consumption_value")), F.col("consumption_unit"), UNITS_PER_M3
     )
     status = normalize_values(F.col("payment_status"), STATUS_SPELLINGS, default=OVERDUE)
-    return (
-        latest_per_key(bill_versions(raw), BILL_KEY, BILL_ORDER)
-        .withColumns({"payment_status_clean": status, "consumption_value_m3": reading})
-        .withColumn("is_suspect_reading", F.col("consumption_value_m3") < 0)
-    )
+    standard = {"payment_status_clean": status, "consumption_value_m3": reading}
+    is_suspect = F.col("consumption_value_m3") < 0
+    return versions.withColumns(standard).withColumn("is_suspect_reading", is_suspect)
+
+
+def current_bills(raw: DataFrame) -> DataFrame:
+    """The winning version of each bill, in standard form."""
+    return standardize(latest_per_key(bill_versions(raw), BILL_KEY, BILL_ORDER))
 
 
-def rejected_bills(raw: DataFrame) -> DataFrame:
-    """The rows with an account that `current_bills` leaves out, each with its reason."""
-    rows = route_accounts(raw).accepted.select(*BILL_KEY, *BILL_ORDER)
-    rules = {**period_rules(), DUPLICATE_BILL: F.col("is_superseded")}
-    return route(flag_superseded(rows, BILL_KEY, BILL_ORDER), rules).rejected
+def bills_by_account(raw: DataFrame) -> Groups:
+    """`current_bills`, grouped for the reports that compare an account's bills with each other."""
+    return Groups.of(bill_versions(raw), ["account_id"], reduce=current_bills)
 
 
 def consumption_summary(bills: DataFrame) -> DataFrame:

@@ -1,64 +1,88 @@
 """The streams that keep the billing tables current as raw rows arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
-from sluiceway.plans.billing import accounts, audits, bills, personal
-from sluiceway.plans.billing.bills import BILL_KEY, BILL_ORDER
-from sluiceway.plans.billing.tables import (
-    BILLING_QUALITY_DAILY,
-    BILLING_TRANSACTION,
-    DIM_CUSTOMER_ACCOUNT,
-    FCT_CONSUMPTION_BILLING,
-    PII_CUSTOMER,
-    REJECT_BILLING_TRANSACTION,
-    REJECT_CUSTOMER_RAW,
-)
+from sluiceway.operators.quality import accepted, rejected
+from sluiceway.plans.billing import accounts, audits, bills, personal, tables
+from sluiceway.plans.billing.bills import BILL_KEY
 from sluiceway.storage.warehouse import Table
 from sluiceway.streaming.flows import Flow, Increment, appending, merging
 
 
 def billing_flows(raw: DataFrame) -> list[Flow]:
     """The flows behind all tables of the billing job. Each reads only the columns it needs."""
-    return [bill_flow(raw), account_flow(raw), personal_flow(raw)]
+    return [
+        with_summary(bill_routing_flow(raw)),
+        missing_account_flow(raw),
+        account_flow(raw),
+        personal_flow(raw),
+    ]
 
 
 def account_flow(raw: DataFrame) -> Flow:
-    steps = {DIM_CUSTOMER_ACCOUNT: merging(accounts.current_accounts)}
+    """Upserts the account dimension."""
+    steps = {tables.DIM_CUSTOMER_ACCOUNT: merging(accounts.current_accounts)}
     return Flow("accounts", accounts.account_versions(raw), steps)
 
 
+def missing_account_flow(raw: DataFrame) -> Flow:
+    """Quarantines the rows that name no account."""
+    rows = accounts.route_accounts(raw).rejected
+    kept = rows.select(*tables.REJECT_CUSTOMER_RAW.stored_columns)
+    return Flow("missing_accounts", kept, {tables.REJECT_CUSTOMER_RAW: appending()})
+
+
 def personal_flow(raw: DataFrame) -> Flow:
-    steps = {PII_CUSTOMER: merging(personal.current_details)}
+    """Upserts the personal table. No other flow reads the personal columns."""
+    steps = {tables.PII_CUSTOMER: merging(personal.current_details)}
     return Flow("personal_details", personal.personal_versions(raw), steps)
 
 
 def quality_flow(raw: DataFrame) -> Flow:
-    """The stored counts are the only state, so no watermark is needed and no row is too late."""
-    steps = {BILLING_QUALITY_DAILY: merging(audits.daily_breaches)}
+    """Counts broken rules. The stored counts are the only state, so no row is ever too late."""
+    steps = {tables.BILLING_QUALITY_DAILY: merging(audits.daily_breaches)}
     return Flow("billing_quality", audits.rule_breaches(raw), steps)
 
 
-def bill_flow(raw: DataFrame, quarantines: bool = True, summary: bool = True) -> Flow:
-    """Keeps the billing fact current and, unless told otherwise, its quarantines and summary."""
-    steps = {}
-    if quarantines:
-        steps[REJECT_CUSTOMER_RAW] = appending(lambda rows: accounts.route_accounts(rows).rejected)
-        steps[REJECT_BILLING_TRANSACTION] = _quarantine_losing_bills
-    steps[BILLING_TRANSACTION] = merging(bills.current_bills, bills.bill_versions)
-    if summary:
-        steps[FCT_CONSUMPTION_BILLING] = _refresh_summary
-    return Flow("bills", raw.select(*BILL_KEY, *BILL_ORDER, "meter_id"), steps)
+def bill_routing_flow(raw: DataFrame) -> Flow:
+    """Upserts the billing fact, and quarantines the rows that fail and the bills they displace."""
+    steps = {
+        tables.REJECT_BILLING_TRANSACTION: _quarantine_losers,
+        tables.BILLING_TRANSACTION: _upsert_winners,
+    }
+    return Flow("bills", bills.bill_candidates(raw), steps)
+
+
+def bill_flow(raw: DataFrame) -> Flow:
+    """Upserts the billing fact and keeps no quarantine. Run it instead of `bill_routing_flow`."""
+    steps = {tables.BILLING_TRANSACTION: merging(bills.current_bills)}
+    return Flow("bills", bills.bill_versions(raw), steps)
+
 
+def with_summary(flow: Flow) -> Flow:
+    """A flow that upserts the billing fact, extended to keep the zone and month summary too."""
+    return replace(flow, steps={**flow.steps, tables.FCT_CONSUMPTION_BILLING: _refresh_summary})
 
-def _quarantine_losing_bills(increment: Increment, table: Table) -> None:
+
+def _contest(increment: Increment) -> DataFrame:
+    """The new rows and the stored bills that they compete with, each accepted or with a reason."""
+    return bills.label_bills(increment.with_rivals(tables.BILLING_TRANSACTION, BILL_KEY))
+
+
+def _quarantine_losers(increment: Increment, table: Table) -> None:
     """Runs before the upsert, while the fact still holds the bills that corrections displace."""
-    rows = increment.rows.select(*BILL_KEY, *BILL_ORDER)
-    contenders = increment.with_rivals(BILLING_TRANSACTION, rows, BILL_KEY)
-    increment.append(table, bills.rejected_bills(contenders))
+    increment.append(table, rejected(increment.shared(_contest)))
+
+
+def _upsert_winners(increment: Increment, table: Table) -> None:
+    winners = accepted(increment.shared(_contest))
+    increment.replace_groups(table, winners.select(*BILL_KEY), bills.standardize(winners))
 
 
 def _refresh_summary(increment: Increment, table: Table) -> None:
     """Sums the touched months afresh: subtracting displaced bills would let errors build up."""
-    months = bills.bill_versions(increment.rows).select("billing_period").distinct()
-    totals = bills.consumption_summary(increment.lookup(BILLING_TRANSACTION, months))
+    months = increment.keys("billing_period")
+    totals = bills.consumption_summary(increment.lookup(tables.BILLING_TRANSACTION, months))
     increment.replace_groups(table, months, totals)

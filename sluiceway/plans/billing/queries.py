@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.operators.joins import union_all
 from sluiceway.operators.profiling import frequent_values, profile_columns
-from sluiceway.operators.quality import ACCEPTED, REASON, REJECTED_AT
+from sluiceway.operators.quality import ACCEPTED, REASON, REJECTED_AT, rejected
 from sluiceway.plans.billing import (
     accounts,
     audits,
@@ -71,7 +71,7 @@ def consumption_expectation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_billing_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine for rows that name no month or lose to another of their account and month."""
-    rows = bills.rejected_bills(_raw(spark, data_dir))
+    rows = rejected(bills.label_bills(bills.bill_candidates(_raw(spark, data_dir))))
     stored = Warehouse.scratch(spark).replace(tables.REJECT_BILLING_TRANSACTION, rows)
     return stored.drop(REJECTED_AT)
 
@@ -95,8 +95,13 @@ def pii_merge_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_billing_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row with its outcome, from a fact and quarantines that a stream keeps current."""
-    warehouse = _run(spark, flows.bill_flow(_stream(spark, data_dir), summary=False))
-    routed = (tables.BILLING_TRANSACTION, tables.REJECT_CUSTOMER_RAW, tables.REJECT_BILLING_TRANSACTION)
+    raw = _stream(spark, data_dir)
+    warehouse = _run(spark, flows.bill_routing_flow(raw), flows.missing_account_flow(raw))
+    routed = (
+        tables.BILLING_TRANSACTION,
+        tables.REJECT_CUSTOMER_RAW,
+        tables.REJECT_BILLING_TRANSACTION,
+    )
     return union_all(warehouse.read(table, bookkeeping=True) for table in routed).select(
         *bills.BILL_KEY,
         "service_zone",
@@ -108,7 +113,7 @@ def stream_billing_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_consumption_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone and month summary as a stream keeps it, withdrawing bills that are corrected."""
-    flow = flows.bill_flow(_stream(spark, data_dir), quarantines=False)
+    flow = flows.with_summary(flows.bill_flow(_stream(spark, data_dir)))
     return _run(spark, flow).read(tables.FCT_CONSUMPTION_BILLING)
 
 
@@ -175,12 +180,12 @@ def overdue_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspect_reading_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative readings, each beside the account's last sound reading."""
-    return readings.suspect_readings(_bills(spark, data_dir))
+    return readings.suspect_readings(bills.bills_by_account(_raw(spark, data_dir)))
 
 
 def consumption_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings above three times the account's median: likely leaks and unit errors."""
-    return readings.consumption_spikes(_bills(spark, data_dir))
+    return readings.consumption_spikes(bills.bills_by_account(_raw(spark, data_dir)))
 
 
 def approx_consumption_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,7 +231,7 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_raw(spark, data_dir, tables.BILLING_RAW)
 
 
-def _run(spark: SparkSession, flow: Flow) -> Warehouse:
+def _run(spark: SparkSession, *streams: Flow) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    run_flows(warehouse, [flow])
+    run_flows(warehouse, streams)
     return warehouse

@@ -1,12 +1,9 @@
-"""Meter readings that deserve a second look, and the figures to judge them by.
+"""Meter readings that deserve a second look, and the figures to judge them by."""
 
-The windows here run over bills, not raw rows: however many rows an account has, it has one bill
-per month.
-"""
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.operators.groups import Groups
 from sluiceway.operators.totals import summarize
 
 _BILL_COLUMNS = ("account_id", "billing_period", "service_zone", "consumption_value_m3")
@@ -15,37 +12,34 @@ _QUANTILES = {"p50_m3": 0.5, "p90_m3": 0.9, "p99_m3": 0.99}
 _TOLERANCE_M3 = 1e-6
 
 
-def suspect_readings(bills: DataFrame) -> DataFrame:
+def suspect_readings(account_bills: Groups) -> DataFrame:
     """Each negative reading beside the account's last sound reading before it."""
-    suspect = F.col("is_suspect_reading")
-    account = Window.partitionBy("account_id").orderBy("billing_period")
-    earlier = account.rowsBetween(Window.unboundedPreceding, -1)
-    whole = account.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    previous = {"previous_period": "billing_period", "previous_m3": "consumption_value_m3"}
-    compared = bills.select(
+    is_suspect = F.col("is_suspect_reading")
+    sound = F.when(~is_suspect, F.struct("billing_period", "consumption_value_m3"))
+    suspects = (
+        account_bills.with_running("previous", F.max, sound, order=F.col("billing_period"))
+        .where(is_suspect)
+        .with_total("account_suspect_count", F.count("*"))
+    )
+    return suspects.rows().select(
         *_BILL_COLUMNS,
-        *(
-            F.last(F.when(~suspect, F.col(column)), ignorenulls=True).over(earlier).alias(name)
-            for name, column in previous.items()
-        ),
-        F.count_if(suspect).over(whole).alias("account_suspect_count"),
-        suspect,
+        F.col("previous.billing_period").alias("previous_period"),
+        F.col("previous.consumption_value_m3").alias("previous_m3"),
+        "account_suspect_count",
     )
-    return compared.where(suspect).drop("is_suspect_reading")
 
 
-def consumption_spikes(bills: DataFrame, factor: float = 3.0, min_readings: int = 6) -> DataFrame:
+def consumption_spikes(
+    account_bills: Groups, factor: float = 3.0, min_readings: int = 6
+) -> DataFrame:
     """The readings above `factor` times the exact median of their account's positive readings."""
-    account = Window.partitionBy("account_id")
     reading = F.col("consumption_value_m3")
     positive = F.when(reading > 0, reading)
-    compared = bills.select(
-        *_BILL_COLUMNS,
-        F.median(positive).over(account).alias("median_m3"),
-        F.count(positive).over(account).alias("readings"),
-    )
+    compared = account_bills.with_median("median_m3", positive)
+    compared = compared.with_total("readings", F.count(positive)).rows()
     is_spike = reading - factor * F.col("median_m3") > _TOLERANCE_M3
-    return compared.where(is_spike & (F.col("readings") >= min_readings)).drop("readings")
+    spikes = compared.where(is_spike & (F.col("readings") >= min_readings))
+    return spikes.select(*_BILL_COLUMNS, "median_m3")
 
 
 def zone_quantiles(bills: DataFrame, rank_error: float = 0.001) -> DataFrame:

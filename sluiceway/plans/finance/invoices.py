@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.normalize import default_empty
-from sluiceway.operators.keyed import flag_superseded, latest_per_key
+from sluiceway.operators.keyed import SUPERSEDED, flag_superseded, latest_per_key
 from sluiceway.operators.quality import label_first_failure, route
 from sluiceway.operators.shaping import explode_records
 from sluiceway.storage.warehouse import PROVENANCE
@@ -68,7 +68,7 @@ def latest_versions(invoices: DataFrame, count_as: str | None = None) -> DataFra
 def superseded_versions(invoices: DataFrame) -> DataFrame:
     """The versions that `latest_versions` leaves out, labelled for quarantine."""
     versions = flag_superseded(invoices, ["invoice_id"], VERSION_ORDER)
-    return route(versions, {"duplicate_invoice_id": F.col("is_superseded")}).rejected
+    return route(versions, {"duplicate_invoice_id": F.col(SUPERSEDED)}).rejected
 
 
 def _line_total(line: Column | DataFrame) -> Column:

@@ -3,18 +3,21 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-MAX_FILES_PER_INCREMENT = "spark.sluiceway.maxFilesPerIncrement"
+from sluiceway.settings import FILES_PER_INCREMENT
 
 # By default Spark ignores files that are a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
+def file_stream(spark: SparkSession, bytes_per_increment: int | None = None) -> DataStreamReader:
     """A reader that finds every file under a folder once, however late it comes.
 
-    All waiting files form one increment, which is cheapest. To cap the work that a stop can
-    undo, set `spark.sluiceway.maxFilesPerIncrement`; a run still takes in every file.
+    Without a limit all waiting files form one increment, which is cheapest for an upsert. A limit
+    bounds the work that a stop can undo; a run still takes in every file.
     """
     reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge=_ANY_AGE)
-    limit = spark.conf.get(MAX_FILES_PER_INCREMENT, None)
-    return reader.option("maxFilesPerTrigger", limit) if limit else reader
+    if files := FILES_PER_INCREMENT.of(spark):
+        return reader.option("maxFilesPerTrigger", files)
+    if bytes_per_increment:
+        return reader.option("maxBytesPerTrigger", bytes_per_increment)
+    return reader

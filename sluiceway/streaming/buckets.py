@@ -7,13 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.settings import BUCKET_BYTES
 from sluiceway.storage.files import Journal
 from sluiceway.storage.warehouse import Table, Warehouse, ddl, overwrite
 
 BUCKET = "_bucket"
-BUCKET_BYTES = "spark.sluiceway.bucketBytes"
 
-_DEFAULT_BUCKET_BYTES = 1 << 30
 _MAX_BUCKETS = 1 << 14
 
 
@@ -90,6 +89,5 @@ class BucketedTable:
         return F.pmod(F.xxhash64(*self._table.cluster_by), F.lit(count)).cast("int")
 
     def _needed_buckets(self) -> int:
-        bucket_bytes = int(self._spark.conf.get(BUCKET_BYTES, str(_DEFAULT_BUCKET_BYTES)))
-        needed = max(self._folder.size_in_bytes() / bucket_bytes, 1)
+        needed = max(self._folder.size_in_bytes() / BUCKET_BYTES.of(self._spark), 1)
         return min(2 ** math.ceil(math.log2(needed)), _MAX_BUCKETS)

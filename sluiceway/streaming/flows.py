@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.operators.joins import join_by
+from sluiceway.session import checkpoint, materialize
 from sluiceway.storage.files import Folder, Journal
 from sluiceway.storage.raw_tables import INCREMENT
 from sluiceway.storage.warehouse import Table, Warehouse, overwrite
@@ -31,6 +32,18 @@ class Increment:
         self.is_first = number == 0
         self._warehouse = warehouse
         self._state = state
+        self._shared: dict[Callable, DataFrame] = {}
+
+    def shared(self, derive: Callable[["Increment"], DataFrame]) -> DataFrame:
+        """What `derive` makes of this increment, computed once for all the steps that ask."""
+        if derive not in self._shared:
+            self._shared[derive] = checkpoint(derive(self))
+        return self._shared[derive]
+
+    def keys(self, *names: str) -> DataFrame:
+        """The distinct values of some columns of the new rows."""
+        keys = self.rows.select(*names).distinct()
+        return keys if self.is_first else materialize(keys, "keys")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table that only grows."""
@@ -67,11 +80,12 @@ class Increment:
 
         self._rewrite(table, keys, change)
 
-    def with_rivals(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows plus the stored rows that share their keys. Use before updating the table."""
+    def with_rivals(self, table: Table, keys: Sequence[str]) -> DataFrame:
+        """The new rows and the stored rows that share their keys. Use before updating the table."""
         if self.is_first:
-            return rows
-        return _followed_by(self._matching(table, rows.select(*keys).distinct()), rows)
+            return self.rows
+        rivals = self._matching(table, self.keys(*keys)).select(*self.rows.columns)
+        return materialize(rivals, "rivals").unionByName(self.rows)
 
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
         """The stored rows for the keys that occur in this increment. Use after updating the table."""
@@ -120,7 +134,7 @@ class Flow:
     inputs: Sequence[str] = ()
 
 
-def appending(pick: Transform) -> Step:
+def appending(pick: Transform = lambda rows: rows) -> Step:
     """A step that appends what `pick` makes of the new rows."""
     return lambda increment, table: increment.append(table, pick(increment.rows))
 
