@@ -42,7 +42,8 @@ def without_line_end(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The fields of a line as written, quotes included."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    minding_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), minding_quotes).otherwise(F.split(line, ","))
 
 
 def field_value(field: Column) -> Column:

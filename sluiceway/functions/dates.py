@@ -44,7 +44,8 @@ def month_number(text: Column) -> Column:
 
 def month_text(number: Column) -> Column:
     """The inverse of `month_number`."""
-    return F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1)
+    text = F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1)
+    return F.when(number.isNotNull(), text)
 
 
 def utc_date(timestamp: Column) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # A cast alone would also take NaN, Infinity, 1d, hexadecimal floats and outer tabs.
 _DECIMAL_CHARACTERS = "0123456789.-+eE "
 _FIRST_RUN = r"[\d.]+"
+# So many digits cannot overflow a double, which spares nearly all text a second reading.
+_SAFE_DIGITS = 308
 _SOLE_AMOUNT = r"\A\D*?(-?(?<![.,])(?:\d{1,3}(?:,\d{3})++|\d++)(?:\.\d++)?)(?![.,])\D*+\z"
 _THOUSANDS_COMMA = r",(?=\d{3}(?!\d))"
 
@@ -25,7 +27,7 @@ def parse_number(text: Column) -> Column:
 def first_number(text: Column) -> Column:
     """The first run of digits and dots: `SGD 45.50` is 45.5, but `$1,234.50` is 1."""
     number = F.regexp_extract(text, _FIRST_RUN, 0).try_cast("double")
-    return F.when(number < math.inf, number)
+    return F.when((F.octet_length(text) <= _SAFE_DIGITS) | (number < math.inf), number)
 
 
 def sole_amount(text: Column) -> Column:

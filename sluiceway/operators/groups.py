@@ -60,10 +60,10 @@ class Groups:
 
     def with_median(self, name: str, value: Column) -> "Groups":
         """Each row beside the exact median of its key's non-null values."""
-        whole_key = Window.partitionBy(*self.keys)
+        keys = self.keys
         return self._apply(
-            lambda rows: rows.withColumn(name, F.median(value).over(whole_key)),
-            lambda rows: join_by(rows, _medians(rows, self.keys, name, value), self.keys, "left"),
+            lambda rows: rows.withColumn(name, F.median(value).over(Window.partitionBy(*keys))),
+            lambda rows: join_by(rows, exact_medians(rows, keys, name, value), keys, "left"),
         )
 
     def with_running(self, name: str, merge: Merge, value: Column, order: Column) -> "Groups":
@@ -81,6 +81,21 @@ class Groups:
         return Groups(self.keys, [*map(to_gathered, self.gathered)], [*map(to_spread, self.spread)])
 
 
+def exact_medians(rows: DataFrame, keys: Sequence[str], name: str, value: Column) -> DataFrame:
+    """One row per key with the median of its non-null values, which are never held in one task.
+
+    Equal values are counted first. The median is the mean of the one or two distinct values whose
+    ranks touch the middle of their key.
+    """
+    values = rows.select(*keys, value.alias("_value")).where("_value IS NOT NULL")
+    counts = checkpoint(summarize(values, [*keys, "_value"], _equal=F.count("*")))
+    ranked = _running_in_slices(counts, keys, "_lower", F.sum, F.col("_equal"), F.col("_value"))
+    ranked = join_by(ranked, summarize(counts, keys, _middle=F.sum("_equal") / 2), keys)
+    lower = F.zeroifnull("_lower")
+    central = ranked.where(F.col("_middle").between(lower, lower + F.col("_equal")))
+    return summarize(central, keys, **{name: F.avg("_value")})
+
+
 def _earlier(keys: Sequence[str], *order: Column | str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -100,14 +115,3 @@ def _running_in_slices(
         .where("_is_row")
         .select(*rows.columns, name)
     )
-
-
-def _medians(rows: DataFrame, keys: Sequence[str], name: str, value: Column) -> DataFrame:
-    """The mean of the one or two distinct values whose ranks touch the middle of their key."""
-    values = rows.select(*keys, value.alias("_value")).where("_value IS NOT NULL")
-    counts = checkpoint(summarize(values, [*keys, "_value"], _equal=F.count("*")))
-    ranked = _running_in_slices(counts, keys, "_lower", F.sum, F.col("_equal"), F.col("_value"))
-    ranked = join_by(ranked, summarize(counts, keys, _middle=F.sum("_equal") / 2), keys)
-    lower = F.zeroifnull("_lower")
-    central = ranked.where(F.col("_middle").between(lower, lower + F.col("_equal")))
-    return summarize(central, keys, **{name: F.avg("_value")})

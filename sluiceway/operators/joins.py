@@ -15,7 +15,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     )
 
 
-def join_by(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_by(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner, left, semi or anti join on shared columns in which null matches null.
 
     Prefer it for joining an aggregate back to its rows. A plain join would reuse the aggregate's

@@ -44,11 +44,11 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     fills a fixed-size sketch per column, so no key is shuffled however many there are.
     """
     tolerance = share / 4
-    tracked = int(_SKETCH_ERROR / tolerance) + 1
+    tracked = F.lit(int(_SKETCH_ERROR / tolerance) + 1)
     sketches = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.call_function("approx_top_k", F.col(name), F.lit(tracked), F.lit(tracked)).alias("top"),
+            F.call_function("approx_top_k", F.col(name), tracked, tracked).alias("top"),
         )
         for name in columns
     ]

@@ -11,7 +11,9 @@ from sluiceway.operators.totals import summarize
 _RESOLUTION = 1 << 52
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0
+) -> DataFrame:
     """`size` rows of each stratum, or all of a smaller one, drawn without replacement.
 
     Adds `sample_no`, from 1, and `stratum_rows`. Every row is equally likely, identical ones
@@ -22,8 +24,8 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     wait for the next is exponential with rate `n`, which gives their first `size` times directly.
     """
     copies = summarize(rows, rows.columns, _copies=F.count("*"))
-    candidates = copies.withColumn("_content", F.xxhash64(F.lit(seed), F.to_json(F.struct(*rows.columns))))
-    candidates = candidates.withColumn(
+    content = F.xxhash64(F.lit(seed), F.to_json(F.struct(*rows.columns)))
+    candidates = copies.withColumn("_content", content).withColumn(
         "_copy", F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(size)) - 1))
     )
     arrival = F.aggregate(

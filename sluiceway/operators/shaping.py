@@ -26,6 +26,16 @@ def explode_records(rows: DataFrame, array: str, keep: Sequence[str], position:
     )
 
 
+def with_costly_columns(rows: DataFrame, /, **columns: Column) -> DataFrame:
+    """The rows with new columns that are computed once, even if later steps filter on them.
+
+    Spark pushes a filter below a projection by copying the expressions that it uses, so text
+    would be parsed once to test it and again to keep it. No filter passes a generator.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`row_count` per `column_name` and `raw_value`, null included, in one pass over the rows."""
     values = rows.unpivot([], list(columns), "column_name", "raw_value")
@@ -70,8 +80,8 @@ def _conform_value(value: Column, have: DataType, want: DataType) -> Column:
         case StructType(), StructType():
             fields = _conform_fields({name: value[name] for name in have.names}, have, want)
             return F.when(value.isNotNull(), F.struct(*fields))
-        case ArrayType(), ArrayType():
-            return F.transform(value, lambda x: _conform_value(x, have.elementType, want.elementType))
+        case ArrayType(elementType=old), ArrayType(elementType=new):
+            return F.transform(value, lambda element: _conform_value(element, old, new))
         case StructType() | ArrayType(), StringType():
             return F.to_json(value)
         case (StructType() | ArrayType(), _) | (_, StructType() | ArrayType()):

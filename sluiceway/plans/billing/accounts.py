@@ -53,7 +53,7 @@ def meter_groups(raw: DataFrame) -> DataFrame:
     links = checkpoint(_meter_links(raw))
     groups = checkpoint(linked_groups(links, "account_id", "meter_id"))
     # All accounts of a meter are in one group, so any one of them places the meter.
-    meters = summarize(links.where("meter_id IS NOT NULL"), ["meter_id"], account_id=F.min("account_id"))
+    meters = summarize(links.dropna(), ["meter_id"], account_id=F.min("account_id"))
     placed = summarize(meters, ["account_id"], meters=F.count("*")).join(groups, "account_id")
     group_meters = summarize(placed, ["group_id"], meters=F.sum("meters"))
     return join_by(groups, group_meters, ["group_id"], "left").select(

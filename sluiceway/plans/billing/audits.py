@@ -123,7 +123,7 @@ def code_readings(raw: DataFrame) -> DataFrame:
 
 
 def rule_breaches(raw: DataFrame) -> DataFrame:
-    """Each row's day and zone with a 0 or 1 per rule. Unlike in routing, a row can break several."""
+    """Each row's day and zone with a 0 or 1 per rule. Here a row can break several rules."""
     consumption = parse_number(F.col("consumption_value"))
     breaches = {
         "row_count": F.lit(True),

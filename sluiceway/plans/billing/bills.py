@@ -10,7 +10,6 @@ from sluiceway.operators.keyed import SUPERSEDED, flag_superseded, latest_per_ke
 from sluiceway.operators.quality import Routed, Rules, label_first_failure, route
 from sluiceway.operators.totals import summarize
 from sluiceway.plans.billing.accounts import route_accounts
-from sluiceway.plans.billing.personal import CONTACT_MASK
 
 MISSING_PERIOD = "missing_billing_period"
 DUPLICATE_BILL = "duplicate_account_period"
@@ -101,21 +100,6 @@ def consumption_summary(bills: DataFrame) -> DataFrame:
     )
 
 
-def arrears(bills: DataFrame, details: DataFrame) -> DataFrame:
-    """What each account with overdue bills owes, with its holder's name and masked contact."""
-    owed = summarize(
-        bills.where(is_overdue()),
-        ["account_id"],
-        overdue_bills=F.count("*"),
-        overdue_amount=F.sum(billed_amount()),
-        oldest_period=F.min("billing_period"),
-    )
-    holders = details.select(
-        "account_id", "customer_name", CONTACT_MASK("contact_number").alias("masked_contact")
-    )
-    return holders.join(owed, "account_id")
-
-
 def billed_amount() -> Column:
     """A bill's amount as a number; bills keep it as the text that was delivered."""
     return parse_number(F.col("amount_billed"))

@@ -1,8 +1,9 @@
-"""How many different accounts and meters the billing rows cover."""
+"""What the billing rows cover: how many accounts and meters, and which months they leave out."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluiceway.functions.dates import month_number, month_text
 from sluiceway.operators.totals import subtotals
 
 # A theta sketch keeps the 2^14 lowest hashes: exact up to there, with a standard error of 0.8
@@ -21,6 +22,23 @@ def distinct_counts(raw: DataFrame) -> DataFrame:
     )
 
 
+def unbilled_months(bills: DataFrame) -> DataFrame:
+    """Each run of months for which an account has no bill, though it has some before and after.
+
+    Repeats go first and only real months count, so the calendar bounds each account's window.
+    """
+    month = F.col("month")
+    billed = bills.select("account_id", month_number(F.col("billing_period")).alias("month"))
+    previous = F.lag(month).over(Window.partitionBy("account_id").orderBy(month))
+    steps = billed.distinct().withColumn("missing_months", month - previous - 1)
+    return steps.where("missing_months > 0").select(
+        "account_id",
+        month_text(month - F.col("missing_months")).alias("first_missing_period"),
+        month_text(month - 1).alias("last_missing_period"),
+        "missing_months",
+    )
+
+
 def _estimate_distinct(column: str) -> Column:
     # The sketch would skip empty text, which is an id like any other here.
     hashed = F.when(F.isnotnull(column), F.xxhash64(column))

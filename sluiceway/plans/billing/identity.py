@@ -82,9 +82,10 @@ def _match_keys(profiles: DataFrame) -> DataFrame:
     ]
     evidence = profiles.select("account_id", F.inline(F.array(*kinds))).dropna()
     evidence = evidence.withColumn("equal", F.xxhash64("kind", "equal"))
-    like = F.col("like")
-    spellings = F.when(F.col("kind") == _HOUSEHOLD, F.split(like, " ")).otherwise(near_spellings(like))
-    spelled = checkpoint(_shared(evidence, ["equal"]).distinct()).withColumn("like", F.explode(spellings))
+    candidates = checkpoint(_shared(evidence, ["equal"]).distinct())
+    like, by_word = F.col("like"), F.col("kind") == _HOUSEHOLD
+    spellings = F.when(by_word, F.split(like, " ")).otherwise(near_spellings(like))
+    spelled = candidates.withColumn("like", F.explode(spellings))
     key = F.struct("kind", "equal", F.xxhash64("like").alias("like"))
     return spelled.select("account_id", key.alias("key"))
 

@@ -35,20 +35,20 @@ def overdue_risk(bills: DataFrame, first_scored: str = FIRST_SCORED_PERIOD) -> D
     history = checkpoint(_payment_history(_in_real_months(bills)))
     is_scored = F.col("billing_period") >= first_scored
     features = ["last_overdue", "second_last_overdue", "share_band"]
-    # At most 3 x 3 x (_SHARE_BANDS + 2) rows, whatever the number of bills.
+    training, scored = history.where(~is_scored), history.where(is_scored)
+    # At most 3 x 3 x (_SHARE_BANDS + 2) rows, whatever the number of bills: safe to broadcast.
     cells = checkpoint(
-        summarize(history.where(~is_scored), features, bills=F.count("*"), overdue=F.count_if("is_overdue"))
+        summarize(training, features, bills=F.count("*"), overdue=F.count_if("is_overdue"))
     )
 
-    (overall,) = cells.agg(F.sum("overdue") / F.sum("bills")).first()
-    risk = F.col("overdue_probability")
-    scored = history.where(is_scored).withColumn("overdue_probability", F.lit(0.5 if overall is None else overall))
+    (overall,) = cells.agg(F.coalesce(F.sum("overdue") / F.sum("bills"), F.lit(0.5))).first()
+    scored, risk = scored.withColumn("risk", F.lit(overall)), F.col("risk")
     for keys in (features[:1], features):
         counts = summarize(cells, keys, bills=F.sum("bills"), overdue=F.sum("overdue"))
         shrunk = (F.col("overdue") + _PRIOR_BILLS * risk) / (F.col("bills") + _PRIOR_BILLS)
         scored = join_by(scored, F.broadcast(counts), keys, "left")
-        scored = scored.withColumn("overdue_probability", F.coalesce(shrunk, risk)).drop("bills", "overdue")
-    return scored.select(*BILL_KEY, "is_overdue", risk)
+        scored = scored.withColumn("risk", F.coalesce(shrunk, risk)).drop("bills", "overdue")
+    return scored.select(*BILL_KEY, "is_overdue", risk.alias("overdue_probability"))
 
 
 def estimate_consumption(bills: DataFrame, first_scored: str = FIRST_SCORED_PERIOD) -> DataFrame:
@@ -81,8 +81,9 @@ def estimate_consumption(bills: DataFrame, first_scored: str = FIRST_SCORED_PERI
 def forecast_zones(summary: DataFrame, months_ahead: int = 3, min_months: int = 6) -> DataFrame:
     """Each zone's least-squares line through its monthly totals, continued past the last one."""
     month, total = month_number(F.col("billing_period")), F.col("total_consumption_m3")
+    points = summary.select("service_zone", month.alias("x"), total.alias("y"))
     lines = summarize(
-        summary.select("service_zone", month.alias("x"), total.alias("y")).dropna(subset=["x", "y"]),
+        points.dropna(subset=["x", "y"]),
         ["service_zone"],
         months_used=F.count("*"),
         last_x=F.max("x"),
@@ -104,7 +105,10 @@ def _in_real_months(bills: DataFrame) -> DataFrame:
 
 
 def _payment_history(bills: DataFrame) -> DataFrame:
-    """Each bill's status beside what was known before its month."""
+    """Each bill's status beside what was known before its month.
+
+    An account has one bill per real month, so the calendar bounds each window.
+    """
     account = Window.partitionBy("account_id").orderBy("billing_period")
     overdue = F.col("is_overdue")
     share = F.avg(overdue.cast("int")).over(account.rowsBetween(Window.unboundedPreceding, -1))

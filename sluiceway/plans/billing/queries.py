@@ -11,6 +11,7 @@ from sluiceway.operators.profiling import frequent_values, profile_columns
 from sluiceway.operators.quality import ACCEPTED, REASON, REJECTED_AT, rejected
 from sluiceway.plans.billing import (
     accounts,
+    arrears,
     audits,
     bills,
     coverage,
@@ -175,7 +176,18 @@ def customer_identity_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overdue_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's arrears with its holder's current name and masked contact."""
-    return bills.arrears(_bills(spark, data_dir), personal.current_details(_raw(spark, data_dir)))
+    details = personal.current_details(_raw(spark, data_dir))
+    return arrears.debtors(_bills(spark, data_dir), details)
+
+
+def arrears_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overdue amounts per zone by how old they are, to show where collection lags."""
+    return arrears.by_age(_bills(spark, data_dir))
+
+
+def billing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months that were skipped between an account's bills: water that may never be charged for."""
+    return coverage.unbilled_months(bills.bill_versions(_raw(spark, data_dir)))
 
 
 def suspect_reading_review(spark: SparkSession, data_dir: str) -> DataFrame:

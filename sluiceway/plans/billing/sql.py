@@ -14,16 +14,20 @@ _EXPORT_COLUMNS = """account_id meter_id service_zone customer_name address cont
     billing_period amount_billed payment_status consumption_value consumption_unit tariff_code
     """.split()
 _CONTENT_ORDER = greatest_first(
-    *"_source_file service_zone amount_billed payment_status consumption_value consumption_unit".split()
+    "_source_file",
+    "service_zone",
+    "amount_billed",
+    "payment_status",
+    "consumption_value",
+    "consumption_unit",
 )
 _PERSONAL_ORDER = greatest_first("_ingest_ts", "customer_name", "address", "contact_number")
 _ACCOUNT_ORDER = greatest_first("_ingest_ts", "_source_file", "meter_id", "service_zone")
+_FIRST_DAY = f"if({is_month('billing_period')}, try_cast(billing_period || '-01' AS DATE), NULL)"
+_FIELDS = ", ".join(f"{csv_field(name)} AS {name}" for name in [*_EXPORT_COLUMNS, "read_type"])
 
 DELIVERED_VIEWS = csv_views("billing_files") | {
-    "delivered": f"""
-        SELECT {", ".join(f"{csv_field(name)} AS {name}" for name in [*_EXPORT_COLUMNS, "read_type"])},
-               _source_file, _ingest_ts
-        FROM billing_files_records"""
+    "delivered": f"SELECT {_FIELDS}, _source_file, _ingest_ts FROM billing_files_records"
 }
 _UNSEEN = "SELECT * FROM delivered WHERE _source_file NOT IN (SELECT _source_file FROM billing_raw)"
 
@@ -125,7 +129,8 @@ PII_MERGE_NEW_FILES = with_views(
 )
 
 STREAM_BILLING_ROUTING = _over_raw("""
-    SELECT account_id, billing_period, service_zone, amount_billed, _source_file, _ingest_ts, outcome
+    SELECT account_id, billing_period, service_zone, amount_billed, _source_file, _ingest_ts,
+           outcome
     FROM routed""")
 
 STREAM_CONSUMPTION_SUMMARY = FCT_CONSUMPTION_BILLING
@@ -164,7 +169,8 @@ BILLING_DUPLICATE_PROFILE = """
     SELECT account_id, billing_period, count(*) AS row_count,
            count(DISTINCT _source_file) AS file_count,
            count(DISTINCT [meter_id, service_zone, customer_name, address, contact_number,
-               amount_billed, payment_status, consumption_value, consumption_unit]) AS version_count,
+                           amount_billed, payment_status, consumption_value, consumption_unit])
+               AS version_count,
            if(version_count = 1, 'exact', 'conflicting') AS duplicate_kind
     FROM billing_raw WHERE account_id IS NOT NULL AND billing_period IS NOT NULL
     GROUP BY account_id, billing_period HAVING count(*) > 1"""
@@ -209,7 +215,8 @@ REJECT_ACCOUNT_TRACE = """
 ACCOUNT_HISTORY = f"""
     WITH states AS (
         SELECT * FROM billing_raw WHERE account_id IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY account_id, _ingest_ts ORDER BY {_ACCOUNT_ORDER}) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY account_id, _ingest_ts ORDER BY {_ACCOUNT_ORDER}) = 1
     ), changes AS (
         SELECT * FROM states QUALIFY [meter_id, service_zone] IS DISTINCT FROM
             lag([meter_id, service_zone]) OVER (PARTITION BY account_id ORDER BY _ingest_ts))
@@ -234,7 +241,32 @@ OVERDUE_CONTACT_LIST = _over_raw(f"""
     SELECT account_id, customer_name, 'XXXX' || right(contact_number, 4) AS masked_contact,
            count(*) AS overdue_bills, sum({number("amount_billed")}) AS overdue_amount,
            min(billing_period) AS oldest_period
-    FROM bills JOIN details USING (account_id) WHERE payment_status_clean = 'OVERDUE' GROUP BY ALL""")
+    FROM bills JOIN details USING (account_id)
+    WHERE payment_status_clean = 'OVERDUE' GROUP BY ALL""")
+
+ARREARS_AGING = _over_raw(
+    f"""
+    SELECT service_zone,
+           CASE WHEN age IS NULL THEN 'undated' WHEN age <= 1 THEN 'up to 1 month'
+                WHEN age <= 3 THEN '2 to 3 months' WHEN age <= 6 THEN '4 to 6 months'
+                WHEN age <= 12 THEN '7 to 12 months' ELSE 'over 12 months' END AS age_band,
+           count(*) AS overdue_bills, sum({number("amount_billed")}) AS overdue_amount
+    FROM aged WHERE payment_status_clean = 'OVERDUE' GROUP BY ALL""",
+    latest="""
+        SELECT make_timestamp(epoch_us(max(_ingest_ts)))::DATE AS landed_on
+        FROM routed WHERE outcome = 'accepted'""",
+    aged=f"SELECT *, date_diff('month', {_FIRST_DAY}, (FROM latest)) AS age FROM bills",
+)
+
+BILLING_GAPS = _over_raw(
+    """
+    SELECT account_id, strftime(earlier.month + INTERVAL 1 MONTH, '%Y-%m') AS first_missing_period,
+           strftime(min(later.month) - INTERVAL 1 MONTH, '%Y-%m') AS last_missing_period,
+           (date_diff('month', earlier.month, min(later.month)) - 1)::INT AS missing_months
+    FROM billed earlier JOIN billed later USING (account_id) WHERE later.month > earlier.month
+    GROUP BY account_id, earlier.month HAVING missing_months > 0""",
+    billed=f"SELECT account_id, {_FIRST_DAY} AS month FROM bills",
+)
 
 SUSPECT_READING_REVIEW = _over_raw("""
     SELECT suspect.account_id, suspect.billing_period, suspect.service_zone,
@@ -243,13 +275,15 @@ SUSPECT_READING_REVIEW = _over_raw("""
            count(*) OVER (PARTITION BY suspect.account_id) AS account_suspect_count
     FROM (SELECT * FROM bills WHERE consumption_value_m3 < 0) suspect
     ASOF LEFT JOIN (SELECT * FROM bills WHERE consumption_value_m3 >= 0) sound
-        ON suspect.account_id = sound.account_id AND suspect.billing_period > sound.billing_period""")
+        ON suspect.account_id = sound.account_id
+        AND suspect.billing_period > sound.billing_period""")
 
 CONSUMPTION_SPIKE_ALERTS = _over_raw("""
     SELECT account_id, billing_period, service_zone, consumption_value_m3, median_m3
     FROM bills JOIN (
         SELECT account_id, median(consumption_value_m3) AS median_m3
-        FROM bills WHERE consumption_value_m3 > 0 GROUP BY ALL HAVING count(*) >= 6) USING (account_id)
+        FROM bills WHERE consumption_value_m3 > 0 GROUP BY ALL HAVING count(*) >= 6
+    ) USING (account_id)
     WHERE consumption_value_m3 - 3 * median_m3 > 0.000001""")
 
 ZONE_CONSUMPTION_FORECAST = _over_raw(

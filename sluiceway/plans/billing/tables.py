@@ -69,7 +69,9 @@ BILLING_TRANSACTION = Table(
         "account_id", "billing_period", "service_zone", "amount_billed", "payment_status_clean"
     )
     | {"consumption_value_m3": "double", "is_suspect_reading": "boolean"},
-    bookkeeping=text_columns("payment_status", "consumption_value", "consumption_unit") | PROVENANCE,
+    bookkeeping=(
+        text_columns("payment_status", "consumption_value", "consumption_unit") | PROVENANCE
+    ),
     cluster_by=("billing_period",),
 )
 

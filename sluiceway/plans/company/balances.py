@@ -1,9 +1,9 @@
 """Reports that set billing and finance side by side."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluiceway.functions.dates import month_of, parse_date, valid_month
+from sluiceway.functions.dates import month_number, month_of, parse_date, utc_date, valid_month
 from sluiceway.operators.joins import union_all
 from sluiceway.operators.quality import ACCEPTED, REASON
 from sluiceway.operators.totals import summarize
@@ -12,12 +12,15 @@ from sluiceway.plans.billing.bills import billed_amount
 from sluiceway.plans.finance.invoices import with_totals
 
 
-def routing_outcomes(raw_billing: DataFrame, invoices: DataFrame, work_orders: DataFrame) -> DataFrame:
+def routing_outcomes(
+    raw_billing: DataFrame, invoices: DataFrame, work_orders: DataFrame
+) -> DataFrame:
     """How many records of each source are accepted, and how many quarantined for each reason.
 
     `invoices` and `work_orders` are the labelled rows, valid or not.
     """
-    labelled = [F.coalesce(REASON, F.lit(ACCEPTED)).alias("outcome"), F.lit(1).alias("record_count")]
+    outcome = F.coalesce(REASON, F.lit(ACCEPTED))
+    labelled = [outcome.alias("outcome"), F.lit(1).alias("record_count")]
     sources = {
         "billing": billing_outcomes(raw_billing),
         "invoice": invoices.select(*labelled),
@@ -29,16 +32,58 @@ def routing_outcomes(raw_billing: DataFrame, invoices: DataFrame, work_orders: D
     return outcomes.withColumn("share", F.col("record_count") / source_total)
 
 
-def billed_against_spend(bills: DataFrame, invoices: DataFrame, work_orders: DataFrame) -> DataFrame:
+def billed_against_spend(
+    bills: DataFrame, invoices: DataFrame, work_orders: DataFrame
+) -> DataFrame:
     """What each zone billed and spent in each month. Unknown zones and months are kept as null.
 
     The three amounts are stacked and summed together, which takes one shuffle and no join.
     """
-    invoice_day = parse_date(F.col("invoice_date"), "yyyy-MM-dd")
     amounts = {
-        "total_billed": bills.select("service_zone", valid_month(F.col("billing_period")), billed_amount()),
-        "erp_spend": with_totals(invoices).select("site_zone", month_of(invoice_day), "invoice_total"),
-        "contractor_spend": work_orders.select("zone", month_of(F.col("completion_date")), "cost_sgd"),
+        "total_billed": bills.select("service_zone", _billed_month(), billed_amount()),
+        "erp_spend": with_totals(invoices).select("site_zone", _invoiced_month(), "invoice_total"),
+        "contractor_spend": work_orders.select("zone", _completed_month(), "cost_sgd"),
     }
     stacked = union_all(rows.toDF("zone", "year_month", name) for name, rows in amounts.items())
     return summarize(stacked, ["zone", "year_month"], **{name: F.sum(name) for name in amounts})
+
+
+def landing_delays(bills: DataFrame, invoices: DataFrame, work_orders: DataFrame) -> DataFrame:
+    """Per source, how many records landed how many months after the month that they are about.
+
+    `share_landed` counts the records that were at most that late, and so tells how long to wait
+    before closing a month. Records without a readable month have no delay and are left out.
+    """
+    sources = {
+        "billing": bills.withColumn("month", _billed_month()),
+        "invoice": invoices.withColumn("month", _invoiced_month()),
+        "workorder": work_orders.withColumn("month", _completed_month()),
+    }
+    landed_on = utc_date(F.col("_ingest_ts")).alias("landed_on")
+    records = union_all(
+        rows.select(F.lit(name).alias("source"), "month", landed_on)
+        for name, rows in sources.items()
+    )
+    days = summarize(records, ["source", "month", "landed_on"], records=F.count("month"))
+    delay = month_number(month_of(F.col("landed_on"))) - month_number(F.col("month"))
+    delays = summarize(
+        days.where("records > 0").withColumn("months_late", delay),
+        ["source", "months_late"],
+        record_count=F.sum("records"),
+    )
+    # A source has one row per delay by now, so the calendar bounds each window.
+    source, count = Window.partitionBy("source"), F.sum("record_count")
+    share = count.over(source.orderBy("months_late")) / count.over(source)
+    return delays.withColumn("share_landed", share)
+
+
+def _billed_month() -> Column:
+    return valid_month(F.col("billing_period"))
+
+
+def _invoiced_month() -> Column:
+    return month_of(parse_date(F.col("invoice_date"), "yyyy-MM-dd"))
+
+
+def _completed_month() -> Column:
+    return month_of(F.col("completion_date"))

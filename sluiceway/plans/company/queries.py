@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.operators.quality import accepted
-from sluiceway.plans.billing.bills import current_bills
+from sluiceway.plans.billing.bills import bill_versions, current_bills
 from sluiceway.plans.billing.tables import BILLING_RAW
 from sluiceway.plans.company import balances, rebuild
 from sluiceway.plans.finance.inputs import AMOUNTS, read_invoices, read_work_orders
@@ -11,7 +11,9 @@ from sluiceway.sources.datasets import read_raw
 from sluiceway.storage.warehouse import Warehouse
 
 
-def rebuild_all_tables_job(spark: SparkSession, data_dir: str, environment: str = "dev") -> DataFrame:
+def rebuild_all_tables_job(
+    spark: SparkSession, data_dir: str, environment: str = "dev"
+) -> DataFrame:
     """All tables of both domains rebuilt from the landed data; gives each one's size."""
     return rebuild.rebuild_all(Warehouse.scratch(spark, environment, history=data_dir))
 
@@ -32,3 +34,12 @@ def zone_month_billed_vs_spend(spark: SparkSession, data_dir: str) -> DataFrame:
         accepted(read_invoices(spark, data_dir, "site_zone", "invoice_date", lines=AMOUNTS)),
         accepted(read_work_orders(spark, data_dir)),
     )
+
+
+def landing_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the records of each source land, which tells when a month can be closed."""
+    return balances.landing_delays(
+        bill_versions(read_raw(spark, data_dir, BILLING_RAW)),
+        accepted(read_invoices(spark, data_dir, "invoice_date")),
+        accepted(read_work_orders(spark, data_dir)),
+    )

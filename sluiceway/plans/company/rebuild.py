@@ -23,9 +23,10 @@ def rebuild_all(warehouse: Warehouse) -> DataFrame:
     It runs the same flows as the routine jobs, from the start, so those carry on from here. The
     two domains share no table and are built side by side.
     """
+    in_this_session = inheritable_thread_target(warehouse.spark)
     with ThreadPoolExecutor() as pool:
         builds = [
-            pool.submit(inheritable_thread_target(warehouse.spark)(refresh), warehouse, from_scratch=True)
+            pool.submit(in_this_session(refresh), warehouse, from_scratch=True)
             for refresh in (refresh_billing, refresh_finance)
         ]
     for build in builds:

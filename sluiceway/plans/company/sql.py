@@ -30,8 +30,10 @@ ROUTING_BALANCE = with_views(
     SELECT source, outcome, count(*) AS record_count,
            count(*) / sum(count(*)) OVER (PARTITION BY source) AS share
     FROM (SELECT 'billing' AS source, outcome FROM routed
-          UNION ALL SELECT 'invoice', if(invoice_id IS NULL, 'missing_invoice_id', 'accepted') FROM elements
-          UNION ALL SELECT 'workorder', coalesce(_dq_reason, 'accepted') FROM reports)
+          UNION ALL
+          SELECT 'invoice', if(invoice_id IS NULL, 'missing_invoice_id', 'accepted') FROM elements
+          UNION ALL
+          SELECT 'workorder', coalesce(_dq_reason, 'accepted') FROM reports)
     GROUP BY source, outcome""",
     billing.BILLING_VIEWS,
     finance.FINANCE_VIEWS,
@@ -52,3 +54,22 @@ ZONE_MONTH_BILLED_VS_SPEND = with_views(
     billing.BILLING_VIEWS,
     finance.FINANCE_VIEWS,
 )
+
+LANDING_DELAY_PROFILE = with_views(
+    f"""
+    SELECT source, months_late, count(*) AS record_count,
+           sum(count(*)) OVER (PARTITION BY source ORDER BY months_late)
+               / sum(count(*)) OVER (PARTITION BY source) AS share_landed
+    FROM (SELECT source,
+                 date_diff('month', about, make_timestamp(epoch_us(_ingest_ts))::DATE)::INT
+                     AS months_late
+          FROM (SELECT 'billing' AS source, _ingest_ts,
+                       try_cast(billing_period || '-01' AS DATE) AS about
+                FROM billing_raw WHERE account_id IS NOT NULL AND {is_month("billing_period")}
+                UNION ALL
+                SELECT 'invoice', _ingest_ts, {day("invoice_date", "%Y-%m-%d")} FROM invoices
+                UNION ALL
+                SELECT 'workorder', _ingest_ts, completion_date FROM work_orders))
+    WHERE months_late IS NOT NULL GROUP BY source, months_late""",
+    finance.FINANCE_VIEWS,
+)

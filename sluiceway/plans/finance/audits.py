@@ -1,12 +1,17 @@
-"""Checks on what the finance tables assume: whole exports, and keys that occur once."""
+"""Checks on what the finance tables assume: whole exports, unique keys and settled prices."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.operators.joins import union_all
+from sluiceway.operators.groups import exact_medians
+from sluiceway.operators.joins import join_by, union_all
 from sluiceway.operators.totals import summarize, with_group_totals
+from sluiceway.plans.finance.invoices import VERSION_ORDER, flatten_lines, with_totals
 from sluiceway.plans.finance.tables import CONTRACTOR_WORKORDER, INVOICE_HEADER, INVOICE_LINE_ITEM
 
+# Totals that differ by less than half a cent are the same total, summed in another order.
+_HALF_CENT = 0.005
+
 
 def repeated_keys(invoices: DataFrame, work_orders: DataFrame) -> DataFrame:
     """The keys that occur more than once in tables where each is meant to name one row."""
@@ -17,7 +22,9 @@ def repeated_keys(invoices: DataFrame, work_orders: DataFrame) -> DataFrame:
         ),
         CONTRACTOR_WORKORDER: work_orders.selectExpr("work_order_id AS key_id"),
     }
-    named = union_all(rows.withColumn("table_name", F.lit(table.name)) for table, rows in keys.items())
+    named = union_all(
+        rows.withColumn("table_name", F.lit(table.name)) for table, rows in keys.items()
+    )
     counts = summarize(named, ["table_name", "key_id", "line_no"], row_count=F.count("*"))
     return counts.where("row_count > 1")
 
@@ -47,3 +54,47 @@ def extract_completeness(pages: DataFrame) -> DataFrame:
         repeated_pages=F.count_if(page.isNotNull() & (F.col("files") > 1)),
         miscounted_files=F.sum("miscounted"),
     )
+
+
+def revisions(invoices: DataFrame) -> DataFrame:
+    """The invoices whose latest version has another zone, project or total than their first."""
+    version = F.struct(*VERSION_ORDER, "site_zone", "project_code", "invoice_total")
+    ends = summarize(
+        with_totals(invoices),
+        ["invoice_id"],
+        version_count=F.count("*"),
+        first=F.min(version),
+        final=F.max(version),
+    )
+    first, final = F.col("first.invoice_total"), F.col("final.invoice_total")
+    total_changed = F.coalesce(F.abs(final - first) >= _HALF_CENT, ~first.eqNullSafe(final))
+    compared = ends.where("version_count > 1").select(
+        "invoice_id",
+        "version_count",
+        first.alias("first_total"),
+        final.alias("final_total"),
+        total_changed.alias("total_changed"),
+        F.expr("first.site_zone IS DISTINCT FROM final.site_zone").alias("zone_changed"),
+        F.expr("first.project_code IS DISTINCT FROM final.project_code").alias("project_changed"),
+        "final._source_file",
+    )
+    return compared.where("total_changed OR zone_changed OR project_changed")
+
+
+def price_outliers(invoices: DataFrame, factor: float = 2.0) -> DataFrame:
+    """The lines that cost over `factor` times the median for their description and currency."""
+    article = ["description", "currency"]
+    lines = flatten_lines(invoices, keep=["invoice_position", "currency"])
+    priced = lines.where("description IS NOT NULL AND unit_cost > 0 AND NOT isnan(unit_cost)")
+    usual = exact_medians(priced, article, "median_unit_cost", F.col("unit_cost"))
+    is_dear = F.col("unit_cost") - factor * F.col("median_unit_cost") >= _HALF_CENT
+    dear = join_by(priced, usual, article).where(is_dear)
+    return dear.select(
+        "_source_file",
+        "invoice_position",
+        "line_position",
+        "invoice_id",
+        *article,
+        "unit_cost",
+        "median_unit_cost",
+    )

@@ -42,7 +42,9 @@ class CostModel:
         terms, weights = F.lit(list(self.weights)), F.lit(list(self.weights.values()))
         weight_of = F.map_from_arrays(terms.cast("array<string>"), weights.cast("array<double>"))
         known = F.array_intersect(_terms(), F.map_keys(weight_of))
-        log_cost = F.aggregate(known, F.lit(self.intercept), lambda total, term: total + weight_of[term])
+        log_cost = F.aggregate(
+            known, F.lit(self.intercept), lambda total, term: total + weight_of[term]
+        )
         low, high = map(F.lit, self.log_range)
         return F.exp(F.least(F.greatest(log_cost, low), high))
 
@@ -68,7 +70,7 @@ def fit_cost_model(work_orders: DataFrame) -> CostModel:
     once, at its median cost. That makes it cheap at any scale, and keeps misread costs, such as 1
     for `$1,234.50`, from dragging it along. A second fit discounts rare kinds that are far off.
     """
-    orders = checkpoint(work_orders.select(_terms().alias("terms"), F.log("cost_sgd").alias("label")))
+    orders = checkpoint(work_orders.select(_terms(), F.log("cost_sgd")).toDF("terms", "label"))
     median = F.percentile_approx("label", 0.5, 1000)
     overall = summarize(
         orders,
@@ -87,9 +89,10 @@ def fit_cost_model(work_orders: DataFrame) -> CostModel:
     if not terms or overall.low == overall.high:
         return CostModel(overall.median, {}, log_range)
 
-    kind = F.sort_array(F.array_intersect("terms", F.lit(terms)))
-    kinds = summarize(orders.withColumn("terms", kind), ["terms"], label=median, weight=F.count("*"))
-    kinds = checkpoint(CountVectorizerModel.from_vocabulary(terms, "terms", "features").transform(kinds))
+    orders = orders.withColumn("terms", F.sort_array(F.array_intersect("terms", F.lit(terms))))
+    kinds = summarize(orders, ["terms"], label=median, weight=F.count("*"))
+    vectorizer = CountVectorizerModel.from_vocabulary(terms, "terms", "features")
+    kinds = checkpoint(vectorizer.transform(kinds))
     ridge = LinearRegression(
         solver="normal",
         weightCol="weight",
@@ -98,7 +101,8 @@ def fit_cost_model(work_orders: DataFrame) -> CostModel:
     )
     is_outlier = F.abs(F.col("label") - F.col("prediction")) > _OUTLIER_DISTANCE
     weight = F.col("weight") * F.when(is_outlier, _OUTLIER_WEIGHT).otherwise(1.0)
-    fit = ridge.fit(ridge.fit(kinds).transform(kinds).withColumn("weight", weight).drop("prediction"))
+    reweighted = ridge.fit(kinds).transform(kinds).withColumn("weight", weight)
+    fit = ridge.fit(reweighted.drop("prediction"))
     weights = dict(zip(terms, map(float, fit.coefficients.toArray()), strict=True))
     return CostModel(fit.intercept, weights, log_range)
 

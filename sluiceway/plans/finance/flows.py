@@ -1,6 +1,6 @@
 """The streams that keep the finance tables current as raw rows arrive."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -20,15 +20,23 @@ from sluiceway.storage.warehouse import Table
 from sluiceway.streaming.flows import Flow, Increment, appending, merging
 
 
-def invoice_flow(pages: DataFrame) -> Flow:
-    """Adds every landed invoice to the header, line, vendor and quarantine tables."""
-    steps = {
+def invoice_flows(stream: Callable[[Table], DataFrame]) -> list[Flow]:
+    """Add every landed invoice to the header, line, vendor and quarantine tables.
+
+    `stream` opens a raw table. Lines are most of a page, so a flow of their own reads them once.
+    """
+    headers = flatten_pages(stream(tables.pages_with(*tables.INVOICE_FIELDS)))
+    header_steps = {
         tables.INVOICE_HEADER: appending(accepted),
         tables.REJECT_INVOICE: appending(rejected),
-        tables.INVOICE_LINE_ITEM: appending(lambda invoices: flatten_lines(accepted(invoices))),
         tables.DIM_VENDOR: merging(distinct_vendors, accepted),
     }
-    return Flow("invoices", flatten_pages(pages), steps)
+    itemized = flatten_pages(stream(tables.pages_with(lines=tables.LINE_FIELDS)))
+    lines = flatten_lines(accepted(itemized))
+    return [
+        Flow("invoices", headers, header_steps),
+        Flow("invoice_lines", lines, {tables.INVOICE_LINE_ITEM: appending()}),
+    ]
 
 
 def work_order_flow(raw_tables: Mapping[Contractor, DataFrame]) -> Flow:
@@ -41,7 +49,7 @@ def work_order_flow(raw_tables: Mapping[Contractor, DataFrame]) -> Flow:
 
 
 def current_invoice_flow(pages: DataFrame) -> Flow:
-    """Keeps only the latest version of each invoice. Run it instead of `invoice_flow`."""
+    """Keeps only the latest version of each invoice. Run it instead of `invoice_flows`."""
     steps = {
         tables.REJECT_INVOICE: appending(rejected),
         tables.CURRENT_INVOICE_HEADER: merging(latest_versions, accepted),
@@ -51,7 +59,7 @@ def current_invoice_flow(pages: DataFrame) -> Flow:
 
 
 def current_work_order_flow(raw_tables: Mapping[Contractor, DataFrame]) -> Flow:
-    """Keeps only the latest valid report of each work order. Run it instead of `work_order_flow`."""
+    """Keeps each work order's latest valid report only. Run it instead of `work_order_flow`."""
     steps = {
         tables.REJECT_CONTRACTOR_WORKORDER: appending(rejected),
         tables.CURRENT_WORKORDER: merging(latest_reports, accepted),
@@ -61,7 +69,8 @@ def current_work_order_flow(raw_tables: Mapping[Contractor, DataFrame]) -> Flow:
 
 def _replace_lines(increment: Increment, table: Table) -> None:
     """Runs after the header upsert, which settles whether a version is new or came too late."""
-    reissued = latest_versions(accepted(increment.rows).select("invoice_id", *VERSION_ORDER, "line_items"))
+    versions = accepted(increment.rows).select("invoice_id", *VERSION_ORDER, "line_items")
+    reissued = latest_versions(versions)
     if not increment.is_first:
         headers = increment.lookup(tables.CURRENT_INVOICE_HEADER, reissued.select("invoice_id"))
         reissued = join_by(reissued, headers, ["invoice_id", *VERSION_ORDER], "left_semi")

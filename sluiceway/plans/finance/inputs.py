@@ -1,13 +1,12 @@
 """The landed finance datasets in a folder, read no wider than a caller needs."""
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.plans.finance.contractors import CONTRACTORS, Contractor
 from sluiceway.plans.finance.invoices import flatten_pages
-from sluiceway.plans.finance.tables import ERP_INVOICE_RAW, invoice_array
+from sluiceway.plans.finance.tables import pages_with
 from sluiceway.plans.finance.workorders import reconcile
 from sluiceway.sources.datasets import read_raw
 
@@ -15,20 +14,11 @@ from sluiceway.sources.datasets import read_raw
 AMOUNTS = ("qty", "unit_cost")
 
 
-def read_pages(spark: SparkSession, data_dir: str, *fields: str, lines: Sequence[str] = ()) -> DataFrame:
-    """ERP pages with the id and the named fields of each invoice and of each line.
-
-    Spark does not prune the fields of an array that is exploded, so the schema does it. Otherwise
-    every report would read the line descriptions, which are most of the table.
-    """
-    data = invoice_array(["invoice_id", *fields], lines)
-    narrowed = replace(ERP_INVOICE_RAW, columns={**ERP_INVOICE_RAW.columns, "data": data})
-    return read_raw(spark, data_dir, narrowed)
-
-
-def read_invoices(spark: SparkSession, data_dir: str, *fields: str, lines: Sequence[str] = ()) -> DataFrame:
-    """Every invoice of `read_pages`, labelled."""
-    return flatten_pages(read_pages(spark, data_dir, *fields, lines=lines))
+def read_invoices(
+    spark: SparkSession, data_dir: str, *fields: str, lines: Collection[str] = ()
+) -> DataFrame:
+    """Every invoice, labelled, with its id and the named fields of it and of its lines."""
+    return flatten_pages(read_raw(spark, data_dir, pages_with(*fields, lines=lines)))
 
 
 def read_work_orders(

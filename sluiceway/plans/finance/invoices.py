@@ -1,5 +1,7 @@
 """Invoices and their lines out of nested ERP pages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +33,10 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     return label_first_failure(invoices, {"missing_invoice_id": F.isnull("invoice_id")})
 
 
-def flatten_lines(invoices: DataFrame) -> DataFrame:
-    """One row per line of each invoice, with its `line_position` and `line_total`."""
+def flatten_lines(invoices: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per line with `line_position`, `line_total` and the invoice's id, page and `keep`."""
     lines = explode_records(
-        invoices, "line_items", keep=["invoice_id", "_source_file"], position="line_position"
+        invoices, "line_items", keep=["invoice_id", "_source_file", *keep], position="line_position"
     )
     return lines.withColumn("line_total", _line_total(lines))
 
@@ -47,7 +49,8 @@ def with_totals(invoices: DataFrame) -> DataFrame:
     """
     values = F.col("_line_totals")
     priced = F.array_compact(values)
-    total = F.aggregate(priced, F.lit(None).cast("double"), lambda so_far, x: F.coalesce(so_far + x, x))
+    nothing = F.lit(None).cast("double")
+    total = F.aggregate(values, nothing, lambda so_far, x: F.coalesce(so_far + x, so_far, x))
     valued = invoices.withColumn(
         "_line_totals", F.coalesce(F.transform("line_items", _line_total), F.array())
     )

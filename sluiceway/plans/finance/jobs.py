@@ -25,11 +25,13 @@ def run_finance(
 
 
 def refresh_finance(
-    warehouse: Warehouse, contractors: Sequence[Contractor] = CONTRACTORS, from_scratch: bool = False
+    warehouse: Warehouse,
+    contractors: Sequence[Contractor] = CONTRACTORS,
+    from_scratch: bool = False,
 ) -> None:
     """Apply the raw rows not applied yet, or all of them afresh, and replace the spend fact."""
-    invoice_flow = flows.invoice_flow(RawTable(warehouse, tables.ERP_INVOICE_RAW).stream())
-    run_flows(warehouse, [invoice_flow, _work_order_flow(warehouse, contractors)], from_scratch)
+    invoice_flows = flows.invoice_flows(lambda pages: RawTable(warehouse, pages).stream())
+    run_flows(warehouse, [*invoice_flows, _work_order_flow(warehouse, contractors)], from_scratch)
     sources = (tables.INVOICE_HEADER, tables.INVOICE_LINE_ITEM, tables.CONTRACTOR_WORKORDER)
     warehouse.replace(tables.FCT_SPEND, spend.spend_fact(*map(warehouse.read, sources)))
 
@@ -61,4 +63,5 @@ def replay_quarantine(
 
 
 def _work_order_flow(warehouse: Warehouse, contractors: Sequence[Contractor]) -> Flow:
-    return flows.work_order_flow({c: RawTable(warehouse, c.raw_table).stream() for c in contractors})
+    streams = {c: RawTable(warehouse, c.raw_table).stream() for c in contractors}
+    return flows.work_order_flow(streams)

@@ -11,12 +11,12 @@ from sluiceway.operators.quality import REASON, REJECTED_AT, accepted, rejected
 from sluiceway.operators.sampling import stratified_sample
 from sluiceway.plans.finance import audits, cost_model, flows, jobs, spend, tables, vendors
 from sluiceway.plans.finance.contractors import ALL_CONTRACTORS, CONTRACTORS
-from sluiceway.plans.finance.inputs import AMOUNTS, read_invoices, read_pages, read_work_orders
+from sluiceway.plans.finance.inputs import AMOUNTS, read_invoices, read_work_orders
 from sluiceway.plans.finance.invoices import flatten_lines, with_totals
 from sluiceway.plans.finance.tables import INVOICE_FIELDS, LINE_FIELDS
 from sluiceway.plans.finance.workorders import misread_costs
 from sluiceway.plans.landing.deliveries import delivery_inbox
-from sluiceway.sources.datasets import stream_raw
+from sluiceway.sources.datasets import read_raw, stream_raw
 from sluiceway.storage.warehouse import Warehouse
 from sluiceway.streaming.flows import run_flows
 
@@ -68,7 +68,7 @@ def reject_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_line_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all accepted invoices, each with its total."""
-    rows = flatten_lines(accepted(read_invoices(spark, data_dir, lines=list(LINE_FIELDS))))
+    rows = flatten_lines(accepted(read_invoices(spark, data_dir, lines=LINE_FIELDS)))
     return Warehouse.scratch(spark).replace(tables.INVOICE_LINE_ITEM, rows)
 
 
@@ -157,7 +157,18 @@ def grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def erp_extract_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, repeated and short pages of each ERP export."""
-    return audits.extract_completeness(read_pages(spark, data_dir))
+    return audits.extract_completeness(read_raw(spark, data_dir, tables.pages_with()))
+
+
+def invoice_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices that a later page changed or rebooked, which explains why spend totals moved."""
+    return audits.revisions(_priced_invoices(spark, data_dir, "site_zone", "project_code"))
+
+
+def invoice_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice lines at over twice the usual price of their article, to query with the vendor."""
+    lines = ["description", *AMOUNTS]
+    return audits.price_outliers(accepted(read_invoices(spark, data_dir, "currency", lines=lines)))
 
 
 def workorder_cost_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,9 +33,8 @@ def additive_spend(invoices: DataFrame, work_orders: DataFrame) -> DataFrame:
     with_lines = _zoned(with_totals(invoices.where(F.size("line_items") > 0)))
     projects = summarize(with_lines, _PROJECT, spend=F.sum("invoice_total"))
     contractors = summarize(work_orders, ["zone", "contractor_id"], spend=F.sum("cost_sgd"))
-    return union_all(
-        [projects.withColumn("source", F.lit("erp")), contractors.withColumn("source", F.lit("contractor"))]
-    )
+    sources = {"erp": projects, "contractor": contractors}
+    return union_all(rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
 
 
 def deduplicated_spend(invoices: DataFrame) -> DataFrame:

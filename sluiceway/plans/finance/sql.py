@@ -21,9 +21,12 @@ _HEADERS = {
 _REPORT_COLUMNS = """(work_order_id, zone, description, raw_date, raw_cost, contractor_id,
     _source_file, _ingest_ts)"""
 _INVOICES_TYPE = """[{
-    "invoice_id": "VARCHAR", "cost_center": "VARCHAR", "vendor": {"id": "VARCHAR", "name": "VARCHAR"},
-    "site_zone": "VARCHAR", "currency": "VARCHAR", "invoice_date": "VARCHAR", "project_code": "VARCHAR",
-    "line_items": [{"line_no": "BIGINT", "description": "VARCHAR", "qty": "BIGINT", "unit_cost": "DOUBLE"}]
+    "invoice_id": "VARCHAR", "cost_center": "VARCHAR", "site_zone": "VARCHAR",
+    "currency": "VARCHAR", "invoice_date": "VARCHAR", "project_code": "VARCHAR",
+    "vendor": {"id": "VARCHAR", "name": "VARCHAR"},
+    "line_items": [{
+        "line_no": "BIGINT", "description": "VARCHAR", "qty": "BIGINT", "unit_cost": "DOUBLE"
+    }]
 }]"""
 _FIRST_RUN = "regexp_extract(raw_cost, '[0-9.]+')"
 
@@ -103,7 +106,8 @@ def _finance_views(pages: str, reports: str) -> dict[str, str]:
                                       WHEN 'C' THEN {day("raw_date", "%Y/%m/%d")}
                                       WHEN 'D' THEN {day("raw_date", "%m-%d-%Y")}
                    END AS completion_date,
-                   if(contractor_id IN ('C', 'D'), {number(_FIRST_RUN)}, {number("raw_cost")}) AS cost_sgd,
+                   if(contractor_id IN ('C', 'D'), {number(_FIRST_RUN)}, {number("raw_cost")})
+                       AS cost_sgd,
                    CASE WHEN work_order_id IS NULL THEN 'missing_work_order_id'
                         WHEN completion_date IS NULL THEN 'unparseable_completion_date'
                         WHEN cost_sgd IS NULL THEN 'unparseable_cost' END AS _dq_reason
@@ -113,7 +117,8 @@ def _finance_views(pages: str, reports: str) -> dict[str, str]:
                    _source_file, _ingest_ts
             FROM reports WHERE _dq_reason IS NULL""",
         "contractor_totals": """
-            SELECT zone, contractor_id, sum(cost_sgd) AS contractor_spend, count(*) AS workorder_count
+            SELECT zone, contractor_id, sum(cost_sgd) AS contractor_spend,
+                   count(*) AS workorder_count
             FROM work_orders GROUP BY ALL""",
     }
 
@@ -219,7 +224,7 @@ CONTRACTOR_RANKING_BY_ZONE = _over_raw("""
 
 INVOICE_TOTALS = _over_raw("""
     SELECT _source_file, invoice_position, invoice_id, coalesce(len(line_items), 0) AS line_count,
-           coalesce(len([1 FOR line IN line_items IF line.qty IS NULL OR line.unit_cost IS NULL]), 0)
+           coalesce(len([1 FOR line IN line_items IF line.qty * line.unit_cost IS NULL]), 0)
                AS unpriced_lines,
            total AS invoice_total
     FROM invoices""")
@@ -278,7 +283,8 @@ ERP_EXTRACT_COMPLETENESS = """
 
 WORKORDER_COST_AUDIT = rf"""
     SELECT id AS work_order_id, charge, {number(_FIRST_RUN)} AS booked_cost,
-           CASE WHEN len(runs) = 1 AND regexp_full_match(runs[1], '-?(\d+|\d{{1,3}}(,\d{{3}})+)(\.\d+)?')
+           CASE WHEN len(runs) = 1
+                 AND regexp_full_match(runs[1], '-?(\d+|\d{{1,3}}(,\d{{3}})+)(\.\d+)?')
                 THEN replace(runs[1], ',', '')::DOUBLE END AS careful_cost,
            _source_file
     FROM (SELECT *, charge AS raw_cost, regexp_extract_all(charge, '-?[.,]*\d[\d.,]*') AS runs
@@ -316,3 +322,27 @@ STREAM_WORKORDER_UPSERT = _over_raw(f"""
     SELECT * FROM work_orders
     QUALIFY row_number() OVER (PARTITION BY work_order_id
         ORDER BY {greatest_first(*_REPORT_ORDER.split())}) = 1""")
+
+INVOICE_REVISIONS = _over_raw(
+    """
+    SELECT invoice_id, versions AS version_count, earliest.total AS first_total,
+           latest.total AS final_total,
+           coalesce(abs(final_total - first_total) >= 0.005,
+                    (first_total IS NULL) <> (final_total IS NULL)) AS total_changed,
+           earliest.site_zone IS DISTINCT FROM latest.site_zone AS zone_changed,
+           earliest.project_code IS DISTINCT FROM latest.project_code AS project_changed,
+           latest._source_file
+    FROM earliest JOIN latest_invoices latest USING (invoice_id)
+    WHERE total_changed OR zone_changed OR project_changed""",
+    earliest="""
+        SELECT * FROM invoices QUALIFY row_number() OVER (
+            PARTITION BY invoice_id ORDER BY _ingest_ts, _source_file, invoice_position) = 1""",
+)
+
+INVOICE_PRICE_OUTLIERS = _over_raw("""
+    SELECT _source_file, invoice_position, line_position, invoice_id, description, currency,
+           unit_cost,
+           median(unit_cost) OVER (PARTITION BY description, currency) AS median_unit_cost
+    FROM lines JOIN invoices USING (_source_file, invoice_position, invoice_id)
+    WHERE description IS NOT NULL AND unit_cost > 0 AND NOT isnan(unit_cost)
+    QUALIFY unit_cost - 2 * median_unit_cost >= 0.005""")

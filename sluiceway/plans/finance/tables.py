@@ -1,6 +1,7 @@
 """The finance tables and the feed of ERP pages. Contractors bring their own raw tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import replace
 
 from sluiceway.sources.feeds import JsonFeed
 from sluiceway.storage.warehouse import (
@@ -14,7 +15,12 @@ from sluiceway.storage.warehouse import (
     text_columns,
 )
 
-META_FIELDS = {"extract_id": "string", "page": "bigint", "total_pages": "bigint", "record_count": "bigint"}
+META_FIELDS = {
+    "extract_id": "string",
+    "page": "bigint",
+    "total_pages": "bigint",
+    "record_count": "bigint",
+}
 INVOICE_FIELDS = (
     text_columns("invoice_id", "cost_center")
     | {"vendor": "struct<id string, name string>"}
@@ -23,7 +29,17 @@ INVOICE_FIELDS = (
 LINE_FIELDS = {"line_no": "bigint", "description": "string", "qty": "bigint", "unit_cost": "double"}
 
 
-def invoice_array(invoice_fields: Iterable[str], line_fields: Iterable[str]) -> str:
+def pages_with(*fields: str, lines: Collection[str] = ()) -> Table:
+    """The raw ERP table, narrowed to the id and the named fields of each invoice and line.
+
+    Spark does not prune the fields of an array that is exploded, so the schema does it. Otherwise
+    every report would read the line descriptions, which are most of the table.
+    """
+    data = _invoice_array(["invoice_id", *fields], lines)
+    return replace(ERP_INVOICE_RAW, columns={**ERP_INVOICE_RAW.columns, "data": data})
+
+
+def _invoice_array(invoice_fields: Collection[str], line_fields: Collection[str]) -> str:
     """The type of a page's `data` with just the named fields."""
     fields = {name: INVOICE_FIELDS[name] for name in invoice_fields}
     if line_fields:
@@ -60,7 +76,7 @@ ERP_INVOICE_RAW = Table(
     BRONZE,
     "One row per delivered ERP page, with its invoices and their lines still nested.",
     PROVENANCE
-    | {"meta": f"struct<{ddl(META_FIELDS)}>", "data": invoice_array(INVOICE_FIELDS, LINE_FIELDS)},
+    | {"meta": f"struct<{ddl(META_FIELDS)}>", "data": _invoice_array(INVOICE_FIELDS, LINE_FIELDS)},
 )
 
 ERP_FEED = JsonFeed("land_erp", ERP_INVOICE_RAW)

@@ -10,6 +10,7 @@ from sluiceway.functions.numbers import sole_amount, undecorated_number
 from sluiceway.operators.joins import union_all
 from sluiceway.operators.keyed import latest_per_key
 from sluiceway.operators.quality import label_first_failure
+from sluiceway.operators.shaping import with_costly_columns
 from sluiceway.plans.finance.contractors import Contractor
 from sluiceway.storage.warehouse import PROVENANCE
 
@@ -64,22 +65,21 @@ def replay(quarantined: DataFrame, contractors: Sequence[Contractor]) -> DataFra
 
 def misread_costs(reports: DataFrame) -> DataFrame:
     """The reports whose booked cost differs from a careful reading of the same text."""
-    compared = reports.select(
+    reread = with_costly_columns(reports, careful_cost=sole_amount(F.col("raw_cost")))
+    compared = reread.select(
         "work_order_id",
         F.col("raw_cost").alias("charge"),
         F.col("cost_sgd").alias("booked_cost"),
-        sole_amount(F.col("raw_cost")).alias("careful_cost"),
+        "careful_cost",
         "_source_file",
     )
     return compared.where("booked_cost IS DISTINCT FROM careful_cost")
 
 
 def _in_common_shape(contractor: Contractor, raw: DataFrame) -> DataFrame:
-    native = contractor.columns
-    return raw.select(
-        *(F.col(column).alias(common) for common, column in native._asdict().items()),
-        parse_date(F.col(native.raw_date), contractor.date_format).alias("completion_date"),
-        contractor.read_cost(F.col(native.raw_cost)).alias("cost_sgd"),
-        "contractor_id",
-        *PROVENANCE,
+    renamed = [F.col(native).alias(name) for name, native in contractor.columns._asdict().items()]
+    return with_costly_columns(
+        raw.select(*renamed, "contractor_id", *PROVENANCE),
+        completion_date=parse_date(F.col("raw_date"), contractor.date_format),
+        cost_sgd=contractor.read_cost(F.col("raw_cost")),
     )

@@ -65,9 +65,10 @@ def access_report(readers: Sequence[Reader], tables: Sequence[Table]) -> DataFra
         if audience and (table, through) not in views:
             views[table, through] = reader.read(table).select(F.lit(table.name), F.lit(through))
 
-    view_key = ["table_name", "granted_through"]
-    report = text_table(readers[0].warehouse.spark, decisions, ["reader_groups", *view_key, "masked_columns"])
-    rows = union_all([report.select(*view_key).limit(0), *(v.toDF(*view_key) for v in views.values())])
+    spark, view_key = readers[0].warehouse.spark, ["table_name", "granted_through"]
+    report = text_table(spark, decisions, ["reader_groups", *view_key, "masked_columns"])
+    visible = [view.toDF(*view_key) for view in views.values()]
+    rows = union_all(visible or [text_table(spark, [], view_key)])
     return report.join(summarize(rows, view_key, rows=F.count("*")), view_key, "left").select(
         "reader_groups",
         "table_name",

@@ -14,7 +14,7 @@ from sluiceway.storage.warehouse import Warehouse
 
 
 def governance_setup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The governance job on the billing tables; gives the personal table as each audience reads it."""
+    """The governance job on the billing tables; gives the personal table as each group reads it."""
     warehouse = Warehouse.scratch(spark, history=data_dir)
     refresh_billing(warehouse)
     set_up_governance(warehouse)

@@ -1,7 +1,7 @@
 """The delivery tables, and the feeds whose files wait in each."""
 
 from sluiceway.plans.billing.tables import BILLING_FEED
-from sluiceway.plans.finance.contractors import ALL_CONTRACTORS
+from sluiceway.plans.finance.contractors import ALL_CONTRACTORS, UNKNOWN_CONTRACTOR_FEED
 from sluiceway.plans.finance.tables import ERP_FEED
 from sluiceway.sources.datasets import dataset_path
 from sluiceway.sources.inboxes import TableInbox
@@ -12,17 +12,17 @@ CSV_DELIVERIES = (BILLING_FILES, CONTRACTOR_FILES)
 FEEDS_BY_DELIVERY = {
     BILLING_FILES: [BILLING_FEED],
     ERP_FILES: [ERP_FEED],
-    CONTRACTOR_FILES: [contractor.feed for contractor in ALL_CONTRACTORS],
+    CONTRACTOR_FILES: [*(entry.feed for entry in ALL_CONTRACTORS), UNKNOWN_CONTRACTOR_FEED],
 }
 ALL_FEEDS = [feed for feeds in FEEDS_BY_DELIVERY.values() for feed in feeds]
 
 
 def delivery_inbox(data_dir: str) -> TableInbox:
-    """The inbox made of the delivery tables in a folder."""
-    return TableInbox(
-        {
-            feed.folder: dataset_path(data_dir, name)
-            for name, feeds in FEEDS_BY_DELIVERY.items()
-            for feed in feeds
-        }
-    )
+    """The inbox made of the delivery tables in a folder. Each file belongs to exactly one feed."""
+    tables = {
+        feed.folder: dataset_path(data_dir, name)
+        for name, feeds in FEEDS_BY_DELIVERY.items()
+        for feed in feeds
+    }
+    catch_all = (BILLING_FEED, ERP_FEED, UNKNOWN_CONTRACTOR_FEED)
+    return TableInbox(tables, [feed.folder for feed in catch_all])

@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType, StructType
 from sluiceway.functions import csv_text, json_text
 from sluiceway.operators.joins import join_by
 from sluiceway.operators.quality import route
+from sluiceway.operators.shaping import with_costly_columns
 from sluiceway.operators.totals import summarize
 from sluiceway.session import checkpoint
 from sluiceway.sources.schemas import field_paths, infer_json_schema, storable
@@ -32,10 +33,7 @@ def damaged_csv_files(files: DataFrame) -> DataFrame:
         )
     )
     measured = files.withColumn("width", F.size(csv_text.split_fields(csv_text.header_line(text))))
-    checked = measured.select(
-        "file_path",
-        F.inline(F.array(F.struct(csv_text.is_empty_file(text).alias("is_empty"), ragged.alias("ragged")))),
-    )
+    checked = with_costly_columns(measured, is_empty=csv_text.is_empty_file(text), ragged=ragged)
     rules = {"empty_file": F.col("is_empty"), "ragged_records": F.col("ragged") > 0}
     return route(checked, rules).rejected.withColumn("bad_records", F.nullifzero("ragged"))
 
@@ -75,7 +73,8 @@ def header_drift(files: DataFrame) -> DataFrame:
         last_arrived_at=F.max("last"),
         position_count=F.count_distinct(F.array_position("names", F.col("column_name"))),
     )
-    return join_by(columns, summarize(layouts, ["folder"], files=F.sum("files")), ["folder"]).selectExpr(
+    folders = summarize(layouts, ["folder"], files=F.sum("files"))
+    return join_by(columns, folders, ["folder"]).selectExpr(
         "folder",
         "column_name",
         "files_with",
@@ -95,7 +94,8 @@ def page_schema(files: DataFrame) -> StructType:
 
 def describe_fields(schema: StructType) -> dict[str, str]:
     """The dotted path of every field with the name of its type, not spelling out what it holds."""
+    nested = StructType | ArrayType
     return {
-        ".".join(path): kind.typeName() if isinstance(kind, StructType | ArrayType) else kind.simpleString()
+        ".".join(path): kind.typeName() if isinstance(kind, nested) else kind.simpleString()
         for path, kind in field_paths(storable(schema))
     }

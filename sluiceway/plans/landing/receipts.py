@@ -24,22 +24,22 @@ _TERMS_AND_TAX = """
 
 def file_receipts(warehouse: Warehouse) -> DataFrame:
     """The rows that each run landed from each file, counted in the raw tables themselves."""
-    return union_all(
+    receipts = union_all(
         summarize(
             RawTable(warehouse, feed.table).read(history=False),
             ["_source_file", RUN_ID],
             row_count=F.count("*"),
-        ).withColumns({"source_table": F.lit(delivery), "folder": F.lit(feed.folder)})
+        ).withColumn("source_table", F.lit(delivery))
         for delivery, feeds in FEEDS_BY_DELIVERY.items()
         for feed in feeds
     )
+    return receipts.withColumn("folder", F.substring_index("_source_file", "/", 1))
 
 
 def page_receipts(pages: DataFrame) -> DataFrame:
     """The invoices and lines on each landed page; both counts are null for a page without data."""
-    lines = F.aggregate(
-        "data", F.lit(0).cast("bigint"), lambda count, invoice: count + _length(invoice["line_items"])
-    )
+    zero = F.lit(0).cast("bigint")
+    lines = F.aggregate("data.line_items", zero, lambda count, items: count + _length(items))
     return pages.select(
         "_source_file",
         "meta.extract_id",

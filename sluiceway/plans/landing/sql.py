@@ -16,7 +16,8 @@ LAND_CONTRACTOR_CSV = with_views(
 
 CSV_SCHEMA_DRIFT = with_views(
     """
-    SELECT folder, column_name, count(*) AS files_with, max(folder_files) - count(*) AS files_without,
+    SELECT folder, column_name, count(*) AS files_with,
+           max(folder_files) - count(*) AS files_without,
            min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at,
            count(DISTINCT list_position(names, column_name)) AS position_count
     FROM (SELECT *, unnest(list_distinct(names)) AS column_name FROM headers) GROUP BY ALL""",

@@ -35,7 +35,7 @@ def is_month(text: str) -> str:
 
 
 def csv_views(files: str) -> dict[str, str]:
-    """`<files>_headers` with the `names` of each file, and `<files>_records` with their `fields`."""
+    """`<files>_headers` with each file's `names`, and `<files>_records` with their `fields`."""
     return {
         f"{files}_lines": rf"""
             SELECT file_path, arrived_at,
@@ -45,7 +45,8 @@ def csv_views(files: str) -> dict[str, str]:
                    ] AS fields
             FROM (SELECT file_path, arrived_at, generate_subscripts(lines, 1) AS place,
                          regexp_replace(unnest(lines), '\r$', '') AS line
-                  FROM (SELECT *, split(regexp_replace(file_text, '^\x{{FEFF}}', ''), chr(10)) AS lines
+                  FROM (SELECT *,
+                               split(regexp_replace(file_text, '^\x{{FEFF}}', ''), chr(10)) AS lines
                         FROM {files}))
             WHERE NOT regexp_full_match(line, '{BLANK}')""",
         f"{files}_headers": f"""
@@ -70,6 +71,7 @@ def groups_views(links: str) -> dict[str, str]:
             SELECT member, member AS reached FROM links
             UNION
             SELECT reach.member, theirs.member
-            FROM reach JOIN links ours ON ours.member = reach.reached JOIN links theirs USING (token)""",
+            FROM reach JOIN links ours ON ours.member = reach.reached
+                       JOIN links theirs USING (token)""",
         "groups": "SELECT member, min(reached) AS group_id FROM reach GROUP BY ALL",
     }

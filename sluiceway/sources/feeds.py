@@ -7,6 +7,7 @@ landing never loses part of a delivery and never stops for one.
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,13 @@ MAX_CSV_COLUMNS = 500
 _RESERVED = (*PROVENANCE, RESCUED, RUN_ID, INCREMENT)
 
 
+class Parsed(NamedTuple):
+    """Rows for a raw table, and the schema to remember, in which unsettled types are still void."""
+
+    rows: DataFrame
+    schema: StructType
+
+
 @dataclass(frozen=True)
 class CsvFeed:
     """CSV files whose fields land as text under their lower-cased header names.
@@ -45,8 +53,8 @@ class CsvFeed:
     def stream(self, spark: SparkSession, inbox: Inbox) -> DataFrame:
         return inbox.csv_stream(spark, self.folder)
 
-    def parse(self, increment: DataFrame, inbox: Inbox, raw: RawTable) -> tuple[DataFrame, StructType]:
-        """The records of the files that `raw` has not seen, and their schema."""
+    def parse(self, increment: DataFrame, inbox: Inbox, raw: RawTable) -> Parsed:
+        """The records of the files that `raw` has not seen."""
         files = raw.unseen(inbox.csv_files(increment)).withColumn("names", self._names())
         columns = self._columns(files, raw.schema().names)
         wanted = F.lit(columns).cast("array<string>")
@@ -65,7 +73,7 @@ class CsvFeed:
             F.concat("header", F.lit("\n"), "line").alias(RESCUED),
             *PROVENANCE,
         )
-        return rows, rows.schema
+        return Parsed(rows, rows.schema)
 
     def _names(self) -> Column:
         names = header_names(F.col("header"))
@@ -105,8 +113,8 @@ class JsonFeed:
     def stream(self, spark: SparkSession, inbox: Inbox) -> DataFrame:
         return inbox.text_stream(spark, self.folder)
 
-    def parse(self, increment: DataFrame, inbox: Inbox, raw: RawTable) -> tuple[DataFrame, StructType]:
-        """One row per file with content that `raw` has not seen, and their schema."""
+    def parse(self, increment: DataFrame, inbox: Inbox, raw: RawTable) -> Parsed:
+        """One row per file with content that `raw` has not seen."""
         text = F.col("text")
         files = raw.unseen(increment.where(~is_blank(text)))
         files = files.withColumn("text", without_byte_order_mark(text))
@@ -127,7 +135,7 @@ class JsonFeed:
             F.when(incomplete, text).alias(RESCUED),
             *PROVENANCE,
         )
-        return rows, StructType([*page, *(rows.schema[name] for name in PROVENANCE)])
+        return Parsed(rows, StructType([*page, *(rows.schema[name] for name in PROVENANCE)]))
 
 
 Feed = CsvFeed | JsonFeed

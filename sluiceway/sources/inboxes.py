@@ -5,15 +5,17 @@ the time it arrived. Arrival rather than the clock of the run orders corrections
 the same however the files are spread over runs.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from sluiceway.functions.csv_text import body_lines, header_line, is_blank, without_line_end
 from sluiceway.session import materialize
+from sluiceway.settings import LANDING_BYTES
 from sluiceway.sources.streams import file_stream
 from sluiceway.storage.files import Folder
 
@@ -43,16 +45,23 @@ class Inbox(Protocol):
 class TableInbox:
     """Parquet tables of `file_path`, `arrived_at` and `file_text`, given per landing folder.
 
-    This suits many small files, which cost more to list and open than to read.
+    This suits many small files, which cost more to list and open than to read. Folders may share
+    a table. One that is in `catch_all` takes every file that no other folder of its table claims.
     """
 
     tables: Mapping[str, str]
+    catch_all: Collection[str] = ()
 
     def text_stream(self, spark: SparkSession, folder: str) -> DataFrame:
-        deliveries = file_stream(spark).schema(DELIVERY_COLUMNS).parquet(self.tables[folder])
-        return deliveries.where(F.col("file_path").startswith(f"{folder}/")).toDF(
-            "_source_file", "_ingest_ts", "text"
-        )
+        table, path = self.tables[folder], F.col("file_path")
+        files = _waiting_files(spark).schema(DELIVERY_COLUMNS).parquet(table)
+        if folder in self.catch_all:
+            for other in self.tables:
+                if other != folder and self.tables[other] == table:
+                    files = files.where(~path.startswith(f"{other}/"))
+        else:
+            files = files.where(path.startswith(f"{folder}/"))
+        return files.toDF("_source_file", "_ingest_ts", "text")
 
     csv_stream = text_stream
 
@@ -77,11 +86,11 @@ class FolderInbox:
     root: str
 
     def text_stream(self, spark: SparkSession, folder: str) -> DataFrame:
-        files = file_stream(spark).text(self._path(spark, folder), wholetext=True)
+        files = _waiting_files(spark).text(self._path(spark, folder), wholetext=True)
         return self._with_provenance(files.selectExpr("value AS text", *_FILE_METADATA)).drop("uri")
 
     def csv_stream(self, spark: SparkSession, folder: str) -> DataFrame:
-        lines = file_stream(spark).text(self._path(spark, folder), lineSep="\n")
+        lines = _waiting_files(spark).text(self._path(spark, folder), lineSep="\n")
         return lines.selectExpr("value", "_metadata.file_block_start", *_FILE_METADATA)
 
     def csv_files(self, increment: DataFrame) -> DataFrame:
@@ -104,6 +113,10 @@ class FolderInbox:
         return files.withColumn("_source_file", F.substr(path, F.lit(len(f"{root}/") + 1)))
 
 
+def _waiting_files(spark: SparkSession) -> DataStreamReader:
+    return file_stream(spark, LANDING_BYTES.of(spark))
+
+
 def _numbered_lines(increment: DataFrame) -> DataFrame:
     """Lines that are not blank, each with a `position` that grows from the start of its file."""
     position = F.struct("file_block_start", F.monotonically_increasing_id().alias("serial"))

@@ -89,14 +89,11 @@ def _widen_fields(*versions: dict[str, DataType]) -> StructType:
     spellings: dict[str, str] = {}
     for name in (*declared, *known, *seen):
         spellings.setdefault(name.lower(), name)
-    void = NullType()
-    return StructType(
-        [
-            StructField(name, widen(known.get(name, void), seen.get(name, void), declared.get(name)))
-            for name in known | seen
-            if spellings[name.lower()] == name
-        ]
-    )
+    fields, void = StructType(), NullType()
+    for name in known | seen:
+        if spellings[name.lower()] == name:
+            fields.add(name, widen(known.get(name, void), seen.get(name, void), declared.get(name)))
+    return fields
 
 
 def _both(family: type, *kinds: DataType) -> bool:

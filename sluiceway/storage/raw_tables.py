@@ -51,13 +51,13 @@ class RawTable:
     def read(self, history: bool = True) -> DataFrame:
         """All rows, with the declared columns and every other that has been landed."""
         parts = self._appended()
-        if history and self.history:
-            parts.append(self._spark.read.parquet(self.history.path))
         declared = StructType.fromDDL(ddl({**self._table.columns, RUN_ID: "string"}))
         schema = widen(declared, self.schema(), declared)
         if history and self.history:
+            parts.append(self._spark.read.parquet(self.history.path))
             schema = widen(schema, parts[-1].schema, declared)
-        return union_all(conform(part, storable(schema)) for part in parts or [self._spark.range(0)])
+        nothing = [self._spark.range(0)]
+        return union_all(conform(part, storable(schema)) for part in parts or nothing)
 
     def stream(self) -> DataFrame:
         """The table's declared columns as a stream."""

@@ -59,6 +59,15 @@ class Table:
     def stored_columns(self) -> dict[str, str]:
         return {**self.columns, **self.bookkeeping}
 
+    def prepare(self, rows: DataFrame, bookkeeping: bool = False) -> DataFrame:
+        """The table's columns of the rows, ready to be written.
+
+        A quarantine gets a few rows from every task that reads the source. Those are gathered
+        into files of a useful size, or there would be a tiny one per task.
+        """
+        rows = rows.select(*(self.stored_columns if bookkeeping else self.columns))
+        return rows.hint("rebalance") if REJECTED_AT in self.columns else rows
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -110,7 +119,7 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Publish the rows in place of whatever the table held, and return it as stored."""
-        overwrite(rows.select(*table.columns), self.folder(table).path)
+        overwrite(table.prepare(rows), self.folder(table).path)
         self.describe(table)
         return self.read(table)
 

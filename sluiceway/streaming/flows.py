@@ -48,7 +48,7 @@ class Increment:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table that only grows."""
         folder = self._warehouse.folder(table)
-        rows = rows.select(*table.stored_columns)
+        rows = table.prepare(rows, bookkeeping=True)
         path = (folder / f"{INCREMENT}={self._number}").path
         if not self.is_first:
             self._once(f"append-{table.name}", lambda: overwrite(rows, path))
@@ -88,7 +88,7 @@ class Increment:
         return materialize(rivals, "rivals").unionByName(self.rows)
 
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The stored rows for the keys that occur in this increment. Use after updating the table."""
+        """The stored rows for this increment's keys. Use after updating the table."""
         if self.is_first:
             return self._warehouse.read(table, bookkeeping=True)
         return self._matching(table, keys)
@@ -97,7 +97,7 @@ class Increment:
         return join_by(self._buckets(table).near(keys), keys, keys.columns, "left_semi")
 
     def _replace(self, table: Table, rows: DataFrame) -> None:
-        overwrite(rows.select(*table.stored_columns), self._warehouse.folder(table).path)
+        overwrite(table.prepare(rows, bookkeeping=True), self._warehouse.folder(table).path)
 
     def _rewrite(self, table: Table, keys: DataFrame, change: Transform) -> None:
         buckets = self._buckets(table)
