@@ -25,7 +25,11 @@ CHARGES = [
 ]
 ZONES = [None, "", "East-1", "East-1", "East-1", "east-1", "East-1 ", "West-2", "West-2", "Ｚ", "🚧"]
 BILLING_VALUES = {
-    "account_id": [None, "", " ", "7", "007", "007 ", "é", *["42"] * 12, *map(str, range(100, 120))],
+    "account_id": [
+        *(None, "", " ", "7", "007", "007 ", "é"),
+        *["42"] * 12,
+        *map(str, range(100, 120)),
+    ],
     "meter_id": [None] * 150 + ["", " "] * 30 + [f"M{n}" for n in range(150)] + ["m1"],
     "service_zone": ZONES,
     "customer_name": [None, "", "Ada Vell", "Vell, Ada", 'Ada "Zix" Vell', "Ｚed", "🚧"],
@@ -43,7 +47,11 @@ BILLING_VALUES = {
 }
 # Each contractor's header, the columns of its raw table, and its date format.
 CONTRACTORS = {
-    "A": ("work_order_id site_location work_description date_completed cost_sgd", None, "{y}-{m}-{d}"),
+    "A": (
+        "work_order_id site_location work_description date_completed cost_sgd",
+        None,
+        "{y}-{m}-{d}",
+    ),
     "B": (
         "WO_Number Location Desc CompletionDate Amount",
         "wo_number location desc_text completiondate amount",
@@ -56,6 +64,7 @@ DAYS = [
     *["2024 01 05", "2024 02 29", "2024 11 30", "2024 12 01"] * 3,
     *("2023 02 29", "2024 13 01", "2024 1 5", "0000 01 01", "1582 10 10", "24 01 05", "２０２４ 01 05"),
 ]
+INVOICE_DATES = [None, "2024-01-05", "2024-02-30", "2024-11-30", "2024-1-5", "2024-11-30 "]
 TIMES = [
     datetime(2025, 3, 1, tzinfo=UTC) + timedelta(days=days, microseconds=micros)
     for days in (-40, -1, 0, 9)
@@ -76,14 +85,18 @@ def _raw_columns(contractor_id: str) -> str:
     return renamed or header
 
 
-_LINE = [("line_no", pa.int64()), *_text("description"), ("qty", pa.int64()), ("unit_cost", pa.float64())]
+def _integers(names: str) -> list[tuple]:
+    return [(name, pa.int64()) for name in names.split()]
+
+
+_LINE = [*_integers("line_no"), *_text("description"), *_integers("qty"), ("unit_cost", "double")]
 _INVOICE = [
     *_text("invoice_id cost_center"),
     ("vendor", pa.struct(_text("id name"))),
     *_text("site_zone currency invoice_date project_code"),
     ("line_items", pa.list_(pa.struct(_LINE))),
 ]
-_META = _text("extract_id") + [(name, pa.int64()) for name in ("page", "total_pages", "record_count")]
+_META = _text("extract_id") + _integers("page total_pages record_count")
 
 SCHEMAS = {
     "billing_raw": pa.schema(_text(BILLING_VALUES) + _PROVENANCE),
@@ -104,7 +117,8 @@ def write(folder: Path, datasets: dict[str, list[dict]]) -> str:
     """Write every dataset to the folder; those not given are empty."""
     folder.mkdir(exist_ok=True)
     for name, schema in SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(datasets.get(name, []), schema), folder / f"{name}.parquet")
+        rows = pa.Table.from_pylist(datasets.get(name, []), schema)
+        pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -118,10 +132,16 @@ def add_part(folder: Path, datasets: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
+def split(datasets: dict[str, list[dict]], count: int) -> list[dict[str, list[dict]]]:
+    """The rows dealt out into parts, with no regard for their times."""
+    return [{name: rows[n::count] for name, rows in datasets.items()} for n in range(count)]
+
+
 def generate(seed: int) -> dict[str, list[dict]]:
     maker = _Maker(seed)
-    return {
-        "billing_raw": maker.repeated([maker.bill() | maker.landed("land_billing") for _ in range(900)]),
+    bills = [maker.bill() | maker.landed("land_billing") for _ in range(900)]
+    datasets = {
+        "billing_raw": maker.repeated(bills),
         "erp_invoice_raw": [
             maker.page() | {"_source_file": f"land_erp/{n}.json", "_ingest_ts": maker.choice(TIMES)}
             for n in range(40)
@@ -131,6 +151,10 @@ def generate(seed: int) -> dict[str, list[dict]]:
         "erp_files": maker.json_files(),
         "contractor_files": [file for letter in CONTRACTORS for file in maker.report_files(letter)],
     }
+    for name in ("billing_files", "erp_files", "contractor_files"):
+        first = datasets[name][0]
+        datasets[name] += [first | {"file_path": path} for path in ("elsewhere/1", "no-folder")]
+    return datasets
 
 
 class _Maker(random.Random):
@@ -145,7 +169,8 @@ class _Maker(random.Random):
         return self.sample(rows, len(rows))
 
     def landed(self, folder: str) -> dict:
-        return {"_ingest_ts": self.choice(TIMES), "_source_file": f"{folder}/{self.randrange(4)}.csv"}
+        time, number = self.choice(TIMES), self.randrange(4)
+        return {"_ingest_ts": time, "_source_file": f"{folder}/{number}.csv"}
 
     def bill(self) -> dict:
         bill = self.pick(BILLING_VALUES)
@@ -154,8 +179,8 @@ class _Maker(random.Random):
         return bill
 
     def report(self, contractor_id: str, columns: str) -> dict:
-        formats = [CONTRACTORS[contractor_id][2]] * 16 + [entry[2] for entry in CONTRACTORS.values()]
-        day = self.choice(formats).format(**dict(zip("ymd", self.choice(DAYS).split(), strict=True)))
+        _, _, date_format = CONTRACTORS[self.choice([contractor_id] * 16 + [*CONTRACTORS])]
+        day = date_format.format(**dict(zip("ymd", self.choice(DAYS).split(), strict=True)))
         values = (
             self.choice([None, "", " ", *(f"W{n}" for n in range(25))]),
             self.choice([*ZONES[:-1], "Works-only"]),
@@ -167,12 +192,9 @@ class _Maker(random.Random):
 
     def landed_reports(self, letter: str) -> list[dict]:
         folder = f"land_contractor_{letter.lower()}"
-        return self.repeated(
-            [
-                self.report(letter, _raw_columns(letter)) | self.landed(folder) | {"contractor_id": letter}
-                for _ in range(300)
-            ]
-        )
+        columns = _raw_columns(letter)
+        reports = [self.report(letter, columns) | self.landed(folder) for _ in range(300)]
+        return self.repeated([report | {"contractor_id": letter} for report in reports])
 
     def report_files(self, letter: str) -> list[dict]:
         folder, header = f"land_contractor_{letter.lower()}", CONTRACTORS[letter][0]
@@ -194,7 +216,7 @@ class _Maker(random.Random):
             "cost_center": [None, "CC-1"],
             "site_zone": [*ZONES[:-2], "Invoices-only"],
             "currency": [None, "", " ", "SGD", "sgd", "USD"],
-            "invoice_date": [None, "2024-01-05", "2024-02-30", "2024-11-30", "2024-1-5", "2024-11-30 "],
+            "invoice_date": INVOICE_DATES,
             "project_code": [None, "", "P1", "P2", "P3"],
         }
         vendor = {
@@ -227,7 +249,8 @@ class _Maker(random.Random):
             files.append((arrived_at, json.dumps(page, **self.pick(style))))
         whole = '{"meta": {"page": 1}, "data": [{"invoice_id": "LOST", "only_in_damaged": 1}]}'
         damaged = [
-            *("", " \n\t", "\ufeff", "Try again later.", "null", "7", "{}", '{"error": {"code": 503}}'),
+            *("", " \n\t", "\ufeff", "Try again later.", "null", "7", "{}"),
+            '{"error": {"code": 503}}',
             *(whole[:-1], whole[:40], f"{whole} x", f"{whole}}}", whole * 2, f"[{whole}]"),
             whole.replace('"', "'"),
         ]

@@ -1,15 +1,24 @@
-"""Comparison of results as unordered rows, with a tolerance for sums of doubles."""
+"""Small inputs, and comparison of results as unordered rows with a tolerance for doubles."""
 
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests.awkward_data import SCHEMAS
 
 
+def frame(spark: SparkSession, records, columns: str) -> DataFrame:
+    """Tuples as a DataFrame. They go through Arrow, which needs no Python workers."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    named = [dict(zip(schema.names, record, strict=True)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over views of the datasets in a folder."""
     with duckdb.connect() as connection:
@@ -21,9 +30,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def rows(frame: DataFrame) -> list[tuple]:
+def rows(result: DataFrame) -> list[tuple]:
     """All rows as sorted tuples, nulls first."""
-    return sorted(map(tuple, frame.collect()), key=_nulls_first)
+    return in_order(result.collect())
+
+
+def in_order(records) -> list[tuple]:
+    return sorted(map(tuple, records), key=_nulls_first)
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

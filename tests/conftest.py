@@ -1,8 +1,9 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from sluiceway.session import CHECKPOINT_DIR, session_builder
+from sluiceway.session import CHECKPOINT_DIR, overriding, session_builder
 from sluiceway.storage.warehouse import Warehouse
 from tests import awkward_data
 
@@ -12,7 +13,7 @@ def spark(tmp_path_factory):
     session = (
         session_builder("sluiceway tests")
         .master("local[*]")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "2g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.showConsoleProgress", "false")
@@ -32,16 +33,8 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def configure(spark):
     """Sets session options for the length of a test."""
-    before = {}
-
-    def set_options(options):
-        for key, value in options.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, str(value))
-
-    yield set_options
-    for key, value in before.items():
-        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda options: stack.enter_context(overriding(spark, options))
 
 
 @pytest.fixture(scope="session")
@@ -50,8 +43,13 @@ def sample_dir():
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
-    return awkward_data.write(tmp_path_factory.mktemp("awkward"), awkward_data.generate(seed=1))
+def awkward():
+    return awkward_data.generate(seed=1)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, awkward):
+    return awkward_data.write(tmp_path_factory.mktemp("awkward"), awkward)
 
 
 @pytest.fixture(scope="session")
