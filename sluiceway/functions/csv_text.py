@@ -14,6 +14,16 @@ _THROUGH_HEADER = r"(?U)\A\uFEFF?(?:\s*\n)?([^\n]*?)\r?(?:\n|\z)"
 # A quoted field, or failing that whatever precedes the next comma; broken quoting cannot fail.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
+# These are SQL because a plan repeats them for every column, which is slow to build call by call.
+_FIELDS = f"""
+    CASE WHEN contains({{0}}, '"') THEN regexp_extract_all({{0}} || ',', '{_FIELD}', 1)
+         ELSE split({{0}}, ',') END"""
+_VALUE = """
+    CASE WHEN {0} IN ('', '""') THEN NULL
+         WHEN startswith({0}, '"') AND endswith({0}, '"')
+             THEN replace(substr({0}, 2, length({0}) - 2), '""', '"')
+         ELSE {0} END"""
+
 
 def is_blank(line: Column) -> Column:
     """Whether the text is empty or all white space."""
@@ -40,19 +50,21 @@ def without_line_end(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line as written, quotes included."""
-    minding_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), minding_quotes).otherwise(F.split(line, ","))
+def field_count(line: Column) -> Column:
+    """How many fields a line has. Commas within quotes separate nothing."""
+    return F.regexp_count(F.concat(line, F.lit(",")), F.lit(_FIELD))
+
+
+def split_fields(column: str) -> Column:
+    """The fields of the line in a column as written, quotes included."""
+    return F.expr(_FIELDS.format(column))
 
 
-def field_value(field: Column) -> Column:
-    """A field without its enclosing quotes and with doubled quotes undone; null if empty."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+def field_value(field: str) -> Column:
+    """A field, given in SQL, without enclosing quotes or doubled ones; null if it is empty."""
+    return F.expr(_VALUE.format(field))
 
 
-def header_names(header: Column) -> Column:
-    """The lower-cased names of a header in their order; null where a name is empty."""
-    return F.transform(split_fields(header), lambda field: F.lower(field_value(field)))
+def header_names(column: str) -> Column:
+    """The lower-cased names of the header in a column, in order; null where a name is empty."""
+    return F.expr(f"transform({_FIELDS.format(column)}, name -> lower({_VALUE.format('name')}))")

@@ -9,7 +9,7 @@ from sluiceway.operators.joins import union_all
 from sluiceway.operators.shaping import text_table, value_counts
 from sluiceway.operators.totals import summarize
 
-# A frequent-items sketch that tracks k values undercounts by at most this many times N / k.
+# A frequent-items sketch that tracks k values miscounts by at most this many times N / k.
 _SKETCH_ERROR = 3.5
 
 
@@ -39,9 +39,9 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The non-null values of each column that fill about `share` of the rows or more.
 
-    Every value with that share is found and none with under three quarters of it. `approx_rows`
-    is never too high, and too low by at most a quarter of that share of `total_rows`. One pass
-    fills a fixed-size sketch per column, so no key is shuffled however many there are.
+    Every value with that share is found and none with under half of it. `approx_rows` is off by
+    at most a quarter of that share of `total_rows`. One pass fills a fixed-size sketch per column,
+    so no key is shuffled however many there are.
     """
     tolerance = share / 4
     tracked = F.lit(int(_SKETCH_ERROR / tolerance) + 1)

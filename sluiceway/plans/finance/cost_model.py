@@ -1,8 +1,8 @@
 """What a described piece of work usually costs."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -28,25 +28,23 @@ _OUTLIER_WEIGHT = 1e-3
 
 @dataclass(frozen=True)
 class CostModel:
-    """Log cost is an intercept plus a weight per known term, kept within the range learned from.
+    """Log cost is an intercept plus a weight per known term, kept from `lowest` to `highest`.
 
-    A term is a word of the description, the zone or the contractor.
+    A term is a word of the description, the zone or the contractor. Where no term tells anything
+    there is no regression, and the range is a single value.
     """
 
-    intercept: float
-    weights: Mapping[str, float]
-    log_range: tuple[float, float]
+    lowest: float
+    highest: float
+    regression: PipelineModel | None = None
 
-    def expected_cost(self) -> Column:
-        """A work order's usual cost, which is positive also for work never seen before."""
-        terms, weights = F.lit(list(self.weights)), F.lit(list(self.weights.values()))
-        weight_of = F.map_from_arrays(terms.cast("array<string>"), weights.cast("array<double>"))
-        known = F.array_intersect(_terms(), F.map_keys(weight_of))
-        log_cost = F.aggregate(
-            known, F.lit(self.intercept), lambda total, term: total + weight_of[term]
-        )
-        low, high = map(F.lit, self.log_range)
-        return F.exp(F.least(F.greatest(log_cost, low), high))
+    def apply(self, work_orders: DataFrame) -> DataFrame:
+        """The orders with `expected_cost_sgd`, which is positive also for work never seen."""
+        scored, log_cost = work_orders, F.lit(self.lowest)
+        if self.regression:
+            scored = self.regression.transform(work_orders.withColumn("terms", _terms()))
+            log_cost = F.least(F.greatest("prediction", log_cost), F.lit(self.highest))
+        return scored.select(*work_orders.columns, F.exp(log_cost).alias("expected_cost_sgd"))
 
 
 def expected_costs(work_orders: DataFrame, first_scored: str = FIRST_SCORED_DAY) -> DataFrame:
@@ -54,12 +52,8 @@ def expected_costs(work_orders: DataFrame, first_scored: str = FIRST_SCORED_DAY)
     charged = work_orders.where("cost_sgd > 0")
     is_scored = F.col("completion_date") >= F.lit(first_scored).cast("date")
     model = fit_cost_model(charged.where(~is_scored))
-    return charged.where(is_scored).select(
-        "contractor_id",
-        "work_order_id",
-        "completion_date",
-        "cost_sgd",
-        model.expected_cost().alias("expected_cost_sgd"),
+    return model.apply(charged.where(is_scored)).select(
+        "contractor_id", "work_order_id", "completion_date", "cost_sgd", "expected_cost_sgd"
     )
 
 
@@ -83,16 +77,14 @@ def fit_cost_model(work_orders: DataFrame) -> CostModel:
         high=F.max("label"),
     ).first()
     if not overall.orders:
-        return CostModel(0.0, {}, (0.0, 0.0))
-    log_range = (overall.low, overall.high)
+        return CostModel(0.0, 0.0)
     terms = _telling_terms(orders, overall.mean, overall.orders * overall.variance)
     if not terms or overall.low == overall.high:
-        return CostModel(overall.median, {}, log_range)
+        return CostModel(overall.median, overall.median)
 
-    orders = orders.withColumn("terms", F.sort_array(F.array_intersect("terms", F.lit(terms))))
-    kinds = summarize(orders, ["terms"], label=median, weight=F.count("*"))
     vectorizer = CountVectorizerModel.from_vocabulary(terms, "terms", "features")
-    kinds = checkpoint(vectorizer.transform(kinds))
+    orders = vectorizer.transform(orders)
+    kinds = checkpoint(summarize(orders, ["features"], label=median, weight=F.count("*")))
     ridge = LinearRegression(
         solver="normal",
         weightCol="weight",
@@ -103,8 +95,7 @@ def fit_cost_model(work_orders: DataFrame) -> CostModel:
     weight = F.col("weight") * F.when(is_outlier, _OUTLIER_WEIGHT).otherwise(1.0)
     reweighted = ridge.fit(kinds).transform(kinds).withColumn("weight", weight)
     fit = ridge.fit(reweighted.drop("prediction"))
-    weights = dict(zip(terms, map(float, fit.coefficients.toArray()), strict=True))
-    return CostModel(fit.intercept, weights, log_range)
+    return CostModel(overall.low, overall.high, PipelineModel([vectorizer, fit]))
 
 
 def _terms() -> Column:

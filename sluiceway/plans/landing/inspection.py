@@ -1,6 +1,6 @@
 """Checks on waiting files, for the damage and drift that landing would absorb without a word."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -24,15 +24,15 @@ REJECT_DELIVERY = Table(
 
 def damaged_csv_files(files: DataFrame) -> DataFrame:
     """The files that are empty, or have `bad_records` wider or narrower than their header."""
+
+    def is_ragged(line: Column) -> Column:
+        width = csv_text.field_count(csv_text.without_line_end(line))
+        return (width != F.col("header_width")) & ~csv_text.is_blank(line)
+
     text = F.col("file_text")
-    ragged = F.size(
-        F.filter(
-            csv_text.body_lines(text),
-            lambda line: ~csv_text.is_blank(line)
-            & (F.size(csv_text.split_fields(csv_text.without_line_end(line))) != F.col("width")),
-        )
-    )
-    measured = files.withColumn("width", F.size(csv_text.split_fields(csv_text.header_line(text))))
+    header_width = csv_text.field_count(csv_text.header_line(text))
+    ragged = F.size(F.filter(csv_text.body_lines(text), is_ragged))
+    measured = with_costly_columns(files, header_width=header_width)
     checked = with_costly_columns(measured, is_empty=csv_text.is_empty_file(text), ragged=ragged)
     rules = {"empty_file": F.col("is_empty"), "ragged_records": F.col("ragged") > 0}
     return route(checked, rules).rejected.withColumn("bad_records", F.nullifzero("ragged"))
@@ -64,7 +64,7 @@ def header_drift(files: DataFrame) -> DataFrame:
         last=F.max("arrived_at"),
     )
     layouts = checkpoint(layouts).where(~csv_text.is_blank(F.col("header")))
-    named = layouts.withColumn("names", csv_text.header_names(F.col("header")))
+    named = layouts.withColumn("names", csv_text.header_names("header"))
     columns = summarize(
         named.withColumn("column_name", F.explode(F.array_distinct(F.array_compact("names")))),
         ["folder", "column_name"],

@@ -66,9 +66,9 @@ class CsvFeed:
             }
         )
         records = inbox.csv_records(increment, files)
-        fields, places = F.col("fields"), F.col("places")
-        rows = records.withColumn("fields", split_fields(F.col("line"))).select(
-            *(field_value(F.get(fields, places[i])).alias(name) for i, name in enumerate(columns)),
+        values = {name: field_value(f"get(fields, places[{i}])") for i, name in enumerate(columns)}
+        rows = records.withColumn("fields", split_fields("line")).select(
+            *(value.alias(name) for name, value in values.items()),
             *(F.lit(value).alias(name) for name, value in self.constants.items()),
             F.concat("header", F.lit("\n"), "line").alias(RESCUED),
             *PROVENANCE,
@@ -76,7 +76,7 @@ class CsvFeed:
         return Parsed(rows, rows.schema)
 
     def _names(self) -> Column:
-        names = header_names(F.col("header"))
+        names = header_names("header")
         if not self.renames:
             return names
         renames = F.create_map(*(F.lit(name) for pair in self.renames.items() for name in pair))

@@ -98,24 +98,28 @@ def test_mask_hides_short_values_unless_told_otherwise(check):
     check(lambda _: SuffixMask("XXXX", 4, reveal_short=True)("text"), cases | {"1🚧": "XXXX1🚧"})
 
 
-def test_csv_fields_survive_a_round_trip(check):
+def test_csv_fields_survive_a_round_trip(spark):
     chance, cases = random.Random(1), {}
     for _ in range(300):
         fields = ["".join(chance.choices('0a ,"\\é', k=chance.randrange(5))) for _ in range(4)]
         line, quoting = io.StringIO(), chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         csv.writer(line, lineterminator="", quoting=quoting).writerow(fields)
         cases[line.getvalue()] = [field or None for field in fields]
-    check(lambda line: F.transform(csv_text.split_fields(line), csv_text.field_value), cases)
+    lines = frame(spark, zip(cases), "line string")
+    lines = lines.withColumn("fields", csv_text.split_fields("line"))
+    values = F.array(*(csv_text.field_value(f"fields[{place}]") for place in range(4)))
+    assert dict(lines.select("line", values).collect()) == cases
 
 
 def test_very_long_and_badly_quoted_fields_are_split(check):
     cases = {'1,"' + 'a"",' * 50_000 + '",3': 3, '1,"open,3': 3, ",,": 3}
-    check(lambda line: F.size(csv_text.split_fields(line)), cases)
+    check(lambda _: F.size(csv_text.split_fields("text")), cases)
+    check(csv_text.field_count, cases)
 
 
 def test_header_is_the_first_line_that_is_not_blank(check):
-    cases = {'\ufeff \r\n\n"A",,b \r\n1,2,3': ["a", None, "b "], "Only": ["only"]}
-    check(lambda text: csv_text.header_names(csv_text.header_line(text)), cases)
+    check(csv_text.header_line, {"\ufeff \r\n\nA,b \r\n1,2": "A,b ", "Only": "Only", "": ""})
+    check(lambda _: csv_text.header_names("text"), {'"A",,b ': ["a", None, "b "]})
 
 
 def test_json_objects_are_told_from_everything_else(check):
