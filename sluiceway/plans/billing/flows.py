@@ -11,16 +11,6 @@ from sluiceway.storage.warehouse import Table
 from sluiceway.streaming.flows import Flow, Increment, appending, merging
 
 
-def billing_flows(raw: DataFrame) -> list[Flow]:
-    """The flows behind all tables of the billing job. Each reads only the columns it needs."""
-    return [
-        with_summary(bill_routing_flow(raw)),
-        missing_account_flow(raw),
-        account_flow(raw),
-        personal_flow(raw),
-    ]
-
-
 def account_flow(raw: DataFrame) -> Flow:
     """Upserts the account dimension."""
     steps = {tables.DIM_CUSTOMER_ACCOUNT: merging(accounts.current_accounts)}

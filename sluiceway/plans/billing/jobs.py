@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.plans.billing import personal
+from sluiceway.plans.billing import flows, personal
 from sluiceway.plans.billing.bills import bill_expectations
-from sluiceway.plans.billing.flows import billing_flows, personal_flow
 from sluiceway.plans.billing.tables import (
     BILLING_FEED,
     BILLING_RAW,
@@ -15,7 +14,7 @@ from sluiceway.plans.billing.tables import (
 from sluiceway.sources.inboxes import Inbox
 from sluiceway.storage.raw_tables import RUN_ID, RawTable
 from sluiceway.storage.warehouse import Warehouse, overwrite
-from sluiceway.streaming.flows import run_flows
+from sluiceway.streaming.flows import Flow, run_flows
 from sluiceway.streaming.landing import land
 
 
@@ -25,11 +24,26 @@ def run_billing(warehouse: Warehouse, inbox: Inbox) -> None:
     refresh_billing(warehouse)
 
 
-def refresh_billing(warehouse: Warehouse, from_scratch: bool = False) -> None:
-    """Apply the raw rows not applied yet, or all of them afresh, and report the expectations."""
+def refresh_billing(warehouse: Warehouse) -> None:
+    """Apply the raw rows not applied yet, and report the expectations."""
+    run_flows(warehouse, billing_flows(warehouse))
+    report_expectations(warehouse)
+
+
+def billing_flows(warehouse: Warehouse) -> list[Flow]:
+    """The flows behind all tables of the billing job. Each reads only the columns it needs."""
     raw = RawTable(warehouse, BILLING_RAW).stream()
-    run_flows(warehouse, billing_flows(raw), from_scratch)
-    warehouse.report(BILLING_TRANSACTION, bill_expectations())
+    return [
+        flows.with_summary(flows.bill_routing_flow(raw)),
+        flows.missing_account_flow(raw),
+        flows.account_flow(raw),
+        flows.personal_flow(raw),
+    ]
+
+
+def report_expectations(warehouse: Warehouse) -> DataFrame:
+    """How many stored bills meet and fail each warning-only rule."""
+    return warehouse.report(BILLING_TRANSACTION, bill_expectations())
 
 
 def merge_personal_details(warehouse: Warehouse, inbox: Inbox, run_id: str) -> DataFrame:
@@ -43,12 +57,12 @@ def merge_personal_details(warehouse: Warehouse, inbox: Inbox, run_id: str) -> D
     merge = warehouse.state / "personal_merges" / run_id
     before = (merge / "before").path
     if not merge.read_note("started"):
-        run_flows(warehouse, [personal_flow(raw.stream())])
+        run_flows(warehouse, [flows.personal_flow(raw.stream())])
         overwrite(personal.fingerprints(warehouse.read(PII_CUSTOMER)), before)
         merge.commit_note("started", True)
 
     land(warehouse, inbox, [BILLING_FEED], run_id)
-    run_flows(warehouse, [personal_flow(raw.stream())])
+    run_flows(warehouse, [flows.personal_flow(raw.stream())])
 
     merged_rows = raw.read(history=False).where(F.col(RUN_ID) == run_id)
     return personal.merge_outcomes(

@@ -59,7 +59,7 @@ def billing_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billing fact: one standardised bill per account and month."""
     warehouse = Warehouse.scratch(spark)
     fact = warehouse.replace(tables.BILLING_TRANSACTION, _bills(spark, data_dir))
-    warehouse.report(tables.BILLING_TRANSACTION, bills.bill_expectations())
+    jobs.report_expectations(warehouse)
     return fact
 
 
@@ -67,7 +67,7 @@ def consumption_expectation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bills of the written fact meet the rule that consumption is never negative."""
     warehouse = Warehouse.scratch(spark)
     warehouse.replace(tables.BILLING_TRANSACTION, _bills(spark, data_dir))
-    return warehouse.report(tables.BILLING_TRANSACTION, bills.bill_expectations())
+    return jobs.report_expectations(warehouse)
 
 
 def reject_billing_transaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,17 @@
 """The full rebuild of an environment from its raw tables."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.operators.joins import union_all
-from sluiceway.plans.billing.jobs import refresh_billing
+from sluiceway.plans.billing.jobs import billing_flows, report_expectations
 from sluiceway.plans.billing.tables import BILLING_TABLES
-from sluiceway.plans.finance.jobs import refresh_finance
+from sluiceway.plans.finance.jobs import finance_flows, publish_spend
 from sluiceway.plans.finance.tables import FINANCE_TABLES
 from sluiceway.storage.warehouse import Table, Warehouse
+from sluiceway.streaming.flows import run_flows
 
 PUBLISHED_TABLES = BILLING_TABLES + FINANCE_TABLES
 
@@ -20,17 +19,12 @@ PUBLISHED_TABLES = BILLING_TABLES + FINANCE_TABLES
 def rebuild_all(warehouse: Warehouse) -> DataFrame:
     """Replace every validated, quarantine and summary table, and return their `inventory`.
 
-    It runs the same flows as the routine jobs, from the start, so those carry on from here. The
-    two domains share no table and are built side by side.
+    It runs the same flows as the routine jobs, from the start, so those carry on from here.
     """
-    in_this_session = inheritable_thread_target(warehouse.spark)
-    with ThreadPoolExecutor() as pool:
-        builds = [
-            pool.submit(in_this_session(refresh), warehouse, from_scratch=True)
-            for refresh in (refresh_billing, refresh_finance)
-        ]
-    for build in builds:
-        build.result()
+    flows = [*billing_flows(warehouse), *finance_flows(warehouse)]
+    run_flows(warehouse, flows, from_scratch=True)
+    report_expectations(warehouse)
+    publish_spend(warehouse)
     return inventory(warehouse, PUBLISHED_TABLES)
 
 

@@ -21,17 +21,20 @@ def run_finance(
 ) -> None:
     """Land the ERP pages and contractor files not seen before, and update every finance table."""
     land(warehouse, inbox, [tables.ERP_FEED, *(contractor.feed for contractor in contractors)])
-    refresh_finance(warehouse, contractors)
+    run_flows(warehouse, finance_flows(warehouse, contractors))
+    publish_spend(warehouse)
 
 
-def refresh_finance(
-    warehouse: Warehouse,
-    contractors: Sequence[Contractor] = CONTRACTORS,
-    from_scratch: bool = False,
-) -> None:
-    """Apply the raw rows not applied yet, or all of them afresh, and replace the spend fact."""
+def finance_flows(
+    warehouse: Warehouse, contractors: Sequence[Contractor] = CONTRACTORS
+) -> list[Flow]:
+    """The flows behind the validated and quarantine tables of the finance job."""
     invoice_flows = flows.invoice_flows(lambda pages: RawTable(warehouse, pages).stream())
-    run_flows(warehouse, [*invoice_flows, _work_order_flow(warehouse, contractors)], from_scratch)
+    return [_work_order_flow(warehouse, contractors), *invoice_flows]
+
+
+def publish_spend(warehouse: Warehouse) -> None:
+    """Replace the spend fact. A new copy of an old invoice changes what the old ones count."""
     sources = (tables.INVOICE_HEADER, tables.INVOICE_LINE_ITEM, tables.CONTRACTOR_WORKORDER)
     warehouse.replace(tables.FCT_SPEND, spend.spend_fact(*map(warehouse.read, sources)))
 
