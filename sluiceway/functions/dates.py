@@ -38,8 +38,8 @@ def month_of(day: Column) -> Column:
 
 def month_number(text: Column) -> Column:
     """A `yyyy-MM` month on a scale where neighbouring months differ by one; else null."""
-    month = valid_month(text)
-    return 12 * month.substr(1, 4).cast("int") + month.substr(6, 2).cast("int") - 1
+    year, month = text.substr(1, 4).cast("int"), text.substr(6, 2).cast("int")
+    return F.when(text.rlike(_MONTH), 12 * year + month - 1)
 
 
 def month_text(number: Column) -> Column:

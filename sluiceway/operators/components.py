@@ -21,9 +21,7 @@ def linked_groups(links: DataFrame, member: str, token: str) -> DataFrame:
     links = links.select(F.col(member).alias("node"), F.col(token).alias("token"))
     held = links.where("token IS NOT NULL")
     holders = summarize(held, ["token"], other=F.min("node"), last=F.max("node"))
-    edges = join_by(held, holders.where("other < last"), ["token"]).where("node <> other")
-
-    labels = _label_components(edges.select("node", "other"))
+    labels = label_components(join_by(held, holders.where("other < last"), ["token"]))
     linked = with_group_totals(labels, ["label"], group_id=F.min("node"), group_size=F.count("*"))
     members = links.select("node").distinct()
     return members.join(linked, "node", "left").select(
@@ -33,8 +31,8 @@ def linked_groups(links: DataFrame, member: str, token: str) -> DataFrame:
     )
 
 
-def _label_components(edges: DataFrame) -> DataFrame:
-    """Every `node` on an edge, with a `label` that exactly the nodes of its component share.
+def label_components(edges: DataFrame) -> DataFrame:
+    """Each `node` that an edge ties to an `other`, with a `label` that only its component has.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). In each pass every node merges into the neighbour, itself included, with the
@@ -43,10 +41,10 @@ def _label_components(edges: DataFrame) -> DataFrame:
     left, a union-find settles those.
     """
     merges = []
-    edges = materialize(edges, "edges")
+    edges = _store(edges)
     while edges.count() > EDGES_PER_TASK.of(edges.sparkSession):
         merges.append(checkpoint(_lowest_neighbours(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]), "edges")
+        edges = _store(_contract(edges, merges[-1]))
 
     labels = _union_find(edges)
     for earlier in reversed(merges):
@@ -55,6 +53,12 @@ def _label_components(edges: DataFrame) -> DataFrame:
     return checkpoint(labels)
 
 
+def _store(edges: DataFrame) -> DataFrame:
+    """A scratch table of the edges between different nodes, each once."""
+    ends = ("greatest(node, other) AS node", "least(node, other) AS other")
+    return materialize(edges.where("node <> other").selectExpr(*ends).distinct(), "edges")
+
+
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     ends = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("label"))
@@ -67,10 +71,9 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    """The edges between the nodes that remain after merging, each once."""
+    """The edges with both ends moved to the nodes that they merge into."""
     moved = edges.join(merged.toDF("node", "a"), "node").join(merged.toDF("other", "b"), "other")
-    between = moved.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-    return between.distinct()
+    return moved.selectExpr("a AS node", "b AS other")
 
 
 def _union_find(few_edges: DataFrame) -> DataFrame:

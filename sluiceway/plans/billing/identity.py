@@ -1,6 +1,6 @@
 """Accounts that belong to one customer, though its details are written differently on each."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.identity import (
@@ -10,9 +10,10 @@ from sluiceway.functions.identity import (
     near_spellings,
 )
 from sluiceway.functions.normalize import has_text
-from sluiceway.operators.components import linked_groups
+from sluiceway.operators.components import label_components
 from sluiceway.operators.joins import join_by
-from sluiceway.operators.totals import summarize
+from sluiceway.operators.keyed import latest_per_key
+from sluiceway.operators.totals import summarize, with_group_totals
 from sluiceway.plans.billing.tables import PERSONAL_COLUMNS
 from sluiceway.session import checkpoint
 
@@ -31,67 +32,101 @@ _EVIDENCE = (
 def match_customers(raw: DataFrame) -> DataFrame:
     """Each account with its `customer_id`, which is the customer's least account id.
 
+    A holder is a name on an account, with every address and contact number given with it there.
     No single detail is proof: strangers share names, tenants follow each other at an address and
-    numbers are reassigned. Two accounts match if, on any of their rows, they agree on
+    numbers are reassigned. Two holders are one person if they agree on
 
     - the address, and the name up to one typing error;
     - the name and the contact number, up to one typing error in either;
     - the account id apart from spaces and leading zeros, and the name up to one typing error; or
     - the address, the contact number and one word of the name.
 
-    Matches are transitive. `matched_on` lists the kinds of evidence that tie an account to
-    another, and is null for an account on its own. No personal value is returned.
+    Matches are transitive, and an account belongs to the holder on most of its rows. So a bulk or
+    placeholder account that bears the names of many people does not make them one customer.
 
-    Evidence becomes keys that matching accounts have in common. Accounts are never compared in
-    pairs, so a detail that many of them share costs no more than their number.
+    `matched_on` lists the kinds of evidence that tie an account to others, and is null for an
+    account on its own. No personal value is returned.
     """
     profiles = checkpoint(_profiles(raw))
-    keys = checkpoint(_shared(_match_keys(profiles), ["key"]))
-
-    kinds = F.array_join(F.array_sort(F.collect_set("key.kind")), ",")
-    matches = linked_groups(keys, "account_id", "key").join(
-        summarize(keys, ["account_id"], matched_on=kinds), "account_id"
+    ties = checkpoint(_ties(_match_keys(profiles)))
+    people = label_components(ties.selectExpr("holder AS node", "other")).toDF("holder", "person")
+
+    holders = summarize(profiles, ["account_id", "holder"], named_rows=F.sum("named_rows"))
+    owners = latest_per_key(holders, ["account_id"], ["named_rows"]).join(people, "holder", "left")
+    accounts = with_group_totals(
+        checkpoint(owners.select("account_id", F.coalesce("person", "holder").alias("person"))),
+        ["person"],
+        customer_id=F.min("account_id"),
+        customer_accounts=F.count("*"),
     )
-    accounts = profiles.select("account_id").distinct()
-    return accounts.join(matches, "account_id", "left").select(
-        "account_id",
-        F.coalesce("group_id", "account_id").alias("customer_id"),
-        F.coalesce("group_size", F.lit(1)).alias("customer_accounts"),
-        "matched_on",
+    evidence = summarize(ties, ["account"], kinds=F.array_sort(F.collect_set("kind")))
+    matched_on = F.when(F.col("customer_accounts") > 1, F.array_join("kinds", ","))
+    return accounts.join(evidence, _account() == F.col("account"), "left").select(
+        "account_id", "customer_id", "customer_accounts", matched_on.alias("matched_on")
     )
 
 
 def _profiles(raw: DataFrame) -> DataFrame:
-    """The comparable details of each account. Monthly repeats go before any text is worked on."""
-    named = raw.where(has_text(F.col("account_id")))
-    spellings = named.select("account_id", *PERSONAL_COLUMNS).distinct()
-    return spellings.select(
+    """The comparable details of each holder. Monthly repeats go before any text is worked on."""
+    with_account = raw.where(has_text(F.col("account_id")))
+    spellings = summarize(with_account, ["account_id", *PERSONAL_COLUMNS], rows=F.count("*"))
+    profiles = spellings.select(
         "account_id",
         F.regexp_replace(F.trim("account_id"), r"\A0+", "").alias("account_number"),
         comparable_name(F.col("customer_name")).alias("name"),
         comparable_address(F.col("address")).alias("address"),
         comparable_phone(F.col("contact_number")).alias("phone"),
+        "rows",
+    )
+    return profiles.withColumns(
+        {
+            "holder": F.xxhash64("account_id", "name"),
+            "named_rows": F.when(F.isnotnull("name"), F.col("rows")),
+        }
     )
 
 
 def _match_keys(profiles: DataFrame) -> DataFrame:
-    """Spellings are only listed where the equal detail leaves another account to match."""
+    """Keys that matching holders have in common, which saves comparing them in pairs.
+
+    The holders that share the equal detail form a block. A block of one holder gets no keys, and
+    near spellings are only listed in blocks where the similar detail is not the same throughout.
+    """
     kinds = [
         F.struct(F.lit(kind).alias("kind"), F.expr(equal).alias("equal"), F.col(like).alias("like"))
         for kind, equal, like in _EVIDENCE
     ]
-    evidence = profiles.select("account_id", F.inline(F.array(*kinds))).dropna()
-    evidence = evidence.withColumn("equal", F.xxhash64("kind", "equal"))
-    candidates = checkpoint(_shared(evidence, ["equal"]).distinct())
-    like, by_word = F.col("like"), F.col("kind") == _HOUSEHOLD
-    spellings = F.when(by_word, F.split(like, " ")).otherwise(near_spellings(like))
+    evidence = profiles.select("holder", _account().alias("account"), F.inline(F.array(*kinds)))
+    evidence = evidence.dropna().withColumn("block", F.xxhash64("kind", "equal")).drop("equal")
+
+    like = F.col("like")
+    blocks = summarize(
+        evidence, ["block"], is_shared=_varies("holder"), is_varied=_varies(F.xxhash64(like))
+    )
+    candidates = checkpoint(join_by(evidence, blocks.where("is_shared"), ["block"]).distinct())
+    spellings = (
+        F.when(~F.col("is_varied"), F.array(like))
+        .when(F.col("kind") == _HOUSEHOLD, F.split(like, " "))
+        .otherwise(near_spellings(like))
+    )
     spelled = candidates.withColumn("like", F.explode(spellings))
-    key = F.struct("kind", "equal", F.xxhash64("like").alias("like"))
-    return spelled.select("account_id", key.alias("key"))
+    return spelled.select("holder", "account", "kind", F.xxhash64("block", like).alias("key"))
+
+
+def _ties(keys: DataFrame) -> DataFrame:
+    """Each holder of a shared key with its least holder; `kind` is set if it spans accounts."""
+    sharers = summarize(
+        keys, ["key"], other=F.min("holder"), is_shared=_varies("holder"), spans=_varies("account")
+    )
+    tied = join_by(keys, sharers.where("is_shared"), ["key"])
+    kind = F.when(F.col("spans"), F.col("kind"))
+    return tied.select("holder", "other", "account", kind.alias("kind")).distinct()
+
+
+def _account() -> Column:
+    """The account as a number, which Spark can aggregate without sorting."""
+    return F.xxhash64("account_id")
 
 
-def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose keys occur with more than one account."""
-    account = F.xxhash64("account_id")
-    holders = summarize(rows, keys, several=F.min(account) < F.max(account))
-    return join_by(rows, holders.where("several"), keys, "left_semi")
+def _varies(number: Column | str) -> Column:
+    return F.min(number) < F.max(number)

@@ -41,6 +41,16 @@ def test_two_details_must_agree(spark, tmp_path):
     }
 
 
+def test_a_placeholder_account_does_not_merge_the_people_on_it(spark, tmp_path):
+    ada, orrin = ("Ada Vellacott", "1 Mill Road", None), ("Orrin Quill", "9 Weir Lane", None)
+    on_placeholder = [("0", *details) for details in (ada, orrin, orrin, *[(None,) * 3] * 3)]
+    assert _match(spark, tmp_path, [("1", *ada), ("2", *orrin), *on_placeholder]) == {
+        "0": ("0", 2, "name_and_address"),
+        "1": ("1", 1, None),
+        "2": ("0", 2, "name_and_address"),
+    }
+
+
 def test_keys_find_what_comparing_every_pair_finds(spark, tmp_path):
     chance = random.Random(5)
     records = [
