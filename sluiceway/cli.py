@@ -6,17 +6,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from sluiceway.plans.billing.jobs import run_billing
-from sluiceway.plans.billing.tables import BILLING_TABLES
+from sluiceway.plans.billing.jobs import monitor_quality, run_billing
+from sluiceway.plans.billing.tables import BILLING_QUALITY_DAILY, BILLING_TABLES
 from sluiceway.plans.company.rebuild import inventory, rebuild_all
-from sluiceway.plans.finance.jobs import run_finance
-from sluiceway.plans.finance.tables import FINANCE_TABLES
+from sluiceway.plans.finance.jobs import refresh_current, run_finance
+from sluiceway.plans.finance.tables import CURRENT_TABLES, FINANCE_TABLES
 from sluiceway.plans.governance.views import set_up_governance
 from sluiceway.plans.index import QUERIES
-from sluiceway.plans.landing.deliveries import delivery_inbox
+from sluiceway.plans.landing.deliveries import ALL_FEEDS, delivery_inbox
+from sluiceway.plans.landing.receipts import run_receipt
 from sluiceway.session import session_builder
 from sluiceway.sources.inboxes import FolderInbox, Inbox
 from sluiceway.storage.warehouse import ENVIRONMENTS, Warehouse
+from sluiceway.streaming.landing import land
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -44,6 +46,27 @@ def _finance(spark: SparkSession, args: argparse.Namespace) -> None:
     inventory(warehouse, FINANCE_TABLES).show(truncate=False)
 
 
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land the new files of every folder, contractors on trial included, and go no further."""
+    warehouse = _warehouse(spark, args)
+    run_id = land(warehouse, _inbox(args), ALL_FEEDS)
+    run_receipt(warehouse, run_id).show(truncate=False)
+
+
+def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the daily counts of broken billing rules up to date."""
+    warehouse = _warehouse(spark, args)
+    monitor_quality(warehouse, args.from_scratch)
+    inventory(warehouse, [BILLING_QUALITY_DAILY]).show(truncate=False)
+
+
+def _current(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the tables with one version per invoice and work order up to date."""
+    warehouse = _warehouse(spark, args)
+    refresh_current(warehouse, from_scratch=args.from_scratch)
+    inventory(warehouse, CURRENT_TABLES).show(truncate=False)
+
+
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace every validated, quarantine and summary table, working from the raw tables."""
     rebuild_all(_warehouse(spark, args)).show(truncate=False)
@@ -84,6 +107,9 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--landing", help="folder that holds the landing folders")
     source.add_argument("--deliveries", help="folder of tables with one row per waiting file")
 
+    restart = argparse.ArgumentParser(add_help=False)
+    restart.add_argument("--from-scratch", action="store_true", help="apply all raw rows afresh")
+
     query = argparse.ArgumentParser(add_help=False)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
     query.add_argument("--data", required=True, help="folder of <dataset>.parquet inputs")
@@ -95,6 +121,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, run, parents in (
         ("billing", _billing, [warehouse, inbox]),
         ("finance", _finance, [warehouse, inbox]),
+        ("land", _land, [warehouse, inbox]),
+        ("monitor", _monitor, [warehouse, restart]),
+        ("current", _current, [warehouse, restart]),
         ("rebuild", _rebuild, [warehouse]),
         ("governance", _governance, [warehouse]),
         ("query", _query, [query]),

@@ -46,6 +46,12 @@ def report_expectations(warehouse: Warehouse) -> DataFrame:
     return warehouse.report(BILLING_TRANSACTION, bill_expectations())
 
 
+def monitor_quality(warehouse: Warehouse, from_scratch: bool = False) -> None:
+    """Add the raw rows not counted yet to the daily counts of broken rules."""
+    raw = RawTable(warehouse, BILLING_RAW).stream()
+    run_flows(warehouse, [flows.quality_flow(raw)], from_scratch)
+
+
 def merge_personal_details(warehouse: Warehouse, inbox: Inbox, run_id: str) -> DataFrame:
     """Merge new billing files into the personal table; return it with each `merge_outcome`.
 

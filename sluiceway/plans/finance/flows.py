@@ -1,6 +1,7 @@
 """The streams that keep the finance tables current as raw rows arrive."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -49,22 +50,23 @@ def work_order_flow(raw_tables: Mapping[Contractor, DataFrame]) -> Flow:
 
 
 def current_invoice_flow(pages: DataFrame) -> Flow:
-    """Keeps only the latest version of each invoice. Run it instead of `invoice_flows`."""
+    """Keeps the header and lines of only the latest version of each invoice."""
     steps = {
-        tables.REJECT_INVOICE: appending(rejected),
         tables.CURRENT_INVOICE_HEADER: merging(latest_versions, accepted),
         tables.CURRENT_INVOICE_LINE: _replace_lines,
     }
-    return Flow("invoices", flatten_pages(pages), steps)
+    return Flow("current_invoices", flatten_pages(pages), steps)
 
 
 def current_work_order_flow(raw_tables: Mapping[Contractor, DataFrame]) -> Flow:
-    """Keeps each work order's latest valid report only. Run it instead of `work_order_flow`."""
-    steps = {
-        tables.REJECT_CONTRACTOR_WORKORDER: appending(rejected),
-        tables.CURRENT_WORKORDER: merging(latest_reports, accepted),
-    }
-    return Flow("work_orders", reconcile(raw_tables), steps, _inputs(raw_tables))
+    """Keeps only the latest valid report of each work order."""
+    steps = {tables.CURRENT_WORKORDER: merging(latest_reports, accepted)}
+    return Flow("current_work_orders", reconcile(raw_tables), steps, _inputs(raw_tables))
+
+
+def with_quarantine(flow: Flow, quarantine: Table) -> Flow:
+    """A flow extended to keep the rows it rejects, for a warehouse where no other flow does."""
+    return replace(flow, steps={**flow.steps, quarantine: appending(rejected)})
 
 
 def _replace_lines(increment: Increment, table: Table) -> None:

@@ -30,7 +30,7 @@ def finance_flows(
 ) -> list[Flow]:
     """The flows behind the validated and quarantine tables of the finance job."""
     invoice_flows = flows.invoice_flows(lambda pages: RawTable(warehouse, pages).stream())
-    return [_work_order_flow(warehouse, contractors), *invoice_flows]
+    return [flows.work_order_flow(_report_streams(warehouse, contractors)), *invoice_flows]
 
 
 def publish_spend(warehouse: Warehouse) -> None:
@@ -42,7 +42,20 @@ def publish_spend(warehouse: Warehouse) -> None:
 def run_contractors(warehouse: Warehouse, inbox: Inbox, contractors: Sequence[Contractor]) -> None:
     """The contractors' part of the finance job alone: land, reconcile and quarantine."""
     land(warehouse, inbox, [contractor.feed for contractor in contractors])
-    run_flows(warehouse, [_work_order_flow(warehouse, contractors)])
+    run_flows(warehouse, [flows.work_order_flow(_report_streams(warehouse, contractors))])
+
+
+def refresh_current(
+    warehouse: Warehouse,
+    contractors: Sequence[Contractor] = CONTRACTORS,
+    from_scratch: bool = False,
+) -> None:
+    """Upsert what the finance job has landed into the tables that keep one version per id."""
+    upserts = [
+        flows.current_invoice_flow(RawTable(warehouse, tables.ERP_INVOICE_RAW).stream()),
+        flows.current_work_order_flow(_report_streams(warehouse, contractors)),
+    ]
+    run_flows(warehouse, upserts, from_scratch)
 
 
 def deduplicate_invoices(warehouse: Warehouse, accepted_invoices: DataFrame) -> DataFrame:
@@ -65,6 +78,7 @@ def replay_quarantine(
     return union_all(stored)
 
 
-def _work_order_flow(warehouse: Warehouse, contractors: Sequence[Contractor]) -> Flow:
-    streams = {c: RawTable(warehouse, c.raw_table).stream() for c in contractors}
-    return flows.work_order_flow(streams)
+def _report_streams(
+    warehouse: Warehouse, contractors: Sequence[Contractor]
+) -> dict[Contractor, DataFrame]:
+    return {c: RawTable(warehouse, c.raw_table).stream() for c in contractors}

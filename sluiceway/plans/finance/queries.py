@@ -209,8 +209,8 @@ def workorder_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_invoice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each invoice's latest version, as a stream of pages keeps them current."""
     warehouse = Warehouse.scratch(spark)
-    pages = stream_raw(spark, data_dir, tables.ERP_INVOICE_RAW)
-    run_flows(warehouse, [flows.current_invoice_flow(pages)])
+    upsert = flows.current_invoice_flow(stream_raw(spark, data_dir, tables.ERP_INVOICE_RAW))
+    run_flows(warehouse, [flows.with_quarantine(upsert, tables.REJECT_INVOICE)])
     return warehouse.read(tables.CURRENT_INVOICE_LINE)
 
 
@@ -218,7 +218,8 @@ def stream_workorder_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid report of each work order, as the contractors' streams keep it current."""
     warehouse = Warehouse.scratch(spark)
     streams = {c: stream_raw(spark, data_dir, c.raw_table) for c in CONTRACTORS}
-    run_flows(warehouse, [flows.current_work_order_flow(streams)])
+    upsert = flows.current_work_order_flow(streams)
+    run_flows(warehouse, [flows.with_quarantine(upsert, tables.REJECT_CONTRACTOR_WORKORDER)])
     return warehouse.read(tables.CURRENT_WORKORDER)
 
 

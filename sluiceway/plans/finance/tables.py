@@ -203,3 +203,6 @@ FINANCE_TABLES = (
     REJECT_CONTRACTOR_WORKORDER,
     FCT_SPEND,
 )
+
+# What can be kept beside those, with one version per invoice and work order.
+CURRENT_TABLES = (CURRENT_INVOICE_HEADER, CURRENT_INVOICE_LINE, CURRENT_WORKORDER)

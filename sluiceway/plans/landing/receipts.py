@@ -36,6 +36,12 @@ def file_receipts(warehouse: Warehouse) -> DataFrame:
     return receipts.withColumn("folder", F.substring_index("_source_file", "/", 1))
 
 
+def run_receipt(warehouse: Warehouse, run_id: str) -> DataFrame:
+    """How many files and rows one run landed from each folder."""
+    files = file_receipts(warehouse).where(F.col(RUN_ID) == run_id)
+    return summarize(files, ["folder"], file_count=F.count("*"), row_count=F.sum("row_count"))
+
+
 def page_receipts(pages: DataFrame) -> DataFrame:
     """The invoices and lines on each landed page; both counts are null for a page without data."""
     zero = F.lit(0).cast("bigint")

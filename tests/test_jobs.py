@@ -8,6 +8,7 @@ import pytest
 from sluiceway.cli import main
 from sluiceway.plans.billing import sql as billing_sql
 from sluiceway.plans.billing.tables import (
+    BILLING_QUALITY_DAILY,
     BILLING_RAW,
     BILLING_TABLES,
     BILLING_TRANSACTION,
@@ -18,7 +19,13 @@ from sluiceway.plans.company.rebuild import PUBLISHED_TABLES
 from sluiceway.plans.finance import sql as finance_sql
 from sluiceway.plans.finance.contractors import ALL_CONTRACTORS, CONTRACTORS
 from sluiceway.plans.finance.jobs import run_contractors
-from sluiceway.plans.finance.tables import CONTRACTOR_WORKORDER, ERP_INVOICE_RAW, FINANCE_TABLES
+from sluiceway.plans.finance.tables import (
+    CONTRACTOR_WORKORDER,
+    CURRENT_INVOICE_LINE,
+    CURRENT_WORKORDER,
+    ERP_INVOICE_RAW,
+    FINANCE_TABLES,
+)
 from sluiceway.plans.index import QUERIES
 from sluiceway.plans.landing.deliveries import delivery_inbox
 from sluiceway.storage.raw_tables import RawTable
@@ -82,6 +89,26 @@ def test_a_rebuild_replaces_the_tables_of_one_environment(run, warehouse, awkwar
         assert json.load(report) == expected.to_pylist()
 
 
+def test_landing_alone_reports_what_came_in_and_publishes_nothing(run, warehouse, tmp_path, capsys):
+    folder = tmp_path / "landing" / "land_contractor_d"
+    folder.mkdir(parents=True)
+    (folder / "1.csv").write_text("ref_no\nW1\nW2\n")
+    run("land", "--landing", str(folder.parent))
+    assert "|land_contractor_d|1|2|" in capsys.readouterr().out.replace(" ", "")
+    assert sorted(warehouse.home.names()) == ["bronze", "state"]
+
+
+def test_optional_tables_are_kept_by_commands_of_their_own(run, warehouse, awkward_dir):
+    for command in ("monitor", "current", "monitor"):
+        run(command, "--history", awkward_dir)
+    for table, statement in {
+        BILLING_QUALITY_DAILY: billing_sql.STREAM_QUALITY_MONITOR,
+        CURRENT_INVOICE_LINE: finance_sql.STREAM_INVOICE_UPSERT,
+        CURRENT_WORKORDER: finance_sql.STREAM_WORKORDER_UPSERT,
+    }.items():
+        assert_same(warehouse.read(table), run_sql(statement, awkward_dir))
+
+
 def test_a_contractor_can_be_added_to_a_running_warehouse(warehouse, awkward_dir):
     for contractors in (CONTRACTORS[:1], ALL_CONTRACTORS):
         run_contractors(warehouse, delivery_inbox(awkward_dir), contractors)

@@ -2,7 +2,12 @@
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
+from sluiceway.operators.joins import combine_by_key
 from sluiceway.operators.quality import accepted
+from sluiceway.operators.totals import with_group_totals
 from sluiceway.plans.billing import accounts, bills
 from sluiceway.plans.billing.tables import BILLING_RAW, PERSONAL_COLUMNS
 from sluiceway.plans.finance.inputs import AMOUNTS, read_invoices, read_work_orders
@@ -53,6 +58,28 @@ def test_work_orders_are_validated_without_a_shuffle_or_parsing_again(spark, sam
     assert not any(re.search("regexp|rlike|cast", text, re.IGNORECASE) for text in filters)
 
 
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda skewed: with_group_totals(skewed, ["key"], total=F.sum("id")),
+        lambda skewed: combine_by_key(skewed, skewed.sparkSession.range(9).toDF("key"), "key"),
+    ],
+    ids=["group totals", "full outer"],
+)
+def test_joins_let_adaptive_execution_split_a_hot_key(spark, configure, capsys, join):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
+        }
+    )
+    joined = join(spark.range(20_000, numPartitions=4).selectExpr("id", "least(id, 500) AS key"))
+    joined.collect()
+    assert "skew=true" in _plan(joined, capsys)
+
+
 def test_copies_of_an_invoice_are_multiplied_rather_than_paired(spark, empty_dir):
     copies = spark.range(300_000).selectExpr("string(id div 300000) AS invoice_id")
     headers = copies.selectExpr("*", "'East-1' AS site_zone", "'P1' AS project_code")

@@ -5,6 +5,7 @@ import importlib
 import pytest
 
 from sluiceway.plans.index import QUERIES
+from sluiceway.settings import EDGES_PER_TASK, HOT_KEY_ROWS
 from tests.comparing import assert_same, run_sql
 
 
@@ -22,6 +23,23 @@ def test_query_matches_its_sql(spark, request, data, name):
     assert_same(QUERIES[name](spark, data_dir), expected)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "account_history",
+        "account_meter_groups",
+        "consumption_spike_alerts",
+        "reject_billing_transaction",
+        "stream_billing_routing",
+        "suspect_reading_review",
+        "vendor_identity_groups",
+    ],
+)
+def test_the_paths_for_large_data_give_the_same_result(spark, awkward_dir, configure, name):
+    configure({HOT_KEY_ROWS.key: 25, EDGES_PER_TASK.key: 3})
+    assert_same(QUERIES[name](spark, awkward_dir), run_sql(_sql(name), awkward_dir))
+
+
 def test_only_estimates_and_open_ended_results_go_without_sql():
     assert {name for name in QUERIES if not _sql(name)} == {
         "approx_consumption_quantiles",
