@@ -88,7 +88,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.root, args.environment, args.history, args.catalog_name)
+    warehouse = Warehouse(spark, args.root, args.environment, args.history, args.catalog_name)
+    return warehouse.remembering_history()
 
 
 def _inbox(args: argparse.Namespace) -> Inbox:

@@ -22,6 +22,8 @@ FIRST_SCORED_PERIOD = "2024-10"
 _PRIOR_BILLS = 20
 _SHARE_BANDS = 10
 _MEDIAN_ACCURACY = 1000
+# A month whose median is further than this from the typical one shows bad data, not a season.
+_LOWEST_SEASON, _HIGHEST_SEASON = 0.1, 10.0
 
 
 def overdue_risk(bills: DataFrame, first_scored: str = FIRST_SCORED_PERIOD) -> DataFrame:
@@ -72,8 +74,8 @@ def estimate_consumption(bills: DataFrame, first_scored: str = FIRST_SCORED_PERI
     season = F.element_at(F.lit(factors), F.col("month"))
     # An account has one bill per month, so its exact median is over few values.
     levels = summarize(training, ["account_id"], level=F.median(F.col("actual_m3") / season))
-    estimate = F.col("level") * season
-    estimate = F.when(estimate < float("inf"), estimate).otherwise(typical * season)
+    estimate = F.coalesce("level", F.lit(typical)) * season
+    estimate = F.when(estimate < float("inf"), estimate).otherwise(typical)
     scored = readings.where(is_scored).join(levels, "account_id", "left")
     return scored.select(*BILL_KEY, "actual_m3", estimate.alias("estimated_m3"))
 
@@ -128,4 +130,5 @@ def _seasons(training: DataFrame) -> tuple[float, list[float]]:
     if not medians:
         return 0.0, [1.0] * 12
     typical = statistics.median_low(medians.values())
-    return typical, [medians.get(month, typical) / typical for month in range(1, 13)]
+    ratios = (medians.get(month, typical) / typical for month in range(1, 13))
+    return typical, [min(max(ratio, _LOWEST_SEASON), _HIGHEST_SEASON) for ratio in ratios]

@@ -1,5 +1,8 @@
 """Append-only raw tables whose columns grow, each with a ledger of the files it holds."""
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -11,6 +14,8 @@ from sluiceway.sources.streams import file_stream
 from sluiceway.storage.files import Folder, Journal
 from sluiceway.storage.warehouse import PROVENANCE, Table, Warehouse, ddl, overwrite
 
+log = logging.getLogger(__name__)
+
 INCREMENT = "_increment"
 RUN_ID = "_run_id"
 
@@ -70,9 +75,8 @@ class RawTable:
     def unseen(self, files: DataFrame) -> DataFrame:
         """The files whose `_source_file` has given no rows to this table yet."""
         parts = [str(number) for number in range(self._progress()["increments"])]
-        if self.history:
-            self._list_history()
-            parts.append("history")
+        if history := self.history:
+            parts.append(self._list_history(history))
         if not parts:
             return files
         ledger = self._spark.read.schema(_LEDGER).parquet(*(self._ledger(part) for part in parts))
@@ -94,13 +98,17 @@ class RawTable:
         progress = self._progress()
         count, versions = progress["increments"], progress["schemas"]
         if not versions or versions[-1]["schema"] != schema.jsonValue():
+            log.info("%s has a new schema, of %d columns", self._table.name, len(schema))
             versions.append({"since": count, "schema": schema.jsonValue()})
         self._journal.append({"increments": count + new_increments, "schemas": versions})
 
-    def _list_history(self) -> None:
-        if not self.state.read_note("history-listed"):
-            self._list_files(self.history.path, "history")
-            self.state.commit_note("history-listed", self.history.path)
+    def _list_history(self, history: Folder) -> str:
+        """The part of the ledger that names the history's files, written on first use."""
+        part = f"history-{uuid.uuid5(uuid.NAMESPACE_URL, history.uri())}"
+        if not self.state.read_note(part):
+            self._list_files(history.path, part)
+            self.state.commit_note(part, history.uri())
+        return part
 
     def _list_files(self, path: str, part: str) -> None:
         rows = self._spark.read.schema(ddl(PROVENANCE)).parquet(path)

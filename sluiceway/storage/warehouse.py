@@ -3,14 +3,14 @@
 import logging
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from sluiceway.functions.quoting import quote_name
 from sluiceway.operators.quality import REJECTED_AT, expect
 from sluiceway.session import scratch_path
-from sluiceway.storage.files import Folder
+from sluiceway.storage.files import Folder, Journal
 
 log = logging.getLogger(__name__)
 
@@ -96,6 +96,16 @@ class Warehouse:
         name = f"scratch_{uuid.uuid4().hex[:12]}"
         return cls(spark, scratch_path(spark, "warehouse"), environment, history, name)
 
+    def remembering_history(self) -> "Warehouse":
+        """This warehouse with the history that it was last given, now or by an earlier run.
+
+        A run that went without it would rebuild every table from the newer rows alone.
+        """
+        named = Journal(self.state / "history")
+        if self.history and (history := Folder(self.spark, self.history).uri()) != named.latest():
+            named.append(history)
+        return replace(self, history=named.latest())
+
     @property
     def home(self) -> Folder:
         return Folder(self.spark, self.root) / self.environment

@@ -1,5 +1,6 @@
 """Flows: streams that keep tables current, applying each increment exactly once."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -15,6 +16,8 @@ from sluiceway.storage.warehouse import Table, Warehouse, overwrite
 from sluiceway.streaming.buckets import BucketedTable, StagedRewrite
 from sluiceway.streaming.triggered import TriggeredStream, drain
 
+log = logging.getLogger(__name__)
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -124,8 +127,8 @@ Step = Callable[[Increment, Table], None]
 class Flow:
     """A stream of rows and, in order, the step that updates each of the tables it alone writes.
 
-    `inputs` names the sources if they can change. A flow whose inputs or tables differ from the
-    last run under its name cannot resume, and rebuilds its tables instead.
+    `inputs` names the sources if they can change. A flow whose inputs, tables, columns or
+    clustering differ from the last run under its name cannot resume, and rebuilds its tables.
     """
 
     name: str
@@ -167,6 +170,7 @@ def _stream(warehouse: Warehouse, flow: Flow, from_scratch: bool) -> TriggeredSt
     def apply(rows: DataFrame, number: int) -> None:
         increment = Increment(rows, number, warehouse, state)
         for table, step in flow.steps.items():
+            log.info("Applying increment %d to %s", number, table.name)
             step(increment, table)
 
     return TriggeredStream(flow.source, (state / "checkpoint").path, apply)
@@ -176,9 +180,11 @@ def _current_build(warehouse: Warehouse, flow: Flow, from_scratch: bool) -> Fold
     """The folder with the flow's progress. A new one makes the flow start over."""
     home = warehouse.state / "flows" / flow.name
     builds = Journal(home / "builds")
-    shape = [warehouse.history, list(flow.inputs), [table.name for table in flow.steps]]
+    tables = {table.name: [table.stored_columns, [*table.cluster_by]] for table in flow.steps}
+    shape = {"history": warehouse.history, "inputs": [*flow.inputs], "tables": tables}
     build = builds.latest({"number": 0, "shape": None})
     if from_scratch or build["shape"] != shape:
+        log.info("Building %s from all raw rows", ", ".join(tables))
         build = {"number": build["number"] + 1, "shape": shape}
         builds.append(build)
     return home / f"build-{build['number']}"

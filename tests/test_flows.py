@@ -1,5 +1,7 @@
 """Streams give the batch result however their rows are split up, and wherever they are cut off."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -75,7 +77,7 @@ def test_a_flow_survives_a_stop_after_each_of_its_writes(warehouse, in_increment
         assert_same(warehouse.read(table).drop("_rejected_at"), run_sql(statement, data_dir))
 
 
-def test_a_flow_sees_each_row_once_and_under_adaptive_execution(warehouse, awkward, awkward_dir):
+def test_a_flow_starts_over_only_if_told_to_or_its_table_changes(warehouse, awkward, awkward_dir):
     seen = []
 
     def note(increment, _table):
@@ -86,7 +88,10 @@ def test_a_flow_sees_each_row_once_and_under_adaptive_execution(warehouse, awkwa
     flow = Flow("notes", raw, {tables.PII_CUSTOMER: note})
     for from_scratch in (False, False, True):
         run_flows(warehouse, [flow], from_scratch)
-    assert seen == [(len(awkward["billing_raw"]), "true")] * 2
+    assert len(seen) == 2
+    reclustered = replace(tables.PII_CUSTOMER, cluster_by=("address",))
+    run_flows(warehouse, [replace(flow, steps={reclustered: note})])
+    assert seen == [(len(awkward["billing_raw"]), "true")] * 3
 
 
 def test_an_update_leaves_the_files_of_other_buckets_alone(spark, warehouse, configure):

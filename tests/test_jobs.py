@@ -57,9 +57,11 @@ def _assert_tables_match(warehouse, tables, data_dir):
 def test_routine_runs_keep_every_table_true_to_the_raw_rows(
     run, warehouse, awkward, awkward_dir, tmp_path, job, raw_tables, tables
 ):
-    for part in awkward_data.split(awkward, 2):
-        deliveries = awkward_data.add_part(tmp_path / "deliveries", part)
-        run(job, "--deliveries", deliveries, "--history", awkward_dir)
+    first, second = awkward_data.split(awkward, 2)
+    inbox = tmp_path / "deliveries"
+    run(job, "--deliveries", awkward_data.add_part(inbox, first), "--history", awkward_dir)
+    run(job, "--deliveries", awkward_data.add_part(inbox, second))
+    run(job, "--deliveries", str(inbox))
 
     warehouse = replace(warehouse, history=awkward_dir)
     landed = {t.name: RawTable(warehouse, t).read().toArrow().to_pylist() for t in raw_tables}
