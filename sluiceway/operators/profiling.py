@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.operators.joins import union_all
 from sluiceway.operators.shaping import text_table, value_counts
-from sluiceway.operators.totals import summarize
+from sluiceway.operators.totals import summarize, summarize_in_lanes
 
 # A frequent-items sketch that tracks k values miscounts by at most this many times N / k.
 _SKETCH_ERROR = 3.5
@@ -48,14 +48,20 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     sketches = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.call_function("approx_top_k", F.col(name), tracked, tracked).alias("top"),
+            F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias("sketch"),
         )
         for name in columns
     ]
+    lanes = summarize_in_lanes(rows, [], rows=F.count("*"), sketches=F.array(*sketches))
+    merged = summarize(
+        lanes.select(F.inline("sketches"), "rows"),
+        ["column_name"],
+        total_rows=F.sum("rows"),
+        sketch=F.call_function("approx_top_k_combine", F.col("sketch"), tracked),
+    )
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)
     return (
-        summarize(rows, [], total_rows=F.count("*"), sketches=F.array(*sketches))
-        .select(F.inline("sketches"), "total_rows")
-        .select("column_name", F.inline("top").alias("key_value", "approx_rows"), "total_rows")
+        merged.select("column_name", F.inline(top).alias("key_value", "approx_rows"), "total_rows")
         .where("key_value IS NOT NULL")
         .where(F.col("approx_rows") >= (share - tolerance) * F.col("total_rows"))
     )

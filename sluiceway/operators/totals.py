@@ -9,6 +9,9 @@ from sluiceway.operators.joins import join_by, union_all
 from sluiceway.operators.shaping import text_table
 
 OVERALL = "all"
+TOTAL_KEY = ("total_level", "total_label")
+
+_LANES = 512
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], /, **measures: Column) -> DataFrame:
@@ -16,6 +19,16 @@ def summarize(rows: DataFrame, keys: Sequence[str], /, **measures: Column) -> Da
     return rows.groupBy(*keys).agg(*(measure.alias(name) for name, measure in measures.items()))
 
 
+def summarize_in_lanes(rows: DataFrame, keys: Sequence[str], /, **measures: Column) -> DataFrame:
+    """Up to 512 rows per group, each over a share of its rows, for the caller to merge.
+
+    This is for measures that are large, such as sketches. A plain aggregate would send one from
+    every task that reads the input to the single task that finishes the group.
+    """
+    laned = rows.withColumn("_lane", F.spark_partition_id() % _LANES)
+    return summarize(laned, [*keys, "_lane"], **measures).drop("_lane")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], /, **measures: Column) -> DataFrame:
     """Every row beside the measures of its group.
 
@@ -24,14 +37,12 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], /, **measures: Colum
     return join_by(rows, summarize(rows, keys, **measures), keys)
 
 
-def subtotals(
-    parts: Sequence[DataFrame], levels: Mapping[str, str], /, **measures: Column
-) -> DataFrame:
-    """Measures per value of each level's column, and overall, as `total_level` and `total_label`.
+def at_each_level(parts: Sequence[DataFrame], levels: Mapping[str, str]) -> DataFrame:
+    """Each row once per level and once overall, ready to be summarized by `TOTAL_KEY`.
 
-    A part that lacks a level's column does not count at that level. The overall row exists even
-    without input, because it always takes in one extra row of nulls. So measures must ignore
-    nulls, as sums and sketches do and `count(*)` does not.
+    `levels` gives the column that labels each level; a part that lacks it does not count there.
+    Unlike with grouping sets, the overall group exists even without input, because it gets one
+    extra row of nulls. So measures must ignore nulls, as sums do and `count(*)` does not.
     """
 
     def once_per_level(part: DataFrame) -> DataFrame:
@@ -44,5 +55,4 @@ def subtotals(
         return part.select("*", F.inline(F.array(*groups)))
 
     seed = text_table(parts[0].sparkSession, [[OVERALL]], ["total_level"])
-    rows = union_all([*map(once_per_level, parts), seed])
-    return summarize(rows, ["total_level", "total_label"], **measures)
+    return union_all([*map(once_per_level, parts), seed])

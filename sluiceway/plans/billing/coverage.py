@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.functions.dates import month_number, month_text
-from sluiceway.operators.totals import subtotals
+from sluiceway.operators.totals import TOTAL_KEY, at_each_level, summarize, summarize_in_lanes
 
 # A theta sketch keeps the 2^14 lowest hashes: exact up to there, with a standard error of 0.8
 # percent beyond. Unlike Spark's HLL sketch, its estimate does not depend on the order of rows.
@@ -13,12 +13,20 @@ _SKETCH_BITS = 14
 
 def distinct_counts(raw: DataFrame) -> DataFrame:
     """Estimated distinct accounts and meters per zone, per month and overall, in one pass."""
-    return subtotals(
-        [raw.withColumn("is_row", F.lit(True))],
-        {"zone": "service_zone", "period": "billing_period"},
-        row_count=F.count("is_row"),
-        approx_accounts=_estimate_distinct("account_id"),
-        approx_meters=_estimate_distinct("meter_id"),
+    levels = {"zone": "service_zone", "period": "billing_period"}
+    lanes = summarize_in_lanes(
+        at_each_level([raw.withColumn("is_row", F.lit(True))], levels),
+        TOTAL_KEY,
+        rows=F.count("is_row"),
+        accounts=_sketch("account_id"),
+        meters=_sketch("meter_id"),
+    )
+    return summarize(
+        lanes,
+        TOTAL_KEY,
+        row_count=F.sum("rows"),
+        approx_accounts=F.theta_sketch_estimate(F.theta_union_agg("accounts", _SKETCH_BITS)),
+        approx_meters=F.theta_sketch_estimate(F.theta_union_agg("meters", _SKETCH_BITS)),
     )
 
 
@@ -39,7 +47,7 @@ def unbilled_months(bills: DataFrame) -> DataFrame:
     )
 
 
-def _estimate_distinct(column: str) -> Column:
+def _sketch(column: str) -> Column:
     # The sketch would skip empty text, which is an id like any other here.
     hashed = F.when(F.isnotnull(column), F.xxhash64(column))
-    return F.theta_sketch_estimate(F.theta_sketch_agg(hashed, _SKETCH_BITS))
+    return F.theta_sketch_agg(hashed, _SKETCH_BITS)

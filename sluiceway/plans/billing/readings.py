@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.operators.groups import Groups
-from sluiceway.operators.totals import summarize
+from sluiceway.operators.totals import summarize, summarize_in_lanes
 
 _BILL_COLUMNS = ("account_id", "billing_period", "service_zone", "consumption_value_m3")
 _QUANTILES = {"p50_m3": 0.5, "p90_m3": 0.9, "p99_m3": 0.99}
+# At this size a KLL sketch is off by under 0.15 percent in rank, 99 times in 100.
+_SKETCH_SIZE = 2000
 # Keeps a reading that is exactly at the limit from being flagged for floating-point error.
 _TOLERANCE_M3 = 1e-6
 
@@ -42,11 +44,16 @@ def consumption_spikes(
     return spikes.select(*_BILL_COLUMNS, "median_m3")
 
 
-def zone_quantiles(bills: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def zone_quantiles(bills: DataFrame) -> DataFrame:
     """Percentiles of each zone's sound readings, from mergeable sketches of bounded size."""
     reading = F.col("consumption_value_m3")
-    sound = F.when(reading >= 0, reading)
-    estimates = F.percentile_approx(sound, list(_QUANTILES.values()), int(1 / rank_error))
-    quantiles = {name: estimates[place] for place, name in enumerate(_QUANTILES)}
-    zones = summarize(bills, ["service_zone"], reading_count=F.count(sound), **quantiles)
-    return zones.where("reading_count > 0")
+    sketch = F.kll_sketch_agg_double(F.when(reading >= 0, reading), _SKETCH_SIZE)
+    lanes = summarize_in_lanes(bills, ["service_zone"], sketch=sketch)
+    merged = F.kll_merge_agg_double("sketch", _SKETCH_SIZE)
+    zones = summarize(lanes, ["service_zone"], sketch=merged)
+    count = F.kll_sketch_get_n_double("sketch")
+    quantiles = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(rank)).alias(name)
+        for name, rank in _QUANTILES.items()
+    ]
+    return zones.where(count > 0).select("service_zone", count.alias("reading_count"), *quantiles)

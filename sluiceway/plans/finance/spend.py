@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.operators.joins import combine_by_key, join_by, union_all
-from sluiceway.operators.totals import subtotals, summarize
+from sluiceway.operators.totals import TOTAL_KEY, at_each_level, summarize
 from sluiceway.plans.finance.invoices import VERSION_ORDER, latest_versions, with_totals
 from sluiceway.session import checkpoint
 
@@ -66,9 +66,10 @@ def spend_per_currency(invoices: DataFrame) -> DataFrame:
 
 def spend_subtotals(invoices: DataFrame, work_orders: DataFrame) -> DataFrame:
     """Spend per zone, per project and overall. Work orders belong to no project."""
-    totals = subtotals(
-        [_zoned(with_totals(invoices)), work_orders.select("zone", "cost_sgd")],
-        {"zone": "zone", "project": "project_code"},
+    parts = [_zoned(with_totals(invoices)), work_orders.select("zone", "cost_sgd")]
+    totals = summarize(
+        at_each_level(parts, {"zone": "zone", "project": "project_code"}),
+        TOTAL_KEY,
         erp_spend=F.coalesce(F.sum("invoice_total"), F.lit(0.0)),
         contractor_spend=F.coalesce(F.sum("cost_sgd"), F.lit(0.0)),
     )
@@ -76,7 +77,10 @@ def spend_subtotals(invoices: DataFrame, work_orders: DataFrame) -> DataFrame:
 
 
 def rank_contractors(work_orders: DataFrame) -> DataFrame:
-    """Each contractor's share of a zone's work orders, and its rank there; ties share a rank."""
+    """Each contractor's share of a zone's work orders, and its rank there; ties share a rank.
+
+    The orders are summed first, so a zone's window holds one row per contractor.
+    """
     zone, count = Window.partitionBy("zone"), F.col("workorder_count")
     return _contractor_totals(work_orders).withColumns(
         {

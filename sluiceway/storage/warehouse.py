@@ -87,6 +87,8 @@ class Warehouse:
     def __post_init__(self):
         if self.environment not in ENVIRONMENTS:
             raise ValueError(f"The environment must be one of {ENVIRONMENTS}: {self.environment!r}")
+        if not (self.name.isascii() and self.name.isidentifier()):
+            raise ValueError(f"The name must be letters, digits and underscores: {self.name!r}")
 
     @classmethod
     def scratch(

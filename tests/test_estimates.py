@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sluiceway.operators.profiling import frequent_values
 from sluiceway.plans.billing import queries, sql
 from sluiceway.plans.billing.coverage import distinct_counts
+from sluiceway.plans.billing.readings import zone_quantiles
 from sluiceway.plans.finance.queries import quarantine_review_sample
 from sluiceway.plans.finance.sql import REJECT_CONTRACTOR_WORKORDER
 from tests import awkward_data
@@ -75,6 +76,10 @@ def test_sketches_keep_their_bounds_once_they_overflow(spark):
     assert 750 <= estimate <= 1000
     ((*_, accounts, meters),) = rows(distinct_counts(raw))
     assert (accounts, meters) == pytest.approx((98_602, 100_000), rel=0.05)
+    bills = raw.selectExpr("'East-1' AS service_zone", "double(meter_id) AS consumption_value_m3")
+    ((_, count, *quantiles),) = rows(zone_quantiles(bills))
+    assert count == 100_000
+    assert quantiles == pytest.approx([50_000, 90_000, 99_000], abs=500)
 
 
 def test_review_sample_draws_twenty_real_rows_per_contractor_and_reason(spark, data_dir):

@@ -120,9 +120,10 @@ def test_a_contractor_can_be_added_to_a_running_warehouse(warehouse, awkward_dir
     assert_same(warehouse.read(CONTRACTOR_WORKORDER).select(expected.schema.names), expected)
 
 
-def test_unknown_environment_is_refused(warehouse):
-    with pytest.raises(ValueError, match="environment"):
-        replace(warehouse, environment="../prod")
+@pytest.mark.parametrize("option", ["environment", "name"])
+def test_an_unusable_environment_or_name_is_refused(warehouse, option):
+    with pytest.raises(ValueError, match=option):
+        replace(warehouse, **{option: "../prod"})
 
 
 def test_queries_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):

@@ -9,9 +9,11 @@ from sluiceway.operators.joins import combine_by_key
 from sluiceway.operators.quality import accepted
 from sluiceway.operators.totals import with_group_totals
 from sluiceway.plans.billing import accounts, bills
+from sluiceway.plans.billing.queries import approx_distinct_accounts, approx_hot_keys
 from sluiceway.plans.billing.tables import BILLING_RAW, PERSONAL_COLUMNS
 from sluiceway.plans.finance.inputs import AMOUNTS, read_invoices, read_work_orders
 from sluiceway.plans.finance.invoices import with_totals
+from sluiceway.plans.finance.queries import quarantine_review_sample
 from sluiceway.plans.finance.spend import spend_fact
 from sluiceway.sources.datasets import read_raw
 from tests.comparing import rows
@@ -39,6 +41,17 @@ def test_the_quarantine_rule_reaches_the_scan(spark, sample_dir, capsys):
     assert "PushedFilters: [IsNull(account_id)]" in _plan(rejects, capsys)
 
 
+def test_sketches_read_only_their_columns_and_merge_in_two_steps(spark, sample_dir, capsys):
+    for query in (approx_distinct_accounts, approx_hot_keys):
+        plan = _plan(query(spark, sample_dir), capsys)
+        assert _shuffles(plan) == 2
+        assert not any(name in plan for name in PERSONAL_COLUMNS)
+
+
+def test_a_sample_is_drawn_in_every_task_before_its_strata_are_gathered(spark, sample_dir, capsys):
+    assert "row_number(), 20, Partial" in _plan(quarantine_review_sample(spark, sample_dir), capsys)
+
+
 def test_all_steps_of_the_account_history_share_a_shuffle(spark, sample_dir, capsys):
     history = accounts.account_timeline(read_raw(spark, sample_dir, BILLING_RAW))
     assert _shuffles(_plan(history, capsys)) == 1
