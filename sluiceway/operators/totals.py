@@ -12,6 +12,7 @@ OVERALL = "all"
 TOTAL_KEY = ("total_level", "total_label")
 
 _LANES = 512
+_LOG_STEP = 0.005
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], /, **measures: Column) -> DataFrame:
@@ -29,6 +30,18 @@ def summarize_in_lanes(rows: DataFrame, keys: Sequence[str], /, **measures: Colu
     return summarize(laned, [*keys, "_lane"], **measures).drop("_lane")
 
 
+def median_logs(rows: DataFrame, keys: Sequence[str], logarithm: Column) -> DataFrame:
+    """Each group's `median` of a natural logarithm, to half a percent of the value, and its `rows`.
+
+    Rows are counted in steps of that size first. The logarithm of a double spans under 300,000
+    such steps, which bounds what one task holds of a group.
+    """
+    stepped = rows.withColumn("_step", F.rint(logarithm / _LOG_STEP))
+    steps = summarize(stepped, [*keys, "_step"], _rows=F.count("*"))
+    median = F.percentile("_step", 0.5, F.col("_rows")) * _LOG_STEP
+    return summarize(steps, keys, median=median, rows=F.sum("_rows"))
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], /, **measures: Column) -> DataFrame:
     """Every row beside the measures of its group.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.dates import month_number, month_text, valid_month
 from sluiceway.operators.joins import join_by
-from sluiceway.operators.totals import summarize
+from sluiceway.operators.totals import median_logs, summarize
 from sluiceway.plans.billing.bills import BILL_KEY, is_overdue
 from sluiceway.session import checkpoint
 
@@ -21,7 +21,6 @@ FIRST_SCORED_PERIOD = "2024-10"
 # How many bills' worth of weight the more general estimate gets against a specific one.
 _PRIOR_BILLS = 20
 _SHARE_BANDS = 10
-_MEDIAN_ACCURACY = 1000
 # A month whose median is further than this from the typical one shows bad data, not a season.
 _LOWEST_SEASON, _HIGHEST_SEASON = 0.1, 10.0
 
@@ -125,8 +124,8 @@ def _payment_history(bills: DataFrame) -> DataFrame:
 
 def _seasons(training: DataFrame) -> tuple[float, list[float]]:
     """The typical reading, and for January to December how its median reading compares to it."""
-    median = F.percentile_approx("actual_m3", 0.5, _MEDIAN_ACCURACY)
-    medians = dict(summarize(training.where("actual_m3 > 0"), ["month"], median=median).collect())
+    months = median_logs(training.where("actual_m3 > 0"), ["month"], F.log("actual_m3"))
+    medians = dict(months.select("month", F.exp("median")).collect())
     if not medians:
         return 0.0, [1.0] * 12
     typical = statistics.median_low(medians.values())

@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.operators.totals import summarize
+from sluiceway.operators.totals import median_logs, summarize
 from sluiceway.session import checkpoint
 
 # The model learns from work completed before this day and is applied from it on.
@@ -65,7 +65,6 @@ def fit_cost_model(work_orders: DataFrame) -> CostModel:
     for `$1,234.50`, from dragging it along. A second fit discounts rare kinds that are far off.
     """
     orders = checkpoint(work_orders.select(_terms(), F.log("cost_sgd")).toDF("terms", "label"))
-    median = F.percentile_approx("label", 0.5, 1000)
     overall = summarize(
         orders,
         [],
@@ -73,18 +72,17 @@ def fit_cost_model(work_orders: DataFrame) -> CostModel:
         mean=F.avg("label"),
         variance=F.var_pop("label"),
         low=F.min("label"),
-        median=median,
         high=F.max("label"),
     ).first()
     if not overall.orders:
         return CostModel(0.0, 0.0)
     terms = _telling_terms(orders, overall.mean, overall.orders * overall.variance)
     if not terms or overall.low == overall.high:
-        return CostModel(overall.median, overall.median)
+        return CostModel(overall.mean, overall.mean)
 
     vectorizer = CountVectorizerModel.from_vocabulary(terms, "terms", "features")
-    orders = vectorizer.transform(orders)
-    kinds = checkpoint(summarize(orders, ["features"], label=median, weight=F.count("*")))
+    kinds = median_logs(vectorizer.transform(orders), ["features"], F.col("label"))
+    kinds = checkpoint(kinds.toDF("features", "label", "weight"))
     ridge = LinearRegression(
         solver="normal",
         weightCol="weight",
