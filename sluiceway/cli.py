@@ -113,7 +113,9 @@ def _parser() -> argparse.ArgumentParser:
 
     query = argparse.ArgumentParser(add_help=False)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
-    query.add_argument("--data", required=True, help="folder of <dataset>.parquet inputs")
+    query.add_argument(
+        "--data", required=True, help="folder of <dataset>.parquet inputs, or <root>/<environment>"
+    )
     query.add_argument("--output", help="new Parquet folder for all rows; else the first are shown")
 
     parser = argparse.ArgumentParser(prog="sluiceway")

@@ -1,10 +1,15 @@
-"""Input datasets that lie side by side in one folder, each as `<name>.parquet`."""
+"""The input of single queries: a folder of datasets, each as `<name>.parquet`.
+
+For raw tables the folder may also be an environment of a warehouse, such as `<root>/prod`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluiceway.operators.joins import union_all
 from sluiceway.sources.inboxes import DELIVERY_COLUMNS
 from sluiceway.sources.streams import file_stream
-from sluiceway.storage.warehouse import Table, ddl
+from sluiceway.storage.raw_tables import INCREMENT, RawTable
+from sluiceway.storage.warehouse import Table, Warehouse, ddl
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -13,14 +18,22 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """The declared columns of a landed raw table."""
-    return spark.read.schema(ddl(table.columns)).parquet(dataset_path(data_dir, table.name))
+    reader = spark.read.schema(ddl(table.columns))
+    return union_all(map(reader.parquet, _raw_paths(spark, data_dir, table))).drop(INCREMENT)
 
 
 def stream_raw(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """The same as `read_raw`, as a stream of the files that the table gains."""
-    return file_stream(spark).schema(ddl(table.columns)).parquet(dataset_path(data_dir, table.name))
+    reader = file_stream(spark).schema(ddl(table.columns))
+    return union_all(map(reader.parquet, _raw_paths(spark, data_dir, table)))
 
 
 def read_deliveries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of waiting files: `file_path`, `arrived_at` and `file_text`."""
     return spark.read.schema(DELIVERY_COLUMNS).parquet(dataset_path(data_dir, name))
+
+
+def _raw_paths(spark: SparkSession, data_dir: str, table: Table) -> list[str]:
+    if warehouse := Warehouse.at(spark, data_dir):
+        return RawTable(warehouse, table).paths()
+    return [dataset_path(data_dir, table.name)]

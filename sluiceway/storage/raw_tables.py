@@ -66,11 +66,14 @@ class RawTable:
 
     def stream(self) -> DataFrame:
         """The table's declared columns as a stream."""
-        if self._increment(self._progress()["increments"]).exists():
-            raise RuntimeError(f"The last landing of {self._table.name} was cut off; rerun it.")
-        folders = [folder for folder in (self.history, self._folder.create()) if folder]
         reader = file_stream(self._spark).schema(ddl(self._table.columns))
-        return union_all(reader.parquet(folder.path) for folder in folders)
+        return union_all(map(reader.parquet, self.paths()))
+
+    def paths(self) -> list[str]:
+        """The folders that hold the table's rows, provided that they hold nothing else."""
+        if self._increment(self._progress()["increments"]).exists():
+            raise RuntimeError(f"A landing of {self._table.name} is unfinished; await or rerun it.")
+        return [folder.path for folder in (self.history, self._folder.create()) if folder]
 
     def unseen(self, files: DataFrame) -> DataFrame:
         """The files whose `_source_file` has given no rows to this table yet."""

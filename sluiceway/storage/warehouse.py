@@ -1,6 +1,7 @@
 """Table definitions, and the Parquet folders that hold them for one environment."""
 
 import logging
+import posixpath
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
@@ -89,6 +90,10 @@ class Warehouse:
             raise ValueError(f"The environment must be one of {ENVIRONMENTS}: {self.environment!r}")
         if not (self.name.isascii() and self.name.isidentifier()):
             raise ValueError(f"The name must be letters, digits and underscores: {self.name!r}")
+        if self.history is not None:
+            contents = Folder(self.spark, self.history).names()
+            if not any(name.endswith(".parquet") for name in contents):
+                raise ValueError(f"The history holds no <table>.parquet: {self.history!r}")
 
     @classmethod
     def scratch(
@@ -98,6 +103,15 @@ class Warehouse:
         name = f"scratch_{uuid.uuid4().hex[:12]}"
         return cls(spark, scratch_path(spark, "warehouse"), environment, history, name)
 
+    @classmethod
+    def at(cls, spark: SparkSession, home: str) -> "Warehouse | None":
+        """The warehouse that has its environment in a folder, if there is one."""
+        root, environment = posixpath.split(home.rstrip("/"))
+        if environment not in ENVIRONMENTS:
+            return None
+        warehouse = cls(spark, root or ".", environment)
+        return warehouse.remembering_history() if warehouse.state.exists() else None
+
     def remembering_history(self) -> "Warehouse":
         """This warehouse with the history that it was last given, now or by an earlier run.
 

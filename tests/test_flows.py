@@ -77,6 +77,22 @@ def test_a_flow_survives_a_stop_after_each_of_its_writes(warehouse, in_increment
         assert_same(warehouse.read(table).drop("_rejected_at"), run_sql(statement, data_dir))
 
 
+def test_a_first_increment_that_is_replayed_counts_once(warehouse, awkward_dir):
+    def cut_off(_increment, _table):
+        raise OSError("cut off")
+
+    def run(last_step):
+        flow = flows.missing_account_flow(raw)
+        run_flows(warehouse, [replace(flow, steps={**flow.steps, tables.PII_CUSTOMER: last_step})])
+
+    raw = stream_raw(warehouse.spark, awkward_dir, tables.BILLING_RAW)
+    with pytest.raises(StreamingQueryException, match="cut off"):
+        run(cut_off)
+    run(lambda _increment, _table: None)
+    quarantined = warehouse.read(tables.REJECT_CUSTOMER_RAW).drop("_rejected_at")
+    assert_same(quarantined, run_sql(sql.REJECT_CUSTOMER_RAW, awkward_dir))
+
+
 def test_a_flow_starts_over_only_if_told_to_or_its_table_changes(warehouse, awkward, awkward_dir):
     seen = []
 

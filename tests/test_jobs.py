@@ -7,6 +7,7 @@ import pytest
 
 from sluiceway.cli import main
 from sluiceway.plans.billing import sql as billing_sql
+from sluiceway.plans.billing.jobs import merge_personal_details
 from sluiceway.plans.billing.tables import (
     BILLING_QUALITY_DAILY,
     BILLING_RAW,
@@ -70,7 +71,9 @@ def test_routine_runs_keep_every_table_true_to_the_raw_rows(
         "billing": billing_sql.BILLING_INCREMENTAL_RUN,
         "finance": finance_sql.FINANCE_INCREMENTAL_RUN,
     }
-    assert_same(warehouse.read(tables[-1]), run_sql(in_one_run[job], awkward_dir))
+    summary, expected = tables[-1], run_sql(in_one_run[job], awkward_dir)
+    assert_same(warehouse.read(summary), expected)
+    assert_same(QUERIES[summary.name](warehouse.spark, warehouse.home.path), expected)
 
 
 def test_a_rebuild_replaces_the_tables_of_one_environment(run, warehouse, awkward_dir, tmp_path):
@@ -120,8 +123,15 @@ def test_a_contractor_can_be_added_to_a_running_warehouse(warehouse, awkward_dir
     assert_same(warehouse.read(CONTRACTOR_WORKORDER).select(expected.schema.names), expected)
 
 
-@pytest.mark.parametrize("option", ["environment", "name"])
-def test_an_unusable_environment_or_name_is_refused(warehouse, option):
+def test_a_merge_that_is_run_again_reports_the_same_outcomes(warehouse, awkward_dir):
+    warehouse = replace(warehouse, history=awkward_dir)
+    expected = run_sql(billing_sql.PII_MERGE_NEW_FILES, awkward_dir)
+    for _ in range(2):
+        assert_same(merge_personal_details(warehouse, delivery_inbox(awkward_dir), "1"), expected)
+
+
+@pytest.mark.parametrize("option", ["environment", "name", "history"])
+def test_unusable_options_are_refused(warehouse, option):
     with pytest.raises(ValueError, match=option):
         replace(warehouse, **{option: "../prod"})
 
