@@ -22,6 +22,7 @@ from sluiceway.streaming.landing import land
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in QUERIES.items():

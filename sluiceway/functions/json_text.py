@@ -8,6 +8,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def without_byte_order_mark(text: Column) -> Column:
+    """The text without the mark that some editors put first, which JSON parsers refuse."""
     return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 

@@ -36,6 +36,7 @@ def label_first_failure(rows: DataFrame, rules: Rules) -> DataFrame:
 
 
 def accepted(labelled: DataFrame) -> DataFrame:
+    """The labelled rows that have no reason."""
     return labelled.where(F.col(REASON).isNull()).drop(REASON)
 
 

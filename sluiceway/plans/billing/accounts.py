@@ -25,6 +25,7 @@ def account_rules() -> Rules:
 
 
 def route_accounts(raw: DataFrame) -> Routed:
+    """The raw rows that name an account, and those that do not."""
     return route(raw, account_rules())
 
 

@@ -46,6 +46,7 @@ def bill_expectations() -> dict[str, Column]:
 
 
 def route_periods(raw: DataFrame) -> Routed:
+    """Of the raw rows that name an account, those that name a month and those that do not."""
     return route(route_accounts(raw).accepted, period_rules())
 
 
@@ -106,4 +107,5 @@ def billed_amount() -> Column:
 
 
 def is_overdue() -> Column:
+    """Whether a standardised bill is overdue; never null."""
     return F.col("payment_status_clean") == OVERDUE

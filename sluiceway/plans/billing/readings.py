@@ -1,4 +1,4 @@
-"""Meter readings that deserve a second look, and the figures to judge them by."""
+"""Meter readings that deserve a second look, and the figures to compare them with."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

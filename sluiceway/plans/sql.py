@@ -16,21 +16,25 @@ def with_views(select: str, *views: dict[str, str]) -> str:
 
 
 def greatest_first(*columns: str) -> str:
+    """An ordering in which nulls rank lowest."""
     return ", ".join(f"{column} DESC NULLS LAST" for column in columns)
 
 
 def number(text: str) -> str:
+    """The text as a finite decimal, or null."""
     return rf"""CASE WHEN regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
         AND isfinite(try_cast({text} AS DOUBLE)) THEN try_cast({text} AS DOUBLE) END"""
 
 
 def day(text: str, pattern: str) -> str:
+    """The text as a date if writing that date gives the same text, or null."""
     parsed = f"try_strptime({text}, '{pattern}')::DATE"
     return f"""CASE WHEN strftime({parsed}, '{pattern}') = {text} AND year({parsed}) > 0
         THEN {parsed} END"""
 
 
 def is_month(text: str) -> str:
+    """Whether the text is exactly a `yyyy-MM` month."""
     return rf"regexp_full_match({text}, '\d{{4}}-(0[1-9]|1[0-2])')"
 
 
@@ -60,6 +64,7 @@ def csv_views(files: str) -> dict[str, str]:
 
 
 def csv_field(name: str) -> str:
+    """A record's value under a lower-cased header name."""
     return f"fields[list_position(names, '{name}')]"
 
 

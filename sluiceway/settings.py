@@ -8,6 +8,8 @@ _GIB = 1 << 30
 
 
 class Setting(NamedTuple):
+    """A whole-number option of the session."""
+
     key: str
     default: int
 

@@ -13,6 +13,7 @@ from sluiceway.storage.warehouse import Table, Warehouse, ddl
 
 
 def dataset_path(data_dir: str, name: str) -> str:
+    """Where a dataset lies, as one Parquet file or a folder of them."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

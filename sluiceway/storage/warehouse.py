@@ -27,10 +27,12 @@ REJECTION = {"_dq_reason": "string", **PROVENANCE, REJECTED_AT: "timestamp"}
 
 
 def text_columns(*names: str) -> dict[str, str]:
+    """Columns of type string, for a table definition."""
     return dict.fromkeys(names, "string")
 
 
 def ddl(columns: Mapping[str, str]) -> str:
+    """Names and types as the schema text that Spark accepts."""
     return ", ".join(f"{quote_name(name)} {kind}" for name, kind in columns.items())
 
 

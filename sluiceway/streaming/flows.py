@@ -56,6 +56,7 @@ class Increment:
         if not self.is_first:
             self._once(f"append-{table.name}", lambda: overwrite(rows, path))
         elif folder.exists():
+            # The same place as `path`, but the increments of an earlier build go too.
             overwrite(rows.withColumn(INCREMENT, F.lit(0)), folder.path, partition_by=INCREMENT)
         else:
             overwrite(rows, path)
