@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-_GIB = 1 << 30
+_MIB, _GIB = 1 << 20, 1 << 30
 
 
 class Setting(NamedTuple):
@@ -29,5 +29,8 @@ BUCKET_BYTES = Setting("spark.sluiceway.bucketBytes", _GIB)
 # How much of the waiting files a landing run takes in at a time.
 LANDING_BYTES = Setting("spark.sluiceway.landingBytesPerIncrement", 256 * _GIB)
 
+# A CSV file that one task has to read whole has its lines dealt out if it is larger than this.
+FILE_BYTES_PER_TASK = Setting("spark.sluiceway.fileBytesPerTask", 16 * _MIB)
+
 # If not 0, every stream takes this many files at a time, whatever their size.
 FILES_PER_INCREMENT = Setting("spark.sluiceway.filesPerIncrement", 0)

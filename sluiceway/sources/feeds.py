@@ -9,13 +9,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sluiceway.functions.csv_text import field_value, header_names, is_blank, split_fields
 from sluiceway.functions.json_text import STRICT_JSON, is_json_object, without_byte_order_mark
 from sluiceway.functions.quoting import quote_name
+from sluiceway.operators.totals import summarize
+from sluiceway.settings import FILE_BYTES_PER_TASK
 from sluiceway.sources.inboxes import Inbox
 from sluiceway.sources.schemas import field_paths, infer_json_schema, storable, widen
 from sluiceway.storage.raw_tables import INCREMENT, RUN_ID, RawTable
@@ -56,16 +58,17 @@ class CsvFeed:
     def parse(self, increment: DataFrame, inbox: Inbox, raw: RawTable) -> Parsed:
         """The records of the files that `raw` has not seen."""
         files = raw.unseen(inbox.csv_files(increment)).withColumn("names", self._names())
-        columns = self._columns(files, raw.schema().names)
-        wanted = F.lit(columns).cast("array<string>")
-        unbound = F.array_except(F.array_compact("names"), wanted)
-        files = files.withColumns(
-            {
-                "places": F.transform(wanted, lambda name: _index_of(name, F.col("names"))),
-                "header": F.when(F.size(unbound) > 0, F.col("header")),
-            }
-        )
-        records = inbox.csv_records(increment, files)
+        known = [name for name in raw.schema().names if name not in self._reserved]
+        found = self._find_names(files, known)
+        room = max(self.max_columns - len(known), 0)
+        columns = known + [row.name for row in found if row.name not in known][:room]
+
+        records = inbox.csv_records(increment, _bind(files, columns))
+        limit = FILE_BYTES_PER_TASK.of(increment.sparkSession)
+        if any(row.unsplit_bytes > limit for row in found):
+            is_large = F.col("unsplit_bytes") > limit
+            records = records.where(~is_large).union(records.where(is_large).hint("rebalance"))
+
         values = {name: field_value(f"get(fields, places[{i}])") for i, name in enumerate(columns)}
         rows = records.withColumn("fields", split_fields("line")).select(
             *(value.alias(name) for name, value in values.items()),
@@ -75,6 +78,10 @@ class CsvFeed:
         )
         return Parsed(rows, rows.schema)
 
+    @property
+    def _reserved(self) -> list[str]:
+        return [*_RESERVED, *self.constants]
+
     def _names(self) -> Column:
         names = header_names("header")
         if not self.renames:
@@ -82,20 +89,19 @@ class CsvFeed:
         renames = F.create_map(*(F.lit(name) for pair in self.renames.items() for name in pair))
         return F.transform(names, lambda name: F.coalesce(renames[name], name))
 
-    def _columns(self, files: DataFrame, stored: list[str]) -> list[str]:
-        """The columns known so far, then the new header names, the most common first."""
-        reserved = (*_RESERVED, *self.constants)
-        known = [name for name in stored if name not in reserved]
+    def _find_names(self, files: DataFrame, known: list[str]) -> list[Row]:
+        """Header names with the size of their largest file: expected ones, then the most common."""
         name = F.col("name")
-        added = (
-            files.select(F.posexplode("names").alias("place", "name"))
-            .where(~name.isin(*known, *reserved))
-            .groupBy("name")
-            .agg(F.count("*").alias("files"), F.min("place").alias("place"))
-            .orderBy(~name.isin(*self.table.columns), F.desc("files"), "place", "name")
-            .take(max(self.max_columns - len(known), 0))
+        uses = files.select(F.posexplode("names").alias("place", "name"), "unsplit_bytes")
+        names = summarize(
+            uses.where(~name.isin(self._reserved)),
+            ["name"],
+            files=F.count("*"),
+            place=F.min("place"),
+            unsplit_bytes=F.max("unsplit_bytes"),
         )
-        return known + [row["name"] for row in added]
+        is_new = ~name.isin({*known, *self.table.columns})
+        return names.orderBy(is_new, F.desc("files"), "place", "name").take(self.max_columns)
 
 
 @dataclass(frozen=True)
@@ -141,9 +147,15 @@ class JsonFeed:
 Feed = CsvFeed | JsonFeed
 
 
-def _index_of(value: Column, array: Column) -> Column:
-    """The first place of the value, from 0; -1 if it is absent."""
-    return (F.array_position(array, value) - 1).cast("int")
+def _bind(files: DataFrame, columns: list[str]) -> DataFrame:
+    """The files with the `places` of the columns among their `names`, from 0, or -1 if absent.
+
+    Only files with a name that is not among the columns keep their `header`, for the rescue.
+    """
+    wanted = F.lit(columns).cast("array<string>")
+    places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
+    has_others = F.size(F.array_except(F.array_compact("names"), wanted)) > 0
+    return files.withColumns({"places": places, "header": F.when(has_others, F.col("header"))})
 
 
 def _keys_left_out(seen: StructType, kept: StructType) -> set[str]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from sluiceway.functions.csv_text import body_lines, header_line, is_blank, without_line_end
+from sluiceway.operators.shaping import with_costly_columns
 from sluiceway.session import materialize
 from sluiceway.settings import LANDING_BYTES
 from sluiceway.sources.streams import file_stream
@@ -35,7 +36,7 @@ class Inbox(Protocol):
         """A stream whose increments `csv_files` and `csv_records` take apart."""
 
     def csv_files(self, increment: DataFrame) -> DataFrame:
-        """One row per file that has a `header`."""
+        """One row per file that has a `header`, with the `unsplit_bytes` that one task reads."""
 
     def csv_records(self, increment: DataFrame, files: DataFrame) -> DataFrame:
         """Each row of `files` once for every `line` after its header that is not blank."""
@@ -66,7 +67,9 @@ class TableInbox:
     csv_stream = text_stream
 
     def csv_files(self, increment: DataFrame) -> DataFrame:
-        files = increment.withColumn("header", header_line(F.col("text")))
+        files = with_costly_columns(
+            increment, header=header_line(F.col("text")), unsplit_bytes=F.octet_length("text")
+        )
         return files.where(~is_blank(F.col("header")))
 
     def csv_records(self, increment: DataFrame, files: DataFrame) -> DataFrame:
@@ -97,7 +100,8 @@ class FolderInbox:
         first = F.min(F.struct("position", "line")).alias("first")
         files = _numbered_lines(increment).groupBy("uri", "_ingest_ts").agg(first)
         files = files.selectExpr("*", "first.position AS header_position", "first.line AS header")
-        return materialize(self._with_provenance(files.drop("first")), "headers")
+        files = materialize(self._with_provenance(files.drop("first")), "headers")
+        return files.withColumn("unsplit_bytes", F.lit(0))
 
     def csv_records(self, increment: DataFrame, files: DataFrame) -> DataFrame:
         lines = _numbered_lines(increment).drop("_ingest_ts")
