@@ -11,7 +11,7 @@ from sluiceway.plans.billing.tables import BILLING_QUALITY_DAILY, BILLING_TABLES
 from sluiceway.plans.company.rebuild import inventory, rebuild_all
 from sluiceway.plans.finance.jobs import refresh_current, run_finance
 from sluiceway.plans.finance.tables import CURRENT_TABLES, FINANCE_TABLES
-from sluiceway.plans.governance.views import set_up_governance
+from sluiceway.plans.governance.views import assign_members, set_up_governance
 from sluiceway.plans.index import QUERIES
 from sluiceway.plans.landing.deliveries import ALL_FEEDS, delivery_inbox
 from sluiceway.plans.landing.receipts import run_receipt
@@ -75,7 +75,10 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _governance(spark: SparkSession, args: argparse.Namespace) -> None:
     """Describe the tables in the catalog and give each audience its views."""
-    for table in set_up_governance(_warehouse(spark, args)):
+    warehouse = _warehouse(spark, args)
+    if args.members:
+        assign_members(warehouse, spark.read.csv(args.members, header=True))
+    for table in set_up_governance(warehouse):
         print(f"{table.layer}.{table.name}")
 
 
@@ -112,6 +115,9 @@ def _parser() -> argparse.ArgumentParser:
     restart = argparse.ArgumentParser(add_help=False)
     restart.add_argument("--from-scratch", action="store_true", help="apply all raw rows afresh")
 
+    members = argparse.ArgumentParser(add_help=False)
+    members.add_argument("--members", help="CSV file of user_name and group_name")
+
     query = argparse.ArgumentParser(add_help=False)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
     query.add_argument(
@@ -129,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
         ("monitor", _monitor, [warehouse, restart]),
         ("current", _current, [warehouse, restart]),
         ("rebuild", _rebuild, [warehouse]),
-        ("governance", _governance, [warehouse]),
+        ("governance", _governance, [warehouse, members]),
         ("query", _query, [query]),
     ):
         commands.add_parser(name, help=run.__doc__, parents=parents).set_defaults(run=run)

@@ -1,7 +1,8 @@
 """Reading as someone: the policy applied at the time of each read, by the reader's groups.
 
-This protects data behind a service that reads on its users' behalf. Whoever can reach the files
-or run arbitrary code in the session can go around it; storage permissions must see to that.
+This is for a service that reads on its users' behalf; those who query under their own name get
+the same from the shared views. Whoever can reach the files or the tables behind the views can go
+around both, and storage permissions must see to that.
 """
 
 import itertools
@@ -29,13 +30,6 @@ class Reader:
     warehouse: Warehouse
     groups: Collection[str]
 
-    @classmethod
-    def signed_in(cls, warehouse: Warehouse, memberships: DataFrame) -> "Reader":
-        """The session's current user, given a table of `user_name` and `group_name`."""
-        own = memberships.where(F.col("user_name") == F.current_user()).select("group_name")
-        known = own.where(F.col("group_name").isin([audience.name for audience in AUDIENCES]))
-        return cls(warehouse, [name for (name,) in known.distinct().collect()])
-
     def audience_for(self, table: Table) -> Audience | None:
         """The group that shows this reader most of the table, if any shows it."""
         granted = [a for a in AUDIENCES if a.name in self.groups and a.may_read(table)]

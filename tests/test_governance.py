@@ -2,6 +2,7 @@
 
 import pytest
 
+from sluiceway.cli import main
 from sluiceway.operators.shaping import conform
 from sluiceway.plans.billing.tables import (
     BILLING_RAW,
@@ -12,7 +13,7 @@ from sluiceway.plans.billing.tables import (
 from sluiceway.plans.company.sql import REBUILD_ALL_TABLES_JOB
 from sluiceway.plans.governance.access import AccessDenied, Reader
 from sluiceway.plans.governance.queries import reader_access_enforcement
-from sluiceway.plans.governance.views import set_up_governance
+from sluiceway.plans.governance.views import SHARED, assign_members, set_up_governance
 from sluiceway.storage.warehouse import ddl
 from tests.comparing import frame, rows, run_sql
 
@@ -51,15 +52,38 @@ def test_each_audience_is_offered_only_its_tables(spark, governed):
                 Reader(governed, [audience, "unheard of"]).read(table)
 
 
-def test_the_mask_follows_the_reader_and_the_current_data(spark, governed):
+def test_the_mask_follows_the_reader_and_the_current_data(governed):
     set_up_governance(governed)
     assert _contact(Reader(governed, ["engineer"])) == "XXXX1234"
     assert _contact(Reader(governed, ["analyst", "pii_reader"])) == "0000 1234"
 
     _store(governed, PII_CUSTOMER, "0000 5678")
-    memberships = [(spark.sparkContext.sparkUser(), "analyst"), ("someone else", "pii_reader")]
-    memberships = frame(spark, memberships, "user_name string, group_name string")
-    assert _contact(Reader.signed_in(governed, memberships)) == "XXXX5678"
+    assert _contact(Reader(governed, ["analyst"])) == "XXXX5678"
+
+
+def test_shared_views_go_by_the_groups_that_the_user_is_in_now(spark, governed, tmp_path):
+    def select(column, table):
+        return spark.sql(f"SELECT {column} FROM {governed.database(SHARED)}.{table}").first()[0]
+
+    def move_to(*groups):
+        members = [(user, group) for group in groups]
+        assign_members(governed, frame(spark, members, "user_name string, group_name string"))
+
+    user, listed = spark.sparkContext.sparkUser(), tmp_path / "members.csv"
+    listed.write_text(f"group_name,user_name\nanalyst,{user}\npii_reader,someone else\n")
+    where = ["--root", governed.root, "--catalog-name", governed.name]
+    main(["governance", *where, "--members", str(listed)])
+    assert select("contact_number", "pii_customer") == "XXXX1234"
+    with pytest.raises(Exception, match="may not read billing_raw"):
+        select("count(*)", "billing_raw")
+
+    move_to("engineer", "pii_reader")
+    assert select("contact_number", "pii_customer") == "0000 1234"
+    assert select("count(*)", "billing_raw") == 1
+
+    move_to()
+    with pytest.raises(Exception, match="may not read pii_customer"):
+        select("customer_name", "pii_customer")
 
 
 def test_governance_needs_tables(warehouse):
