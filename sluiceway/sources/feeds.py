@@ -55,14 +55,15 @@ class CsvFeed:
     def stream(self, spark: SparkSession, inbox: Inbox) -> DataFrame:
         return inbox.csv_stream(spark, self.folder)
 
-    def parse(self, increment: DataFrame, inbox: Inbox, raw: RawTable) -> Parsed:
-        """The records of the files that `raw` has not seen."""
+    def parse(self, increment: DataFrame, inbox: Inbox, raw: RawTable) -> Parsed | None:
+        """The records of the files that `raw` has not seen, or None if there are no such files."""
         files = raw.unseen(inbox.csv_files(increment)).withColumn("names", self._names())
-        known = [name for name in raw.schema().names if name not in self._reserved]
-        found = self._find_names(files, known)
-        room = max(self.max_columns - len(known), 0)
-        columns = known + [row.name for row in found if row.name not in known][:room]
+        stored = raw.schema().names
+        found = self._find_names(files, stored)
+        if not found:
+            return None
 
+        columns = self._columns(stored, [row.name for row in found])
         records = inbox.csv_records(increment, _bind(files, columns))
         limit = FILE_BYTES_PER_TASK.of(increment.sparkSession)
         if any(row.unsplit_bytes > limit for row in found):
@@ -79,8 +80,8 @@ class CsvFeed:
         return Parsed(rows, rows.schema)
 
     @property
-    def _reserved(self) -> list[str]:
-        return [*_RESERVED, *self.constants]
+    def _unusable_names(self) -> list[str | None]:
+        return [None, *_RESERVED, *self.constants]
 
     def _names(self) -> Column:
         names = header_names("header")
@@ -89,19 +90,25 @@ class CsvFeed:
         renames = F.create_map(*(F.lit(name) for pair in self.renames.items() for name in pair))
         return F.transform(names, lambda name: F.coalesce(renames[name], name))
 
-    def _find_names(self, files: DataFrame, known: list[str]) -> list[Row]:
+    def _find_names(self, files: DataFrame, stored: list[str]) -> list[Row]:
         """Header names with the size of their largest file: expected ones, then the most common."""
-        name = F.col("name")
-        uses = files.select(F.posexplode("names").alias("place", "name"), "unsplit_bytes")
         names = summarize(
-            uses.where(~name.isin(self._reserved)),
+            files.select(F.posexplode("names").alias("place", "name"), "unsplit_bytes"),
             ["name"],
             files=F.count("*"),
             place=F.min("place"),
             unsplit_bytes=F.max("unsplit_bytes"),
         )
-        is_new = ~name.isin({*known, *self.table.columns})
-        return names.orderBy(is_new, F.desc("files"), "place", "name").take(self.max_columns)
+        is_expected = F.col("name").isin({*stored, *self.table.columns})
+        ranked = names.orderBy(is_expected.desc(), F.desc("files"), "place", "name")
+        return ranked.take(self.max_columns + len(self._unusable_names))
+
+    def _columns(self, stored: list[str], found: list[str | None]) -> list[str]:
+        """The stored and declared columns, then as many others as there is room for."""
+        names = [name for name in dict.fromkeys(stored + found) if name not in self._unusable_names]
+        expected = [name for name in names if name in stored or name in self.table.columns]
+        others = [name for name in names if name not in expected]
+        return expected + others[: max(self.max_columns - len(expected), 0)]
 
 
 @dataclass(frozen=True)

@@ -34,12 +34,16 @@ def register(warehouse: Warehouse, table: Table) -> str | None:
 
 def _enter(name: str, table: Table, folder: Folder) -> None:
     """The entry is external: it only points at the folder, and does not own the data."""
+    spark, location = folder.spark, quote_text(folder.uri())
     tags = f"'comment' = {quote_text(table.description)}, 'quality' = {quote_text(table.layer)}"
-    if folder.spark.catalog.tableExists(name):
-        folder.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({tags})")
-    else:
-        folder.spark.sql(
+    if not spark.catalog.tableExists(name):
+        spark.sql(
             f"CREATE TABLE {name} ({ddl(table.columns)}) USING parquet "
-            f"OPTIONS (recursiveFileLookup 'true') LOCATION {quote_text(folder.uri())} "
-            f"TBLPROPERTIES ({tags})"
+            f"OPTIONS (recursiveFileLookup 'true') LOCATION {location} TBLPROPERTIES ({tags})"
         )
+        return
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({tags})")
+    entered = spark.table(name).columns
+    if added := {column: kind for column, kind in table.columns.items() if column not in entered}:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(added)})")

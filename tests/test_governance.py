@@ -1,5 +1,7 @@
 """Who reads what. The person and the contact numbers are made up for the tests."""
 
+from dataclasses import replace
+
 import pytest
 
 from sluiceway.cli import main
@@ -14,6 +16,7 @@ from sluiceway.plans.company.sql import REBUILD_ALL_TABLES_JOB
 from sluiceway.plans.governance.access import AccessDenied, Reader
 from sluiceway.plans.governance.queries import reader_access_enforcement
 from sluiceway.plans.governance.views import SHARED, assign_members, set_up_governance
+from sluiceway.storage.catalog import register
 from sluiceway.storage.warehouse import ddl
 from tests.comparing import frame, rows, run_sql
 
@@ -86,6 +89,19 @@ def test_shared_views_go_by_the_groups_that_the_user_is_in_now(spark, governed,
         select("customer_name", "pii_customer")
 
 
+def test_a_catalog_entry_follows_its_table(spark, warehouse, tmp_path):
+    earlier = replace(PII_CUSTOMER, description="Names.", columns={"customer_name": "string"})
+    moved = replace(warehouse, root=str(tmp_path / "moved"))
+    for place, table in ((warehouse, earlier), (moved, PII_CUSTOMER)):
+        _store(place, table, "0000 1234")
+        register(place, table)
+
+    entry = f"{warehouse.database('silver')}.pii_customer"
+    assert spark.table(entry).first().contact_number == "0000 1234"
+    assert spark.catalog.getTable(entry).description == PII_CUSTOMER.description
+    assert ("quality", "silver") in rows(spark.sql(f"SHOW TBLPROPERTIES {entry}"))
+
+
 def test_governance_needs_tables(warehouse):
     with pytest.raises(RuntimeError, match="run a job first"):
         set_up_governance(warehouse)
