@@ -4,7 +4,7 @@ import logging
 import posixpath
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -122,7 +122,7 @@ class Warehouse:
         named = Journal(self.state / "history")
         if self.history and (history := Folder(self.spark, self.history).uri()) != named.latest():
             named.append(history)
-        return replace(self, history=named.latest())
+        return Warehouse(self.spark, self.root, self.environment, named.latest(), self.name)
 
     @property
     def home(self) -> Folder:
