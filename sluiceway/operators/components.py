@@ -1,12 +1,11 @@
 """Groups of members that are linked, through chains of any length, by tokens they share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.operators.joins import join_by
 from sluiceway.operators.totals import summarize, with_group_totals
-from sluiceway.session import checkpoint, materialize
-from sluiceway.settings import EDGES_PER_TASK
+from sluiceway.session import materialize
 
 
 def linked_groups(links: DataFrame, member: str, token: str) -> DataFrame:
@@ -37,20 +36,20 @@ def label_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). In each pass every node merges into the neighbour, itself included, with the
     lowest hash. A constant share of the nodes is expected to go each time, whatever the shape of
-    the graph. The last passes would be all overhead, so once a count shows that few edges are
-    left, a union-find settles those.
+    the graph, and the passes end when no edge is left. The first goes by the nodes themselves
+    instead of a hash, which at once settles every star around its least node.
     """
     merges = []
     edges = _store(edges)
-    while edges.count() > EDGES_PER_TASK.of(edges.sparkSession):
-        merges.append(checkpoint(_lowest_neighbours(edges, seed=len(merges))))
+    while not edges.isEmpty():
+        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges)), "merges"))
         edges = _store(_contract(edges, merges[-1]))
 
-    labels = _union_find(edges)
+    labels = merges.pop() if merges else edges.toDF("node", "label")
     for earlier in reversed(merges):
         relabelled = join_by(earlier, labels.toDF("label", "final"), ["label"], "left")
         labels = relabelled.select("node", F.coalesce("final", "label").alias("label"))
-    return checkpoint(labels)
+    return materialize(labels, "labels") if merges else labels
 
 
 def _store(edges: DataFrame) -> DataFrame:
@@ -60,10 +59,11 @@ def _store(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("label"))
-        for end in ("node", "other")
-    ]
+    def offer(end: str) -> Column:
+        priority = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(priority.alias("priority"), F.col(end).alias("label"))
+
+    ends = map(offer, ("node", "other"))
     offers = edges.select(
         F.explode(F.array("node", "other")).alias("node"), F.least(*ends).alias("end")
     )
@@ -74,29 +74,3 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The edges with both ends moved to the nodes that they merge into."""
     moved = edges.join(merged.toDF("node", "a"), "node").join(merged.toDF("other", "b"), "other")
     return moved.selectExpr("a AS node", "b AS other")
-
-
-def _union_find(few_edges: DataFrame) -> DataFrame:
-    """The labels of a graph that is known to be small enough for one task."""
-
-    # Defined here so that it is sent to the executors whole, and they need not have this package.
-    def label(batches):
-        import pyarrow as pa
-
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            kind = batch["node"].type
-            for node, other in zip(*batch.to_pydict().values(), strict=True):
-                parents[root(node)] = root(other)
-        if parents:
-            columns = {"node": list(parents), "label": [root(node) for node in parents]}
-            yield pa.record_batch({name: pa.array(nodes, kind) for name, nodes in columns.items()})
-
-    return few_edges.coalesce(1).mapInArrow(label, few_edges.toDF("node", "label").schema)

@@ -20,9 +20,6 @@ class Setting(NamedTuple):
 # A key with more rows than this is hot: it is spread over tasks instead of gathered in one.
 HOT_KEY_ROWS = Setting("spark.sluiceway.hotKeyRows", 100_000)
 
-# A graph is contracted across the cluster until it has no more edges than this.
-EDGES_PER_TASK = Setting("spark.sluiceway.edgesPerTask", 200_000)
-
 # The average size at which the buckets of an upserted table are doubled in number.
 BUCKET_BYTES = Setting("spark.sluiceway.bucketBytes", _GIB)
 

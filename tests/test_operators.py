@@ -17,7 +17,7 @@ from sluiceway.operators.keyed import flag_superseded, latest_per_key
 from sluiceway.operators.quality import REASON, expect, route
 from sluiceway.operators.sampling import stratified_sample
 from sluiceway.operators.shaping import conform, explode_records
-from sluiceway.settings import EDGES_PER_TASK, HOT_KEY_ROWS
+from sluiceway.settings import HOT_KEY_ROWS
 from tests.comparing import frame, in_order, rows
 
 _VERSIONS = "key string, time int, note string"
@@ -107,9 +107,7 @@ def test_a_state_that_comes_back_starts_a_new_interval(spark, any_heat):
     ]
 
 
-@pytest.mark.parametrize("edges_per_task", [200_000, 30], ids=["small", "contracted"])
-def test_links_are_followed_along_chains_and_through_hubs(spark, configure, edges_per_task):
-    configure({EDGES_PER_TASK.key: edges_per_task})
+def test_links_are_followed_along_chains_and_through_hubs(spark):
     chain = random.Random(4).sample([f"chain-{n:03}" for n in range(200)], 200)
     hub = [f"hub-{n:03}" for n in range(150)]
     links = [(member, str(n + step)) for n, member in enumerate(chain) for step in (0, 1, 1)]

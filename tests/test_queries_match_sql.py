@@ -5,7 +5,7 @@ import importlib
 import pytest
 
 from sluiceway.plans.index import QUERIES
-from sluiceway.settings import EDGES_PER_TASK, FILE_BYTES_PER_TASK, HOT_KEY_ROWS
+from sluiceway.settings import FILE_BYTES_PER_TASK, HOT_KEY_ROWS
 from tests.comparing import assert_same, run_sql
 
 
@@ -37,7 +37,7 @@ def test_query_matches_its_sql(spark, request, data, name):
     ],
 )
 def test_the_paths_for_large_data_give_the_same_result(spark, awkward_dir, configure, name):
-    configure({HOT_KEY_ROWS.key: 25, EDGES_PER_TASK.key: 3, FILE_BYTES_PER_TASK.key: 700})
+    configure({HOT_KEY_ROWS.key: 25, FILE_BYTES_PER_TASK.key: 700})
     assert_same(QUERIES[name](spark, awkward_dir), run_sql(_sql(name), awkward_dir))
 
 
