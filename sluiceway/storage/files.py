@@ -55,9 +55,13 @@ class Folder:
 
     def write_note(self, name: str, content: Any) -> None:
         """Write or replace a note for people to read. Progress belongs in `commit_note`."""
+        self.write_bytes(name, json.dumps(content, indent=2).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write or replace a small file."""
         stream = self._system.create((self / name)._location, True)
         try:
-            stream.write(json.dumps(content, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
 
