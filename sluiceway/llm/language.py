@@ -27,8 +27,8 @@ def fit_language_model(
     """A model learned from the `text` and `lang` of documents; a null in either teaches nothing.
 
     At most `sample_runs` runs of twelve words reach the submitting machine. They are drawn by hash
-    from anywhere in the texts, with about equal shares for the languages and for the documents of
-    a language. Without any, the model knows no language. The model grows by 1 MiB per language, so
+    from anywhere in the texts, with about equal shares for the languages and for the distinct texts
+    of a language. Without any, the model knows no language. It grows by 1 MiB per language, so
     more than `max_languages` are refused.
     """
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
@@ -49,8 +49,8 @@ def fit_language_model(
         F.regexp_extract_all("text", F.lit(_RUN), 0).alias("runs"),
     ).select("lang", "source", "size", F.posexplode("runs").alias("at", "run"))
     priority = (_uniform("source", "at") * F.col("size")).alias("priority")
-    ordered = runs.select(priority, F.xxhash64("at", "source").alias("turn"), "run", "lang")
-    sample = sorted(row[1:] for row in ordered.orderBy(*ordered.columns).take(sample_runs))
+    lots = runs.select(priority, F.xxhash64("at", "source").alias("turn"), "run", "lang")
+    sample = sorted(row[1:] for row in lots.distinct().orderBy(*lots.columns).take(sample_runs))
     return crf.fit([run for _, run, _ in sample], [lang for _, _, lang in sample])
 
 
@@ -67,7 +67,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
-    """The rows, with all their columns, that have a language with a score of at least `min_score`."""
+    """The rows, with all their columns, whose language has a score of at least `min_score`."""
     guess = _prediction(docs.sparkSession, model, whole_text())
     judged = docs.select(F.struct("*").alias("row"), F.inline(F.array(guess)))
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
