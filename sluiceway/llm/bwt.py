@@ -88,7 +88,7 @@ def repeated_positions(shards: Sequence[Transform], length: int) -> np.ndarray:
 
 
 def _widen(symbols: np.ndarray, previous: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray]:
-    """The `stride` bytes before each row and the row that far back, so that a pass gains as many."""
+    """The `stride` bytes before each row and the row that far back, so a pass gains as many."""
     width = 1
     while width < stride:
         symbols, previous = symbols[previous] << 8 * width | symbols, previous[previous]

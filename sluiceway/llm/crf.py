@@ -56,7 +56,7 @@ class Words(NamedTuple):
 
 @dataclass
 class LanguageModel:
-    """The weights of the field. Its size depends only on the number of languages and the lexicon."""
+    """The weights of the field. Their number depends only on the languages and the lexicon."""
 
     languages: Sequence[str]
     lexicon: pa.Table
@@ -177,14 +177,16 @@ def _features(spellings: pa.Array, lexicon: pa.Table) -> _Features:
             found.append((long, grams[ends[long] - lengths[long]], _PREFIX))
             found.append((long, grams[ends[long] - size], _SUFFIX))
     slots = np.concatenate([(hashes * 4 + kind) % _FEATURE_SLOTS for _, hashes, kind in found])
-    return _Features(np.concatenate([part[0] for part in found]), slots.view(np.int64), len(lengths))
+    holders = np.concatenate([holder for holder, _, _ in found])
+    return _Features(holders, slots.view(np.int64), len(lengths))
 
 
 def _lexicon(words: Words, truth: np.ndarray, languages: int) -> pa.Table:
     counts = np.zeros((len(words.spellings), max(languages, 1)), np.int64)
     np.add.at(counts, (words.sequence, truth), 1)
     frequent = np.flatnonzero(counts.max(axis=1) >= _LEXICON_MIN_COUNT)
-    return pa.table({"word": words.spellings.take(frequent), "language": counts[frequent].argmax(1)})
+    language = counts[frequent].argmax(axis=1)
+    return pa.table({"word": words.spellings.take(frequent), "language": language})
 
 
 def _sum_by(groups: np.ndarray, table: np.ndarray, rows, count: int) -> np.ndarray:

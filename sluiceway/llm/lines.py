@@ -8,7 +8,7 @@ from sluiceway.llm.tasks import stage
 from sluiceway.operators.joins import join_by
 from sluiceway.operators.totals import summarize
 
-_NOT_BLANK = r"[^\s]"
+_NOT_BLANK = r"\S"
 _RUNS = "array<struct<start: int, end: int>>"
 
 
@@ -75,7 +75,8 @@ def _covered_runs(docs: DataFrame, window: int) -> DataFrame:
     windows = stage(_windows(docs, window), "line-windows")
     digest, place = ["digest", "check"], F.struct("doc", "line")
     counted = summarize(windows, digest, first=F.min(place), occurrences=F.count("*"))
-    later = join_by(windows, counted.where("occurrences > 1"), digest).where(place != F.col("first"))
+    repeats = join_by(windows, counted.where("occurrences > 1"), digest)
+    later = repeats.where(place != F.col("first"))
     starts = summarize(later, ["doc"], starts=F.array_sort(F.collect_set("line")))
     return starts.select("doc", _merged(F.col("starts"), window).alias("removed"))
 

@@ -60,7 +60,7 @@ class RankedSets:
         return np.minimum(self._ends[x] - x_from, self._ends[y] - y_from)
 
     def _suffix_bound(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """The same, summed over the parts into which a few elements of `x` split both remainders."""
+        """The same, summed over the parts into which a few pivots of `x` split both remainders."""
         x_from, y_from = self._remainders(x, y)
         bound = 0
         for parts_left in range(_SUFFIX_PARTS, 0, -1):

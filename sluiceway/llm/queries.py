@@ -98,7 +98,9 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     docs, tokenizer = read_documents(spark, data_dir), vocabulary_path(BYTE_BPE)
     pieces = packing.cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0, packed=True)
-    digests = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    digests = pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"
+    )
     return packing.place_pieces(digests, SEQUENCE_TOKENS)
 
 
@@ -109,7 +111,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     def count(kind: str) -> Column:
         return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")

@@ -59,7 +59,9 @@ def top_k(
 
     version = F.xxhash64("vec_id", "vector")
     tile = (F.col("page") * blocks + F.col("block")).cast("long")
-    paged = rows.withColumns({"page": F.pmod(version, F.lit(pages)), "dimensions": F.size("vector")})
+    paged = rows.withColumns(
+        {"page": F.pmod(version, F.lit(pages)), "dimensions": F.size("vector")}
+    )
     files = map_groups(paged, ["page", "dimensions"], _approximate, _PAGES)
     asked = queries.withColumns({"version": version, "block": F.pmod(version, F.lit(blocks))})
     hits = map_cogroups(
@@ -112,7 +114,8 @@ class ApproximationFile(NamedTuple):
         ids, scores, step = self.ids[:0], np.empty(0, np.int64), k
         while len(rows) and (len(ids) < k or most[rows[0]] >= scores[-1]):
             read, rows, step = rows[:step], rows[step:], 2 * step
-            ids, scores = np.append(ids, self.ids[read]), np.append(scores, self.exact[read] @ query)
+            ids = np.append(ids, self.ids[read])
+            scores = np.append(scores, self.exact[read] @ query)
             order = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[order], scores[order]
         return ids, scores
@@ -121,7 +124,8 @@ class ApproximationFile(NamedTuple):
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.selectExpr("bigint(vec_id) AS vec_id", "cast(vector AS array<long>) AS vector")
     squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return typed.where("vec_id IS NOT NULL AND size(vector) > 0").where(squared < _MAX_SQUARED_LENGTH)
+    named = typed.where("vec_id IS NOT NULL AND size(vector) > 0")
+    return named.where(squared < _MAX_SQUARED_LENGTH)
 
 
 def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -140,7 +144,7 @@ def _search_tile(page: pa.Table, block: pa.Table, k: int) -> Columns:
     for stored in page.to_pylist():
         width = stored["dimensions"]
         kinds = {"marks": np.int64, "cells": np.uint8, "exact": np.int64}
-        parts = (np.frombuffer(stored[name], kind).reshape(-1, width) for name, kind in kinds.items())
+        parts = (np.frombuffer(stored[name], kinds[name]).reshape(-1, width) for name in kinds)
         file = ApproximationFile(np.frombuffer(stored["ids"], np.int64), *parts)
 
         asked = block.filter(block["vector"].combine_chunks().value_lengths().to_numpy() == width)

@@ -63,7 +63,9 @@ def ranked_sets(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
         lambda shard: _local_counts(shard, words, shards),
         "shard long, bucket long, slots binary, counts binary",
     )
-    replies = map_groups(local, ["bucket"], _corpus_counts, "shard long, bucket long, levels binary")
+    replies = map_groups(
+        local, ["bucket"], _corpus_counts, "shard long, bucket long, levels binary"
+    )
 
     def rank(shard: pa.Table, answers: pa.Table) -> Columns:
         return _ranked(shard, answers, words, shards, threshold)

@@ -77,7 +77,7 @@ def write_token_files(
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file: its `part` number, `file` name, `n_tokens` and the ids before its `start`."""
+    """One row per file: its `part` number, `file` name, `n_tokens` and the `start` of those."""
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     listed = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
     return listed.withColumn("start", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
@@ -179,7 +179,8 @@ def _stored_documents(path: str) -> Iterator[tuple[pa.Array, np.ndarray, np.ndar
         for batch in pa.ipc.open_stream(source):
             sequences = batch["input_ids"]
             carried = sum(map(len, open_ids))
-            open_ids.append(sequences.flatten().filter(batch["attention_mask"].flatten()).to_numpy())
+            unpadded = sequences.flatten().filter(batch["attention_mask"].flatten())
+            open_ids.append(unpadded.to_numpy())
             places, begun = flat_values(batch["doc_offsets"])
             if not len(places):
                 continue

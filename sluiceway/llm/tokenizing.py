@@ -78,7 +78,10 @@ class _LibraryEncoder:
         settings = json.loads(definition)
         added = [token["content"] for token in settings["added_tokens"]]
         by_words = len(self._separator) == 1 and _is_wordwise(settings)
-        self.encode = WordCache(self._encode_words, added).encode if by_words else self._encode_texts
+        self._cache = WordCache(self._encode_words, added) if by_words else None
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        return self._cache.encode(texts) if self._cache else self._encode_each(texts.to_pylist())
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -86,9 +89,6 @@ class _LibraryEncoder:
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
         return pa.array(map(self._ids, texts), _ID_LISTS)
 
-    def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
-        return self._encode_each(texts.to_pylist())
-
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         """Most of a short call is overhead, so words that begin with a space go in together."""
         spaced = np.array([word[0] in " \n" for word in words], bool)

@@ -25,8 +25,8 @@ ODD_TEXTS = [
     "x",
     "It's they'll we've don't 'tis!!'s  two   spaces\n\nand\r\n\ttabs \n",
     "ends in blank lines\n\n",
-    "é à  b   c　\n\u0085d ́e ΟΔΟΣ İ \x1c\x00 ~ ~",
-    "日本語のテキスト、句読点。🙂🙂 👩‍👩‍👧 \U00013460\U000323b0a",
+    "é à\u00a0\u00a0b \u2003 c\u3000\n\u0085d \u0301e ΟΔΟΣ İ \x1c\x00 ~ ~",
+    "日本語のテキスト、句読点。🙂🙂 👩\u200d👩\u200d👧 \U00013460\U000323b0a",
     "before\n\n<|endoftext|> after <|endoftext|><|startoftext|>x<|endoftext",
     "12345 ½ 3.14, 1,000; a.b,c:d!e?",
 ]

@@ -27,9 +27,9 @@ from tests.llm.corpus import (
     sample_rows,
 )
 
-PARTS = [*" \n\t\r  '.,!~<|é日1́", "'ll", "s", "re", "The", "  ", "<|endoftext|>"]
+PARTS = [*" \n\t\r\u00a0\u2003'.,!~<|é日1\u0301", "'ll", "s", "re", "The", "  ", "<|endoftext|>"]
 TEXTS = st.lists(
-    st.one_of(st.sampled_from(PARTS), st.sampled_from(PARTS).map(lambda p: p * 25), st.text(max_size=3)),
+    st.sampled_from(PARTS + [part * 25 for part in PARTS]) | st.text(max_size=3),
     max_size=30,
 ).map("".join)
 examples = settings(max_examples=300, deadline=None, derandomize=True, database=None)
@@ -136,7 +136,8 @@ def test_odd_rows_are_encoded_and_decoded(spark, is_packed):
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark):
-    rows = spark.createDataFrame([(1, None), (2, [64, None, -1, 99999])], "doc_id int, ids array<int>")
+    odd = [(1, None), (2, [64, None, -1, 99999])]
+    rows = spark.createDataFrame(odd, "doc_id int, ids array<int>")
     assert in_order(bpe.decode(rows, vocabulary_path(BYTE_BPE))) == [(1, ""), (2, "a")]
 
 

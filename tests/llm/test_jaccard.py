@@ -74,7 +74,7 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
 
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose("kept", 200)
-    kept = [(3, edited(text, 1, 1)), (8, prose("alone", 30)), (5, None), (6, ""), (None, "nameless")]
+    kept = [(3, edited(text, 1, 1)), (8, prose("alone", 30)), (5, None), (6, ""), (None, "no id")]
     dropped = [(7, text), (4, text), (None, text), kept[1]]
     docs = documents(spark, kept + dropped)
     found = drop_near_duplicates(docs)

@@ -54,18 +54,19 @@ def test_marginals_match_summing_over_every_labelling():
 def test_words_of_a_code_switched_text_get_their_own_language(spark, model):
     truth = [lang for lang in ("aa", "cc", "bb", "aa") for _ in range(15)]
     text = " ".join(written_in(lang, f"mixed{at}", 1) for at, lang in enumerate(truth))
-    words = label_words(documents(spark, [(1, text), (2, None)]), model).orderBy("position").collect()
+    words = sorted(label_words(documents(spark, [(1, text), (2, None)]), model).collect())
     assert sum(word.lang == lang for word, lang in zip(words, truth, strict=True)) >= 56
 
 
 def test_transitions_carry_a_language_over_an_ambiguous_word(spark, model):
-    rows = [(at, f"{written_in(lang, 'x', 5)} aeio {written_in(lang, 'y', 5)}") for at, lang in enumerate(LETTERS)]
+    texts = [f"{written_in(lang, 'x', 5)} aeio {written_in(lang, 'y', 5)}" for lang in LETTERS]
+    rows = list(enumerate(texts))
     found = label_words(documents(spark, rows), model).where("word = 'aeio'")
     assert in_order(found.select("doc_id", "lang")) == list(enumerate(LETTERS))
 
 
 def test_odd_rows_are_undetermined_exactly_if_they_have_no_letter(spark, model):
-    rows = [*odd_rows(), (70, "123 ... ́ 🙂")]
+    rows = [*odd_rows(), (70, "123 ... \u0301 🙂")]
     found = identify_languages(documents(spark, rows), model).collect()
     expected = [(doc_id, any(map(str.isalpha, text or ""))) for doc_id, text in rows]
     assert in_order((row.doc_id, row.lang_pred in LETTERS) for row in found) == in_order(expected)

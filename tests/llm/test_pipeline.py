@@ -47,7 +47,12 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
 
 @pytest.mark.parametrize(
     ("name", "lost"),
-    [("language_id", [0, 1, 2, 3, None]), ("line_dedup", []), ("jaccard_join", [50]), ("secret_scan", [])],
+    [
+        ("language_id", [0, 1, 2, 3, None]),
+        ("line_dedup", []),
+        ("jaccard_join", [50]),
+        ("secret_scan", []),
+    ],
 )
 def test_cleaning_stages_keep_the_columns_of_odd_rows(spark, name, lost):
     docs = labelled(spark, odd_rows())

@@ -22,9 +22,13 @@ def random_key(seed, length=32):
 
 
 def by_shape(text):
-    spans = [(m.start(), 0, "assign", m.end()) for m in re.finditer(ASSIGNMENT, text) if len(m[2]) > 11]
-    for order, kind, pattern, least in ((1, "access", "AKIA[A-Z0-9]+", 18), (2, "hex", "[0-9a-f]+", 16)):
-        spans += [(m.start(), order, kind, m.end()) for m in re.finditer(pattern, text) if len(m[0]) >= least]
+    shapes = {"assign": (ASSIGNMENT, 12), "access": ("AKIA[A-Z0-9]+", 18), "hex": ("[0-9a-f]+", 16)}
+    spans = [
+        (match.start(), order, kind, match.end())
+        for order, (kind, (pattern, least)) in enumerate(shapes.items())
+        for match in re.finditer(pattern, text)
+        if len(match[match.lastindex or 0]) >= least
+    ]
     return [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(spans)]
 
 
@@ -35,7 +39,7 @@ def test():
 
 def test_query_reports_the_shapes_in_code_points(spark, sample_dir, tmp_path):
     parts = [
-        *["token", "PassWord", "api_key", "APIKEY", "ſecret", "toKen", "=", ": ", '"', " ", "\n"],
+        *["token", "PassWord", "api_key", "APIKEY", "\u017fecret", "toKen", "=", ": ", '"', " ", "\n"],
         *["🙂é", "short", "made-up.value/1", "AKIA", "0123456789ABCD", "0123456789abcdef", "f"],
     ]
     texts = ["".join(random.Random(seed).choices(parts, k=60)) for seed in range(300)]
@@ -44,7 +48,8 @@ def test_query_reports_the_shapes_in_code_points(spark, sample_dir, tmp_path):
     found = queries.secret_scan(spark, str(tmp_path)).collect()
 
     def expected(doc_id, spans):
-        counts = (sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex"))
+        kinds = [span.partition(":")[0] for span in spans]
+        counts = map(kinds.count, ("assign", "access", "hex"))
         return doc_id, *counts, hashlib.sha256(",".join(spans).encode()).hexdigest(), spans
 
     shapes = [(*row[:5], re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans)) for row in found]
@@ -71,7 +76,8 @@ def test_digests_identifiers_and_words_are_left_alone(spark, test):
         random_key("known"),
     ]
     rows = [*odd_rows()[:-7], *enumerate(harmless, 100)]
-    assert in_order(find_secrets(documents(spark, rows), test)) == in_order((i, []) for i, _ in rows)
+    found = find_secrets(documents(spark, rows), test)
+    assert in_order(found) == in_order((doc_id, []) for doc_id, _ in rows)
 
 
 def test_the_prose_of_the_sample_has_no_random_string(spark, sample_dir):

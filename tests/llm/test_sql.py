@@ -15,7 +15,7 @@ def data_dir(sample_dir, tmp_path_factory):
     pq.write_table(pq.read_table(f"{sample_dir}/documents.parquet"), folder / "documents.parquet")
     table, rng = pq.read_table(f"{sample_dir}/embeddings.parquet"), np.random.default_rng(1)
     moved = [
-        row | {"vec_id": -1 - row["vec_id"], "embedding": rng.normal(row["embedding"], 0.05).tolist()}
+        row | {"vec_id": -1 - row["vec_id"], "embedding": [*rng.normal(row["embedding"], 0.05)]}
         for row in table.to_pylist()
     ]
     both = pa.concat_tables([table, pa.Table.from_pylist(moved, table.schema)])

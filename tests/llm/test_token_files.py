@@ -43,7 +43,7 @@ def test_any_sequence_is_reached_without_a_copy(spark, stored):
     files = [SequenceFile(str(folder / name)) for name in names]
     sequences = [file[index] for file in files for index in range(len(file))]
     assert pa.total_allocated_bytes() <= allocated
-    assert {(len(ids), len(mask), ids.flags.owndata) for ids, mask in sequences} == {(16, 16, False)}
+    assert all(len(ids) == len(mask) == 16 and not ids.flags.owndata for ids, mask in sequences)
     unpadded = (itertools.compress(ids.tolist(), mask.to_pylist()) for ids, mask in sequences)
     assert list(itertools.chain(*unpadded)) == [token for row in rows for token in row.ids]
     with pytest.raises(IndexError):

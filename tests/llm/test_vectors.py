@@ -24,7 +24,8 @@ def unit_points(seed, count, dimensions):
 def odd_vectors():
     """Clusters in three dimensions, with unusable vectors, copies, other lengths and null keys."""
     rng = np.random.default_rng(5)
-    rows = [(at, at % 2, (point * (1 + at)).tolist()) for at, point in enumerate(unit_points(5, 90, 3))]
+    points = enumerate(unit_points(5, 90, 3))
+    rows = [(at, at % 2, (point * (1 + at)).tolist()) for at, point in points]
     odd = [*UNUSABLE, [0.0, -0.0, 0.0], [1.0, 0.0], [1e-200, 0.0], rng.normal(size=900).tolist()]
     rows += [(at, 0, vector) for at, vector in enumerate(odd + odd, 100)]
     rows += [(at, 1, [0.5, 0.5, 0.25]) for at in range(200, 230)]
