@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +14,9 @@ from sluiceway.session import checkpoint
 # The model learns from work completed before this day and is applied from it on.
 FIRST_SCORED_DAY = "2024-10-01"
 
-_MAX_TERMS = 200
-_MIN_ORDERS_PER_TERM = 3
-# The share of the variance of log cost that a term must explain by itself to get a weight.
-_MIN_EXPLAINED = 2e-4
+# Every term is hashed to one of this many weights, so no vocabulary is gathered anywhere.
+_WEIGHTS = 1 << 18
+_ITERATIONS = 30
 # Each weight is pulled towards zero as if this many more orders had shown it to have no effect.
 _PRIOR_ORDERS = 0.2
 # Kinds of work further than this from the first fit, in natural logarithms, barely count in the
@@ -28,9 +27,9 @@ _OUTLIER_WEIGHT = 1e-3
 
 @dataclass(frozen=True)
 class CostModel:
-    """Log cost is an intercept plus a weight per known term, kept from `lowest` to `highest`.
+    """Log cost is an intercept plus a weight per term, kept from `lowest` to `highest`.
 
-    A term is a word of the description, the zone or the contractor. Where no term tells anything
+    A term is a word of the description, the zone or the contractor. Where all orders cost the same
     there is no regression, and the range is a single value.
     """
 
@@ -60,31 +59,29 @@ def expected_costs(work_orders: DataFrame, first_scored: str = FIRST_SCORED_DAY)
 def fit_cost_model(work_orders: DataFrame) -> CostModel:
     """A ridge regression of log cost on terms, over work orders with a positive cost.
 
-    Orders with the same telling terms are one kind of work, and the regression sees each kind
-    once, at its median cost. That makes it cheap at any scale, and keeps misread costs, such as 1
-    for `$1,234.50`, from dragging it along. A second fit discounts rare kinds that are far off.
+    Orders with the same terms are one kind of work, and the regression sees each kind
+    once, at its median cost. That keeps misread costs, such as 1 for `$1,234.50`, from dragging
+    it along. A second fit discounts rare kinds that are far off.
     """
     orders = checkpoint(work_orders.select(_terms(), F.log("cost_sgd")).toDF("terms", "label"))
     overall = summarize(
         orders,
         [],
         orders=F.count("*"),
-        mean=F.avg("label"),
-        variance=F.var_pop("label"),
         low=F.min("label"),
         high=F.max("label"),
     ).first()
     if not overall.orders:
         return CostModel(0.0, 0.0)
-    terms = _telling_terms(orders, overall.mean, overall.orders * overall.variance)
-    if not terms or overall.low == overall.high:
-        return CostModel(overall.mean, overall.mean)
+    if overall.low == overall.high:
+        return CostModel(overall.low, overall.high)
 
-    vectorizer = CountVectorizerModel.from_vocabulary(terms, "terms", "features")
+    vectorizer = HashingTF(inputCol="terms", outputCol="features", numFeatures=_WEIGHTS)
     kinds = median_logs(vectorizer.transform(orders), ["features"], F.col("label"))
     kinds = checkpoint(kinds.toDF("features", "label", "weight"))
     ridge = LinearRegression(
-        solver="normal",
+        solver="l-bfgs",
+        maxIter=_ITERATIONS,
         weightCol="weight",
         regParam=_PRIOR_ORDERS / overall.orders,
         standardization=False,
@@ -100,18 +97,3 @@ def _terms() -> Column:
     words = F.regexp_extract_all(F.lower("description"), F.lit(r"\p{L}+"), 0)
     context = [F.concat_ws("=", F.lit(f"[{name}]"), name) for name in ("zone", "contractor_id")]
     return F.array_union(F.coalesce(words, F.array()), F.array(*context))
-
-
-def _telling_terms(orders: DataFrame, mean: float, sum_of_squares: float) -> list[str]:
-    """The terms whose orders cost most distinctly more or less than the others."""
-    terms = summarize(
-        orders.select(F.explode("terms").alias("term"), "label"),
-        ["term"],
-        orders=F.count("*"),
-        explained=F.count("*") * (F.avg("label") - mean) ** 2,
-    )
-    telling = terms.where(
-        (F.col("orders") >= _MIN_ORDERS_PER_TERM)
-        & (F.col("explained") > _MIN_EXPLAINED * sum_of_squares)
-    )
-    return [row["term"] for row in telling.orderBy(F.desc("explained"), "term").take(_MAX_TERMS)]

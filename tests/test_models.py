@@ -1,6 +1,8 @@
 """Models on held-out months: better than a constant, blind to the answer, and never at a loss."""
 
+import itertools
 import math
+import random
 import re
 from datetime import date
 from statistics import mean, median
@@ -108,3 +110,18 @@ def test_expected_cost_follows_the_words_despite_misread_costs(spark):
     expected = dict(expected_costs(orders).select("work_order_id", "expected_cost_sgd").collect())
     assert (expected["flush"], expected["pump"]) == pytest.approx((100, 2000), rel=0.1)
     assert 100 < expected["null"] == expected["unseen"] < 2000
+
+
+def test_expected_cost_tells_apart_many_kinds_of_work(spark):
+    chance = random.Random(3)
+    words = ("".join(letters) for letters in itertools.product("bcdfghk", repeat=4))
+    prices = {f"Repair {word}": chance.lognormvariate(6, 1) for word in [*words][:1500]}
+    orders = [
+        ("W", text, price * chance.uniform(0.95, 1.05), date(2024, month, 1), "East", "A")
+        for text, price in prices.items()
+        for month in (1, 2, 3, 4, 11)
+    ]
+    scored = expected_costs(frame(spark, orders, _ORDERS)).collect()
+    usual = median(prices.values())
+    error = median(abs(math.log(row.expected_cost_sgd / row.cost_sgd)) for row in scored)
+    assert error <= 0.2 * median(abs(math.log(usual / row.cost_sgd)) for row in scored)
