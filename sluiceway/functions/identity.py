@@ -24,7 +24,6 @@ _PLACEHOLDERS = ("n a", "na", "nil", "none", "null", "tbc", "unknown")
 _ASIDES = r'"[^"]*+"|\([^()]*+\)|[\'’]'
 _EXTENSION = r"(?:ext|x|#)\D*+\d*+\s*+\z"
 _LOCAL_NUMBER = r"(?!(\d)\1*+\z)\d{7,8}\z"
-_FUZZY_LENGTHS = (7, 80)
 
 
 def _plain_letters() -> dict[str, str]:
@@ -59,17 +58,15 @@ def comparable_phone(contact: Column) -> Column:
 
 
 def near_spellings(text: Column) -> Column:
-    """The text and every way to drop one of its characters.
+    """Hashes of the text, however long, and of every way to drop one of its characters.
 
     Two texts have one of these in common if they differ by one wrong, missing or extra character,
-    or by two swapped neighbours. That turns a fuzzy comparison into an equality. Very short text,
-    where one character is most of the difference, and very long text only match exactly.
+    or by two swapped neighbours. That turns a fuzzy comparison into an equality.
     """
-    shortened = F.transform(
+    return F.transform(
         F.sequence(F.lit(1), F.length(text) + 1),
-        lambda place: F.overlay(text, F.lit(""), place, 1),
+        lambda place: F.xxhash64(F.overlay(text, F.lit(""), place, 1)),
     )
-    return F.when(F.length(text).between(*_FUZZY_LENGTHS), shortened).otherwise(F.array(text))
 
 
 def _folded(text: Column) -> Column:

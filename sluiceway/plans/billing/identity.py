@@ -19,6 +19,9 @@ from sluiceway.session import checkpoint
 
 _HOUSEHOLD = "address_and_contact"
 
+# In a name with fewer characters than this, one character is as likely to be another person.
+_SHORT_NAME = 7
+
 # Each kind of evidence, the detail that must be equal, and the detail that must be similar.
 _EVIDENCE = (
     ("name_and_address", "address", "name"),
@@ -39,7 +42,11 @@ def match_customers(raw: DataFrame) -> DataFrame:
     - the address, and the name up to one typing error;
     - the name and the contact number, up to one typing error in either;
     - the account id apart from spaces and leading zeros, and the name up to one typing error; or
-    - the address, the contact number and one word of the name.
+    - the address, the contact number, and one word of the name or all of it up to one typing error.
+
+    Short names that differ in one character, such as Li Wei and Li Mei, are often two people. So a
+    typing error between names of under seven characters needs both other details to agree, as in
+    the last rule.
 
     Matches are transitive, and an account belongs to the holder on most of its rows. So a bulk or
     placeholder account that bears the names of many people does not make them one customer.
@@ -104,9 +111,11 @@ def _match_keys(profiles: DataFrame) -> DataFrame:
         evidence, ["block"], is_shared=_varies("holder"), is_varied=_varies(F.xxhash64(like))
     )
     candidates = checkpoint(join_by(evidence, blocks.where("is_shared"), ["block"]).distinct())
+    exact, words = F.array(F.xxhash64(like)), F.transform(F.split(like, " "), _hashed)
     spellings = (
-        F.when(~F.col("is_varied"), F.array(like))
-        .when(F.col("kind") == _HOUSEHOLD, F.split(like, " "))
+        F.when(~F.col("is_varied"), exact)
+        .when(F.col("kind") == _HOUSEHOLD, F.concat(words, near_spellings(like)))
+        .when(F.length(like) < _SHORT_NAME, exact)
         .otherwise(near_spellings(like))
     )
     spelled = candidates.withColumn("like", F.explode(spellings))
@@ -128,5 +137,9 @@ def _account() -> Column:
     return F.xxhash64("account_id")
 
 
+def _hashed(text: Column) -> Column:
+    return F.xxhash64(text)
+
+
 def _varies(number: Column | str) -> Column:
     return F.min(number) < F.max(number)

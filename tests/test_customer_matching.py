@@ -51,6 +51,22 @@ def test_a_placeholder_account_does_not_merge_the_people_on_it(spark, tmp_path):
     }
 
 
+def test_names_of_any_length_match_up_to_one_typing_error(spark, tmp_path):
+    long_name = "".join(random.Random(1).choices("abcdefgh", k=100))
+    records = [
+        ("long 1", long_name, "1 Mill Road", None),
+        ("long 2", f"{long_name[:90]}x{long_name[91:]}", "1 Mill Road", None),
+        ("short 1", "Anna", "2 Mill Road", "0123 4567"),
+        ("short 2", "Ana", "2 Mill Road", "0123 4567"),
+        ("neighbour", "Anja", "2 Mill Road", None),
+    ]
+    assert _match(spark, tmp_path, records) == {
+        **dict.fromkeys(["long 1", "long 2"], ("long 1", 2, "name_and_address")),
+        **dict.fromkeys(["short 1", "short 2"], ("short 1", 2, "address_and_contact")),
+        "neighbour": ("neighbour", 1, None),
+    }
+
+
 def test_keys_find_what_comparing_every_pair_finds(spark, tmp_path):
     chance = random.Random(5)
     records = [
