@@ -93,9 +93,8 @@ def reject_contractor_workorder(spark: SparkSession, data_dir: str) -> DataFrame
 
 def fct_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice spend per zone and project beside contractor spend per zone and contractor."""
-    headers = accepted(read_invoices(spark, data_dir, "site_zone", "project_code"))
-    lines = flatten_lines(_priced_invoices(spark, data_dir))
-    rows = spend.spend_fact(headers, lines, _work_orders(spark, data_dir))
+    invoices = _priced_invoices(spark, data_dir, "site_zone", "project_code")
+    rows = spend.spend_fact_of_invoices(invoices, _work_orders(spark, data_dir))
     return Warehouse.scratch(spark).replace(tables.FCT_SPEND, rows)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluiceway.operators.joins import combine_by_key, join_by, union_all
+from sluiceway.operators.joins import combine_by_key, union_all
 from sluiceway.operators.totals import TOTAL_KEY, at_each_level, summarize
 from sluiceway.plans.finance.invoices import VERSION_ORDER, latest_versions, with_totals
 from sluiceway.session import checkpoint
@@ -20,12 +20,25 @@ def spend_fact(headers: DataFrame, lines: DataFrame, work_orders: DataFrame) ->
     """
     bookings = summarize(_zoned(headers), ["invoice_id", *_PROJECT], copies=F.count("*"))
     amounts = summarize(lines, ["invoice_id"], amount=F.sum("line_total"))
-    projects = summarize(
-        join_by(bookings, amounts, ["invoice_id"]),
-        _PROJECT,
-        erp_spend=F.sum(F.col("copies") * F.col("amount")),
+    return _paired_totals(bookings.join(amounts, "invoice_id"), work_orders)
+
+
+def spend_fact_of_invoices(invoices: DataFrame, work_orders: DataFrame) -> DataFrame:
+    """`spend_fact` in one pass over invoices that still carry their lines, and without a join.
+
+    An id has one row per zone and project by the time of the window, so that holds no more rows
+    than the result.
+    """
+    bookings = summarize(
+        _zoned(with_totals(invoices)),
+        ["invoice_id", *_PROJECT],
+        copies=F.count("*"),
+        lines=F.sum("line_count"),
+        amount=F.sum("invoice_total"),
     )
-    return combine_by_key(checkpoint(projects), checkpoint(_contractor_totals(work_orders)), "zone")
+    same_id = Window.partitionBy("invoice_id")
+    shared = bookings.withColumns({name: F.sum(name).over(same_id) for name in ("lines", "amount")})
+    return _paired_totals(shared.where("lines > 0"), work_orders)
 
 
 def additive_spend(invoices: DataFrame, work_orders: DataFrame) -> DataFrame:
@@ -90,6 +103,11 @@ def rank_contractors(work_orders: DataFrame) -> DataFrame:
     )
 
 
+def _paired_totals(bookings: DataFrame, work_orders: DataFrame) -> DataFrame:
+    projects = summarize(bookings, _PROJECT, erp_spend=F.sum(F.col("copies") * F.col("amount")))
+    return combine_by_key(checkpoint(projects), checkpoint(_contractor_totals(work_orders)), "zone")
+
+
 def _contractor_totals(work_orders: DataFrame) -> DataFrame:
     return summarize(
         work_orders,
