@@ -2,18 +2,24 @@
 
 import argparse
 import logging
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from sluiceway.plans.billing.jobs import monitor_quality, run_billing
+from sluiceway.plans.billing.maintenance import erase_inactive, reload_files
 from sluiceway.plans.billing.tables import BILLING_QUALITY_DAILY, BILLING_TABLES
-from sluiceway.plans.company.rebuild import inventory, rebuild_all
+from sluiceway.plans.company.dictionary import attach
+from sluiceway.plans.company.environments import compare_environments
+from sluiceway.plans.company.rebuild import compact_all, inventory, rebuild_all
 from sluiceway.plans.finance.jobs import refresh_current, run_finance
 from sluiceway.plans.finance.tables import CURRENT_TABLES, FINANCE_TABLES
+from sluiceway.plans.governance.access import audit_access
 from sluiceway.plans.governance.views import assign_members, set_up_governance
 from sluiceway.plans.index import QUERIES
-from sluiceway.plans.landing.deliveries import ALL_FEEDS, delivery_inbox
+from sluiceway.plans.landing import deliveries
 from sluiceway.plans.landing.receipts import run_receipt
 from sluiceway.session import session_builder
 from sluiceway.sources.inboxes import FolderInbox, Inbox
@@ -48,10 +54,16 @@ def _finance(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Land the new files of every folder, contractors on trial included, and go no further."""
+    """Land the new files of every folder, even one that no feed names, and go no further."""
     warehouse = _warehouse(spark, args)
-    run_id = land(warehouse, _inbox(args), ALL_FEEDS)
-    run_receipt(warehouse, run_id).show(truncate=False)
+    if args.landing:
+        inbox, feeds = _inbox(args), deliveries.folder_feeds(spark, args.landing)
+    else:
+        senders = deliveries.delivery_feeds(spark, args.deliveries, deliveries.CONTRACTOR_FILES)
+        by_table = deliveries.FEEDS_BY_DELIVERY | {deliveries.CONTRACTOR_FILES: senders}
+        inbox = deliveries.delivery_inbox(args.deliveries, by_table)
+        feeds = [feed for own in by_table.values() for feed in own]
+    run_receipt(warehouse, feeds, land(warehouse, inbox, feeds)).show(truncate=False)
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,13 +85,46 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     rebuild_all(_warehouse(spark, args)).show(truncate=False)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the upserted tables without their outdated versions."""
+    compact_all(_warehouse(spark, args))
+
+
+def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the rows of billing files that were sent again under a landed name."""
+    changes = reload_files(_warehouse(spark, args), _inbox(args), args.run_id)
+    changes.groupBy("change_kind").count().show()
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase the personal data of accounts for which nothing has landed since the cutoff."""
+    cutoff = args.cutoff.replace(tzinfo=args.cutoff.tzinfo or UTC)
+    receipt = erase_inactive(_warehouse(spark, args), cutoff, args.run_id)
+    receipt.selectExpr("count_if(is_expired) AS accounts", "sum(erased_rows) AS rows").show()
+
+
+def _diff(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show how the published tables of this environment differ from those of the other."""
+    (other,) = set(ENVIRONMENTS) - {args.environment}
+    live = Warehouse(spark, args.root, other, name=args.catalog_name)
+    compare_environments(live, _warehouse(spark, args)).show(truncate=False)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a SQL statement that uses the stored tables by name."""
+    attach(_warehouse(spark, args))
+    spark.sql(args.statement).show(truncate=False)
+
+
 def _governance(spark: SparkSession, args: argparse.Namespace) -> None:
     """Describe the tables in the catalog and give each audience its views."""
     warehouse = _warehouse(spark, args)
     if args.members:
         assign_members(warehouse, spark.read.csv(args.members, header=True))
-    for table in set_up_governance(warehouse):
-        print(f"{table.layer}.{table.name}")
+    tables = set_up_governance(warehouse)
+    print(*(f"{table.layer}.{table.name}" for table in tables), sep="\n")
+    if args.audit:
+        audit_access(warehouse, tables).show(len(tables), truncate=False)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,7 +142,7 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 
 def _inbox(args: argparse.Namespace) -> Inbox:
-    return FolderInbox(args.landing) if args.landing else delivery_inbox(args.deliveries)
+    return FolderInbox(args.landing) if args.landing else deliveries.delivery_inbox(args.deliveries)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -117,6 +162,16 @@ def _parser() -> argparse.ArgumentParser:
 
     members = argparse.ArgumentParser(add_help=False)
     members.add_argument("--members", help="CSV file of user_name and group_name")
+    members.add_argument("--audit", action="store_true", help="show what the shared views give you")
+
+    resumable = argparse.ArgumentParser(add_help=False)
+    resumable.add_argument("--run-id", default=uuid.uuid4().hex, help="repeat it after a stop")
+
+    cutoff = argparse.ArgumentParser(add_help=False)
+    cutoff.add_argument("--cutoff", required=True, type=datetime.fromisoformat, help="ISO time")
+
+    statement = argparse.ArgumentParser(add_help=False)
+    statement.add_argument("statement", help="such as: FROM sluiceway_dev_gold.fct_spend")
 
     query = argparse.ArgumentParser(add_help=False)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
@@ -135,6 +190,11 @@ def _parser() -> argparse.ArgumentParser:
         ("monitor", _monitor, [warehouse, restart]),
         ("current", _current, [warehouse, restart]),
         ("rebuild", _rebuild, [warehouse]),
+        ("compact", _compact, [warehouse]),
+        ("reload", _reload, [warehouse, inbox, resumable]),
+        ("erase", _erase, [warehouse, cutoff, resumable]),
+        ("diff", _diff, [warehouse]),
+        ("sql", _sql, [warehouse, statement]),
         ("governance", _governance, [warehouse, members]),
         ("query", _query, [query]),
     ):

@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 # Spark's JSON parser options that depart from the standard unless switched off.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Session settings for parsing: keys that differ in case are different, and a key may repeat.
+JSON_KEYS = {"spark.sql.caseSensitive": "true", "spark.sql.variant.allowDuplicateKeys": "true"}
+
+_OPENS_OBJECT = r"\A\s*+\{"
+
 
 def without_byte_order_mark(text: Column) -> Column:
     """The text without the mark that some editors put first, which JSON parsers refuse."""
@@ -21,7 +26,22 @@ def is_json_object(text: Column) -> Column:
     pair = F.concat(F.lit("["), text, F.lit(',{"_end":"reached"}]'))
     parsed = F.from_json(pair, "array<struct<_end: string>>", STRICT_JSON)
     after_first = F.slice(parsed["_end"], 2, 2)
-    return text.rlike(r"\A\s*+\{") & after_first.eqNullSafe(F.array(F.lit("reached")))
+    return text.rlike(_OPENS_OBJECT) & after_first.eqNullSafe(F.array(F.lit("reached")))
+
+
+def parse_object(text: Column) -> Column:
+    """The text as a variant if `is_json_object` holds, else null. Run it under `JSON_KEYS`.
+
+    One parse does both, again with a second list element to show that nothing follows the first.
+    """
+
+    def first_if_alone(pair: Column) -> Column:
+        is_alone = (F.size(pair) == 2) & (F.get(pair, 1).try_cast("string") == "reached")
+        return F.when(is_alone, F.get(pair, 0))
+
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"reached"]')))
+    parsed = F.transform(F.array(pair.try_cast("array<variant>")), first_if_alone)[0]
+    return F.when(text.rlike(_OPENS_OBJECT), parsed)
 
 
 def holds_array(text: Column, key: str) -> Column:

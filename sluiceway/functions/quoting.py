@@ -1,4 +1,6 @@
-"""Names and text made safe for column lookups and SQL statements."""
+"""Names, text and types made safe for column lookups and SQL statements."""
+
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 
 def quote_name(name: str) -> str:
@@ -9,3 +11,13 @@ def quote_name(name: str) -> str:
 def quote_text(text: str) -> str:
     """A string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def type_text(kind: DataType) -> str:
+    """A type whose fields may have any names."""
+    if isinstance(kind, StructType):
+        fields = (f"{quote_name(field.name)}: {type_text(field.dataType)}" for field in kind)
+        return f"struct<{', '.join(fields)}>"
+    if isinstance(kind, ArrayType):
+        return f"array<{type_text(kind.elementType)}>"
+    return kind.simpleString()

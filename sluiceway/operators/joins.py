@@ -7,6 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.settings import BROADCAST_BYTES
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -30,6 +32,12 @@ def join_by(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows, marked to be broadcast if their measured size allows. This reads them once more."""
+    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(rows) if (size or 0) <= BROADCAST_BYTES.of(rows.sparkSession) else rows
+
+
 def combine_by_key(large: DataFrame, small: DataFrame, key: str) -> DataFrame:
     """A full outer join on one shared column; null matches nothing.
 

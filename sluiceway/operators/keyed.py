@@ -4,7 +4,7 @@ Rows compare by the `order` columns, text by code point and nulls lowest. The re
 settle ties, so the outcome never depends on input order or partitioning.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,18 +22,27 @@ def latest_per_key(
     Every task reduces its own rows first, so a key sends at most one row per task to the shuffle.
     """
     counts = {count_as: F.count("*").alias(count_as)} if count_as else {}
-    latest = F.max(F.struct(*_ranking(rows, keys, order))).alias("_latest")
+    latest = F.max(F.struct(*_ranking(rows.columns, keys, order))).alias("_latest")
     columns = [name if name in keys else f"_latest.{name}" for name in rows.columns]
     return rows.groupBy(*keys).agg(latest, *counts.values()).select(*columns, *counts)
 
 
+def latest_per_key_sql(
+    source: str, columns: Iterable[str], keys: Sequence[str], order: Sequence[str]
+) -> str:
+    """`latest_per_key` as a query over a named table, for use in a view."""
+    grouping, ranking = ", ".join(keys), ", ".join(_ranking(columns, keys, order))
+    latest = f"SELECT {grouping}, max(struct({ranking})) AS _latest FROM {source} GROUP BY ALL"
+    return f"SELECT {grouping}, _latest.* FROM ({latest})"
+
+
 def flag_superseded(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """All rows, with `is_superseded` unless `latest_per_key` keeps them. Of copies one is kept.
 
     Ordinary keys are ranked in one window. That would sort a hot key in one task, so its rows
     first compete in heats, one per input partition, and only the winners meet in a final.
     """
-    greatest_first = [F.desc(name) for name in _ranking(rows, keys, order)]
+    greatest_first = [F.desc(name) for name in _ranking(rows.columns, keys, order)]
 
     def loses_within(*group: str) -> Column:
         return F.row_number().over(Window.partitionBy(*group).orderBy(*greatest_first)) > 1
@@ -53,5 +62,5 @@ def flag_superseded(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return flagged.unionByName(hot.drop("_heat"))
 
 
-def _ranking(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
-    return [*order, *(name for name in rows.columns if name not in (*keys, *order))]
+def _ranking(columns: Iterable[str], keys: Sequence[str], order: Sequence[str]) -> list[str]:
+    return [*order, *(name for name in columns if name not in (*keys, *order))]

@@ -1,13 +1,16 @@
 """Changes of shape: nested to flat, wide to long, and one schema to another."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from sluiceway.functions.quoting import quote_name
+from sluiceway.functions.quoting import quote_name, quote_text, type_text
+
+# The metadata entry of a field that is stored under another name than it was delivered with.
+SOURCE_KEY = "source_key"
 
 
 def explode_records(rows: DataFrame, array: str, keep: Sequence[str], position: str) -> DataFrame:
@@ -51,40 +54,53 @@ def text_table(
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), kind)))
 
 
+def source_key(field: StructField) -> str:
+    """The name that a field has in the delivered files."""
+    return field.metadata.get(SOURCE_KEY, field.name)
+
+
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
-    """The rows in another schema, matching fields by name at every depth.
+    """The rows in another schema, matching fields by their `source_key` at every depth.
 
     Fields that the rows lack are null, as are values that the new type cannot hold. Nested values
     that become text are written as JSON.
     """
     wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    present = {field.name: F.col(quote_name(field.name)) for field in rows.schema}
-    return rows.select(*_conform_fields(present, rows.schema, wanted))
+    conformed = rows.selectExpr(*conforming(rows.schema, wanted))
+    if SOURCE_KEY not in wanted.json():
+        return conformed
+    typed = ((F.col(quote_name(field.name)).cast(field.dataType), field) for field in wanted)
+    return conformed.select(*(value.alias(f.name, metadata=f.metadata) for value, f in typed))
+
+
+def conforming(have: StructType, want: StructType) -> list[str]:
+    """The select list, in SQL, that does what `conform` does."""
+    return [f"{value} AS {quote_name(name)}" for name, value in _conform_fields("", have, want)]
 
 
-def _conform_fields(values: dict[str, Column], have: StructType, want: StructType) -> list[Column]:
-    return [
-        (
-            _conform_value(values[field.name], have[field.name].dataType, field.dataType)
-            if field.name in values
-            else F.lit(None).cast(field.dataType)
-        ).alias(field.name)
-        for field in want
-    ]
+def _conform_fields(prefix: str, have: StructType, want: StructType) -> Iterator[tuple[str, str]]:
+    present = {source_key(field): field for field in have}
+    for field in want:
+        if old := present.get(source_key(field)):
+            value = _conform_value(prefix + quote_name(old.name), old.dataType, field.dataType)
+        else:
+            value = f"cast(NULL AS {type_text(field.dataType)})"
+        yield field.name, value
 
 
-def _conform_value(value: Column, have: DataType, want: DataType) -> Column:
+def _conform_value(value: str, have: DataType, want: DataType) -> str:
     match have, want:
         case _ if have == want:
             return value
         case StructType(), StructType():
-            fields = _conform_fields({name: value[name] for name in have.names}, have, want)
-            return F.when(value.isNotNull(), F.struct(*fields))
+            fields = _conform_fields(f"{value}.", have, want)
+            listed = ", ".join(f"{quote_text(name)}, {inner}" for name, inner in fields)
+            return f"CASE WHEN {value} IS NOT NULL THEN named_struct({listed}) END"
         case ArrayType(elementType=old), ArrayType(elementType=new):
-            return F.transform(value, lambda element: _conform_value(element, old, new))
+            return f"transform({value}, _element -> {_conform_value('_element', old, new)})"
         case StructType() | ArrayType(), StringType():
-            return F.to_json(value)
+            return f"to_json({value})"
         case (StructType() | ArrayType(), _) | (_, StructType() | ArrayType()):
-            return F.lit(None).cast(want)
+            return f"cast(NULL AS {type_text(want)})"
         case _:
-            return value.try_cast(want)
+            return f"try_cast({value} AS {type_text(want)})"

@@ -11,12 +11,13 @@ from sluiceway.operators.joins import join_by
 from sluiceway.operators.keyed import latest_per_key
 from sluiceway.operators.quality import Routed, Rules, route
 from sluiceway.operators.totals import summarize
+from sluiceway.plans.billing.tables import DIM_CUSTOMER_ACCOUNT
 from sluiceway.session import checkpoint
 
 MISSING_ACCOUNT = "missing_account_id"
 
 _ATTRIBUTES = ("meter_id", "service_zone")
-_ORDER = ("_ingest_ts", "_source_file", *_ATTRIBUTES)
+_ORDER = DIM_CUSTOMER_ACCOUNT.order
 
 
 def account_rules() -> Rules:
@@ -36,7 +37,7 @@ def account_versions(raw: DataFrame) -> DataFrame:
 
 def current_accounts(raw: DataFrame) -> DataFrame:
     """The meter and zone on each account's last landed row, whichever month that row bills."""
-    return latest_per_key(account_versions(raw), ["account_id"], _ORDER)
+    return DIM_CUSTOMER_ACCOUNT.current(account_versions(raw))
 
 
 def account_timeline(raw: DataFrame) -> DataFrame:

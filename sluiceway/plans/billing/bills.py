@@ -7,9 +7,10 @@ from sluiceway.functions.normalize import convert_units, normalize_values
 from sluiceway.functions.numbers import parse_number
 from sluiceway.operators.groups import Groups
 from sluiceway.operators.keyed import SUPERSEDED, flag_superseded, latest_per_key
-from sluiceway.operators.quality import Routed, Rules, label_first_failure, route
+from sluiceway.operators.quality import REASON, Routed, Rules, accepted, label_first_failure, route
 from sluiceway.operators.totals import summarize
 from sluiceway.plans.billing.accounts import route_accounts
+from sluiceway.plans.billing.tables import BILLING_TRANSACTION
 
 MISSING_PERIOD = "missing_billing_period"
 DUPLICATE_BILL = "duplicate_account_period"
@@ -22,17 +23,7 @@ STATUS_SPELLINGS = {"PAID": ["PAID"], "PENDING": ["PEND", "PENDING"], OVERDUE: [
 BASE_UNIT = "m3"
 UNITS_PER_M3 = {"L": 1000}
 
-BILL_KEY = ("account_id", "billing_period")
-# The later delivery wins. Rows of one file share their provenance, so their content decides.
-BILL_ORDER = (
-    "_ingest_ts",
-    "_source_file",
-    "service_zone",
-    "amount_billed",
-    "payment_status",
-    "consumption_value",
-    "consumption_unit",
-)
+BILL_KEY, BILL_ORDER = BILLING_TRANSACTION.key, BILLING_TRANSACTION.order
 
 
 def period_rules() -> Rules:
@@ -61,10 +52,14 @@ def bill_versions(raw: DataFrame) -> DataFrame:
 
 
 def label_bills(candidates: DataFrame) -> DataFrame:
-    """Every candidate, with a `_dq_reason` if it has no month or loses to another version."""
-    rules = {**period_rules(), DUPLICATE_BILL: F.col(SUPERSEDED)}
-    ranked = flag_superseded(candidates, BILL_KEY, BILL_ORDER)
-    return label_first_failure(ranked, rules).drop(SUPERSEDED)
+    """Every candidate, with a `_dq_reason` if it has no month or loses to another version.
+
+    Those without a month compete with nothing, so they are neither shuffled nor ranked.
+    """
+    checked = label_first_failure(candidates, period_rules())
+    ranked = flag_superseded(accepted(checked), BILL_KEY, BILL_ORDER)
+    versions = label_first_failure(ranked, {DUPLICATE_BILL: F.col(SUPERSEDED)}).drop(SUPERSEDED)
+    return versions.unionByName(checked.where(F.isnotnull(REASON)))
 
 
 def standardize(versions: DataFrame) -> DataFrame:

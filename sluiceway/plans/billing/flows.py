@@ -4,16 +4,16 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from sluiceway.operators.quality import accepted, rejected
 from sluiceway.plans.billing import accounts, audits, bills, personal, tables
 from sluiceway.plans.billing.bills import BILL_KEY
+from sluiceway.session import materialize
 from sluiceway.storage.warehouse import Table
-from sluiceway.streaming.flows import Flow, Increment, appending, merging
+from sluiceway.streaming.flows import Flow, Increment, appending, upserting
 
 
 def account_flow(raw: DataFrame) -> Flow:
     """Upserts the account dimension."""
-    steps = {tables.DIM_CUSTOMER_ACCOUNT: merging(accounts.current_accounts)}
+    steps = {tables.DIM_CUSTOMER_ACCOUNT: upserting()}
     return Flow("accounts", accounts.account_versions(raw), steps)
 
 
@@ -26,13 +26,13 @@ def missing_account_flow(raw: DataFrame) -> Flow:
 
 def personal_flow(raw: DataFrame) -> Flow:
     """Upserts the personal table. No other flow reads the personal columns."""
-    steps = {tables.PII_CUSTOMER: merging(personal.current_details)}
+    steps = {tables.PII_CUSTOMER: upserting()}
     return Flow("personal_details", personal.personal_versions(raw), steps)
 
 
 def quality_flow(raw: DataFrame) -> Flow:
     """Counts broken rules. The stored counts are the only state, so no row is ever too late."""
-    steps = {tables.BILLING_QUALITY_DAILY: merging(audits.daily_breaches)}
+    steps = {tables.BILLING_QUALITY_DAILY: _add_counts}
     return Flow("billing_quality", audits.rule_breaches(raw), steps)
 
 
@@ -47,7 +47,7 @@ def bill_routing_flow(raw: DataFrame) -> Flow:
 
 def bill_flow(raw: DataFrame) -> Flow:
     """Upserts the billing fact and keeps no quarantine. Run it instead of `bill_routing_flow`."""
-    steps = {tables.BILLING_TRANSACTION: merging(bills.current_bills)}
+    steps = {tables.BILLING_TRANSACTION: appending(bills.current_bills)}
     return Flow("bills", bills.bill_versions(raw), steps)
 
 
@@ -56,23 +56,30 @@ def with_summary(flow: Flow) -> Flow:
     return replace(flow, steps={**flow.steps, tables.FCT_CONSUMPTION_BILLING: _refresh_summary})
 
 
+def _add_counts(increment: Increment, table: Table) -> None:
+    counts = increment.before(table, increment.keys(*table.key)).unionByName(increment.rows)
+    increment.append(table, audits.daily_breaches(counts))
+
+
 def _contest(increment: Increment) -> DataFrame:
     """The new rows and the stored bills that they compete with, each accepted or with a reason."""
-    return bills.label_bills(increment.with_rivals(tables.BILLING_TRANSACTION, BILL_KEY))
+    rows = increment.rows
+    if not increment.is_first:
+        rivals = increment.before(tables.BILLING_TRANSACTION, increment.keys(*BILL_KEY))
+        rows = materialize(rivals.select(*rows.columns), "rivals").unionByName(rows)
+    return bills.label_bills(rows)
 
 
 def _quarantine_losers(increment: Increment, table: Table) -> None:
-    """Runs before the upsert, while the fact still holds the bills that corrections displace."""
-    increment.append(table, rejected(increment.shared(_contest)))
+    increment.append(table, increment.routed(_contest).rejected)
 
 
 def _upsert_winners(increment: Increment, table: Table) -> None:
-    winners = accepted(increment.shared(_contest))
-    increment.replace_groups(table, winners.select(*BILL_KEY), bills.standardize(winners))
+    increment.append(table, bills.standardize(increment.routed(_contest).accepted))
 
 
 def _refresh_summary(increment: Increment, table: Table) -> None:
     """Sums the touched months afresh: subtracting displaced bills would let errors build up."""
     months = increment.keys("billing_period")
-    totals = bills.consumption_summary(increment.lookup(tables.BILLING_TRANSACTION, months))
+    totals = bills.consumption_summary(increment.after(tables.BILLING_TRANSACTION, months))
     increment.replace_groups(table, months, totals)

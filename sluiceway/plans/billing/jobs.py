@@ -1,5 +1,8 @@
 """The billing jobs. Each can be stopped at any point and run again."""
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from sluiceway.plans.billing.tables import (
 )
 from sluiceway.sources.inboxes import Inbox
 from sluiceway.storage.raw_tables import RUN_ID, RawTable
-from sluiceway.storage.warehouse import Warehouse, overwrite
+from sluiceway.storage.warehouse import Warehouse
 from sluiceway.streaming.flows import Flow, run_flows
 from sluiceway.streaming.landing import land
 
@@ -32,13 +35,16 @@ def refresh_billing(warehouse: Warehouse) -> None:
 
 def billing_flows(warehouse: Warehouse) -> list[Flow]:
     """The flows behind all tables of the billing job. Each reads only the columns it needs."""
-    raw = RawTable(warehouse, BILLING_RAW).stream()
-    return [
-        flows.with_summary(flows.bill_routing_flow(raw)),
-        flows.missing_account_flow(raw),
-        flows.account_flow(raw),
-        flows.personal_flow(raw),
-    ]
+    builders = (flows.missing_account_flow, flows.account_flow, flows.personal_flow)
+    bills, *others = from_raw(warehouse, flows.bill_routing_flow, *builders)
+    return [flows.with_summary(bills), *others]
+
+
+def from_raw(warehouse: Warehouse, *builders: Callable[[DataFrame], Flow]) -> list[Flow]:
+    """Flows over the raw billing table, which start over once landed rows have been revised."""
+    raw = RawTable(warehouse, BILLING_RAW)
+    stream, inputs = raw.stream(), [f"revision {raw.revision}"]
+    return [replace(build(stream), inputs=inputs) for build in builders]
 
 
 def report_expectations(warehouse: Warehouse) -> DataFrame:
@@ -48,8 +54,7 @@ def report_expectations(warehouse: Warehouse) -> DataFrame:
 
 def monitor_quality(warehouse: Warehouse, from_scratch: bool = False) -> None:
     """Add the raw rows not counted yet to the daily counts of broken rules."""
-    raw = RawTable(warehouse, BILLING_RAW).stream()
-    run_flows(warehouse, [flows.quality_flow(raw)], from_scratch)
+    run_flows(warehouse, from_raw(warehouse, flows.quality_flow), from_scratch)
 
 
 def merge_personal_details(warehouse: Warehouse, inbox: Inbox, run_id: str) -> DataFrame:
@@ -59,18 +64,12 @@ def merge_personal_details(warehouse: Warehouse, inbox: Inbox, run_id: str) -> D
     or `untouched` if it had none. After a stop, run again with the same `run_id`: the comparison
     is then still with the table as the first attempt found it.
     """
-    raw = RawTable(warehouse, BILLING_RAW)
-    merge = warehouse.state / "personal_merges" / run_id
-    before = (merge / "before").path
-    if not merge.read_note("started"):
-        run_flows(warehouse, [flows.personal_flow(raw.stream())])
-        overwrite(personal.fingerprints(warehouse.read(PII_CUSTOMER)), before)
-        merge.commit_note("started", True)
 
-    land(warehouse, inbox, [BILLING_FEED], run_id)
-    run_flows(warehouse, [flows.personal_flow(raw.stream())])
+    def details() -> DataFrame:
+        run_flows(warehouse, from_raw(warehouse, flows.personal_flow))
+        return warehouse.read(PII_CUSTOMER)
 
-    merged_rows = raw.read(history=False).where(F.col(RUN_ID) == run_id)
-    return personal.merge_outcomes(
-        warehouse.read(PII_CUSTOMER), warehouse.spark.read.parquet(before), merged_rows
-    )
+    before = warehouse.remember(f"merges/{run_id}", lambda: personal.fingerprints(details()))
+    land(warehouse, inbox, [BILLING_FEED], run_id)
+    landed = RawTable(warehouse, BILLING_RAW).read(history=False)
+    return personal.merge_outcomes(details(), before, landed.where(F.col(RUN_ID) == run_id))

@@ -3,6 +3,8 @@
 Those that store tables do so in a new scratch warehouse, and return what they stored.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from sluiceway.plans.billing import (
     flows,
     identity,
     jobs,
+    maintenance,
     models,
     personal,
     readings,
@@ -28,6 +31,8 @@ from sluiceway.sources.datasets import read_raw, stream_raw
 from sluiceway.storage.warehouse import PROVENANCE, Warehouse
 from sluiceway.streaming.flows import Flow, run_flows
 
+RETENTION_CUTOFF = datetime(2024, 2, 1, tzinfo=UTC)
+
 
 def billing_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole billing job on the waiting files, with nothing landed before; gives the summary."""
@@ -43,6 +48,20 @@ def billing_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.FCT_CONSUMPTION_BILLING)
 
 
+def billing_file_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reloads the files that were sent again under a landed name; gives each bill's change."""
+    warehouse = Warehouse.scratch(spark, history=data_dir)
+    return maintenance.reload_files(warehouse, delivery_inbox(data_dir), run_id="resent-files")
+
+
+def pii_retention_job(
+    spark: SparkSession, data_dir: str, cutoff: datetime = RETENTION_CUTOFF
+) -> DataFrame:
+    """Erases the personal data of accounts that have long been inactive; gives the receipt."""
+    warehouse = Warehouse.scratch(spark, history=data_dir)
+    return maintenance.erase_inactive(warehouse, cutoff, run_id="retention")
+
+
 def dim_customer_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest meter and zone of each account, without personal data."""
     rows = accounts.current_accounts(_raw(spark, data_dir))

@@ -84,6 +84,49 @@ BILLING_INCREMENTAL_RUN = with_views(
     _billing_views(f"SELECT * FROM (SELECT * FROM billing_raw UNION ALL BY NAME {_UNSEEN})"),
 )
 
+BILLING_FILE_RELOAD_JOB = with_views(
+    """
+    SELECT account_id, billing_period,
+           CASE WHEN old.bill IS NULL THEN 'added' WHEN new.bill IS NULL THEN 'removed'
+                WHEN old.bill IS DISTINCT FROM new.bill THEN 'changed' ELSE 'unchanged'
+           END AS change_kind,
+           old.amount_billed AS old_amount, new.amount_billed AS new_amount,
+           old._source_file AS old_source_file, new._source_file AS new_source_file
+    FROM (FROM winners WHERE NOT is_after) old
+    FULL JOIN (FROM winners WHERE is_after) new USING (account_id, billing_period)""",
+    DELIVERED_VIEWS,
+    {
+        "winners": f"""
+            SELECT *, (_ingest_ts, _source_file, service_zone, amount_billed, payment_status,
+                       consumption_value, consumption_unit) AS bill
+            FROM (SELECT *, false AS is_after FROM billing_raw
+                  UNION ALL BY NAME
+                  SELECT *, true AS is_after FROM billing_raw
+                  WHERE _source_file NOT IN (SELECT file_path FROM billing_files)
+                  UNION ALL BY NAME
+                  SELECT *, true AS is_after FROM delivered
+                  WHERE _source_file IN (SELECT _source_file FROM billing_raw))
+            QUALIFY row_number() OVER (PARTITION BY is_after, account_id, billing_period
+                        ORDER BY _ingest_ts DESC, {_CONTENT_ORDER}) = 1
+                AND account_id IS NOT NULL AND billing_period IS NOT NULL"""
+    },
+)
+
+PII_RETENTION_JOB = _over_raw("""
+    SELECT account_id, account_id IS NOT NULL AND bool_and(is_due) AS is_expired,
+           count(*) AS raw_rows, count(*) FILTER (is_personal AND is_due) AS erased_rows,
+           count(*) FILTER (is_personal AND NOT is_due) AS personal_rows,
+           coalesce(bool_or(is_named AND NOT is_due), false) AS has_current_pii
+    FROM (SELECT account_id, coalesce(customer_name, address, contact_number) IS NOT NULL
+                     AS is_personal,
+                 epoch(if(account_id IS NULL, _ingest_ts,
+                          max(_ingest_ts) OVER (PARTITION BY account_id)))
+                     < epoch(TIMESTAMP '2024-02-01') AS is_due
+          FROM billing_raw)
+    LEFT JOIN (SELECT account_id, coalesce(customer_name, address, contact_number) IS NOT NULL
+                   AS is_named FROM details) USING (account_id)
+    GROUP BY account_id""")
+
 DIM_CUSTOMER_ACCOUNT = f"""
     SELECT account_id, meter_id, service_zone FROM billing_raw WHERE account_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY {_ACCOUNT_ORDER}) = 1"""

@@ -3,6 +3,8 @@
 from sluiceway.sources.feeds import CsvFeed
 from sluiceway.storage.warehouse import (
     BRONZE,
+    CHANGE,
+    CHANGES,
     GOLD,
     PROVENANCE,
     REJECTION,
@@ -40,7 +42,8 @@ DIM_CUSTOMER_ACCOUNT = Table(
     "The meter and zone last landed for each account. Free of personal data.",
     text_columns("account_id", "meter_id", "service_zone"),
     bookkeeping=PROVENANCE,
-    cluster_by=("account_id",),
+    key=("account_id",),
+    order=("_ingest_ts", "_source_file", "meter_id", "service_zone"),
 )
 
 PII_CUSTOMER = Table(
@@ -49,7 +52,8 @@ PII_CUSTOMER = Table(
     "Each account's current name, address and contact number, kept apart from its bills. "
     "Only personal-data readers are shown the whole number.",
     text_columns("account_id", *PERSONAL_COLUMNS) | {"_ingest_ts": "timestamp"},
-    cluster_by=("account_id",),
+    key=("account_id",),
+    order=("_ingest_ts", *PERSONAL_COLUMNS),
 )
 
 REJECT_CUSTOMER_RAW = Table(
@@ -72,7 +76,18 @@ BILLING_TRANSACTION = Table(
     bookkeeping=(
         text_columns("payment_status", "consumption_value", "consumption_unit") | PROVENANCE
     ),
-    cluster_by=("billing_period",),
+    key=("account_id", "billing_period"),
+    # The later delivery wins. Rows of one file share their provenance, so their content decides.
+    order=(
+        "_ingest_ts",
+        "_source_file",
+        "service_zone",
+        "amount_billed",
+        "payment_status",
+        "consumption_value",
+        "consumption_unit",
+    ),
+    month="billing_period",
 )
 
 REJECT_BILLING_TRANSACTION = Table(
@@ -95,7 +110,9 @@ FCT_CONSUMPTION_BILLING = Table(
         "total_accounts": "bigint",
         "suspect_reading_count": "bigint",
     },
-    cluster_by=("billing_period",),
+    bookkeeping=CHANGES,
+    key=("service_zone", "billing_period"),
+    order=(CHANGE,),
 )
 
 BILLING_QUALITY_DAILY = Table(
@@ -111,7 +128,19 @@ BILLING_QUALITY_DAILY = Table(
         "unreadable_rows": "bigint",
         "negative_rows": "bigint",
     },
-    cluster_by=("ingest_date",),
+    key=("ingest_date", "service_zone"),
+    # Counts only grow, so the greatest is the latest.
+    order=("row_count",),
+)
+
+ERASURE_RECEIPT = Table(
+    "erasure_receipt",
+    SILVER,
+    "What the last erasure took from each account, and what is left. Holds no personal value.",
+    {"account_id": "string", "is_expired": "boolean"}
+    | dict.fromkeys(("raw_rows", "erased_rows", "personal_rows"), "bigint")
+    | {"has_current_pii": "boolean"},
+    key=("account_id",),
 )
 
 # What the billing job publishes.

@@ -1,14 +1,28 @@
 """Jobs and reports over both domains, each run by itself on the datasets in a folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.operators.quality import accepted
 from sluiceway.plans.billing.bills import bill_versions, current_bills
-from sluiceway.plans.billing.tables import BILLING_RAW
-from sluiceway.plans.company import balances, rebuild
+from sluiceway.plans.billing.jobs import run_billing
+from sluiceway.plans.billing.tables import BILLING_FEED, BILLING_RAW
+from sluiceway.plans.company import balances, dictionary, environments, rebuild, zones
+from sluiceway.plans.company.tables import DIM_ZONE, PUBLISHED_TABLES
+from sluiceway.plans.finance.contractors import CONTRACTORS
 from sluiceway.plans.finance.inputs import AMOUNTS, read_invoices, read_work_orders
+from sluiceway.plans.finance.jobs import run_finance
+from sluiceway.plans.finance.tables import ERP_FEED
+from sluiceway.plans.governance.policy import ENGINEER
+from sluiceway.plans.governance.views import set_up_governance
+from sluiceway.plans.landing.deliveries import delivery_inbox
 from sluiceway.sources.datasets import read_raw
 from sluiceway.storage.warehouse import Warehouse
+from sluiceway.streaming.landing import land
+
+_FEEDS = [BILLING_FEED, ERP_FEED, *(contractor.feed for contractor in CONTRACTORS)]
+_RAW_TABLES = [feed.table for feed in _FEEDS]
 
 
 def rebuild_all_tables_job(
@@ -18,6 +32,38 @@ def rebuild_all_tables_job(
     return rebuild.rebuild_all(Warehouse.scratch(spark, environment, history=data_dir))
 
 
+def catalog_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both domains run on the waiting files; gives the data dictionary, read by table name."""
+    warehouse = _run_both(Warehouse.scratch(spark), data_dir)
+    return dictionary.data_dictionary(warehouse, [*_RAW_TABLES, *PUBLISHED_TABLES])
+
+
+def environment_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waiting files tried in dev; gives what they would change in each table of prod."""
+    live = Warehouse.scratch(spark, "prod", history=data_dir)
+    rebuild.rebuild_all(live)
+    trial = _run_both(replace(live, environment="dev"), data_dir)
+    return environments.compare_environments(live, trial)
+
+
+def raw_added_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns and nested fields that the waiting files add, as engineers find them in SQL."""
+    warehouse = Warehouse.scratch(spark, history=data_dir)
+    set_up_governance(warehouse)
+    land(warehouse, delivery_inbox(data_dir), _FEEDS)
+    return dictionary.added_fields(warehouse, ENGINEER.name, _RAW_TABLES)
+
+
+def dim_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a zone with its usual name, exposing those that split totals."""
+    rows = zones.zone_spellings(
+        current_bills(read_raw(spark, data_dir, BILLING_RAW)),
+        accepted(read_invoices(spark, data_dir, "site_zone")),
+        accepted(read_work_orders(spark, data_dir)),
+    )
+    return Warehouse.scratch(spark).replace(DIM_ZONE, rows)
+
+
 def routing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the records of each source went, showing that each is accepted or quarantined once."""
     return balances.routing_outcomes(
@@ -43,3 +89,9 @@ def landing_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         accepted(read_invoices(spark, data_dir, "invoice_date")),
         accepted(read_work_orders(spark, data_dir)),
     )
+
+
+def _run_both(warehouse: Warehouse, data_dir: str) -> Warehouse:
+    run_billing(warehouse, delivery_inbox(data_dir))
+    run_finance(warehouse, delivery_inbox(data_dir))
+    return warehouse

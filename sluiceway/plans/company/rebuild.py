@@ -1,4 +1,4 @@
-"""The full rebuild of an environment from its raw tables."""
+"""Jobs that rewrite the tables of an environment: from the raw rows, or from themselves."""
 
 from collections.abc import Sequence
 
@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.operators.joins import union_all
-from sluiceway.plans.billing.jobs import billing_flows, report_expectations
-from sluiceway.plans.billing.tables import BILLING_TABLES
-from sluiceway.plans.finance.jobs import finance_flows, publish_spend
-from sluiceway.plans.finance.tables import FINANCE_TABLES
+from sluiceway.plans.billing.flows import quality_flow
+from sluiceway.plans.billing.jobs import billing_flows, from_raw, report_expectations
+from sluiceway.plans.company.tables import PUBLISHED_TABLES
+from sluiceway.plans.finance.jobs import current_flows, finance_flows, publish_spend
 from sluiceway.storage.warehouse import Table, Warehouse
-from sluiceway.streaming.flows import run_flows
-
-PUBLISHED_TABLES = BILLING_TABLES + FINANCE_TABLES
+from sluiceway.streaming.flows import compact, run_flows
 
 
 def rebuild_all(warehouse: Warehouse) -> DataFrame:
@@ -28,6 +26,13 @@ def rebuild_all(warehouse: Warehouse) -> DataFrame:
     return inventory(warehouse, PUBLISHED_TABLES)
 
 
+def compact_all(warehouse: Warehouse) -> None:
+    """Drop the outdated versions of every upserted table, so that it is quick to read again."""
+    flows = billing_flows(warehouse) + from_raw(warehouse, quality_flow) + current_flows(warehouse)
+    in_use = [flow for flow in flows if all(warehouse.folder(t).exists() for t in flow.steps)]
+    compact(warehouse, in_use)
+
+
 def inventory(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
     """The name, stored quality tag and number of rows of each table."""
     return union_all(

@@ -73,3 +73,22 @@ LANDING_DELAY_PROFILE = with_views(
     WHERE months_late IS NOT NULL GROUP BY source, months_late""",
     finance.FINANCE_VIEWS,
 )
+
+DIM_ZONE = with_views(
+    """
+    SELECT raw_zone,
+           if(zone IS NULL, NULL, first(raw_zone) OVER (PARTITION BY zone ORDER BY -uses, raw_zone))
+               AS zone_name,
+           count(zone) OVER (PARTITION BY zone) AS spelling_count,
+           bill_count, invoice_count, workorder_count
+    FROM (SELECT raw_zone, count(*) AS uses, count(bill) AS bill_count,
+                 count(invoice) AS invoice_count, count(work) AS workorder_count,
+                 nullif(translate(trim(raw_zone, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                  'abcdefghijklmnopqrstuvwxyz'), '') AS zone
+          FROM (SELECT service_zone AS raw_zone, 1 AS bill FROM bills
+                UNION ALL BY NAME SELECT site_zone AS raw_zone, 1 AS invoice FROM invoices
+                UNION ALL BY NAME SELECT zone AS raw_zone, 1 AS work FROM work_orders)
+          GROUP BY raw_zone)""",
+    billing.BILLING_VIEWS,
+    finance.FINANCE_VIEWS,
+)

@@ -87,14 +87,3 @@ NEW_CONTRACTORS = (
 )
 
 ALL_CONTRACTORS = CONTRACTORS + NEW_CONTRACTORS
-
-# Keeps the files of a contractor who has started to deliver but has no entry yet.
-UNKNOWN_CONTRACTOR_FEED = CsvFeed(
-    "land_unknown_contractor",
-    Table(
-        "unknown_contractor_raw",
-        BRONZE,
-        "Records of contractor files that came in a folder which no contractor's entry names.",
-        PROVENANCE,
-    ),
-)

@@ -16,9 +16,10 @@ from sluiceway.plans.finance.invoices import (
     latest_versions,
 )
 from sluiceway.plans.finance.vendors import distinct_vendors
-from sluiceway.plans.finance.workorders import latest_reports, reconcile
+from sluiceway.plans.finance.workorders import reconcile
+from sluiceway.session import materialize
 from sluiceway.storage.warehouse import Table
-from sluiceway.streaming.flows import Flow, Increment, appending, merging
+from sluiceway.streaming.flows import Flow, Increment, appending, upserting
 
 
 def invoice_flows(stream: Callable[[Table], DataFrame]) -> list[Flow]:
@@ -30,7 +31,7 @@ def invoice_flows(stream: Callable[[Table], DataFrame]) -> list[Flow]:
     header_steps = {
         tables.INVOICE_HEADER: appending(accepted),
         tables.REJECT_INVOICE: appending(rejected),
-        tables.DIM_VENDOR: merging(distinct_vendors, accepted),
+        tables.DIM_VENDOR: _add_vendors,
     }
     itemized = flatten_pages(stream(tables.pages_with(lines=tables.LINE_FIELDS)))
     lines = flatten_lines(accepted(itemized))
@@ -52,7 +53,7 @@ def work_order_flow(raw_tables: Mapping[Contractor, DataFrame]) -> Flow:
 def current_invoice_flow(pages: DataFrame) -> Flow:
     """Keeps the header and lines of only the latest version of each invoice."""
     steps = {
-        tables.CURRENT_INVOICE_HEADER: merging(latest_versions, accepted),
+        tables.CURRENT_INVOICE_HEADER: upserting(accepted),
         tables.CURRENT_INVOICE_LINE: _replace_lines,
     }
     return Flow("current_invoices", flatten_pages(pages), steps)
@@ -60,7 +61,7 @@ def current_invoice_flow(pages: DataFrame) -> Flow:
 
 def current_work_order_flow(raw_tables: Mapping[Contractor, DataFrame]) -> Flow:
     """Keeps only the latest valid report of each work order."""
-    steps = {tables.CURRENT_WORKORDER: merging(latest_reports, accepted)}
+    steps = {tables.CURRENT_WORKORDER: upserting(accepted)}
     return Flow("current_work_orders", reconcile(raw_tables), steps, _inputs(raw_tables))
 
 
@@ -69,13 +70,21 @@ def with_quarantine(flow: Flow, quarantine: Table) -> Flow:
     return replace(flow, steps={**flow.steps, quarantine: appending(rejected)})
 
 
+def _add_vendors(increment: Increment, table: Table) -> None:
+    vendors = distinct_vendors(accepted(increment.rows))
+    if not increment.is_first:
+        vendors = join_by(vendors, increment.before(table, vendors), table.key, "left_anti")
+    increment.append(table, vendors)
+
+
 def _replace_lines(increment: Increment, table: Table) -> None:
     """Runs after the header upsert, which settles whether a version is new or came too late."""
     versions = accepted(increment.rows).select("invoice_id", *VERSION_ORDER, "line_items")
     reissued = latest_versions(versions)
     if not increment.is_first:
-        headers = increment.lookup(tables.CURRENT_INVOICE_HEADER, reissued.select("invoice_id"))
-        reissued = join_by(reissued, headers, ["invoice_id", *VERSION_ORDER], "left_semi")
+        headers = increment.after(tables.CURRENT_INVOICE_HEADER, increment.keys("invoice_id"))
+        winners = join_by(reissued, headers, ["invoice_id", *VERSION_ORDER], "left_semi")
+        reissued = materialize(winners, "reissued")
     increment.replace_groups(table, reissued.select("invoice_id"), flatten_lines(reissued))
 
 

@@ -9,12 +9,13 @@ from sluiceway.functions.normalize import default_empty
 from sluiceway.operators.keyed import SUPERSEDED, flag_superseded, latest_per_key
 from sluiceway.operators.quality import label_first_failure, route
 from sluiceway.operators.shaping import explode_records
+from sluiceway.plans.finance.tables import CURRENT_INVOICE_HEADER
 from sluiceway.storage.warehouse import PROVENANCE
 
 DEFAULT_CURRENCY = "SGD"
 
 # Tells the versions of an invoice apart, and orders them from earliest to latest.
-VERSION_ORDER = ("_ingest_ts", "_source_file", "invoice_position")
+VERSION_ORDER = CURRENT_INVOICE_HEADER.order
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:

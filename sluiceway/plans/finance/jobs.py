@@ -10,6 +10,7 @@ from sluiceway.plans.finance import flows, invoices, spend, tables, workorders
 from sluiceway.plans.finance.contractors import CONTRACTORS, Contractor
 from sluiceway.session import checkpoint
 from sluiceway.sources.inboxes import Inbox
+from sluiceway.storage.catalog import publish
 from sluiceway.storage.raw_tables import RawTable
 from sluiceway.storage.warehouse import Warehouse
 from sluiceway.streaming.flows import Flow, run_flows
@@ -37,6 +38,7 @@ def publish_spend(warehouse: Warehouse) -> None:
     """Replace the spend fact. A new copy of an old invoice changes what the old ones count."""
     sources = (tables.INVOICE_HEADER, tables.INVOICE_LINE_ITEM, tables.CONTRACTOR_WORKORDER)
     warehouse.replace(tables.FCT_SPEND, spend.spend_fact(*map(warehouse.read, sources)))
+    publish(warehouse, [tables.FCT_SPEND])
 
 
 def run_contractors(warehouse: Warehouse, inbox: Inbox, contractors: Sequence[Contractor]) -> None:
@@ -51,11 +53,17 @@ def refresh_current(
     from_scratch: bool = False,
 ) -> None:
     """Upsert what the finance job has landed into the tables that keep one version per id."""
-    upserts = [
+    run_flows(warehouse, current_flows(warehouse, contractors), from_scratch)
+
+
+def current_flows(
+    warehouse: Warehouse, contractors: Sequence[Contractor] = CONTRACTORS
+) -> list[Flow]:
+    """The flows behind the tables with one version per invoice and work order."""
+    return [
         flows.current_invoice_flow(RawTable(warehouse, tables.ERP_INVOICE_RAW).stream()),
         flows.current_work_order_flow(_report_streams(warehouse, contractors)),
     ]
-    run_flows(warehouse, upserts, from_scratch)
 
 
 def deduplicate_invoices(warehouse: Warehouse, accepted_invoices: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from dataclasses import replace
 from sluiceway.sources.feeds import JsonFeed
 from sluiceway.storage.warehouse import (
     BRONZE,
+    CHANGE,
+    CHANGES,
     GOLD,
     PROVENANCE,
     REJECTION,
@@ -108,7 +110,7 @@ DIM_VENDOR = Table(
     SILVER,
     "Each pairing of vendor id and name found on an accepted invoice.",
     text_columns("vendor_id", "vendor_name"),
-    cluster_by=("vendor_id",),
+    key=("vendor_id", "vendor_name"),
 )
 
 CONTRACTOR_WORKORDER = Table(
@@ -139,6 +141,7 @@ FCT_SPEND = Table(
         "contractor_spend": "double",
         "workorder_count": "bigint",
     },
+    key=("zone", "project_code", "contractor_id"),
 )
 
 SPEND_BY_SOURCE = Table(
@@ -153,7 +156,8 @@ CURRENT_INVOICE_HEADER = Table(
     SILVER,
     "The version of each invoice that was landed last.",
     _HEADER | PROVENANCE | {"invoice_position": "int"},
-    cluster_by=("invoice_id",),
+    key=("invoice_id",),
+    order=("_ingest_ts", "_source_file", "invoice_position"),
 )
 
 CURRENT_INVOICE_LINE = Table(
@@ -161,7 +165,9 @@ CURRENT_INVOICE_LINE = Table(
     SILVER,
     "The lines of the versions in current_invoice_header.",
     {"invoice_id": "string", "line_position": "int"} | _LINE | text_columns("_source_file"),
-    cluster_by=("invoice_id",),
+    bookkeeping=CHANGES,
+    key=("invoice_id", "line_position"),
+    order=(CHANGE,),
 )
 
 REJECT_INVOICE_VERSION = Table(
@@ -176,7 +182,16 @@ CURRENT_WORKORDER = Table(
     SILVER,
     "The last valid report of each work order, whichever contractor sent it.",
     _WORK_ORDER,
-    cluster_by=("work_order_id",),
+    key=("work_order_id",),
+    order=(
+        "_ingest_ts",
+        "_source_file",
+        "completion_date",
+        "cost_sgd",
+        "zone",
+        "description",
+        "contractor_id",
+    ),
 )
 
 RECOVERED_WORKORDER = Table(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sluiceway.functions.dates import parse_date
 from sluiceway.functions.numbers import sole_amount, undecorated_number
 from sluiceway.operators.joins import union_all
-from sluiceway.operators.keyed import latest_per_key
 from sluiceway.operators.quality import label_first_failure
 from sluiceway.operators.shaping import with_costly_columns
 from sluiceway.plans.finance.contractors import Contractor
@@ -20,15 +19,6 @@ _REQUIRED = {
     "completion_date": "unparseable_completion_date",
     "cost_sgd": "unparseable_cost",
 }
-_REPORT_ORDER = (
-    "_ingest_ts",
-    "_source_file",
-    "completion_date",
-    "cost_sgd",
-    "zone",
-    "description",
-    "contractor_id",
-)
 
 
 def reconcile(raw_tables: Mapping[Contractor, DataFrame]) -> DataFrame:
@@ -41,11 +31,6 @@ def reconcile(raw_tables: Mapping[Contractor, DataFrame]) -> DataFrame:
     return label_first_failure(reports, rules)
 
 
-def latest_reports(work_orders: DataFrame) -> DataFrame:
-    """One row per work order id across contractors: the report that was landed last."""
-    return latest_per_key(work_orders, ["work_order_id"], _REPORT_ORDER)
-
-
 def replay(quarantined: DataFrame, contractors: Sequence[Contractor]) -> DataFrame:
     """Quarantined reports read again more forgivingly, and whether that is enough.
 

@@ -1,73 +1,48 @@
-"""Reading as someone: the policy applied at the time of each read, by the reader's groups.
+"""An audit of what the current user really gets from the shared views.
 
-This is for a service that reads on its users' behalf; those who query under their own name get
-the same from the shared views. Whoever can reach the files or the tables behind the views can go
-around both, and storage permissions must see to that.
+Nothing here consults the grants: each view is read, and whatever comes back is reported.
 """
 
-import itertools
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.operators.joins import union_all
+from sluiceway.operators.differences import CHANGED, paired
 from sluiceway.operators.shaping import text_table
-from sluiceway.operators.totals import summarize
-from sluiceway.plans.governance.policy import AUDIENCES, MASKED_COLUMNS, Audience
+from sluiceway.plans.governance.policy import MASKED_COLUMNS
+from sluiceway.plans.governance.views import SHARED, refusal
 from sluiceway.storage.warehouse import Table, Warehouse
 
 
-class AccessDenied(PermissionError):
-    """None of a reader's groups is offered the table."""
+def audit_access(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
+    """For each table, whether the read `is_granted`, its `visible_rows` and its `masked_rows`.
 
-
-@dataclass(frozen=True)
-class Reader:
-    """Someone reading a governed warehouse. Each of their groups adds to what they may see."""
-
-    warehouse: Warehouse
-    groups: Collection[str]
-
-    def audience_for(self, table: Table) -> Audience | None:
-        """The group that shows this reader most of the table, if any shows it."""
-        granted = [a for a in AUDIENCES if a.name in self.groups and a.may_read(table)]
-        return max(granted, key=lambda audience: audience.sees_unmasked, default=None)
-
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now, masked unless one of the reader's groups sees it unmasked."""
-        audience = self.audience_for(table)
-        if audience is None:
-            raise AccessDenied(f"The groups {sorted(self.groups)} may not read {table.name}.")
-        database = self.warehouse.database(audience.name)
-        return self.warehouse.spark.table(f"{database}.{table.name}")
-
-
-def access_report(readers: Sequence[Reader], tables: Sequence[Table]) -> DataFrame:
-    """For each reader and table: through which group it is read, what is masked, and its rows.
-
-    Rows are counted through the very views that the readers get. A denied table shows none.
+    A row counts as masked if it comes back different from the stored one. The views are read at
+    once, so the report stays true of this moment if the user's groups change later.
     """
-    decisions, views = [], {}
-    for reader, table in itertools.product(readers, tables):
-        audience = reader.audience_for(table)
-        through = audience and audience.name
-        is_masked = audience and not audience.sees_unmasked
-        masked = ",".join(name for owner, name in MASKED_COLUMNS if is_masked and owner is table)
-        decisions.append((",".join(sorted(reader.groups)), table.name, through, masked or None))
-        if audience and (table, through) not in views:
-            views[table, through] = reader.read(table).select(F.lit(table.name), F.lit(through))
-
-    spark, view_key = readers[0].warehouse.spark, ["table_name", "granted_through"]
-    report = text_table(spark, decisions, ["reader_groups", *view_key, "masked_columns"])
-    visible = [view.toDF(*view_key) for view in views.values()]
-    rows = union_all(visible or [text_table(spark, [], view_key)])
-    return report.join(summarize(rows, view_key, rows=F.count("*")), view_key, "left").select(
-        "reader_groups",
+    with ThreadPoolExecutor() as threads:
+        outcomes = list(threads.map(lambda table: _try_reading(warehouse, table), tables))
+    return text_table(warehouse.spark, outcomes, ["table_name", "rows", "masked"]).selectExpr(
         "table_name",
-        F.isnotnull("granted_through").alias("is_granted"),
-        "granted_through",
-        "masked_columns",
-        F.coalesce("rows", F.lit(0)).alias("visible_rows"),
+        "rows IS NOT NULL AS is_granted",
+        "coalesce(bigint(rows), 0) AS visible_rows",
+        "coalesce(bigint(masked), 0) AS masked_rows",
     )
+
+
+def _try_reading(warehouse: Warehouse, table: Table) -> tuple[str, str | None, str | None]:
+    shown = warehouse.spark.table(f"{warehouse.database(SHARED)}.{table.name}")
+    counts = shown.agg(F.count("*"), F.lit(0))
+    if any(owner is table for owner, _ in MASKED_COLUMNS):
+        compared = paired(warehouse.read(table), shown, table.key)
+        counts = compared.agg(F.count("new"), F.count_if(F.col("change_kind") == CHANGED))
+    try:
+        return table.name, *map(str, counts.first())
+    except (PySparkException, Py4JJavaError) as error:
+        if refusal(table) not in str(error):
+            raise
+        return table.name, None, None

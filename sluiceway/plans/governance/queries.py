@@ -1,4 +1,4 @@
-"""Governance at work, each time on tables built for the purpose from the datasets in a folder."""
+"""Governance at work, on tables built for the purpose from the datasets in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from sluiceway.operators.joins import union_all
 from sluiceway.plans.billing.jobs import refresh_billing
 from sluiceway.plans.billing.tables import PERSONAL_COLUMNS, PII_CUSTOMER
-from sluiceway.plans.company.rebuild import rebuild_all
-from sluiceway.plans.governance.access import Reader, access_report
 from sluiceway.plans.governance.policy import AUDIENCES
 from sluiceway.plans.governance.views import set_up_governance
 from sluiceway.storage.warehouse import Warehouse
@@ -19,17 +17,8 @@ def governance_setup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_billing(warehouse)
     set_up_governance(warehouse)
     return union_all(
-        Reader(warehouse, [audience.name])
-        .read(PII_CUSTOMER)
-        .select(F.lit(audience.name).alias("audience"), "account_id", *PERSONAL_COLUMNS)
+        spark.table(f"{warehouse.database(audience.name)}.{PII_CUSTOMER.name}").select(
+            F.lit(audience.name).alias("audience"), "account_id", *PERSONAL_COLUMNS
+        )
         for audience in AUDIENCES
     )
-
-
-def reader_access_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What readers in no group, in each one and in two at once get from every table."""
-    warehouse = Warehouse.scratch(spark, history=data_dir)
-    rebuild_all(warehouse)
-    tables = set_up_governance(warehouse)
-    memberships = [[], *([audience.name] for audience in AUDIENCES), ["analyst", "pii_reader"]]
-    return access_report([Reader(warehouse, groups) for groups in memberships], tables)

@@ -1,10 +1,20 @@
 """The delivery tables, and the feeds whose files wait in each."""
 
+import re
+import uuid
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
 from sluiceway.plans.billing.tables import BILLING_FEED
-from sluiceway.plans.finance.contractors import ALL_CONTRACTORS, UNKNOWN_CONTRACTOR_FEED
+from sluiceway.plans.finance.contractors import ALL_CONTRACTORS
 from sluiceway.plans.finance.tables import ERP_FEED
-from sluiceway.sources.datasets import dataset_path
+from sluiceway.sources.datasets import dataset_path, read_deliveries
+from sluiceway.sources.feeds import CsvFeed, Feed, JsonFeed
 from sluiceway.sources.inboxes import TableInbox
+from sluiceway.storage.files import Folder
+from sluiceway.storage.warehouse import BRONZE, PROVENANCE, Table, Warehouse
 
 BILLING_FILES, ERP_FILES, CONTRACTOR_FILES = "billing_files", "erp_files", "contractor_files"
 CSV_DELIVERIES = (BILLING_FILES, CONTRACTOR_FILES)
@@ -12,17 +22,53 @@ CSV_DELIVERIES = (BILLING_FILES, CONTRACTOR_FILES)
 FEEDS_BY_DELIVERY = {
     BILLING_FILES: [BILLING_FEED],
     ERP_FILES: [ERP_FEED],
-    CONTRACTOR_FILES: [*(entry.feed for entry in ALL_CONTRACTORS), UNKNOWN_CONTRACTOR_FEED],
+    CONTRACTOR_FILES: [entry.feed for entry in ALL_CONTRACTORS],
 }
 ALL_FEEDS = [feed for feeds in FEEDS_BY_DELIVERY.values() for feed in feeds]
 
+_UNLISTED = "unlisted_"
 
-def delivery_inbox(data_dir: str) -> TableInbox:
-    """The inbox made of the delivery tables in a folder. Each file belongs to exactly one feed."""
+
+def delivery_inbox(
+    data_dir: str, feeds: Mapping[str, Sequence[Feed]] = FEEDS_BY_DELIVERY
+) -> TableInbox:
+    """The inbox of the delivery tables in a folder. A table's only feed takes all its files."""
     tables = {
-        feed.folder: dataset_path(data_dir, name)
-        for name, feeds in FEEDS_BY_DELIVERY.items()
-        for feed in feeds
+        feed.table.name: dataset_path(data_dir, name) for name in feeds for feed in feeds[name]
     }
-    catch_all = (BILLING_FEED, ERP_FEED, UNKNOWN_CONTRACTOR_FEED)
-    return TableInbox(tables, [feed.folder for feed in catch_all])
+    return TableInbox(tables, [own[0].table.name for own in feeds.values() if len(own) == 1])
+
+
+def delivery_feeds(spark: SparkSession, data_dir: str, delivery: str) -> list[Feed]:
+    """The feeds of a delivery table, and one more for each other folder that has files in it."""
+    files = read_deliveries(spark, data_dir, delivery)
+    paths = files.select(F.substring_index("file_path", "/", 1))
+    known = FEEDS_BY_DELIVERY[delivery]
+    others = {folder for (folder,) in paths.distinct().collect()} - {feed.folder for feed in known}
+    return [*known, *(_unlisted_feed(folder, delivery) for folder in sorted(others))]
+
+
+def folder_feeds(spark: SparkSession, root: str) -> list[Feed]:
+    """All feeds, and one of CSV files for each other landing folder under the root."""
+    others = set(Folder(spark, root).folder_names()) - {feed.folder for feed in ALL_FEEDS}
+    return [*ALL_FEEDS, *(_unlisted_feed(name) for name in sorted(others) if name[0] not in "._")]
+
+
+def raw_tables(warehouse: Warehouse) -> list[Table]:
+    """The raw tables of all feeds, and those that a warehouse has for unlisted folders."""
+    names = sorted(name for name in (warehouse.home / BRONZE).names() if name.startswith(_UNLISTED))
+    return [*(feed.table for feed in ALL_FEEDS), *map(_unlisted_table, names)]
+
+
+def _unlisted_feed(folder: str, delivery: str = "") -> Feed:
+    """Keeps the files of a sender who has started to deliver but has no entry yet."""
+    readable = re.sub(r"[^a-z0-9]+", "_", folder.lower())[:40]
+    distinct = uuid.uuid5(uuid.NAMESPACE_URL, f"{delivery}/{folder}").hex[:8]
+    name = f"{_UNLISTED}{readable}_{distinct}_raw"
+    if delivery == ERP_FILES:
+        return JsonFeed(folder, _unlisted_table(name, ERP_FEED.table.columns))
+    return CsvFeed(folder, _unlisted_table(name))
+
+
+def _unlisted_table(name: str, columns: Mapping[str, str] = PROVENANCE) -> Table:
+    return Table(name, BRONZE, "The files of a landing folder that no feed names.", columns)

@@ -2,15 +2,15 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from sluiceway.functions import csv_text, json_text
 from sluiceway.operators.joins import join_by
 from sluiceway.operators.quality import route
 from sluiceway.operators.shaping import with_costly_columns
 from sluiceway.operators.totals import summarize
-from sluiceway.session import checkpoint
-from sluiceway.sources.schemas import field_paths, infer_json_schema, storable
+from sluiceway.session import checkpoint, overriding
+from sluiceway.sources.schemas import field_paths, infer_json_schema, storable, type_name
 from sluiceway.storage.warehouse import SILVER, Table, text_columns
 
 REJECT_DELIVERY = Table(
@@ -88,14 +88,11 @@ def header_drift(files: DataFrame) -> DataFrame:
 def page_schema(files: DataFrame) -> StructType:
     """One schema for all the files that are one JSON object. The others add nothing to it."""
     text = json_text.without_byte_order_mark(F.col("file_text"))
-    objects = files.select(F.when(json_text.is_json_object(text), text).alias("json"))
-    return infer_json_schema(objects, "json")
+    with overriding(files.sparkSession, json_text.JSON_KEYS):
+        objects = files.select(json_text.parse_object(text))
+        return infer_json_schema(objects, into_mixed_arrays=True).schema
 
 
 def describe_fields(schema: StructType) -> dict[str, str]:
-    """The dotted path of every field with the name of its type, not spelling out what it holds."""
-    nested = StructType | ArrayType
-    return {
-        ".".join(path): kind.typeName() if isinstance(kind, nested) else kind.simpleString()
-        for path, kind in field_paths(storable(schema))
-    }
+    """The dotted path of every field with the name of its type."""
+    return {".".join(path): type_name(kind) for path, kind in field_paths(storable(schema))}

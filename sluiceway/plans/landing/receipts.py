@@ -1,12 +1,14 @@
 """What the raw tables hold after landing, file by file."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.operators.joins import union_all
 from sluiceway.operators.shaping import conform, explode_records
 from sluiceway.operators.totals import summarize
-from sluiceway.plans.landing.deliveries import FEEDS_BY_DELIVERY
+from sluiceway.sources.feeds import Feed
 from sluiceway.storage.raw_tables import RUN_ID, RawTable
 from sluiceway.storage.warehouse import Warehouse
 
@@ -22,23 +24,17 @@ _TERMS_AND_TAX = """
 """
 
 
-def file_receipts(warehouse: Warehouse) -> DataFrame:
+def file_receipts(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
     """The rows that each run landed from each file, counted in the raw tables themselves."""
-    receipts = union_all(
-        summarize(
-            RawTable(warehouse, feed.table).read(history=False),
-            ["_source_file", RUN_ID],
-            row_count=F.count("*"),
-        ).withColumn("source_table", F.lit(delivery))
-        for delivery, feeds in FEEDS_BY_DELIVERY.items()
-        for feed in feeds
-    )
+    tables = (RawTable(warehouse, feed.table).read(history=False) for feed in feeds)
+    landed = union_all(rows.select("_source_file", RUN_ID) for rows in tables)
+    receipts = summarize(landed, landed.columns, row_count=F.count("*"))
     return receipts.withColumn("folder", F.substring_index("_source_file", "/", 1))
 
 
-def run_receipt(warehouse: Warehouse, run_id: str) -> DataFrame:
+def run_receipt(warehouse: Warehouse, feeds: Sequence[Feed], run_id: str) -> DataFrame:
     """How many files and rows one run landed from each folder."""
-    files = file_receipts(warehouse).where(F.col(RUN_ID) == run_id)
+    files = file_receipts(warehouse, feeds).where(F.col(RUN_ID) == run_id)
     return summarize(files, ["folder"], file_count=F.count("*"), row_count=F.sum("row_count"))
 
 

@@ -67,7 +67,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows kept on the executors for the length of a block. What is lost is worked out again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Write rows to a scratch table and read them back.
 
     Unlike a checkpoint, which inherits the size estimate of the plan it replaces, a table has a
@@ -75,5 +84,5 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     from one pass of a loop to the next.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

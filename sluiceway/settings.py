@@ -20,11 +20,12 @@ class Setting(NamedTuple):
 # A key with more rows than this is hot: it is spread over tasks instead of gathered in one.
 HOT_KEY_ROWS = Setting("spark.sluiceway.hotKeyRows", 100_000)
 
-# The average size at which the buckets of an upserted table are doubled in number.
-BUCKET_BYTES = Setting("spark.sluiceway.bucketBytes", _GIB)
+# The measured size up to which a side of a join is sent to every executor.
+BROADCAST_BYTES = Setting("spark.sluiceway.broadcastBytes", 128 * _MIB)
 
 # How much of the waiting files a landing run takes in at a time.
 LANDING_BYTES = Setting("spark.sluiceway.landingBytesPerIncrement", 256 * _GIB)
+LANDING_FILES = Setting("spark.sluiceway.landingFilesPerIncrement", 100_000)
 
 # A CSV file that one task has to read whole has its lines dealt out if it is larger than this.
 FILE_BYTES_PER_TASK = Setting("spark.sluiceway.fileBytesPerTask", 16 * _MIB)

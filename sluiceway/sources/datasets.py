@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sluiceway.operators.joins import union_all
 from sluiceway.sources.inboxes import DELIVERY_COLUMNS
 from sluiceway.sources.streams import file_stream
-from sluiceway.storage.raw_tables import INCREMENT, RawTable
-from sluiceway.storage.warehouse import Table, Warehouse, ddl
+from sluiceway.storage.raw_tables import RawTable
+from sluiceway.storage.warehouse import INCREMENT, Table, Warehouse, ddl
 
 
 def dataset_path(data_dir: str, name: str) -> str:

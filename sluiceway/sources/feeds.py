@@ -14,21 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sluiceway.functions.csv_text import field_value, header_names, is_blank, split_fields
-from sluiceway.functions.json_text import STRICT_JSON, is_json_object, without_byte_order_mark
-from sluiceway.functions.quoting import quote_name
+from sluiceway.functions.json_text import STRICT_JSON, parse_object, without_byte_order_mark
+from sluiceway.functions.quoting import quote_name, type_text
+from sluiceway.operators.shaping import with_costly_columns
 from sluiceway.operators.totals import summarize
 from sluiceway.settings import FILE_BYTES_PER_TASK
 from sluiceway.sources.inboxes import Inbox
-from sluiceway.sources.schemas import field_paths, infer_json_schema, storable, widen
-from sluiceway.storage.raw_tables import INCREMENT, RUN_ID, RawTable
-from sluiceway.storage.warehouse import PROVENANCE, Table, ddl
+from sluiceway.sources.schemas import as_delivered, infer_json_schema, storable, widen
+from sluiceway.storage.raw_tables import RUN_ID
+from sluiceway.storage.warehouse import INCREMENT, PROVENANCE, Table, ddl
 
 RESCUED = "_rescued_text"
 
-# Files without a header line would otherwise each add their first record's values as columns.
-MAX_CSV_COLUMNS = 500
-
-_RESERVED = (*PROVENANCE, RESCUED, RUN_ID, INCREMENT)
+# The columns that landing itself adds.
+RESERVED = (*PROVENANCE, RESCUED, RUN_ID, INCREMENT)
 
 
 class Parsed(NamedTuple):
@@ -40,31 +39,38 @@ class Parsed(NamedTuple):
 
 @dataclass(frozen=True)
 class CsvFeed:
-    """CSV files whose fields land as text under their lower-cased header names.
+    """CSV files whose fields land as text under their lower-cased header names, however many.
 
     `renames` gives the column for header names that the raw table spells differently, and
     `constants` adds columns that the files lack.
+
+    A first line that holds none of the table's declared names is data from a file without a header.
+    It makes no columns, and each record is rescued together with it.
     """
 
     folder: str
     table: Table
     renames: Mapping[str, str] = field(default_factory=dict)
     constants: Mapping[str, str] = field(default_factory=dict)
-    max_columns: int = MAX_CSV_COLUMNS
 
     def stream(self, spark: SparkSession, inbox: Inbox) -> DataFrame:
-        return inbox.csv_stream(spark, self.folder)
+        return inbox.csv_stream(spark, self.folder, self.table.name)
+
+    def files(self, increment: DataFrame, inbox: Inbox) -> DataFrame:
+        """One row per file with content. `parse` reads those that it is given more than once."""
+        return inbox.csv_files(increment).withColumn("names", self._names())
 
-    def parse(self, increment: DataFrame, inbox: Inbox, raw: RawTable) -> Parsed | None:
-        """The records of the files that `raw` has not seen, or None if there are no such files."""
-        files = raw.unseen(inbox.csv_files(increment)).withColumn("names", self._names())
-        stored = raw.schema().names
-        found = self._find_names(files, stored)
+    def parse(
+        self, files: DataFrame, increment: DataFrame, inbox: Inbox, known: StructType
+    ) -> Parsed | None:
+        """The records of the files with every `known` column, or None if there are no files."""
+        found = self._find_names(files)
         if not found:
             return None
 
-        columns = self._columns(stored, [row.name for row in found])
-        records = inbox.csv_records(increment, _bind(files, columns))
+        names = dict.fromkeys([*known.names, *(row.name for row in found)])
+        columns = [name for name in names if self._is_usable(name)]
+        records = inbox.csv_records(increment, self._bind(files, columns))
         limit = FILE_BYTES_PER_TASK.of(increment.sparkSession)
         if any(row.unsplit_bytes > limit for row in found):
             is_large = F.col("unsplit_bytes") > limit
@@ -79,9 +85,8 @@ class CsvFeed:
         )
         return Parsed(rows, rows.schema)
 
-    @property
-    def _unusable_names(self) -> list[str | None]:
-        return [None, *_RESERVED, *self.constants]
+    def _is_usable(self, name: str | None) -> bool:
+        return name not in (None, *RESERVED, *self.constants)
 
     def _names(self) -> Column:
         names = header_names("header")
@@ -90,80 +95,84 @@ class CsvFeed:
         renames = F.create_map(*(F.lit(name) for pair in self.renames.items() for name in pair))
         return F.transform(names, lambda name: F.coalesce(renames[name], name))
 
-    def _find_names(self, files: DataFrame, stored: list[str]) -> list[Row]:
-        """Header names with the size of their largest file: expected ones, then the most common."""
+    def _real_names(self) -> Column:
+        """A file's `names` if its first line is a header, and otherwise none."""
+        declared = [name for name in self.table.columns if self._is_usable(name)]
+        is_header = F.arrays_overlap("names", F.lit(declared)) if declared else F.lit(True)
+        return F.when(is_header, F.col("names")).otherwise(F.array())
+
+    def _find_names(self, files: DataFrame) -> list[Row]:
+        """All header names from left to right, each with the size of its largest file."""
+        listed = F.posexplode_outer(self._real_names()).alias("place", "name")
         names = summarize(
-            files.select(F.posexplode("names").alias("place", "name"), "unsplit_bytes"),
+            files.select(listed, "unsplit_bytes"),
             ["name"],
-            files=F.count("*"),
             place=F.min("place"),
             unsplit_bytes=F.max("unsplit_bytes"),
         )
-        is_expected = F.col("name").isin({*stored, *self.table.columns})
-        ranked = names.orderBy(is_expected.desc(), F.desc("files"), "place", "name")
-        return ranked.take(self.max_columns + len(self._unusable_names))
+        return sorted(names.collect(), key=lambda row: (row.place or 0, row.name or ""))
+
+    def _bind(self, files: DataFrame, columns: list[str]) -> DataFrame:
+        """The files with the `places` of the columns among their names, from 0, or -1 if absent.
 
-    def _columns(self, stored: list[str], found: list[str | None]) -> list[str]:
-        """The stored and declared columns, then as many others as there is room for."""
-        names = [name for name in dict.fromkeys(stored + found) if name not in self._unusable_names]
-        expected = [name for name in names if name in stored or name in self.table.columns]
-        others = [name for name in names if name not in expected]
-        return expected + others[: max(self.max_columns - len(expected), 0)]
+        Only files with a name that gets no column keep their `header`, for the rescue.
+        """
+        wanted, real = F.from_json(F.lit(json.dumps(columns)), "array<string>"), self._real_names()
+        places = F.transform(wanted, lambda name: F.array_position(real, name).cast("int") - 1)
+        others = F.array_except(F.array_compact("names"), F.array_intersect(real, wanted))
+        header = F.when(F.size(others) > 0, F.col("header"))
+        return files.withColumns({"places": places, "header": header}).drop("names")
 
 
 @dataclass(frozen=True)
 class JsonFeed:
     """Files of one JSON object each, landed as one row with nesting intact and inferred types.
 
-    Fields that the table declares keep their declared type, so that one bad page cannot turn a
-    column that later steps read into text. A file that is unreadable, or has values that do not
-    fit, still gives its row, with its whole text rescued.
+    Fields that the table declares keep their declared type, so one bad page changes nothing for
+    the others. A file that is unreadable, or has values that do not fit, still gives its row, with
+    its whole text rescued.
     """
 
     folder: str
     table: Table
 
     def stream(self, spark: SparkSession, inbox: Inbox) -> DataFrame:
-        return inbox.text_stream(spark, self.folder)
+        return inbox.text_stream(spark, self.folder, self.table.name)
 
-    def parse(self, increment: DataFrame, inbox: Inbox, raw: RawTable) -> Parsed:
-        """One row per file with content that `raw` has not seen."""
+    def files(self, increment: DataFrame, inbox: Inbox) -> DataFrame:
+        """One row per file with content, parsed once for both its types and its values."""
         text = F.col("text")
-        files = raw.unseen(increment.where(~is_blank(text)))
-        files = files.withColumn("text", without_byte_order_mark(text))
-        files = files.withColumn("json", F.when(is_json_object(text), text))
+        files = increment.where(~is_blank(text)).withColumn("text", without_byte_order_mark(text))
+        return files.withColumn("object", parse_object(text))
 
-        seen = infer_json_schema(files, "json")
+    def parse(
+        self, files: DataFrame, increment: DataFrame, inbox: Inbox, known: StructType
+    ) -> Parsed:
+        """One row per file, with every `known` field."""
         declared = StructType.fromDDL(ddl(self.table.columns))
-        fields = [f for f in widen(raw.schema(), seen, declared) if f.name.lower() not in _RESERVED]
-        page = StructType([*fields, StructField(RESCUED, StringType())])
-        options = {**STRICT_JSON, "columnNameOfCorruptRecord": RESCUED}
-        files = files.withColumn("page", F.from_json("json", storable(page), options))
-
-        incomplete = F.col("page").isNull() | F.col("page")[RESCUED].isNotNull()
-        for key in _keys_left_out(seen, StructType(fields)):
-            incomplete |= text.contains(json.dumps(key, ensure_ascii=False))
+        seen, all_fit = infer_json_schema(files.select("object"), declared)
+        page = widen(*(_without_reserved(schema) for schema in (known, seen, declared)))
+        values = F.try_variant_get("object", "$", type_text(as_delivered(page)))
+        files = with_costly_columns(files, page=values.cast(storable(page)))
+
+        text, rescued = F.col("text"), StructField(RESCUED, StringType())
+        incomplete = F.isnull("object")
+        for key in set(seen.names) - set(_without_reserved(seen).names):
+            incomplete |= text.contains(json.dumps(key))
+        if not all_fit:
+            options = {**STRICT_JSON, "columnNameOfCorruptRecord": RESCUED}
+            strictly = F.from_json(text, StructType([*declared, rescued]), options)
+            incomplete |= strictly[RESCUED].isNotNull()
         rows = files.select(
-            *(f"page.{quote_name(f.name)}" for f in fields),
+            *(f"page.{quote_name(name)}" for name in page.names),
             F.when(incomplete, text).alias(RESCUED),
             *PROVENANCE,
         )
-        return Parsed(rows, StructType([*page, *(rows.schema[name] for name in PROVENANCE)]))
+        return Parsed(rows, StructType([*page, rescued, *(declared[name] for name in PROVENANCE)]))
 
 
 Feed = CsvFeed | JsonFeed
 
 
-def _bind(files: DataFrame, columns: list[str]) -> DataFrame:
-    """The files with the `places` of the columns among their `names`, from 0, or -1 if absent.
-
-    Only files with a name that is not among the columns keep their `header`, for the rescue.
-    """
-    wanted = F.lit(columns).cast("array<string>")
-    places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
-    has_others = F.size(F.array_except(F.array_compact("names"), wanted)) > 0
-    return files.withColumns({"places": places, "header": F.when(has_others, F.col("header"))})
-
-
-def _keys_left_out(seen: StructType, kept: StructType) -> set[str]:
-    return {path[-1] for path in dict(field_paths(seen)).keys() - dict(field_paths(kept)).keys()}
+def _without_reserved(schema: StructType) -> StructType:
+    return StructType([field for field in schema if field.name.lower() not in RESERVED])

@@ -11,12 +11,12 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from sluiceway.functions.csv_text import body_lines, header_line, is_blank, without_line_end
+from sluiceway.operators.joins import broadcast_if_small
 from sluiceway.operators.shaping import with_costly_columns
-from sluiceway.session import materialize
-from sluiceway.settings import LANDING_BYTES
+from sluiceway.operators.totals import summarize
+from sluiceway.settings import LANDING_BYTES, LANDING_FILES
 from sluiceway.sources.streams import file_stream
 from sluiceway.storage.files import Folder
 
@@ -29,12 +29,15 @@ _SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
 class Inbox(Protocol):
     """What landing needs to know about a place where files wait."""
 
-    def text_stream(self, spark: SparkSession, folder: str) -> DataFrame:
-        """A stream of one row per file, with its whole `text`."""
+    def text_stream(self, spark: SparkSession, folder: str, raw_table: str) -> DataFrame:
+        """A stream of one row per file that waits for a raw table, with its whole `text`."""
 
-    def csv_stream(self, spark: SparkSession, folder: str) -> DataFrame:
+    def csv_stream(self, spark: SparkSession, folder: str, raw_table: str) -> DataFrame:
         """A stream whose increments `csv_files` and `csv_records` take apart."""
 
+    def csv_paths(self, increment: DataFrame) -> DataFrame:
+        """The `_source_file` of each file, with or without a header."""
+
     def csv_files(self, increment: DataFrame) -> DataFrame:
         """One row per file that has a `header`, with the `unsplit_bytes` that one task reads."""
 
@@ -44,28 +47,28 @@ class Inbox(Protocol):
 
 @dataclass(frozen=True)
 class TableInbox:
-    """Parquet tables of `file_path`, `arrived_at` and `file_text`, given per landing folder.
+    """Parquet tables of `file_path`, `arrived_at` and `file_text`, given by raw table name.
 
-    This suits many small files, which cost more to list and open than to read. Folders may share
-    a table. One that is in `catch_all` takes every file that no other folder of its table claims.
+    This suits many small files, which cost more to list and open than to read. Raw tables may
+    share one, each taking the files of its folder. Those in `catch_all` take all files of theirs.
     """
 
     tables: Mapping[str, str]
     catch_all: Collection[str] = ()
 
-    def text_stream(self, spark: SparkSession, folder: str) -> DataFrame:
-        table, path = self.tables[folder], F.col("file_path")
-        files = _waiting_files(spark).schema(DELIVERY_COLUMNS).parquet(table)
-        if folder in self.catch_all:
-            for other in self.tables:
-                if other != folder and self.tables[other] == table:
-                    files = files.where(~path.startswith(f"{other}/"))
-        else:
-            files = files.where(path.startswith(f"{folder}/"))
+    def text_stream(self, spark: SparkSession, folder: str, raw_table: str) -> DataFrame:
+        reader = file_stream(spark, bytes_per_increment=LANDING_BYTES.of(spark))
+        files = reader.schema(DELIVERY_COLUMNS).parquet(self.tables[raw_table])
+        if raw_table not in self.catch_all:
+            path = F.col("file_path")
+            files = files.where(path.startswith(f"{folder}/") | (path == folder))
         return files.toDF("_source_file", "_ingest_ts", "text")
 
     csv_stream = text_stream
 
+    def csv_paths(self, increment: DataFrame) -> DataFrame:
+        return increment.select("_source_file")
+
     def csv_files(self, increment: DataFrame) -> DataFrame:
         files = with_costly_columns(
             increment, header=header_line(F.col("text")), unsplit_bytes=F.octet_length("text")
@@ -82,33 +85,44 @@ class TableInbox:
 class FolderInbox:
     """Landing folders under one root. A file's modification time counts as its arrival.
 
-    CSV files are read line by line, so many tasks share a large one. Spark passes over names that
-    start with `_` or `.`; senders can upload under such a name and rename when done.
+    CSV files are read line by line, so many tasks share a large one. An increment has a bounded
+    number of files, so that their headers can be sent to the lines, which are never shuffled.
+
+    Spark passes over files of no bytes and names that start with `_` or `.`; senders can upload
+    under such a name and rename when done.
     """
 
     root: str
 
-    def text_stream(self, spark: SparkSession, folder: str) -> DataFrame:
-        files = _waiting_files(spark).text(self._path(spark, folder), wholetext=True)
+    def text_stream(self, spark: SparkSession, folder: str, raw_table: str) -> DataFrame:
+        files = self._read(spark, folder, wholetext=True)
         return self._with_provenance(files.selectExpr("value AS text", *_FILE_METADATA)).drop("uri")
 
-    def csv_stream(self, spark: SparkSession, folder: str) -> DataFrame:
-        lines = _waiting_files(spark).text(self._path(spark, folder), lineSep="\n")
+    def csv_stream(self, spark: SparkSession, folder: str, raw_table: str) -> DataFrame:
+        lines = self._read(spark, folder, lineSep="\n")
         return lines.selectExpr("value", "_metadata.file_block_start", *_FILE_METADATA)
 
+    def csv_paths(self, increment: DataFrame) -> DataFrame:
+        return self._with_provenance(increment.select("uri").distinct()).drop("uri")
+
     def csv_files(self, increment: DataFrame) -> DataFrame:
-        first = F.min(F.struct("position", "line")).alias("first")
-        files = _numbered_lines(increment).groupBy("uri", "_ingest_ts").agg(first)
+        # All lines of a file have one time. Taking it by `mode` makes each task keep its first
+        # lines in a hash table; with `min` of text alone, Spark would sort all lines instead.
+        first, arrival = F.min(F.struct("position", "line")), F.mode("_ingest_ts")
+        files = summarize(_numbered_lines(increment), ["uri"], first=first, _ingest_ts=arrival)
         files = files.selectExpr("*", "first.position AS header_position", "first.line AS header")
-        files = materialize(self._with_provenance(files.drop("first")), "headers")
-        return files.withColumn("unsplit_bytes", F.lit(0))
+        return self._with_provenance(files.drop("first")).withColumn("unsplit_bytes", F.lit(0))
 
     def csv_records(self, increment: DataFrame, files: DataFrame) -> DataFrame:
         lines = _numbered_lines(increment).drop("_ingest_ts")
-        return lines.join(files, "uri").where("position > header_position")
+        return lines.join(broadcast_if_small(files), "uri").where("position > header_position")
 
-    def _path(self, spark: SparkSession, folder: str) -> str:
-        return (Folder(spark, self.root) / folder).create().path
+    def _read(self, spark: SparkSession, name: str, **options) -> DataFrame:
+        """Spark limits an increment by files or by bytes, so the byte limit is put in files."""
+        folder = (Folder(spark, self.root) / name).create()
+        by_size = LANDING_BYTES.of(spark) // max(folder.mean_file_bytes(), 1)
+        files = max(min(LANDING_FILES.of(spark), by_size), 1)
+        return file_stream(spark, files_per_increment=files).text(folder.path, **options)
 
     def _with_provenance(self, files: DataFrame) -> DataFrame:
         root = Folder(files.sparkSession, self.root).absolute_path().rstrip("/")
@@ -117,10 +131,6 @@ class FolderInbox:
         return files.withColumn("_source_file", F.substr(path, F.lit(len(f"{root}/") + 1)))
 
 
-def _waiting_files(spark: SparkSession) -> DataStreamReader:
-    return file_stream(spark, LANDING_BYTES.of(spark))
-
-
 def _numbered_lines(increment: DataFrame) -> DataFrame:
     """Lines that are not blank, each with a `position` that grows from the start of its file."""
     position = F.struct("file_block_start", F.monotonically_increasing_id().alias("serial"))

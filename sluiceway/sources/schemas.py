@@ -1,7 +1,9 @@
-"""Schemas inferred from JSON text, and how they grow from one landing run to the next."""
+"""Schemas inferred from JSON, and how they grow from one landing run to the next."""
 
+import itertools
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,49 +11,88 @@ from pyspark.sql.types import (
     ArrayType,
     DataType,
     DoubleType,
+    LongType,
     NullType,
     NumericType,
     StringType,
     StructField,
     StructType,
+    VariantType,
 )
 
-from sluiceway.session import overriding
+from sluiceway.operators.shaping import SOURCE_KEY, source_key
 
-# Keys that differ in case are different keys, and a repeated key is valid JSON.
-_INFERENCE_SETTINGS = {
-    "spark.sql.caseSensitive": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
-}
-# Variant type names that a table spells differently. Mixed kinds (VARIANT) are kept as text.
-_TABLE_TYPES = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": "STRING"}
-_FIELD_NAME_OR_TYPE = re.compile(r"(?:`(?:[^`]|``)*`|\w+):|(OBJECT|DECIMAL|VARIANT)(?:\([\d,]+\))?")
+# Variant type names that a table spells differently.
+_TABLE_TYPES = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE"}
+_FIELD_NAME_OR_TYPE = re.compile(r"(?:`(?:[^`]|``)*`|\w+):|(OBJECT|DECIMAL)(?:\([\d,]+\))?")
 
+_AS_OBJECT = "try_cast(value AS map<string, variant>)"
+_AS_ARRAY = "try_cast(value AS array<variant>)"
 
-def infer_json_schema(objects: DataFrame, column: str) -> StructType:
-    """One schema for all the JSON objects in a text column, from every value of every object.
 
-    A field that is only ever null has the type void, so that a later run can still settle it.
+class Inferred(NamedTuple):
+    """A schema for some JSON objects, and whether all their values fit the declared types."""
+
+    schema: StructType
+    all_fit: bool
+
+
+def infer_json_schema(
+    objects: DataFrame, declared: StructType | None = None, into_mixed_arrays: bool = False
+) -> Inferred:
+    """One schema for a column of parsed objects, from every value of every object.
+
+    A field that is only ever null has the type void, so that a later run can still settle it, and
+    one with values of several kinds is text. But a container that is `declared` is inferred from
+    just the values of its kind, so one ill-typed page hides no field of the others. With
+    `into_mixed_arrays` the same goes for the objects in any array.
     """
-    with overriding(objects.sparkSession, _INFERENCE_SETTINGS):
-        (merged,) = objects.agg(F.schema_of_variant_agg(F.try_parse_json(column))).first()
-    schema = DataType.fromDDL(
-        _FIELD_NAME_OR_TYPE.sub(lambda found: _TABLE_TYPES.get(found[1], found[0]), merged)
-    )
-    return schema if isinstance(schema, StructType) else StructType()
+    values = objects.toDF("value")
+    merged = _merged_type(values)
+
+    def settle(
+        kind: DataType, values: DataFrame, wanted: DataType | None, listed: bool
+    ) -> DataType:
+        if not _is_mixed(kind):
+            return kind
+        if isinstance(kind, StructType):
+            fields = StructType()
+            for key, inner in _fields(kind).items():
+                below = values.select(F.expr(_AS_OBJECT)[key].alias("value"))
+                fields.add(key, settle(inner, below, _fields(wanted).get(key), listed=False))
+            return fields
+        if isinstance(kind, ArrayType):
+            below = values.selectExpr(f"explode({_AS_ARRAY}) AS value")
+            return ArrayType(settle(kind.elementType, below, _element(wanted), into_mixed_arrays))
+
+        if isinstance(wanted, StructType | ArrayType):
+            container = _AS_OBJECT if isinstance(wanted, StructType) else _AS_ARRAY
+            values = values.where(f"{container} IS NOT NULL")
+        elif listed:
+            objects_only = f"if({_AS_OBJECT} IS NULL, {_AS_ARRAY}, array(value))"
+            values = values.selectExpr(f"explode({objects_only}) AS value")
+        else:
+            return StringType()
+        return settle(_merged_type(values), values, wanted, listed)
+
+    schema = settle(merged, values, declared, listed=False)
+    return Inferred(StructType(list(_members(schema))), _fits(merged, declared))
 
 
 def widen(known: DataType, seen: DataType, declared: DataType | None = None) -> DataType:
     """The narrowest type for the values of both `known` and `seen`. No known field is dropped.
 
     Integers give way to doubles, and kinds that do not mix to text. Fields in `declared`, which
-    later steps rely on, keep the declared type whatever a file holds. Of fields whose names
-    differ only in case a table can hold one: the declared one, or else the first.
+    later steps rely on, are always there and keep their type whatever a file holds.
+
+    A table cannot tell apart names that differ only in case. So the later of two such keys is
+    stored under a numbered name, as in `terms_2`, and its field remembers the key.
     """
     if isinstance(declared, StructType) or (declared is None and _both(StructType, known, seen)):
-        return _widen_fields(*map(_fields, (known, seen, declared)))
+        return _widen_fields(known, seen, declared)
     if isinstance(declared, ArrayType) or (declared is None and _both(ArrayType, known, seen)):
-        return ArrayType(widen(_element(known), _element(seen), declared and declared.elementType))
+        elements = (_element(kind, NullType()) for kind in (known, seen))
+        return ArrayType(widen(*elements, _element(declared)))
     if declared is not None:
         return declared
     if isinstance(known, NullType) or known == seen:
@@ -63,48 +104,96 @@ def widen(known: DataType, seen: DataType, declared: DataType | None = None) ->
 
 def storable(kind: DataType) -> DataType:
     """The type with text in place of what Parquet cannot hold: void, and structs without fields."""
-    match kind:
-        case StructType(fields=[]) | NullType():
-            return StringType()
-        case StructType():
-            return StructType([StructField(field.name, storable(field.dataType)) for field in kind])
-        case ArrayType():
-            return ArrayType(storable(kind.elementType))
-        case _:
-            return kind
+    return _rebuilt(kind, lambda field, inner: StructField(field.name, inner, True, field.metadata))
+
+
+def as_delivered(kind: DataType) -> DataType:
+    """The `storable` type with each field under the key that it has in the files."""
+    return _rebuilt(kind, lambda field, inner: StructField(source_key(field), inner))
 
 
 def field_paths(kind: DataType) -> Iterator[tuple[tuple[str, ...], DataType]]:
     """Every field at every depth, as its keys from the top and its type. Arrays add no step."""
     while isinstance(kind, ArrayType):
         kind = kind.elementType
-    for name, inner in _fields(kind).items():
-        yield (name,), inner
+    for key, inner in _fields(kind).items():
+        yield (key,), inner
         for path, nested in field_paths(inner):
-            yield (name, *path), nested
-
-
-def _widen_fields(*versions: dict[str, DataType]) -> StructType:
-    known, seen, declared = versions
-    spellings: dict[str, str] = {}
-    for name in (*declared, *known, *seen):
-        spellings.setdefault(name.lower(), name)
-    fields, void = StructType(), NullType()
-    for name in known | seen:
-        if spellings[name.lower()] == name:
-            fields.add(name, widen(known.get(name, void), seen.get(name, void), declared.get(name)))
+            yield (key, *path), nested
+
+
+def type_name(kind: DataType) -> str:
+    """The name of a type, without spelling out what a struct or an array holds."""
+    return kind.typeName() if isinstance(kind, StructType | ArrayType) else kind.simpleString()
+
+
+def _merged_type(values: DataFrame) -> DataType:
+    """The type of all values together, with variant wherever their kinds differ."""
+    (merged,) = values.agg(F.schema_of_variant_agg("value")).first()
+    return DataType.fromDDL(
+        _FIELD_NAME_OR_TYPE.sub(lambda found: _TABLE_TYPES.get(found[1], found[0]), merged)
+    )
+
+
+def _is_mixed(kind: DataType) -> bool:
+    if isinstance(kind, ArrayType):
+        return _is_mixed(kind.elementType)
+    return isinstance(kind, VariantType) or any(map(_is_mixed, _fields(kind).values()))
+
+
+def _fits(seen: DataType, declared: DataType | None) -> bool:
+    match seen, declared:
+        case (NullType(), _) | (_, None | StringType()) | (LongType(), DoubleType()):
+            return True
+        case StructType(), StructType():
+            return all(_fits(f.dataType, _fields(declared).get(f.name)) for f in seen)
+        case ArrayType(), ArrayType():
+            return _fits(seen.elementType, declared.elementType)
+        case _:
+            return seen == declared
+
+
+def _widen_fields(known: DataType, seen: DataType, declared: StructType | None) -> StructType:
+    old, new, fixed = map(_fields, (known, seen, declared))
+    earlier_names = {source_key(field): field.name for field in (*_members(seen), *_members(known))}
+    fields, taken = StructType(), {key.lower() for key in fixed}
+    for key in old | fixed | new:
+        name = key
+        if key not in fixed:
+            numbered = (f"{key}_{number}" for number in itertools.count(2))
+            choices = itertools.chain([earlier_names[key]], numbered)
+            name = next(choice for choice in choices if choice.lower() not in taken)
+            taken.add(name.lower())
+        kind = widen(old.get(key, NullType()), new.get(key, NullType()), fixed.get(key))
+        fields.add(name, kind, metadata={} if name == key else {SOURCE_KEY: key})
     return fields
 
 
+def _rebuilt(kind: DataType, field_of: Callable[[StructField, DataType], StructField]) -> DataType:
+    match kind:
+        case StructType(fields=[]) | NullType():
+            return StringType()
+        case StructType():
+            return StructType([field_of(f, _rebuilt(f.dataType, field_of)) for f in kind])
+        case ArrayType():
+            return ArrayType(_rebuilt(kind.elementType, field_of))
+        case _:
+            return kind
+
+
 def _both(family: type, *kinds: DataType) -> bool:
     """Whether the types are of one family, not counting void."""
     settled = [kind for kind in kinds if not isinstance(kind, NullType)]
     return bool(settled) and all(isinstance(kind, family) for kind in settled)
 
 
+def _members(kind: DataType | None) -> list[StructField]:
+    return kind.fields if isinstance(kind, StructType) else []
+
+
 def _fields(kind: DataType | None) -> dict[str, DataType]:
-    return {field.name: field.dataType for field in kind} if isinstance(kind, StructType) else {}
+    return {source_key(field): field.dataType for field in _members(kind)}
 
 
-def _element(kind: DataType) -> DataType:
-    return kind.elementType if isinstance(kind, ArrayType) else NullType()
+def _element(kind: DataType | None, default: DataType | None = None) -> DataType | None:
+    return kind.elementType if isinstance(kind, ArrayType) else default

@@ -9,14 +9,16 @@ from sluiceway.settings import FILES_PER_INCREMENT
 _ANY_AGE = "36500d"
 
 
-def file_stream(spark: SparkSession, bytes_per_increment: int | None = None) -> DataStreamReader:
+def file_stream(
+    spark: SparkSession, files_per_increment: int = 0, bytes_per_increment: int = 0
+) -> DataStreamReader:
     """A reader that finds every file under a folder once, however late it comes.
 
     Without a limit all waiting files form one increment, which is cheapest for an upsert. A limit
     bounds the work that a stop can undo; a run still takes in every file.
     """
     reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge=_ANY_AGE)
-    if files := FILES_PER_INCREMENT.of(spark):
+    if files := FILES_PER_INCREMENT.of(spark) or files_per_increment:
         return reader.option("maxFilesPerTrigger", files)
     if bytes_per_increment:
         return reader.option("maxBytesPerTrigger", bytes_per_increment)

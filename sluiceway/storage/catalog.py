@@ -1,49 +1,125 @@
-"""Catalog entries for a warehouse's tables, so that SQL users can find and read them."""
+"""Catalog names for a warehouse's tables, so that SQL users can find and read them.
 
-from sluiceway.functions.quoting import quote_text
+A table is `<name>_<environment>_<layer>.<table>`. One whose files are not simply its rows, that is
+a raw or an upserted table, is a view over entries in the environment's `files` database. Entries
+are external: they only point at folders, and own no data.
+"""
+
+import uuid
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql.types import StructType
+
+from sluiceway.functions.quoting import quote_name, quote_text, type_text
+from sluiceway.operators.keyed import latest_per_key_sql
+from sluiceway.operators.shaping import conforming
 from sluiceway.storage.files import Folder
 from sluiceway.storage.raw_tables import RawTable
-from sluiceway.storage.warehouse import BRONZE, Table, Warehouse, ddl
+from sluiceway.storage.warehouse import BRONZE, INCREMENT, Table, Warehouse, ddl
+
+FILES = "files"
+
+_ALL_FILES = "OPTIONS (recursiveFileLookup true)"
+
+
+def publish(warehouse: Warehouse, tables: Iterable[Table]) -> None:
+    """Finish a job: store each table's description with it, and enter it in the catalog."""
+
+    def finish(table: Table) -> None:
+        warehouse.describe(table)
+        register(warehouse, table)
+
+    with ThreadPoolExecutor() as threads:
+        list(threads.map(finish, tables))
 
 
 def create_database(warehouse: Warehouse, purpose: str) -> str:
     """Create the environment's database for a layer or an audience if missing; return its name."""
     database = warehouse.database(purpose)
-    location = quote_text((warehouse.home / "catalog" / purpose).uri())
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
+    if not warehouse.spark.catalog.databaseExists(database):
+        location = quote_text((warehouse.state / "catalog" / purpose).uri())
+        warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
     return database
 
 
 def register(warehouse: Warehouse, table: Table) -> str | None:
-    """Enter a table with its description and quality tag, and return what to select it from.
+    """Enter a table with its description and quality tag, without reading a row of it.
 
-    Returns None for a table that does not exist yet. The history of a raw table gets an entry of
-    its own, `<table>_history`.
+    Returns its full name, or None for a table that does not exist yet.
     """
-    folders = {table.name: warehouse.folder(table)}
-    if table.layer == BRONZE and (history := RawTable(warehouse, table).history):
-        folders[table.name].create()
-        folders[f"{table.name}_history"] = history
-    if not folders[table.name].exists():
+    spark, folder = warehouse.spark, warehouse.folder(table)
+    raw = RawTable(warehouse, table) if table.layer == BRONZE else None
+    if not (folder.exists() or (raw and raw.history)):
         return None
-    database = create_database(warehouse, table.layer)
-    for name, folder in folders.items():
-        _enter(f"{database}.{name}", table, folder)
-    return "(" + " UNION ALL ".join(f"TABLE {database}.{name}" for name in folders) + ")"
+    name = f"{create_database(warehouse, table.layer)}.{table.name}"
+    if not (raw or table.order):
+        _enter_table(name, table, folder)
+        return name
+
+    query = _all_landed(warehouse, table, raw) if raw else _current_versions(warehouse, table)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} {_labels(table)} AS {query}")
+    return name
+
 
+def _labels(table: Table) -> str:
+    quality = f"'quality' = {quote_text(table.layer)}"
+    return f"COMMENT {quote_text(table.description)} TBLPROPERTIES ({quality})"
 
-def _enter(name: str, table: Table, folder: Folder) -> None:
-    """The entry is external: it only points at the folder, and does not own the data."""
+
+def _enter_table(name: str, table: Table, folder: Folder) -> None:
     spark, location = folder.spark, quote_text(folder.uri())
-    tags = f"'comment' = {quote_text(table.description)}, 'quality' = {quote_text(table.layer)}"
     if not spark.catalog.tableExists(name):
         spark.sql(
             f"CREATE TABLE {name} ({ddl(table.columns)}) USING parquet "
-            f"OPTIONS (recursiveFileLookup 'true') LOCATION {location} TBLPROPERTIES ({tags})"
+            f"{_ALL_FILES} LOCATION {location} {_labels(table)}"
         )
         return
+    tags = f"'comment' = {quote_text(table.description)}, 'quality' = {quote_text(table.layer)}"
     spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({tags})")
     entered = spark.table(name).columns
     if added := {column: kind for column, kind in table.columns.items() if column not in entered}:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(added)})")
+
+
+def _all_landed(warehouse: Warehouse, table: Table, raw: RawTable) -> str:
+    """The rows of every part, with every column and nested field that has been landed."""
+    parts = raw.parts()
+    schema, selects = raw.common_schema(parts), []
+    for part in parts:
+        columns = {field.name: type_text(field.dataType) for field in part.schema}
+        entry = _enter_files(warehouse, table, part.folder, ddl(columns), part.increments)
+        selects.append(f"SELECT {', '.join(conforming(part.schema, schema))} FROM {entry}")
+    nothing = f"SELECT {', '.join(conforming(StructType(), schema))} WHERE false"
+    return " UNION ALL ".join(selects) or nothing
+
+
+def _current_versions(warehouse: Warehouse, table: Table) -> str:
+    entry = _enter_files(warehouse, table, warehouse.folder(table), ddl(table.stored_columns))
+    latest = latest_per_key_sql(entry, table.stored_columns, table.key, table.order)
+    shown = ", ".join(map(quote_name, table.columns))
+    return f"SELECT {shown} FROM ({latest}) WHERE {table.is_present}"
+
+
+def _enter_files(
+    warehouse: Warehouse, table: Table, folder: Folder, columns: str, increments: Sequence[int] = ()
+) -> str:
+    """An entry for all files of a folder, or for those of some increments.
+
+    Its name is derived from its definition, so an existing entry never needs altering.
+    """
+    spark = warehouse.spark
+    layout = f"PARTITIONED BY ({INCREMENT} int)" if increments else _ALL_FILES
+    definition = f"({columns}) USING parquet {layout} LOCATION {quote_text(folder.uri())}"
+    version = uuid.uuid5(uuid.NAMESPACE_OID, definition).hex[:12]
+    name = f"{create_database(warehouse, FILES)}.{table.name}_{version}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
+    if increments:
+        listed = " ".join(f"PARTITION ({INCREMENT} = {number})" for number in increments)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {listed}")
+    else:
+        spark.catalog.refreshTable(name)
+    return name

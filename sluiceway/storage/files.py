@@ -27,12 +27,14 @@ class Folder:
 
     def names(self) -> list[str]:
         """What lies directly in the folder; nothing if it does not exist."""
-        if not self.exists():
-            return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._location)]
+        return [entry.getPath().getName() for entry in self._entries()]
 
-    def size_in_bytes(self) -> int:
-        return self._system.getContentSummary(self._location).getLength()
+    def folder_names(self) -> list[str]:
+        return [entry.getPath().getName() for entry in self._entries() if entry.isDirectory()]
+
+    def mean_file_bytes(self) -> int:
+        summary = self._system.getContentSummary(self._location)
+        return summary.getLength() // max(summary.getFileCount(), 1)
 
     def uri(self) -> str:
         """The path with its scheme, which means the same from any working directory."""
@@ -72,6 +74,9 @@ class Folder:
         if note.exists() or not self._system.rename((self / draft)._location, note._location):
             raise RuntimeError(f"Could not commit {note.path}; is another run at work?")
 
+    def _entries(self):
+        return self._system.listStatus(self._location) if self.exists() else []
+
     @cached_property
     def _location(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

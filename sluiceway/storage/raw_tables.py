@@ -2,24 +2,41 @@
 
 import logging
 import uuid
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from sluiceway.functions.quoting import quote_name
 from sluiceway.operators.joins import union_all
 from sluiceway.operators.shaping import conform
+from sluiceway.operators.totals import summarize
+from sluiceway.session import materialize
 from sluiceway.sources.schemas import storable, widen
 from sluiceway.sources.streams import file_stream
 from sluiceway.storage.files import Folder, Journal
-from sluiceway.storage.warehouse import PROVENANCE, Table, Warehouse, ddl, overwrite
+from sluiceway.storage.warehouse import INCREMENT, PROVENANCE, Table, Warehouse, ddl, overwrite
 
 log = logging.getLogger(__name__)
 
-INCREMENT = "_increment"
 RUN_ID = "_run_id"
 
 _LEDGER = "_source_file string, row_count bigint"
+_NOTHING_YET = {"increments": 0, "schemas": [], "revision": 0, "outdated": [], "copied": None}
+
+
+class Part(NamedTuple):
+    """Rows that were written with one schema: those of some increments, or of a whole folder."""
+
+    folder: Folder
+    schema: StructType
+    increments: Sequence[int] = ()
+
+    def read(self) -> DataFrame:
+        paths = [(self.folder / f"{INCREMENT}={number}").path for number in self.increments]
+        return self.folder.spark.read.schema(self.schema).parquet(*paths or [self.folder.path])
 
 
 class RawTable:
@@ -29,7 +46,7 @@ class RawTable:
     cut off before that point leaves a folder which the next append replaces.
 
     The journal also records the increments at which the schema changed. Earlier increments are
-    never rewritten; they are brought to the latest schema as they are read.
+    not rewritten for that; they are brought to the latest schema as they are read.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table):
@@ -42,27 +59,48 @@ class RawTable:
 
     @property
     def history(self) -> Folder | None:
-        """Where the rows lie that were landed before the warehouse existed, if there are any."""
-        if self._warehouse.history is None:
-            return None
-        folder = Folder(self._spark, self._warehouse.history) / f"{self._table.name}.parquet"
-        return folder if folder.exists() else None
+        """Where the rows lie that were landed before the warehouse existed, if they are read."""
+        given = self._given_history()
+        return given if given and given.uri() != self._progress()["copied"] else None
+
+    @property
+    def revision(self) -> int:
+        """How often landed rows have been changed. A stream cannot resume across a change."""
+        return self._progress()["revision"]
 
     def schema(self) -> StructType:
         """The fields that landing runs have met so far."""
         versions = self._progress()["schemas"]
         return StructType.fromJson(versions[-1]["schema"]) if versions else StructType()
 
-    def read(self, history: bool = True) -> DataFrame:
-        """All rows, with the declared columns and every other that has been landed."""
-        parts = self._appended()
+    def parts(self, history: bool = True) -> list[Part]:
+        """The committed increments for each schema that they were written with, and the history."""
+        progress = self._progress()
+        parts, end = [], progress["increments"]
+        for version in reversed(progress["schemas"]):
+            schema = storable(StructType.fromJson(version["schema"]))
+            written = range(version["since"], end)
+            if numbers := [number for number in written if number not in progress["outdated"]]:
+                parts.append(Part(self._folder, schema, numbers))
+            end = version["since"]
+        if folder := history and self.history:
+            parts.append(Part(folder, self._spark.read.parquet(folder.path).schema))
+        return parts
+
+    def common_schema(self, parts: Sequence[Part]) -> StructType:
+        """The declared columns and every other that has been landed."""
         declared = StructType.fromDDL(ddl({**self._table.columns, RUN_ID: "string"}))
         schema = widen(declared, self.schema(), declared)
-        if history and self.history:
-            parts.append(self._spark.read.parquet(self.history.path))
-            schema = widen(schema, parts[-1].schema, declared)
-        nothing = [self._spark.range(0)]
-        return union_all(conform(part, storable(schema)) for part in parts or nothing)
+        for history in (part for part in parts if not part.increments):
+            schema = widen(schema, history.schema, declared)
+        return storable(schema)
+
+    def read(self, history: bool = True) -> DataFrame:
+        """All rows, in the common schema."""
+        parts = self.parts(history)
+        frames = [part.read() for part in parts] or [self._spark.range(0)]
+        schema = self.common_schema(parts)
+        return union_all(conform(frame, schema) for frame in frames)
 
     def stream(self) -> DataFrame:
         """The table's declared columns as a stream."""
@@ -71,39 +109,117 @@ class RawTable:
 
     def paths(self) -> list[str]:
         """The folders that hold the table's rows, provided that they hold nothing else."""
-        if self._increment(self._progress()["increments"]).exists():
-            raise RuntimeError(f"A landing of {self._table.name} is unfinished; await or rerun it.")
+        progress = self._progress()
+        if progress["outdated"] or self._increment(progress["increments"]).exists():
+            raise RuntimeError(f"A write to {self._table.name} is unfinished; await or rerun it.")
         return [folder.path for folder in (self.history, self._folder.create()) if folder]
 
     def unseen(self, files: DataFrame) -> DataFrame:
         """The files whose `_source_file` has given no rows to this table yet."""
-        parts = [str(number) for number in range(self._progress()["increments"])]
-        if history := self.history:
-            parts.append(self._list_history(history))
-        if not parts:
-            return files
-        ledger = self._spark.read.schema(_LEDGER).parquet(*(self._ledger(part) for part in parts))
-        return files.join(ledger, "_source_file", "left_anti")
+        ledger = self._read_ledger()
+        return files.join(ledger, "_source_file", "left_anti") if ledger else files
+
+    def seen(self, files: DataFrame) -> DataFrame:
+        """The files that `unseen` leaves out."""
+        ledger = self._read_ledger()
+        return files.join(ledger, "_source_file", "left_semi") if ledger else files.limit(0)
 
     def append(self, rows: DataFrame, schema: StructType, run_id: str) -> None:
         """Add the rows of new files. `schema` is theirs, and holds every field of `schema()`."""
-        number = self._progress()["increments"]
-        path = self._increment(number).path
-        overwrite(rows.withColumn(RUN_ID, F.lit(run_id)), path)
-        self._list_files(path, str(number))
-        self._commit(StructType([*schema, StructField(RUN_ID, StringType())]), new_increments=1)
+        with_run = StructType([*schema, StructField(RUN_ID, StringType())])
+        self._add(rows.withColumn(RUN_ID, F.lit(run_id)), with_run)
 
     def extend_schema(self, schema: StructType) -> None:
         """Save fields ahead of the rows that hold them; later landing runs start from these."""
-        self._commit(widen(self.schema(), schema) if self.schema() else schema, new_increments=0)
+        self._commit(widen(self.schema(), schema))
+
+    def revise(
+        self, affected: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Correct or erase landed rows, which is the one exception to only appending.
+
+        The increments in which `affected` finds rows give way to a new one, with what `change`
+        makes of all their rows. The history is treated alike, but is only no longer read: it is
+        never written to. After a stop, `settle` finishes or undoes the revision.
+        """
+        parts = self.parts()
+        schema = self.common_schema(parts)
+        singles = [
+            part._replace(increments=own)
+            for part in parts
+            for own in [[number] for number in part.increments] or [()]
+        ]
+        frames = [conform(part.read(), schema) for part in singles]
+        nothing = conform(self._spark.range(0), schema)
+        labelled = (frame.withColumn(INCREMENT, F.lit(at)) for at, frame in enumerate(frames))
+        found = affected(union_all([nothing.withColumn(INCREMENT, F.lit(0)), *labelled]))
+        touched = [at for (at,) in found.select(INCREMENT).distinct().collect()]
+
+        changes = {
+            "revision": self.revision + 1,
+            "outdated": [number for at in touched for number in singles[at].increments],
+        }
+        if any(not singles[at].increments for at in touched):
+            changes["copied"] = self.history.uri()
+        rows = change(union_all([nothing, *(frames[at] for at in touched)]))
+        self._add(rows, rows.schema, **changes)
+        self.settle()
+
+    def replace_files(self, paths: DataFrame, rows: DataFrame, run_id: str) -> None:
+        """Make `rows` the only ones from the given `_source_file`s, if they are not already."""
+        stored = self.read().join(paths, "_source_file", "left_semi").drop(RUN_ID)
+        both = union_all([stored.withColumn(RUN_ID, F.lit(-1)), rows.withColumn(RUN_ID, F.lit(1))])
+        content = [quote_name(name) for name in both.columns if name != RUN_ID]
+        differences = summarize(both, content, **{RUN_ID: F.sum(RUN_ID)}).where(f"{RUN_ID} <> 0")
+        changed = materialize(differences.select("_source_file").distinct(), "changed-files")
+        if changed.isEmpty():
+            return
+        new = rows.join(changed, "_source_file", "left_semi").withColumn(RUN_ID, F.lit(run_id))
+        self.revise(
+            lambda old: old.join(changed, "_source_file", "left_semi"),
+            lambda old: union_all([old.join(changed, "_source_file", "left_anti"), new]),
+        )
+
+    def settle(self) -> None:
+        """Leave no rows in outdated increments, nor in one that was never committed."""
+        progress = self._progress()
+        uncommitted = self._increment(progress["increments"]).exists()
+        if not (uncommitted or progress["outdated"]):
+            return
+        nothing = conform(self._spark.range(0), ddl(PROVENANCE))
+        for number in progress["outdated"]:
+            overwrite(nothing, self._increment(number).path)
+        if uncommitted:
+            self._add(nothing, self.schema() or nothing.schema)
+        self._commit(self.schema(), outdated=[])
+
+    def _add(self, rows: DataFrame, schema: StructType, **changes) -> None:
+        number = self._progress()["increments"]
+        path = self._increment(number).path
+        overwrite(rows, path)
+        self._list_files(path, str(number))
+        self._commit(schema, increments=number + 1, **changes)
 
-    def _commit(self, schema: StructType, new_increments: int) -> None:
+    def _commit(self, schema: StructType, **changes) -> None:
         progress = self._progress()
-        count, versions = progress["increments"], progress["schemas"]
+        versions = progress["schemas"]
         if not versions or versions[-1]["schema"] != schema.jsonValue():
             log.info("%s has a new schema, of %d columns", self._table.name, len(schema))
-            versions.append({"since": count, "schema": schema.jsonValue()})
-        self._journal.append({"increments": count + new_increments, "schemas": versions})
+            versions = [*versions, {"since": progress["increments"], "schema": schema.jsonValue()}]
+        self._journal.append(progress | changes | {"schemas": versions})
+
+    def _given_history(self) -> Folder | None:
+        if self._warehouse.history is None:
+            return None
+        folder = Folder(self._spark, self._warehouse.history) / f"{self._table.name}.parquet"
+        return folder if folder.exists() else None
+
+    def _read_ledger(self) -> DataFrame | None:
+        parts = [str(number) for number in range(self._progress()["increments"])]
+        if history := self._given_history():
+            parts.append(self._list_history(history))
+        paths = [self._ledger(part) for part in parts]
+        return self._spark.read.schema(_LEDGER).parquet(*paths) if paths else None
 
     def _list_history(self, history: Folder) -> str:
         """The part of the ledger that names the history's files, written on first use."""
@@ -118,20 +234,8 @@ class RawTable:
         files = rows.groupBy("_source_file").agg(F.count("*").alias("row_count"))
         overwrite(files, self._ledger(part))
 
-    def _appended(self) -> list[DataFrame]:
-        """The committed increments, as one frame for each schema they were written with."""
-        progress = self._progress()
-        parts, end = [], progress["increments"]
-        for version in reversed(progress["schemas"]):
-            reader = self._spark.read.schema(storable(StructType.fromJson(version["schema"])))
-            paths = [self._increment(number).path for number in range(version["since"], end)]
-            if paths:
-                parts.append(reader.parquet(*paths))
-            end = version["since"]
-        return parts
-
     def _progress(self) -> dict:
-        return self._journal.latest({"increments": 0, "schemas": []})
+        return _NOTHING_YET | self._journal.latest({})
 
     def _increment(self, number: int) -> Folder:
         return self._folder / f"{INCREMENT}={number}"

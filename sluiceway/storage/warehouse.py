@@ -3,12 +3,15 @@
 import logging
 import posixpath
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sluiceway.functions.dates import valid_month
 from sluiceway.functions.quoting import quote_name
+from sluiceway.operators.keyed import latest_per_key
 from sluiceway.operators.quality import REJECTED_AT, expect
 from sluiceway.session import scratch_path
 from sluiceway.storage.files import Folder, Journal
@@ -25,6 +28,13 @@ _EXPECTATIONS = "_expectations.json"
 PROVENANCE = {"_source_file": "string", "_ingest_ts": "timestamp"}
 REJECTION = {"_dq_reason": "string", **PROVENANCE, REJECTED_AT: "timestamp"}
 
+# The folders that a stream splits a table into.
+INCREMENT, MONTH = "_increment", "_month"
+
+# Bookkeeping for a table whose rows can disappear: which increment set a row, or removed it.
+CHANGE, REMOVED = "_change", "_removed"
+CHANGES = {CHANGE: "bigint", REMOVED: "boolean"}
+
 
 def text_columns(*names: str) -> dict[str, str]:
     """Columns of type string, for a table definition."""
@@ -36,10 +46,10 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{quote_name(name)} {kind}" for name, kind in columns.items())
 
 
-def overwrite(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def overwrite(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace all of a Parquet folder, whatever overwrite mode the session prefers."""
     writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    writer.parquet(path, mode="overwrite", partitionBy=[*partition_by] or None)
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,8 +57,11 @@ class Table:
     """What a table is called, means and holds.
 
     Only declared columns are ever written, which keeps personal data out of tables that do not
-    name it. Streams also store the `bookkeeping` columns, which readers are not shown, and keep
-    rows with equal `cluster_by` values together so that a change rewrites only part of the table.
+    name it. Streams also store the `bookkeeping` columns, which readers are not shown.
+
+    No two rows share the `key`, if there is one. With an `order` the table is upserted: streams
+    append versions of a key, and the greatest in that order is its row. `month` names a key column
+    by whose month the versions are filed, so that those of other months need not be read.
     """
 
     name: str
@@ -56,12 +69,34 @@ class Table:
     description: str
     columns: Mapping[str, str]
     bookkeeping: Mapping[str, str] = field(default_factory=dict)
-    cluster_by: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
+    month: str | None = None
 
     @property
     def stored_columns(self) -> dict[str, str]:
         return {**self.columns, **self.bookkeeping}
 
+    @property
+    def data_columns(self) -> list[str]:
+        """The columns that follow from the input, unlike the time of a rejection."""
+        return [name for name in self.columns if name != REJECTED_AT]
+
+    @property
+    def is_present(self) -> str:
+        """The SQL condition that a key's greatest version is a row, and not its removal."""
+        return f"{REMOVED} IS NOT TRUE" if REMOVED in self.bookkeeping else "true"
+
+    def current(self, versions: DataFrame) -> DataFrame:
+        """The rows that stored versions amount to."""
+        if not self.order:
+            return versions
+        return latest_per_key(versions, self.key, self.order).where(self.is_present)
+
+    def month_folder(self) -> Column:
+        """A row's month. Malformed months share one, so the calendar bounds their number."""
+        return F.coalesce(valid_month(F.col(self.month)), F.lit("other"))
+
     def prepare(self, rows: DataFrame, bookkeeping: bool = False) -> DataFrame:
         """The table's columns of the rows, ready to be written.
 
@@ -130,7 +165,7 @@ class Warehouse:
 
     @property
     def state(self) -> Folder:
-        """Checkpoints, ledgers and staged rows: needed to resume, and never published."""
+        """Checkpoints and ledgers: needed to resume, and never published."""
         return self.home / "state"
 
     def folder(self, table: Table) -> Folder:
@@ -141,9 +176,19 @@ class Warehouse:
         return f"{self.name}_{self.environment}_{purpose}"
 
     def read(self, table: Table, bookkeeping: bool = False) -> DataFrame:
+        """A table's current rows. One increment has one version per key, so needs no shuffle."""
         columns = table.stored_columns if bookkeeping else table.columns
-        reader = self.spark.read.schema(ddl(columns)).option("recursiveFileLookup", "true")
-        return reader.parquet(self.folder(table).path)
+        reader = self.spark.read.option("recursiveFileLookup", "true")
+        path = self.folder(table).path
+        if table.order and len(self.increments(table)) > 1:
+            versions = reader.schema(ddl(table.stored_columns)).parquet(path)
+            return table.current(versions).select(*columns)
+        return reader.schema(ddl(columns)).parquet(path)
+
+    def increments(self, table: Table) -> list[int]:
+        """The numbers of the increments that a table has folders for."""
+        names = (name.partition("=") for name in self.folder(table).names())
+        return [int(number) for column, _, number in names if column == INCREMENT]
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Publish the rows in place of whatever the table held, and return it as stored."""
@@ -163,6 +208,14 @@ class Warehouse:
         if self.spark.catalog.tableExists(entry):
             self.spark.catalog.refreshTable(entry)
 
+    def remember(self, name: str, work_out: Callable[[], DataFrame]) -> DataFrame:
+        """Rows as the first attempt at a job worked them out, kept for any later attempt."""
+        folder = self.state / name
+        if not folder.read_note("kept"):
+            overwrite(work_out(), (folder / "rows").path)
+            folder.commit_note("kept", True)
+        return self.spark.read.parquet((folder / "rows").path)
+
     def about(self, table: Table) -> dict | None:
         """What `describe` stored with the table."""
         return self.folder(table).read_note(_ABOUT)

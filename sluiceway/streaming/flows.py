@@ -1,19 +1,35 @@
-"""Flows: streams that keep tables current, applying each increment exactly once."""
+"""Flows: streams that keep tables current, applying each increment exactly once.
+
+An increment only ever adds a folder of its own to a table, so it writes no more than it changes.
+For an upserted table that folder holds the new versions of some keys, and readers take the greatest
+version of each. What an increment writes depends only on its rows and on earlier folders, so after
+a stop it is simply run again.
+"""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.operators.joins import join_by
-from sluiceway.session import checkpoint, materialize
-from sluiceway.storage.files import Folder, Journal
-from sluiceway.storage.raw_tables import INCREMENT
-from sluiceway.storage.warehouse import Table, Warehouse, overwrite
-from sluiceway.streaming.buckets import BucketedTable, StagedRewrite
+from sluiceway.operators.joins import join_by, union_all
+from sluiceway.operators.quality import REASON, Routed, accepted, rejected
+from sluiceway.operators.shaping import conform
+from sluiceway.session import materialize
+from sluiceway.storage.catalog import publish
+from sluiceway.storage.files import Journal
+from sluiceway.storage.warehouse import (
+    CHANGE,
+    INCREMENT,
+    MONTH,
+    REMOVED,
+    Table,
+    Warehouse,
+    ddl,
+    overwrite,
+)
 from sluiceway.streaming.triggered import TriggeredStream, drain
 
 log = logging.getLogger(__name__)
@@ -24,24 +40,24 @@ Transform = Callable[[DataFrame], DataFrame]
 class Increment:
     """The new `rows` of a flow, and the ways to apply them to its tables.
 
-    The first increment replaces each table, so it reads nothing stored and can simply be run
-    again. Later ones note every finished write, and a replay picks up after the last. A write may
-    therefore depend on what a table holds before a later write changes it.
+    The first increment replaces each table, and so reads nothing that was stored before it.
     """
 
-    def __init__(self, rows: DataFrame, number: int, warehouse: Warehouse, state: Folder):
+    def __init__(self, rows: DataFrame, number: int, warehouse: Warehouse):
         self.rows = rows
-        self._number = number
         self.is_first = number == 0
+        self._number = number
         self._warehouse = warehouse
-        self._state = state
-        self._shared: dict[Callable, DataFrame] = {}
+        self._routed: dict[Callable, Routed] = {}
 
-    def shared(self, derive: Callable[["Increment"], DataFrame]) -> DataFrame:
-        """What `derive` makes of this increment, computed once for all the steps that ask."""
-        if derive not in self._shared:
-            self._shared[derive] = checkpoint(derive(self))
-        return self._shared[derive]
+    def routed(self, label: Callable[["Increment"], DataFrame]) -> Routed:
+        """The rows that `label` gives, written once and apart by outcome for all steps that ask."""
+        if label not in self._routed:
+            outcomes = label(self).withColumn("_failed", F.isnotnull(REASON).cast("int"))
+            stored = materialize(outcomes, "routed", partition_by="_failed")
+            passed, failed = (stored.where(f"_failed = {flag}").drop("_failed") for flag in (0, 1))
+            self._routed[label] = Routed(accepted(passed), rejected(failed))
+        return self._routed[label]
 
     def keys(self, *names: str) -> DataFrame:
         """The distinct values of some columns of the new rows."""
@@ -49,76 +65,47 @@ class Increment:
         return keys if self.is_first else materialize(keys, "keys")
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table that only grows."""
-        folder = self._warehouse.folder(table)
+        """Write all that this increment adds to a table; if that is upserted, one row per key."""
+        folder, by_month = self._warehouse.folder(table), [MONTH] if table.month else []
         rows = table.prepare(rows, bookkeeping=True)
-        path = (folder / f"{INCREMENT}={self._number}").path
-        if not self.is_first:
-            self._once(f"append-{table.name}", lambda: overwrite(rows, path))
-        elif folder.exists():
-            # The same place as `path`, but the increments of an earlier build go too.
-            overwrite(rows.withColumn(INCREMENT, F.lit(0)), folder.path, partition_by=INCREMENT)
+        if by_month:
+            rows = rows.withColumn(MONTH, table.month_folder()).hint("rebalance", MONTH)
+        if self.is_first and folder.exists():
+            # The same place as below, but the increments of an earlier build go too.
+            overwrite(rows.withColumn(INCREMENT, F.lit(0)), folder.path, [INCREMENT, *by_month])
         else:
-            overwrite(rows, path)
-
-    def merge(self, table: Table, rows: DataFrame, reduce: Transform) -> None:
-        """Make the table hold what `reduce` gives over all rows so far, as in an upsert.
-
-        `reduce` must work within groups of equal `cluster_by` values and accept its own output
-        in place of the rows it came from: keeping the latest per key, or summing, does.
-        """
-        if self.is_first:
-            self._replace(table, reduce(rows))
-        else:
-            self._rewrite(table, rows, lambda stored: reduce(_followed_by(stored, rows)))
+            overwrite(rows, (folder / f"{INCREMENT}={self._number}").path, by_month)
 
     def replace_groups(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove the stored rows that match any of the keys, and add `rows` in their place."""
-        if self.is_first:
-            self._replace(table, rows)
-            return
-
-        def change(stored: DataFrame) -> DataFrame:
-            kept = join_by(stored, keys, keys.columns, "left_anti")
-            return kept.unionByName(rows.select(*table.stored_columns))
-
-        self._rewrite(table, keys, change)
-
-    def with_rivals(self, table: Table, keys: Sequence[str]) -> DataFrame:
-        """The new rows and the stored rows that share their keys. Use before updating the table."""
+        """Put `rows` in the place of all rows that match the keys, in a table ordered by change."""
+        changes = rows.select(*table.columns, F.lit(False).alias(REMOVED))
+        if not self.is_first:
+            changes = materialize(changes, "changes")
+            earlier = self.before(table, keys).select(*table.key)
+            gone = join_by(earlier, changes, table.key, "left_anti")
+            changes = union_all([changes, gone.withColumn(REMOVED, F.lit(True))])
+        self.append(table, changes.withColumn(CHANGE, F.lit(self._number).cast("bigint")))
+
+    def before(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows that matched the keys, all or part of the table's, before this increment."""
         if self.is_first:
-            return self.rows
-        rivals = self._matching(table, self.keys(*keys)).select(*self.rows.columns)
-        return materialize(rivals, "rivals").unionByName(self.rows)
+            return conform(self.rows.sparkSession.range(0), ddl(table.stored_columns))
+        return self._matching(table, keys, self._number - 1)
 
-    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The stored rows for this increment's keys. Use after updating the table."""
+    def after(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows for this increment's keys, once an earlier step has applied it to the table."""
         if self.is_first:
             return self._warehouse.read(table, bookkeeping=True)
-        return self._matching(table, keys)
+        return self._matching(table, keys, self._number)
 
-    def _matching(self, table: Table, keys: DataFrame) -> DataFrame:
-        return join_by(self._buckets(table).near(keys), keys, keys.columns, "left_semi")
-
-    def _replace(self, table: Table, rows: DataFrame) -> None:
-        overwrite(table.prepare(rows, bookkeeping=True), self._warehouse.folder(table).path)
-
-    def _rewrite(self, table: Table, keys: DataFrame, change: Transform) -> None:
-        buckets = self._buckets(table)
-        staged = self._once(f"stage-{table.name}", lambda: buckets.stage(keys, change))
-        self._once(f"publish-{table.name}", lambda: buckets.publish(StagedRewrite(*staged)))
-
-    def _buckets(self, table: Table) -> BucketedTable:
-        return BucketedTable(self._warehouse, table, Journal(self._state / "buckets" / table.name))
-
-    def _once(self, step: str, action: Callable[[], Any]) -> Any:
-        """Run a step unless an earlier attempt finished it, and return its result either way."""
-        notes = self._state / "finished" / str(self._number)
-        note = notes.read_note(step)
-        if note is None:
-            note = {"result": action()}
-            notes.commit_note(step, note)
-        return note["result"]
+    def _matching(self, table: Table, keys: DataFrame, last: int) -> DataFrame:
+        folders = {INCREMENT: "bigint"} | ({MONTH: "string"} if table.month else {})
+        reader = self.rows.sparkSession.read.schema(ddl(table.stored_columns | folders))
+        rows = reader.parquet(self._warehouse.folder(table).path).where(F.col(INCREMENT) <= last)
+        if table.month:
+            months = [month for (month,) in keys.select(table.month_folder()).distinct().collect()]
+            rows = rows.where(F.col(MONTH).isin(months))
+        return table.current(join_by(rows.drop(*folders), keys, keys.columns, "left_semi"))
 
 
 Step = Callable[[Increment, Table], None]
@@ -128,8 +115,8 @@ Step = Callable[[Increment, Table], None]
 class Flow:
     """A stream of rows and, in order, the step that updates each of the tables it alone writes.
 
-    `inputs` names the sources if they can change. A flow whose inputs, tables, columns or
-    clustering differ from the last run under its name cannot resume, and rebuilds its tables.
+    `inputs` names the sources if they can change. A flow whose inputs, tables, columns or keys
+    differ from the last run under its name cannot resume, and rebuilds its tables.
     """
 
     name: str
@@ -143,13 +130,11 @@ def appending(pick: Transform = lambda rows: rows) -> Step:
     return lambda increment, table: increment.append(table, pick(increment.rows))
 
 
-def merging(reduce: Transform, pick: Transform = lambda rows: rows) -> Step:
-    """A step that merges in the table's columns of the rows that `pick` selects."""
+def upserting(pick: Transform = lambda rows: rows) -> Step:
+    """A step that offers the greatest picked row of each key. It reads nothing that is stored."""
 
     def step(increment: Increment, table: Table) -> None:
-        rows = pick(increment.rows)
-        columns = [name for name in rows.columns if name in table.stored_columns]
-        increment.merge(table, rows.select(*columns), reduce)
+        increment.append(table, table.current(pick(increment.rows).select(*table.stored_columns)))
 
     return step
 
@@ -159,37 +144,73 @@ def run_flows(warehouse: Warehouse, flows: Sequence[Flow], from_scratch: bool =
 
     With `from_scratch` the flows forget their progress and rebuild their tables from all rows.
     """
-    drain(_stream(warehouse, flow, from_scratch) for flow in flows)
-    for flow in flows:
-        for table in flow.steps:
-            warehouse.describe(table)
+    drain(_Progress(warehouse, flow).resume(from_scratch) for flow in flows)
+    publish(warehouse, [table for flow in flows for table in flow.steps])
 
 
-def _stream(warehouse: Warehouse, flow: Flow, from_scratch: bool) -> TriggeredStream:
-    state = _current_build(warehouse, flow, from_scratch)
+def compact(warehouse: Warehouse, flows: Sequence[Flow]) -> None:
+    """Bring the flows up to date, then rewrite their upserted tables without outdated versions."""
+    run_flows(warehouse, flows)
+    for flow in flows:
+        progress = _Progress(warehouse, flow)
+        tables = [t for t in flow.steps if t.order and len(warehouse.increments(t)) > 1]
+        for table in tables:
+            rows = materialize(warehouse.read(table, bookkeeping=True), "compacted")
+            with progress.changing():
+                Increment(rows, 0, warehouse).append(table, rows)
+        publish(warehouse, tables)
 
-    def apply(rows: DataFrame, number: int) -> None:
-        increment = Increment(rows, number, warehouse, state)
-        for table, step in flow.steps.items():
-            log.info("Applying increment %d to %s", number, table.name)
-            step(increment, table)
 
-    return TriggeredStream(flow.source, (state / "checkpoint").path, apply)
+def skip_ahead(warehouse: Warehouse, flows: Sequence[Flow]) -> None:
+    """Take all rows of the sources as applied, after a change to columns that none here reads."""
+    for flow in flows:
+        _Progress(warehouse, flow).skip_ahead()
 
 
-def _current_build(warehouse: Warehouse, flow: Flow, from_scratch: bool) -> Folder:
-    """The folder with the flow's progress. A new one makes the flow start over."""
-    home = warehouse.state / "flows" / flow.name
-    builds = Journal(home / "builds")
-    tables = {table.name: [table.stored_columns, [*table.cluster_by]] for table in flow.steps}
-    shape = {"history": warehouse.history, "inputs": [*flow.inputs], "tables": tables}
-    build = builds.latest({"number": 0, "shape": None})
-    if from_scratch or build["shape"] != shape:
-        log.info("Building %s from all raw rows", ", ".join(tables))
-        build = {"number": build["number"] + 1, "shape": shape}
-        builds.append(build)
-    return home / f"build-{build['number']}"
+class _Progress:
+    """A flow's current build: its stream checkpoint, and what it was made from and into.
 
+    A build without a shape matches no flow, so the next run starts over from the raw rows.
+    """
 
-def _followed_by(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    return stored.select(*rows.columns).unionByName(rows)
+    def __init__(self, warehouse: Warehouse, flow: Flow):
+        self._warehouse, self._flow = warehouse, flow
+        self._home = warehouse.state / "flows" / flow.name
+        self._builds = Journal(self._home / "builds")
+        self._build = self._builds.latest({"number": 0, "shape": None})
+        tables = {table.name: [table.stored_columns, [*table.key]] for table in flow.steps}
+        self._shape = {"history": warehouse.history, "inputs": [*flow.inputs], "tables": tables}
+
+    def resume(self, from_scratch: bool) -> TriggeredStream:
+        if from_scratch or self._build["shape"] != self._shape:
+            log.info("Building %s from all raw rows", ", ".join(self._shape["tables"]))
+            self._start_build(first_increment=0)
+            self._builds.append(self._build)
+        return self._stream(self._apply)
+
+    def skip_ahead(self) -> None:
+        written = (n for table in self._flow.steps for n in self._warehouse.increments(table))
+        self._start_build(first_increment=max(written, default=0) + 1)
+        with self.changing():
+            drain([self._stream(lambda _rows, _number: None)])
+
+    @contextmanager
+    def changing(self) -> Iterator[None]:
+        """A block that cannot be resumed. If it is cut off, the next run rebuilds."""
+        self._builds.append(self._build | {"shape": None})
+        yield
+        self._builds.append(self._build)
+
+    def _start_build(self, first_increment: int) -> None:
+        number = self._build["number"] + 1
+        self._build = {"number": number, "shape": self._shape, "first": first_increment}
+
+    def _stream(self, handle: Callable[[DataFrame, int], None]) -> TriggeredStream:
+        checkpoint = self._home / f"build-{self._build['number']}"
+        return TriggeredStream(self._flow.source, checkpoint.path, handle)
+
+    def _apply(self, rows: DataFrame, number: int) -> None:
+        increment = Increment(rows, self._build["first"] + number, self._warehouse)
+        for table, step in self._flow.steps.items():
+            log.info("Applying increment %d to %s", number, table.name)
+            step(increment, table)

@@ -7,6 +7,9 @@ from sluiceway.session import CHECKPOINT_DIR, overriding, session_builder
 from sluiceway.storage.warehouse import Warehouse
 from tests import awkward_data
 
+# The tests run thousands of tiny jobs, for which the JVM's optimising compiler does not pay.
+_SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +17,7 @@ def spark(tmp_path_factory):
         session_builder("sluiceway tests")
         .master("local[*]")
         .config("spark.driver.memory", "2g")
+        .config("spark.driver.extraJavaOptions", _SHORT_JOBS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.showConsoleProgress", "false")
@@ -39,6 +43,8 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of samples.")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

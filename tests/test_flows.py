@@ -1,7 +1,9 @@
 """Streams give the batch result however their rows are split up, and wherever they are cut off."""
 
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,12 +11,9 @@ from sluiceway.plans.billing import flows, sql, tables
 from sluiceway.plans.billing import queries as billing
 from sluiceway.plans.finance import queries as finance
 from sluiceway.plans.finance import sql as finance_sql
-from sluiceway.settings import BUCKET_BYTES, FILES_PER_INCREMENT
+from sluiceway.settings import FILES_PER_INCREMENT
 from sluiceway.sources.datasets import stream_raw
-from sluiceway.storage.files import Folder, Journal
-from sluiceway.storage.warehouse import SILVER, Table
-from sluiceway.streaming.buckets import BucketedTable
-from sluiceway.streaming.flows import Flow, run_flows
+from sluiceway.streaming.flows import Flow, Increment, compact, run_flows
 from tests import awkward_data
 from tests.comparing import assert_same, rows, run_sql
 
@@ -24,7 +23,7 @@ def in_increments(awkward, tmp_path, configure):
     """Lays out the awkward data so that a stream takes it in a number of increments."""
 
     def lay_out(count):
-        configure({FILES_PER_INCREMENT.key: 1, BUCKET_BYTES.key: 3000})
+        configure({FILES_PER_INCREMENT.key: 1})
         for part in awkward_data.split(awkward, count):
             awkward_data.add_part(tmp_path / "data", part)
         return str(tmp_path / "data")
@@ -51,15 +50,15 @@ def test_rows_may_come_late_and_in_any_increments(spark, in_increments, query, s
 
 def test_a_flow_survives_a_stop_after_each_of_its_writes(warehouse, in_increments, monkeypatch):
     data_dir = in_increments(2)
-    commit_note, cut_off = Folder.commit_note, set()
+    append, cut_off = Increment.append, set()
 
-    def fail_once(folder, name, content):
-        if "build-" in folder.path and (folder.path, name) not in cut_off:
-            cut_off.add((folder.path, name))
+    def fail_once(increment, table, added):
+        append(increment, table, added)
+        if (increment.is_first, table) not in cut_off:
+            cut_off.add((increment.is_first, table))
             raise OSError("cut off")
-        commit_note(folder, name, content)
 
-    monkeypatch.setattr(Folder, "commit_note", fail_once)
+    monkeypatch.setattr(Increment, "append", fail_once)
     raw = stream_raw(warehouse.spark, data_dir, tables.BILLING_RAW)
     while True:
         try:
@@ -68,7 +67,7 @@ def test_a_flow_survives_a_stop_after_each_of_its_writes(warehouse, in_increment
         except StreamingQueryException as error:
             assert "OSError: cut off" in str(error)
 
-    assert len(cut_off) >= 5
+    assert len(cut_off) == 6
     for table, statement in {
         tables.BILLING_TRANSACTION: sql.BILLING_TRANSACTION,
         tables.REJECT_BILLING_TRANSACTION: sql.REJECT_BILLING_TRANSACTION,
@@ -105,25 +104,63 @@ def test_a_flow_starts_over_only_if_told_to_or_its_table_changes(warehouse, awkw
     for from_scratch in (False, False, True):
         run_flows(warehouse, [flow], from_scratch)
     assert len(seen) == 2
-    reclustered = replace(tables.PII_CUSTOMER, cluster_by=("address",))
-    run_flows(warehouse, [replace(flow, steps={reclustered: note})])
+    rekeyed = replace(tables.PII_CUSTOMER, key=("account_id", "address"), order=("_ingest_ts",))
+    run_flows(warehouse, [replace(flow, steps={rekeyed: note})])
     assert seen == [(len(awkward["billing_raw"]), "true")] * 3
 
 
-def test_an_update_leaves_the_files_of_other_buckets_alone(spark, warehouse, configure):
-    table = Table("numbers", SILVER, "", {"id": "bigint"}, cluster_by=("id",))
-    warehouse.replace(table, spark.range(100, numPartitions=1))
-    buckets = BucketedTable(warehouse, table, Journal(warehouse.state / "layout"))
-    configure({BUCKET_BYTES.key: warehouse.folder(table).size_in_bytes() // 3})
-    buckets.publish(buckets.stage(spark.range(0), lambda stored: stored))
-    configure({BUCKET_BYTES.key: BUCKET_BYTES.default})
-
-    files = set(warehouse.read(table).inputFiles())
-    neighbours = rows(buckets.near(spark.range(1)))
-    emptied = buckets.stage(spark.range(1), lambda stored: stored.limit(0))
-    buckets.publish(emptied)
-    buckets.publish(emptied)
+def test_a_small_increment_writes_only_what_it_changes(spark, warehouse, tmp_path):
+    def run(bills):
+        data_dir = awkward_data.add_part(data, {"billing_raw": bills})
+        raw = stream_raw(spark, data_dir, tables.BILLING_RAW)
+        bill_flow = flows.with_summary(flows.bill_routing_flow(raw))
+        run_flows(warehouse, [bill_flow, flows.account_flow(raw), flows.personal_flow(raw)])
+        return set(Path(warehouse.root).rglob("*.parquet"))
+
+    def bill(account, month, zone="East", time=0):
+        key = {"account_id": str(account), "billing_period": f"2024-{month:02}"}
+        return key | {"service_zone": zone, "_ingest_ts": awkward_data.TIMES[time]}
+
+    data = tmp_path / "data"
+    earlier = [bill(account, month) for account in range(2000) for month in (1, 2, 13)]
+    files = run([bill(0, 9, "Gone"), *earlier])
+    quiet_months = [file for file in files if "_month=" in str(file) and "2024-09" not in str(file)]
+    contents = {file: file.read_bytes() for file in quiet_months}
+    for file, content in contents.items():
+        # Deliberately corrupted, so that reading a month without news would fail.
+        file.write_bytes(bytes(len(content)))
+    written = run([bill(0, 9, time=1)]) ^ files
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+    # One row for each of four tables, and for the summary one zone that comes and one that goes.
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 6
+    assert warehouse.read(tables.BILLING_TRANSACTION).count() == 6001
+    summary = warehouse.read(tables.FCT_CONSUMPTION_BILLING)
+    assert rows(summary.select("service_zone").distinct()) == [("East",)]
+
+
+def test_compaction_keeps_the_rows_and_the_progress_even_if_cut_off(
+    warehouse, awkward, tmp_path, monkeypatch
+):
+    def cut_off(increment, table, added):
+        append(increment, table, added.limit(1))
+        raise OSError("cut off")
 
-    assert len(files) == 4
-    assert len(files - set(warehouse.read(table).inputFiles())) == 1
-    assert sorted(rows(warehouse.read(table)) + neighbours) == [*zip(range(100))]
+    def add(part):
+        raw = stream_raw(warehouse.spark, awkward_data.add_part(data, part), tables.BILLING_RAW)
+        run_flows(warehouse, upserts := [flows.personal_flow(raw)])
+        assert_same(warehouse.read(tables.PII_CUSTOMER), run_sql(sql.PII_CUSTOMER, str(data)))
+        return upserts
+
+    data, parts, append = tmp_path / "data", awkward_data.split(awkward, 4), Increment.append
+    add(parts[0])
+    compact(warehouse, add(parts[1]))
+    assert warehouse.increments(tables.PII_CUSTOMER) == [0]
+    upserts = add(parts[2])
+    assert sorted(warehouse.increments(tables.PII_CUSTOMER)) == [0, 2]
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="cut off"):
+        patch.setattr(Increment, "append", cut_off)
+        compact(warehouse, upserts)
+    add(parts[3])

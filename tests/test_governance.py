@@ -12,13 +12,12 @@ from sluiceway.plans.billing.tables import (
     PII_CUSTOMER,
     REJECT_CUSTOMER_RAW,
 )
-from sluiceway.plans.company.sql import REBUILD_ALL_TABLES_JOB
-from sluiceway.plans.governance.access import AccessDenied, Reader
-from sluiceway.plans.governance.queries import reader_access_enforcement
+from sluiceway.plans.governance.access import audit_access
 from sluiceway.plans.governance.views import SHARED, assign_members, set_up_governance
 from sluiceway.storage.catalog import register
-from sluiceway.storage.warehouse import ddl
-from tests.comparing import frame, rows, run_sql
+from sluiceway.storage.raw_tables import RawTable
+from sluiceway.storage.warehouse import Table, ddl
+from tests.comparing import frame, rows
 
 TABLES = (BILLING_RAW, PII_CUSTOMER, REJECT_CUSTOMER_RAW, FCT_CONSUMPTION_BILLING)
 
@@ -26,11 +25,16 @@ TABLES = (BILLING_RAW, PII_CUSTOMER, REJECT_CUSTOMER_RAW, FCT_CONSUMPTION_BILLIN
 def _store(warehouse, table, contact):
     columns = "customer_name string, contact_number string"
     person = frame(warehouse.spark, [("Ada Vell", contact)], columns)
-    warehouse.replace(table, conform(person, ddl(table.columns)))
+    stored = conform(person, ddl(table.columns))
+    if table is BILLING_RAW:
+        RawTable(warehouse, table).append(stored, stored.schema, run_id="1")
+    else:
+        warehouse.replace(table, stored)
 
 
-def _contact(reader):
-    return reader.read(PII_CUSTOMER).first().contact_number
+def _contact(warehouse, audience):
+    view = warehouse.spark.table(f"{warehouse.database(audience)}.pii_customer")
+    return view.first().contact_number
 
 
 @pytest.fixture
@@ -50,18 +54,15 @@ def test_each_audience_is_offered_only_its_tables(spark, governed):
     for audience, tables in offered.items():
         views = spark.catalog.listTables(governed.database(audience))
         assert {v.name: v.description for v in views} == {t.name: t.description for t in tables}
-        for table in set(TABLES) - set(tables):
-            with pytest.raises(AccessDenied):
-                Reader(governed, [audience, "unheard of"]).read(table)
 
 
 def test_the_mask_follows_the_reader_and_the_current_data(governed):
     set_up_governance(governed)
-    assert _contact(Reader(governed, ["engineer"])) == "XXXX1234"
-    assert _contact(Reader(governed, ["analyst", "pii_reader"])) == "0000 1234"
+    assert _contact(governed, "engineer") == "XXXX1234"
+    assert _contact(governed, "pii_reader") == "0000 1234"
 
     _store(governed, PII_CUSTOMER, "0000 5678")
-    assert _contact(Reader(governed, ["analyst"])) == "XXXX5678"
+    assert _contact(governed, "analyst") == "XXXX5678"
 
 
 def test_shared_views_go_by_the_groups_that_the_user_is_in_now(spark, governed, tmp_path):
@@ -90,7 +91,7 @@ def test_shared_views_go_by_the_groups_that_the_user_is_in_now(spark, governed,
 
 
 def test_a_catalog_entry_follows_its_table(spark, warehouse, tmp_path):
-    earlier = replace(PII_CUSTOMER, description="Names.", columns={"customer_name": "string"})
+    earlier = Table(PII_CUSTOMER.name, PII_CUSTOMER.layer, "Names.", {"customer_name": "string"})
     moved = replace(warehouse, root=str(tmp_path / "moved"))
     for place, table in ((warehouse, earlier), (moved, PII_CUSTOMER)):
         _store(place, table, "0000 1234")
@@ -107,21 +108,17 @@ def test_governance_needs_tables(warehouse):
         set_up_governance(warehouse)
 
 
-def test_access_report_shows_granted_tables_whole_and_others_empty(spark, awkward, awkward_dir):
-    published = run_sql(REBUILD_ALL_TABLES_JOB, awkward_dir).to_pylist()
-    sizes = {row["table_name"]: row["row_count"] for row in published}
-    sizes |= {name: len(records) for name, records in awkward.items() if name.endswith("_raw")}
-    for_analysts = {"pii_customer", "fct_consumption_billing", "fct_spend"}
-    grants = {
-        "": set(),
-        "engineer": set(sizes),
-        "analyst": for_analysts,
-        "pii_reader": {"pii_customer"},
-        "analyst,pii_reader": for_analysts,
-    }
-    report = rows(reader_access_enforcement(spark, awkward_dir))
-    assert len(report) == len(grants) * len(sizes)
-    for groups, table, is_granted, _, masked, visible_rows in report:
-        assert is_granted == (table in grants[groups])
-        assert visible_rows == sizes[table] * is_granted
-        assert bool(masked) == (table == "pii_customer" and groups in ("engineer", "analyst"))
+def test_the_audit_reports_what_the_views_really_do(spark, governed):
+    analyst = spark.sql("SELECT current_user() AS user_name, 'analyst' AS group_name")
+    assign_members(governed, analyst)
+    set_up_governance(governed)
+    audited = [BILLING_RAW, PII_CUSTOMER]
+    assert rows(audit_access(governed, audited)) == [
+        ("billing_raw", False, 0, 0),
+        ("pii_customer", True, 1, 1),
+    ]
+
+    for table in audited:
+        view, stored = (f"{governed.database(name)}.{table.name}" for name in (SHARED, table.layer))
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS TABLE {stored}")
+    assert rows(audit_access(governed, audited)) == [(t.name, True, 1, 0) for t in audited]

@@ -16,7 +16,7 @@ from sluiceway.plans.billing.tables import (
     PERSONAL_COLUMNS,
     PII_CUSTOMER,
 )
-from sluiceway.plans.company.rebuild import PUBLISHED_TABLES
+from sluiceway.plans.company.tables import PUBLISHED_TABLES
 from sluiceway.plans.finance import sql as finance_sql
 from sluiceway.plans.finance.contractors import ALL_CONTRACTORS, CONTRACTORS
 from sluiceway.plans.finance.jobs import run_contractors
@@ -28,10 +28,10 @@ from sluiceway.plans.finance.tables import (
     FINANCE_TABLES,
 )
 from sluiceway.plans.index import QUERIES
-from sluiceway.plans.landing.deliveries import delivery_inbox
+from sluiceway.plans.landing.deliveries import ALL_FEEDS, delivery_inbox, raw_tables
 from sluiceway.storage.raw_tables import RawTable
 from tests import awkward_data
-from tests.comparing import assert_same, run_sql
+from tests.comparing import assert_same, rows, run_sql
 
 
 @pytest.fixture
@@ -95,14 +95,28 @@ def test_a_rebuild_replaces_the_tables_of_one_environment(run, warehouse, awkwar
 
 
 def test_landing_alone_reports_what_came_in_and_publishes_nothing(run, warehouse, tmp_path, capsys):
-    folder = tmp_path / "landing" / "land_contractor_d"
-    folder.mkdir(parents=True)
-    (folder / "1.csv").write_text("ref_no\nW1\nW2\n")
+    for name in ("land_contractor_d", "New sender"):
+        folder = tmp_path / "landing" / name
+        folder.mkdir(parents=True)
+        (folder / f"{'账' * 80}.csv").write_text("ref_no\nW1\nW2\n")
     run("land", "--landing", str(folder.parent))
-    assert "|land_contractor_d|1|2|" in capsys.readouterr().out.replace(" ", "")
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|land_contractor_d|1|2|" in shown and "|Newsender|1|2|" in shown
     assert sorted(warehouse.home.names()) == ["bronze", "state"]
 
 
+def test_each_unknown_folder_gets_a_table_and_progress_of_its_own(run, warehouse, tmp_path):
+    paths = ["land_contractor_e/1.csv", "land_contractor_E/1.csv"]
+    file = {"arrived_at": awkward_data.TIMES[0], "file_text": "job\ndig"}
+    files = {"contractor_files": [file | {"file_path": path} for path in paths]}
+    run("land", "--deliveries", awkward_data.write(tmp_path, files))
+    added = [RawTable(warehouse, table) for table in raw_tables(warehouse)[len(ALL_FEEDS) :]]
+    assert sorted(rows(raw.read().select("_source_file", "job")) for raw in added) == [
+        [(path, "dig")] for path in sorted(paths)
+    ]
+    assert all((raw.state / "checkpoint").exists() for raw in added)
+
+
 def test_optional_tables_are_kept_by_commands_of_their_own(run, warehouse, awkward_dir):
     for command in ("monitor", "current", "monitor"):
         run(command, "--history", awkward_dir)

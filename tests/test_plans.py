@@ -11,10 +11,10 @@ from sluiceway.operators.totals import with_group_totals
 from sluiceway.plans.billing import accounts, bills
 from sluiceway.plans.billing.queries import approx_distinct_accounts, approx_hot_keys
 from sluiceway.plans.billing.tables import BILLING_RAW, PERSONAL_COLUMNS
+from sluiceway.plans.finance import spend
 from sluiceway.plans.finance.inputs import AMOUNTS, read_invoices, read_work_orders
 from sluiceway.plans.finance.invoices import with_totals
-from sluiceway.plans.finance.queries import quarantine_review_sample
-from sluiceway.plans.finance.spend import spend_fact
+from sluiceway.plans.finance.queries import fct_spend, quarantine_review_sample
 from sluiceway.sources.datasets import read_raw
 from tests.comparing import rows
 
@@ -63,6 +63,23 @@ def test_invoice_totals_take_no_shuffle_and_read_no_descriptions(spark, sample_d
     assert "description" not in plan
 
 
+def test_the_spend_fact_scans_the_pages_once_and_joins_no_invoices(
+    spark, sample_dir, monkeypatch, capsys
+):
+    totals = []
+    monkeypatch.setattr(spend, "checkpoint", lambda rows: totals.append(rows) or rows)
+    fct_spend(spark, sample_dir)
+    plan = _plan(totals[0], capsys)
+    assert len(re.findall(r"^\(\d+\) Scan", plan, re.MULTILINE)) == 1
+    assert _shuffles(plan) == 3 and "Join" not in plan
+
+
+def test_rows_without_a_month_are_not_ranked(spark, sample_dir, capsys):
+    labelled = bills.label_bills(bills.bill_candidates(read_raw(spark, sample_dir, BILLING_RAW)))
+    plan = _plan(labelled, capsys)
+    assert _shuffles(plan) == 1 and "IsNotNull(billing_period)" in plan
+
+
 def test_work_orders_are_validated_without_a_shuffle_or_parsing_again(spark, sample_dir, capsys):
     plan = _plan(accepted(read_work_orders(spark, sample_dir)), capsys)
     assert _shuffles(plan) == 0
@@ -97,5 +114,5 @@ def test_copies_of_an_invoice_are_multiplied_rather_than_paired(spark, empty_dir
     copies = spark.range(300_000).selectExpr("string(id div 300000) AS invoice_id")
     headers = copies.selectExpr("*", "'East-1' AS site_zone", "'P1' AS project_code")
     lines = copies.selectExpr("*", "2D AS line_total")
-    fact = spend_fact(headers, lines, accepted(read_work_orders(spark, empty_dir)))
+    fact = spend.spend_fact(headers, lines, accepted(read_work_orders(spark, empty_dir)))
     assert rows(fact.select("erp_spend")) == [(2.0 * 300_000**2,)]

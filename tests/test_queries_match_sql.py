@@ -46,11 +46,13 @@ def test_only_estimates_and_open_ended_results_go_without_sql():
         "approx_consumption_quantiles",
         "approx_distinct_accounts",
         "approx_hot_keys",
+        "catalog_publish_job",
         "consumption_estimate_model",
         "customer_identity_matching",
+        "environment_diff_job",
         "erp_schema_inference",
         "overdue_risk_model",
         "quarantine_review_sample",
-        "reader_access_enforcement",
+        "raw_added_fields",
         "workorder_cost_model",
     }

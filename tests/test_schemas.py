@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.types import DataType
 
 from sluiceway.plans.landing.queries import erp_schema_inference
-from sluiceway.sources.schemas import widen
+from sluiceway.sources.schemas import as_delivered, widen
 from tests import awkward_data
 
 _TYPE_NAMES = {dict: "struct", list: "array", bool: "boolean", int: "bigint", float: "double"}
@@ -63,9 +63,17 @@ def test_no_pages_give_no_fields(spark, empty_dir):
         ("a void, b boolean", "a boolean, b void", None, "a boolean, b boolean"),
         ("a struct<x int>", "a array<int>", None, "a string"),
         ("a array<struct<x int>>", "a array<struct<y int>>", None, "a array<struct<x int, y int>>"),
-        ("a bigint", "a string, A boolean", "a bigint", "a bigint"),
+        ("a bigint", "a string", "a bigint", "a bigint"),
+        ("b bigint", "a string", "a struct<x int>", "b bigint, a struct<x int>"),
     ],
 )
 def test_schemas_only_grow(spark, known, seen, declared, widened):
     schemas = [text and DataType.fromDDL(text) for text in (known, seen, declared)]
     assert widen(*schemas) == DataType.fromDDL(widened)
+
+
+def test_a_declared_field_keeps_its_name_and_another_spelling_gets_its_own(spark):
+    known, seen, declared = map(DataType.fromDDL, ("A boolean", "a string, a_2 int", "a bigint"))
+    widened = widen(known, seen, declared)
+    assert widened.names == ["A_2", "a", "a_2_2"]
+    assert as_delivered(widened) == DataType.fromDDL("A boolean, a bigint, a_2 int")
