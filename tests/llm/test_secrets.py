@@ -39,7 +39,8 @@ def test():
 
 def test_query_reports_the_shapes_in_code_points(spark, sample_dir, tmp_path):
     parts = [
-        *["token", "PassWord", "api_key", "APIKEY", "\u017fecret", "toKen", "=", ": ", '"', " ", "\n"],
+        *["token", "PassWord", "api_key", "APIKEY", "\u017fecret", "to\u212aen"],
+        *["=", ": ", '"', " ", "\n"],
         *["🙂é", "short", "made-up.value/1", "AKIA", "0123456789ABCD", "0123456789abcdef", "f"],
     ]
     texts = ["".join(random.Random(seed).choices(parts, k=60)) for seed in range(300)]
