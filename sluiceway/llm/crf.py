@@ -20,9 +20,12 @@ _AFFIX_LENGTHS = (1, 2, 3, 4)
 _NGRAM, _PREFIX, _SUFFIX, _LEXICON = range(4)
 _LEXICON_MIN_COUNT = 3
 _WORDS_AT_ONCE = 1 << 14
+_BLOCK_WORDS = 1 << 10
 
 # No word alone makes a language less likely than this, which also keeps products from vanishing.
 _LEAST_LOG_EMISSION = -20.0
+# A relative change this small is rounding in single precision.
+_SETTLED = 1e-5
 
 _RUNS_PER_CHAIN = 6
 _STEPS = 30
@@ -73,7 +76,7 @@ class LanguageModel:
             part = slice(start, start + _WORDS_AT_ONCE)
             scores[part] = self._scores(_features(words.spellings[part], self.lexicon))
         emissions = _emissions(scores)[words.sequence]
-        return forward_backward(emissions, words.lengths, np.exp(self.transitions))[0]
+        return marginals_in_blocks(emissions, words.lengths, np.exp(self.transitions), _BLOCK_WORDS)
 
     def _scores(self, features: "_Features") -> np.ndarray:
         return _sum_by(features.word, self.weights, features.slot, features.words)
@@ -149,6 +152,33 @@ def forward_backward(
     return beliefs[place], moves * transitions
 
 
+def marginals_in_blocks(
+    emissions: np.ndarray, lengths: np.ndarray, transitions: np.ndarray, block: int
+) -> np.ndarray:
+    """The marginals of `forward_backward`, in `block` steps a pass however long the chains are.
+
+    Chains are cut into blocks that are worked on side by side, and hand their forward and backward
+    messages across the cuts until those no longer change. That is usually so at the second pass.
+    """
+    counts = -(-lengths // block)
+    begun = ranges(np.zeros_like(counts), counts) * block
+    sizes = np.minimum(np.repeat(lengths, counts) - begun, block)
+    cuts = offsets_of(sizes)[:-1][begun > 0]
+    messages = np.ones((2, len(cuts), len(transitions)))
+    for _ in range(counts.max(initial=1)):
+        (forward, backward), informed = messages, emissions.copy()
+        informed[cuts] *= forward
+        informed[cuts - 1] *= backward
+        marginals, _ = forward_backward(informed, sizes, transitions)
+        onward = (marginals[cuts - 1] / backward) @ transitions
+        revised = np.stack([onward, (marginals[cuts] / forward) @ transitions.T])
+        revised /= revised.sum(axis=2, keepdims=True)
+        if np.allclose(revised, messages, rtol=_SETTLED, atol=0):
+            break
+        messages = revised
+    return marginals
+
+
 class _Features(NamedTuple):
     """Pairs of a word's index and the slot of one of its features, and the number of words."""
 

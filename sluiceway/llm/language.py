@@ -67,7 +67,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
-    """The rows, with all their columns, whose language has a score of at least `min_score`."""
+    """The rows, with all their columns, whose language has a score of at least `min_score`.
+
+    Texts without a letter always go. A model that knows no language rejects no other.
+    """
+    if not model.languages:
+        return docs.where(whole_text().rlike(r"\p{L}"))
     guess = _prediction(docs.sparkSession, model, whole_text())
     judged = docs.select(F.struct("*").alias("row"), F.inline(F.array(guess)))
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
@@ -112,7 +117,7 @@ def _prediction(spark: SparkSession, model: LanguageModel, text: Column) -> Colu
         parts = [pa.array(names).take(shares.argmax(axis=1)), shares.max(axis=1).round(4)]
         return pa.StructArray.from_arrays(parts, ["lang_pred", "score"])
 
-    return column_function(step, "struct<lang_pred: string, score: double>")(text)
+    return column_function(spark, step, "struct<lang_pred: string, score: double>")(text)
 
 
 def _uniform(*names: str) -> Column:

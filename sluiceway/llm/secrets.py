@@ -26,7 +26,7 @@ from sluiceway.llm.tokenizing import broadcast_vocabulary
 
 ASSIGN, ACCESS, HEX, RANDOM = KINDS = ("assign", "access", "hex", "random")
 
-# The shapes that are always reported, each with the least length of its last group.
+# The shapes that are always reported. The last group is the secret, if it has the given length.
 _SHAPES = {
     ASSIGN: (
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -85,9 +85,9 @@ class EfficiencyTest:
 def find_secrets(docs: DataFrame, test: EfficiencyTest) -> DataFrame:
     """`doc_id` and the `spans` found in each whole text, ordered by start and then as in `KINDS`.
 
-    Spans of one kind never overlap; those of different kinds may. A null or empty text has none.
-    There is one row per input row, null ids and repeated rows included, and other columns are
-    left out. Nothing is shuffled.
+    The span of an assignment is its value. Spans of one kind never overlap; those of different
+    kinds may. A null or empty text has none. There is one row per input row, null ids and repeated
+    rows included, and other columns are left out. Nothing is shuffled.
     """
 
     def listed(_: str, spans: list[Span]) -> list[Span]:
@@ -128,7 +128,7 @@ def _on_findings(
             results[row] = outcome(text, spans)
         return results
 
-    return column_function(step, kind)
+    return column_function(spark, step, kind)
 
 
 def _scan(
@@ -158,8 +158,8 @@ def _scan(
 
 
 def _matches(text: str, kind: str, pattern: str, least: int) -> list[Span]:
-    found = re.finditer(pattern, text, re.ASCII)
-    return [Span(kind, *match.span()) for match in found if len(match[match.lastindex]) >= least]
+    found = (match.span(match.lastindex) for match in re.finditer(pattern, text, re.ASCII))
+    return [Span(kind, start, end) for start, end in found if end - start >= least]
 
 
 def _is_covered(run: Span, ordered: list[Span]) -> bool:

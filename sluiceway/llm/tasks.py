@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code in Spark tasks, and keeping results between the steps of a job."""
 
 import io
+import posixpath
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from importlib.resources import files
@@ -78,9 +79,11 @@ def map_cogroups(
     return groups.applyInArrow(lambda first, second: apply((first, second)), schema)
 
 
-def column_function(step: Callable[[pa.Array], Any], kind: str) -> Callable[[Column], Column]:
+def column_function(
+    spark: SparkSession, step: Callable[[pa.Array], Any], kind: str
+) -> Callable[[Column], Column]:
     """A function of one column that has `step` work out the values for a slice at a time."""
-    _supply_package(SparkSession.active())
+    _supply_package(spark)
     layout = to_arrow_type(DataType.fromDDL(kind))
 
     def apply(values: pa.Array) -> pa.Array:
@@ -124,9 +127,9 @@ def _supply_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as entries:
         for name, source in _sources(files("sluiceway"), "sluiceway"):
             entries.writestr(name, source)
-    folder = Folder(spark, scratch_path(spark, "code"))
-    folder.write_bytes("sluiceway-tasks.zip", archive.getvalue())
-    context.addPyFile((folder / "sluiceway-tasks.zip").uri())
+    parent, name = posixpath.split(f"{scratch_path(spark, 'code')}.zip")
+    Folder(spark, parent).write_bytes(name, archive.getvalue())
+    context.addPyFile((Folder(spark, parent) / name).uri())
     _supplied.add(context)
 
 

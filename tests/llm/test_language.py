@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sluiceway.llm import queries
-from sluiceway.llm.crf import forward_backward
+from sluiceway.llm.crf import forward_backward, marginals_in_blocks
 from sluiceway.llm.language import (
     fit_language_model,
     identify_languages,
@@ -51,6 +51,15 @@ def test_marginals_match_summing_over_every_labelling():
     assert np.allclose(found[0], marginals) and np.allclose(found[1], moves)
 
 
+@pytest.mark.parametrize("block", [1, 2, 7, 100])
+def test_cutting_long_chains_into_blocks_changes_no_marginal(block):
+    rng, lengths = np.random.default_rng(2), np.array([0, 50, 1, 14])
+    emissions, transitions = 1 + rng.random((lengths.sum(), 3)), rng.random((3, 3)) + 99 * np.eye(3)
+    whole, _ = forward_backward(emissions, lengths, transitions)
+    pieced = marginals_in_blocks(emissions, lengths, transitions, block)
+    assert np.allclose(pieced, whole, atol=1e-4)
+
+
 def test_words_of_a_code_switched_text_get_their_own_language(spark, model):
     truth = [lang for lang in ("aa", "cc", "bb", "aa") for _ in range(15)]
     text = " ".join(written_in(lang, f"mixed{at}", 1) for at, lang in enumerate(truth))
@@ -91,6 +100,8 @@ def test_without_labels_no_language_is_known(spark):
     blank = fit_language_model(empty)
     assert in_order(identify_languages(empty, blank)) == []
     assert in_order(identify_languages(documents(spark, [(1, "word")]), blank)) == [(1, "und", 0)]
+    kept = keep_identified(documents(spark, [(1, "word"), (2, "42"), (3, None)]), blank, 0.6)
+    assert in_order(kept.select("doc_id")) == [(1,)]
 
 
 def test_held_out_documents_are_identified_without_their_labels(spark, sample_dir, tmp_path):

@@ -41,7 +41,7 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     decode = library(BYTE_BPE).decode
     found = {row.doc_id: decode(np.frombuffer(row.ids, "<u4")[:-1].tolist()) for row in pieces}
-    assert found == clean | {54: body, 62: f"{leak} [REDACTED]"}
+    assert found == clean | {54: body, 62: f"{leak} password=[REDACTED]"}
     assert len({row.sequence_id for row in pieces}) < len(pieces)
 
 

@@ -24,7 +24,7 @@ def random_key(seed, length=32):
 def by_shape(text):
     shapes = {"assign": (ASSIGNMENT, 12), "access": ("AKIA[A-Z0-9]+", 18), "hex": ("[0-9a-f]+", 16)}
     spans = [
-        (match.start(), order, kind, match.end())
+        (match.start(match.lastindex or 0), order, kind, match.end())
         for order, (kind, (pattern, least)) in enumerate(shapes.items())
         for match in re.finditer(pattern, text)
         if len(match[match.lastindex or 0]) >= least
@@ -89,7 +89,7 @@ def test_redaction_merges_overlaps_and_keeps_everything_else(spark, test):
     clean = [(1, None), (2, ""), (None, "plain"), (3, "same"), (3, "same")]
     leaky = (4, f"🙂 token = \"{'a1' * 20}\" and {random_key(1)}.")
     found = redact_secrets(documents(spark, [*clean, leaky]), test, mark="#")
-    assert in_order(found) == in_order(documents(spark, [*clean, (4, '🙂 #" and #.')]))
+    assert in_order(found) == in_order(documents(spark, [*clean, (4, '🙂 token = "#" and #.')]))
 
 
 def test_no_documents_give_no_rows(spark, test):
