@@ -53,12 +53,22 @@ def transform(strings: Sequence[bytes], length: int) -> Transform:
 
 
 def repeated_positions(shards: Sequence[Transform], length: int) -> np.ndarray:
-    """Where `length` bytes start that also start elsewhere, counting through shard after shard.
+    """Where `length` bytes start that also start elsewhere, counting through shard after shard."""
+    starts = offsets_of([len(shard.position) for shard in shards])
+    within = [shard.repeats + start for shard, start in zip(shards, starts)]
+    return np.concatenate([np.flatnonzero(common_prefixes(shards, length) == length), *within])
+
+
+def common_prefixes(shards: Sequence[Transform], length: int) -> np.ndarray:
+    """By position, how many bytes up to `length` a suffix shares with one of another shard.
 
     The interleave lists rows of all shards in merged order, in blocks whose suffixes share the
     prefix length reached so far. A pass buckets it stably by the symbols before each row and steps
     back to the longer suffixes, which lengthens that prefix. A block left with rows of one shard
     is in its final order and is dropped. The blocks that reach `length` are the repeated intervals.
+
+    A pass gains two or four bytes if `length` is a multiple of that, and the result is then rounded
+    down to such a multiple.
     """
     sizes = [len(shard.position) for shard in shards]
     base = np.repeat(offsets_of(sizes)[:-1], sizes)
@@ -69,8 +79,8 @@ def repeated_positions(shards: Sequence[Transform], length: int) -> np.ndarray:
     can_step = behind >= stride
 
     interleave = np.arange(len(position))
-    block = np.zeros(len(position), np.int64)
-    for _ in range(length // stride):
+    block, by_row, by_position = np.zeros((3, len(position)), np.int32)
+    for reached in range(stride, length + 1, stride):
         places = np.flatnonzero(can_step[interleave])
         bucketed = np.sort(symbols[interleave[places]] | places.view(np.uint64))
         places = (bucketed & 0xFFFFFFFF).view(np.int64)
@@ -82,9 +92,9 @@ def repeated_positions(shards: Sequence[Transform], length: int) -> np.ndarray:
         is_mixed = base[interleave[firsts]] != base[interleave[firsts + rows - 1]]
         interleave = interleave[np.repeat(is_mixed, rows)]
         block = np.repeat(firsts[is_mixed], rows[is_mixed])
-
-    within = [shard.repeats + start for shard, start in zip(shards, offsets_of(sizes))]
-    return np.concatenate([position[interleave] + base[interleave], *within])
+        by_row[interleave] = reached
+    by_position[position + base] = by_row
+    return by_position
 
 
 def _widen(symbols: np.ndarray, previous: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray]:

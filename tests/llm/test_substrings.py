@@ -2,6 +2,7 @@ import hashlib
 import itertools
 import re
 from collections import Counter
+from os.path import commonprefix
 from pathlib import Path
 
 import pytest
@@ -60,6 +61,24 @@ def test_merging_transforms_finds_exactly_the_repeats(shards, length):
     assert set(found.tolist()) == {at for at, window in places if counts[window] > 1}
 
 
+@settings(max_examples=100, deadline=None, derandomize=True, database=None)
+@given(SHARDS)
+def test_merging_transforms_derives_the_common_prefixes(shards):
+    suffixes = [
+        (number, string[at : at + 9])
+        for number, shard in enumerate(shards)
+        for string in shard
+        for at in range(len(string) + 1)
+    ]
+
+    def longest(number, suffix):
+        others = {other for owner, other in suffixes if owner != number}
+        return max((len(commonprefix([suffix, other])) for other in others), default=0)
+
+    found = bwt.common_prefixes([bwt.transform(shard, 9) for shard in shards], 9)
+    assert found.tolist() == list(itertools.starmap(longest, suffixes))
+
+
 def test_transform_of_a_known_word():
     assert bwt.transform([b"banana"], 3).symbol.tobytes() == b"annb\0aa"
 
