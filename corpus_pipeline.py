@@ -21,7 +21,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     The model learns from the labels of these same documents. One with a null label or id is judged
     like any other, and repeated rows stay or go together. If no document has a label, no language
-    is known and none is kept.
+    is known and every text with a letter stays.
     """
     return language.keep_identified(docs, language.fit_language_model(docs), MIN_LANGUAGE_SHARE)
 
