@@ -1,6 +1,6 @@
 """Validation that loses no row: rules send rows to quarantine, expectations only count."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -53,14 +53,30 @@ def route(rows: DataFrame, rules: Rules) -> Routed:
 
 def expect(rows: DataFrame, expectations: Mapping[str, Column]) -> DataFrame:
     """One row per expectation: on how many rows it holds, fails and cannot be decided."""
+    return expectation_report(rows, expectations, F.count("*"), expectation_counts(expectations))
+
+
+def expectation_counts(expectations: Mapping[str, Column]) -> dict[str, Column]:
+    """The measures `<name>_passed` and `<name>_failed`, which can be kept per group and summed."""
+    return {
+        f"{name}_{outcome}": F.count_if(condition)
+        for name, holds in expectations.items()
+        for outcome, condition in (("passed", holds), ("failed", ~holds))
+    }
+
+
+def expectation_report(
+    rows: DataFrame, names: Iterable[str], total: Column, counts: Mapping[str, Column]
+) -> DataFrame:
+    """What `expect` gives, from aggregates for the `total` and for the `expectation_counts`."""
     reports = [
         F.struct(
             F.lit(name).alias("expectation"),
-            F.count_if(holds).alias("passed_rows"),
-            F.count_if(~holds).alias("failed_rows"),
-            F.count_if(holds.isNull()).alias("unknown_rows"),
-            F.count("*").alias("written_rows"),
+            counts[f"{name}_passed"].alias("passed_rows"),
+            counts[f"{name}_failed"].alias("failed_rows"),
+            (total - counts[f"{name}_passed"] - counts[f"{name}_failed"]).alias("unknown_rows"),
+            total.alias("written_rows"),
         )
-        for name, holds in expectations.items()
+        for name in names
     ]
     return rows.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))

@@ -83,7 +83,7 @@ def bills_by_account(raw: DataFrame) -> Groups:
     return Groups.of(bill_versions(raw), ["account_id"], reduce=current_bills)
 
 
-def consumption_summary(bills: DataFrame) -> DataFrame:
+def consumption_summary(bills: DataFrame, **more: Column) -> DataFrame:
     """Totals per zone and month. A total is null where no bill has a readable value."""
     return summarize(
         bills,
@@ -93,6 +93,7 @@ def consumption_summary(bills: DataFrame) -> DataFrame:
         overdue_accounts=F.count_if(is_overdue()),
         total_accounts=F.count("*"),
         suspect_reading_count=F.sum(F.col("is_suspect_reading").cast("bigint")),
+        **more,
     )
 
 

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from sluiceway.operators.quality import expectation_counts
 from sluiceway.plans.billing import accounts, audits, bills, personal, tables
 from sluiceway.plans.billing.bills import BILL_KEY
 from sluiceway.session import materialize
@@ -81,5 +82,6 @@ def _upsert_winners(increment: Increment, table: Table) -> None:
 def _refresh_summary(increment: Increment, table: Table) -> None:
     """Sums the touched months afresh: subtracting displaced bills would let errors build up."""
     months = increment.keys("billing_period")
-    totals = bills.consumption_summary(increment.after(tables.BILLING_TRANSACTION, months))
+    touched = increment.after(tables.BILLING_TRANSACTION, months)
+    totals = bills.consumption_summary(touched, **expectation_counts(bills.bill_expectations()))
     increment.replace_groups(table, months, totals)

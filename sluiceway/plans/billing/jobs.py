@@ -3,15 +3,17 @@
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.operators.quality import expectation_counts, expectation_report
 from sluiceway.plans.billing import flows, personal
 from sluiceway.plans.billing.bills import bill_expectations
 from sluiceway.plans.billing.tables import (
     BILLING_FEED,
     BILLING_RAW,
     BILLING_TRANSACTION,
+    FCT_CONSUMPTION_BILLING,
     PII_CUSTOMER,
 )
 from sluiceway.sources.inboxes import Inbox
@@ -48,8 +50,18 @@ def from_raw(warehouse: Warehouse, *builders: Callable[[DataFrame], Flow]) -> li
 
 
 def report_expectations(warehouse: Warehouse) -> DataFrame:
-    """How many stored bills meet and fail each warning-only rule."""
-    return warehouse.report(BILLING_TRANSACTION, bill_expectations())
+    """How many stored bills meet and fail each warning-only rule.
+
+    The summary keeps these counts for each zone and month, so no bill is read for them.
+    """
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0))
+
+    rules, summary = bill_expectations(), warehouse.read(FCT_CONSUMPTION_BILLING, bookkeeping=True)
+    counts = {name: total(name) for name in expectation_counts(rules)}
+    report = expectation_report(summary, rules, total("total_accounts"), counts)
+    return warehouse.report(BILLING_TRANSACTION, report)
 
 
 def monitor_quality(warehouse: Warehouse, from_scratch: bool = False) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.operators.joins import union_all
 from sluiceway.operators.profiling import frequent_values, profile_columns
-from sluiceway.operators.quality import ACCEPTED, REASON, REJECTED_AT, rejected
+from sluiceway.operators.quality import ACCEPTED, REASON, REJECTED_AT, expect, rejected
 from sluiceway.plans.billing import (
     accounts,
     arrears,
@@ -76,17 +76,14 @@ def reject_customer_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def billing_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billing fact: one standardised bill per account and month."""
-    warehouse = Warehouse.scratch(spark)
-    fact = warehouse.replace(tables.BILLING_TRANSACTION, _bills(spark, data_dir))
-    jobs.report_expectations(warehouse)
+    fact, _ = _publish_bills(spark, data_dir)
     return fact
 
 
 def consumption_expectation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bills of the written fact meet the rule that consumption is never negative."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.replace(tables.BILLING_TRANSACTION, _bills(spark, data_dir))
-    return jobs.report_expectations(warehouse)
+    _, report = _publish_bills(spark, data_dir)
+    return report
 
 
 def reject_billing_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,6 +255,12 @@ def _bills(spark: SparkSession, data_dir: str) -> DataFrame:
     return bills.current_bills(_raw(spark, data_dir))
 
 
+def _publish_bills(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    warehouse, table = Warehouse.scratch(spark), tables.BILLING_TRANSACTION
+    fact = warehouse.replace(table, _bills(spark, data_dir))
+    return fact, warehouse.report(table, expect(fact, bills.bill_expectations()))
+
+
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_raw(spark, data_dir, tables.BILLING_RAW)
 

@@ -110,7 +110,8 @@ FCT_CONSUMPTION_BILLING = Table(
         "total_accounts": "bigint",
         "suspect_reading_count": "bigint",
     },
-    bookkeeping=CHANGES,
+    bookkeeping=CHANGES
+    | {"no_negative_consumption_passed": "bigint", "no_negative_consumption_failed": "bigint"},
     key=("service_zone", "billing_period"),
     order=(CHANGE,),
 )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sluiceway.functions.dates import valid_month
 from sluiceway.functions.quoting import quote_name
 from sluiceway.operators.keyed import latest_per_key
-from sluiceway.operators.quality import REJECTED_AT, expect
+from sluiceway.operators.quality import REJECTED_AT
 from sluiceway.session import scratch_path
 from sluiceway.storage.files import Folder, Journal
 
@@ -220,9 +220,8 @@ class Warehouse:
         """What `describe` stored with the table."""
         return self.folder(table).read_note(_ABOUT)
 
-    def report(self, table: Table, expectations: Mapping[str, Column]) -> DataFrame:
-        """Measure warning-only rules on a stored table, log the counts and keep them beside it."""
-        report = expect(self.read(table), expectations)
+    def report(self, table: Table, report: DataFrame) -> DataFrame:
+        """Log how a stored table fares under warning-only rules, and keep the counts beside it."""
         results = [row.asDict() for row in report.collect()]
         for result in results:
             level = logging.WARNING if result["failed_rows"] else logging.INFO

@@ -22,6 +22,7 @@ from sluiceway.storage.catalog import publish
 from sluiceway.storage.files import Journal
 from sluiceway.storage.warehouse import (
     CHANGE,
+    CHANGES,
     INCREMENT,
     MONTH,
     REMOVED,
@@ -78,7 +79,8 @@ class Increment:
 
     def replace_groups(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in the place of all rows that match the keys, in a table ordered by change."""
-        changes = rows.select(*table.columns, F.lit(False).alias(REMOVED))
+        content = [name for name in table.stored_columns if name not in CHANGES]
+        changes = rows.select(*content, F.lit(False).alias(REMOVED))
         if not self.is_first:
             changes = materialize(changes, "changes")
             earlier = self.before(table, keys).select(*table.key)

@@ -14,7 +14,7 @@ from sluiceway.plans.company.tables import ENVIRONMENT_DIFFERENCE, PUBLISHED_TAB
 from sluiceway.plans.landing.deliveries import delivery_inbox
 from sluiceway.storage.warehouse import Warehouse
 from tests import awkward_data
-from tests.comparing import frame, rows
+from tests.comparing import frame, in_order, rows
 from tests.test_worked_examples import LANDED, STORED
 
 
@@ -99,6 +99,8 @@ def test_a_trial_shows_what_the_waiting_files_would_change(spark, warehouse, tmp
     }
     for_review = warehouse.read(ENVIRONMENT_DIFFERENCE).collect()
     assert len(for_review) == 6 and "Bex" not in str(for_review) and "Mill" not in str(for_review)
+    main(["diff", "--root", warehouse.root, "--catalog-name", warehouse.name])
+    assert rows(warehouse.read(ENVIRONMENT_DIFFERENCE)) == in_order(for_review)
 
 
 def test_rows_pair_by_key_within_a_tolerance_or_one_to_one(spark):

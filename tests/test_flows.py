@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from sluiceway.plans.billing import flows, sql, tables
 from sluiceway.plans.billing import queries as billing
+from sluiceway.plans.billing.jobs import report_expectations
 from sluiceway.plans.finance import queries as finance
 from sluiceway.plans.finance import sql as finance_sql
 from sluiceway.settings import FILES_PER_INCREMENT
@@ -130,6 +131,7 @@ def test_a_small_increment_writes_only_what_it_changes(spark, warehouse, tmp_pat
         # Deliberately corrupted, so that reading a month without news would fail.
         file.write_bytes(bytes(len(content)))
     written = run([bill(0, 9, time=1)]) ^ files
+    assert rows(report_expectations(warehouse)) == [("no_negative_consumption", 0, 0, 6001, 6001)]
     for file, content in contents.items():
         file.write_bytes(content)
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from sluiceway.cli import main
 from sluiceway.plans.billing import sql
 from sluiceway.plans.billing.jobs import run_billing
 from sluiceway.plans.billing.maintenance import erase_inactive, reload_files
@@ -101,3 +102,21 @@ def test_after_a_reload_every_table_is_true_to_the_corrected_rows(warehouse, awk
     files = [warehouse.read(table).inputFiles() for table in BILLING_TABLES]
     assert reload_files(warehouse, inbox, "2").where("change_kind <> 'unchanged'").isEmpty()
     assert [warehouse.read(table).inputFiles() for table in BILLING_TABLES] == files
+
+
+def test_the_commands_reload_compact_and_erase_from_real_folders(warehouse, tmp_path):
+    def run(*args, **files):
+        for name, record in files.items():
+            (folder / name).write_text(f"account_id,customer_name\n{record}")
+        main([*args, "--root", warehouse.root, "--catalog-name", warehouse.name])
+        details = warehouse.spark.table(f"{warehouse.database('silver')}.pii_customer")
+        return rows(details.select("account_id", "customer_name"))
+
+    folder = tmp_path / "landing" / "land_billing"
+    folder.mkdir(parents=True)
+    landing, both = ("--landing", str(folder.parent)), [("2", "Ada Vell"), ("3", "Bex Tarn")]
+    run("billing", *landing, first="1,Ada Vell")
+    assert run("reload", *landing, first="2,Ada Vell", second="3,Bex Tarn") == both[:1]
+    assert run("billing", *landing) == run("compact") == both
+    assert warehouse.increments(PII_CUSTOMER) == [0]
+    assert run("erase", "--cutoff", "9000-01-01") == [("2", None), ("3", None)]
