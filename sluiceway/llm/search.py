@@ -67,7 +67,7 @@ def top_k(
     hits = map_cogroups(
         files.withColumn("block", every(blocks)).withColumn("tile", tile),
         asked.withColumn("page", every(pages)).withColumn("tile", tile),
-        "tile",
+        ["tile"],
         lambda page, block: _search_tile(page, block, k),
         _HITS,
     )

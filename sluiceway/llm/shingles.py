@@ -28,7 +28,7 @@ from sluiceway.llm.arrays import (
     window_hashes,
 )
 from sluiceway.llm.documents import document_key, texts
-from sluiceway.llm.tasks import Columns, map_cogroups, map_groups
+from sluiceway.llm.tasks import Columns, deal_evenly, map_cogroups, map_groups
 
 _SHARD_BYTES = 6 << 20
 _ROW_BYTES = 64
@@ -55,22 +55,28 @@ def ranked_sets(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     volume = docs.agg(F.sum(F.octet_length(F.coalesce("text", F.lit(""))) + _ROW_BYTES)).first()[0]
     cores = docs.sparkSession.sparkContext.defaultParallelism
     shards = max(math.ceil((volume or 0) / _SHARD_BYTES), cores)
-    sharded = rows.withColumn("shard", F.pmod(F.xxhash64("doc"), F.lit(shards)))
+    numbered = rows.withColumn("shard", F.pmod(F.xxhash64("doc"), F.lit(shards)))
+    sharded = deal_evenly(numbered, "shard", shards)
 
     local = map_groups(
         sharded,
-        ["shard"],
+        ["lane", "shard"],
         lambda shard: _local_counts(shard, words, shards),
         "shard long, bucket long, slots binary, counts binary",
     )
     replies = map_groups(
-        local, ["bucket"], _corpus_counts, "shard long, bucket long, levels binary"
+        deal_evenly(local, "bucket", shards),
+        ["lane", "bucket"],
+        _corpus_counts,
+        "shard long, bucket long, levels binary",
+    )
+    return map_cogroups(
+        sharded,
+        deal_evenly(replies, "shard", shards),
+        ["lane", "shard"],
+        lambda shard, answers: _ranked(shard, answers, words, shards, threshold),
+        _SETS,
     )
-
-    def rank(shard: pa.Table, answers: pa.Table) -> Columns:
-        return _ranked(shard, answers, words, shards, threshold)
-
-    return map_cogroups(sharded.toDF(*sharded.columns), replies, "shard", rank, _SETS)
 
 
 def _shingle_sets(column: pa.ChunkedArray, words: int) -> list[np.ndarray]:

@@ -59,6 +59,17 @@ def map_batches(
     return map_partitions(rows, lambda batches: map(step, batches), schema)
 
 
+def deal_evenly(rows: DataFrame, number: str, groups: int) -> DataFrame:
+    """Rows shuffled so that each task, named by `lane`, gets as many of the numbered groups.
+
+    A hash would give some tasks several times their share when each has only a few. Grouping by
+    `lane` and `number` afterwards takes no further shuffle.
+    """
+    lanes = min(groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    laned = rows.withColumn("lane", (F.col(number) % lanes).cast("int"))
+    return laned.repartitionById(lanes, "lane")
+
+
 def map_groups(
     rows: DataFrame, keys: list[str], step: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
@@ -69,13 +80,13 @@ def map_groups(
 def map_cogroups(
     left: DataFrame,
     right: DataFrame,
-    key: str,
+    keys: list[str],
     step: Callable[[pa.Table, pa.Table], Columns],
     schema: str,
 ) -> DataFrame:
-    """Like `map_groups`, for the rows that two frames have under the same key."""
+    """Like `map_groups`, for the rows that two frames have under the same keys."""
     apply = _on_one_table(left.sparkSession, lambda sides: step(*sides), schema)
-    groups = left.groupBy(key).cogroup(right.groupBy(key))
+    groups = left.groupBy(*keys).cogroup(right.groupBy(*keys))
     return groups.applyInArrow(lambda first, second: apply((first, second)), schema)
 
 
