@@ -22,7 +22,7 @@ from sluiceway.storage.files import Folder
 Columns = Mapping[str, Any]
 
 # Spark sizes batches by rows. Steps get them in slices of this size, or one row if it is larger.
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 4 << 20
 
 _STAGING = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -48,6 +48,7 @@ def map_partitions(
     def apply(batches):
         for columns in step(part for batch in batches for part in _slices(batch)):
             yield _record_batch(columns, layout)
+        _return_memory()
 
     return rows.mapInArrow(apply, schema)
 
@@ -99,6 +100,7 @@ def column_function(
 
     def apply(values: pa.Array) -> pa.Array:
         parts = [_array(step(part), layout) for part in _slices(values)]
+        _return_memory()
         return pa.chunked_array(parts, layout).combine_chunks()
 
     return F.arrow_udf(apply, kind)
@@ -107,7 +109,19 @@ def column_function(
 def _on_one_table(spark: SparkSession, step: Callable[[Any], Columns], schema: str) -> Callable:
     _supply_package(spark)
     layout = to_arrow_schema(DataType.fromDDL(schema))
-    return lambda table: pa.Table.from_batches([_record_batch(step(table), layout)])
+
+    def apply(table):
+        result = pa.Table.from_batches([_record_batch(step(table), layout)])
+        _return_memory()
+        return result
+
+    return apply
+
+
+def _return_memory() -> None:
+    """Python workers outlive their tasks, and idle ones would keep all that they once needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def _slices(values: pa.RecordBatch | pa.Array) -> Iterator:

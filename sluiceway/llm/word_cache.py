@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 from sluiceway.llm.arrays import binary_column, flat_bytes, flat_values, list_column
 
-_CACHE_BYTES = 48 << 20
+_CACHE_BYTES = 32 << 20
 _WORDS_AT_ONCE = 1 << 21
 
 _SPACE = b" \t\n\v\f\r"
