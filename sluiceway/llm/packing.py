@@ -20,8 +20,8 @@ from sluiceway.llm.tasks import Columns, map_batches, stage
 from sluiceway.llm.tokenizing import broadcast_vocabulary, document_ids, id_column, id_type
 from sluiceway.operators.totals import summarize
 
-_PIECES_PER_LANE = 2048
-_MAX_LANES = 1 << 20
+_PIECES_PER_LANE = 128
+_MAX_LANES = 1 << 16
 
 
 class Pattern(NamedTuple):
