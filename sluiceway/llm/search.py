@@ -2,8 +2,9 @@
 
 The method is that of Weber, Schek and Blott, "A quantitative analysis and performance study for
 similarity-search methods in high-dimensional spaces" (1998), with the negated inner product as the
-distance. Vectors are dealt into pages and queries into blocks, both of bounded size, and a task
-searches one page for one block. Neither side is broadcast or collected.
+distance. Vectors are dealt into pages, pages onto shelves and queries into blocks, all of bounded
+size. A task searches one shelf for one block, and the hits from earlier pages rule out most vectors
+of later ones. Neither side is broadcast or collected.
 """
 
 import math
@@ -15,10 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluiceway.llm.tasks import Columns, map_cogroups, map_groups, stage
+from sluiceway.llm.arrays import owners
+from sluiceway.llm.tasks import Columns, deal_evenly, map_cogroups, map_groups, stage
 
 _CELLS = 64
 _QUERIES_AT_ONCE = 128
+_SHELF_COMPONENTS = 1 << 23
 # Below this squared length, no inner product or part of one can overflow a long.
 _MAX_SQUARED_LENGTH = 9e18
 # Bounds are worked out in floating point, so each cell is widened by this share of its size.
@@ -28,6 +31,13 @@ _PAGES = "page long, dimensions int, ids binary, marks binary, cells binary, exa
 _HITS = "query_id long, version long, vec_id long, score long"
 
 
+class Hits(NamedTuple):
+    """The ids and scores of the best vectors so far, best first."""
+
+    ids: np.ndarray = np.empty(0, np.int64)
+    scores: np.ndarray = np.empty(0, np.int64)
+
+
 def quantize(embedding: Column, scale: int) -> Column:
     """`floor(scale * x)` of each component; null if one of them is null or not finite."""
     values = embedding.cast("array<double>")
@@ -50,25 +60,31 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    rows, queries = stage(_usable(rows), "vectors"), stage(_usable(queries).distinct(), "queries")
-    pages = math.ceil(rows.count() / page_rows) or 1
+    # Serial numbers spread even identical rows over pages, and once stored they survive a retry.
+    rows = stage(_usable(rows).withColumn("serial", F.monotonically_increasing_id()), "vectors")
+    queries = stage(_usable(queries).distinct(), "queries")
+    n_rows, components = rows.agg(F.count("*"), F.sum(F.size("vector"))).first()
+    pages = math.ceil(n_rows / page_rows) or 1
     blocks = math.ceil(queries.count() / block_queries) or 1
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    shelves = min(pages, math.ceil(max((components or 0) / _SHELF_COMPONENTS, cores / blocks)))
 
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    def to_every(side: DataFrame, name: str, count: int) -> DataFrame:
+        copied = side.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        tiled = copied.withColumn("tile", F.col("shelf").cast("long") * blocks + F.col("block"))
+        return deal_evenly(tiled, "tile", shelves * blocks)
 
     version = F.xxhash64("vec_id", "vector")
-    tile = (F.col("page") * blocks + F.col("block")).cast("long")
     paged = rows.withColumns(
-        {"page": F.pmod(version, F.lit(pages)), "dimensions": F.size("vector")}
+        {"page": F.pmod(F.xxhash64("serial"), F.lit(pages)), "dimensions": F.size("vector")}
     )
     files = map_groups(paged, ["page", "dimensions"], _approximate, _PAGES)
     asked = queries.withColumns({"version": version, "block": F.pmod(version, F.lit(blocks))})
     hits = map_cogroups(
-        files.withColumn("block", every(blocks)).withColumn("tile", tile),
-        asked.withColumn("page", every(pages)).withColumn("tile", tile),
-        ["tile"],
-        lambda page, block: _search_tile(page, block, k),
+        to_every(files.withColumn("shelf", F.col("page") % shelves), "block", blocks),
+        to_every(asked, "shelf", shelves),
+        ["lane", "tile"],
+        lambda shelf, block: _search_tile(shelf, block, k),
         _HITS,
     )
     best_first = Window.partitionBy("query_id", "version").orderBy(F.desc("score"), "vec_id")
@@ -90,7 +106,17 @@ class ApproximationFile(NamedTuple):
         """Cut each dimension into cells that hold equal shares of the vectors."""
         marks = np.sort(vectors, axis=0)[np.linspace(0, len(ids) - 1, _CELLS + 1).astype(int)]
         cells = [np.searchsorted(own[1:-1], values) for own, values in zip(marks.T, vectors.T)]
-        return cls(ids, marks, np.column_stack(cells).astype(np.uint8), vectors)
+        narrowest = np.min_scalar_type(-np.abs(vectors).max() - 1)
+        return cls(ids, marks, np.column_stack(cells).astype(np.uint8), vectors.astype(narrowest))
+
+    @classmethod
+    def load(cls, stored: dict) -> "ApproximationFile":
+        """A page from its `dimensions` and the bytes of each of its parts."""
+        exact = f"i{len(stored['exact']) // len(stored['cells'])}"
+        kinds = {"marks": np.int64, "cells": np.uint8, "exact": exact}
+        flat = (np.frombuffer(stored[name], kind) for name, kind in kinds.items())
+        parts = (part.reshape(-1, stored["dimensions"]) for part in flat)
+        return cls(np.frombuffer(stored["ids"], np.int64), *parts)
 
     def score_bounds(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, the least and greatest score of every vector, from the cells alone."""
@@ -103,22 +129,30 @@ class ApproximationFile(NamedTuple):
             yield from zip(estimate - doubt, estimate + doubt, strict=True)
 
     def best(
-        self, query_id: int, query: np.ndarray, least: np.ndarray, most: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the top `k`, reading exact vectors only while one could enter."""
-        rows = np.flatnonzero(self.ids != query_id)
+        self,
+        query_id: int,
+        query: np.ndarray,
+        least: np.ndarray,
+        most: np.ndarray,
+        k: int,
+        known: Hits = Hits(),
+    ) -> Hits:
+        """The top `k` of this page and `known`, reading exact vectors only while one may enter."""
+        ids, scores = known
+        bar = scores[-1] if len(scores) == k else -np.inf
+        rows = np.flatnonzero((self.ids != query_id) & (most >= bar))
         if len(rows) > k:
             rows = rows[most[rows] >= np.partition(least[rows], -k)[-k]]
         rows = rows[np.argsort(-most[rows])]
 
-        ids, scores, step = self.ids[:0], np.empty(0, np.int64), k
+        step = k
         while len(rows) and (len(ids) < k or most[rows[0]] >= scores[-1]):
             read, rows, step = rows[:step], rows[step:], 2 * step
             ids = np.append(ids, self.ids[read])
             scores = np.append(scores, self.exact[read] @ query)
             order = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[order], scores[order]
-        return ids, scores
+        return Hits(ids, scores)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -139,18 +173,18 @@ def _approximate(page: pa.Table) -> Columns:
     return parts | {"page": page["page"][:1], "dimensions": page["dimensions"][:1]}
 
 
-def _search_tile(page: pa.Table, block: pa.Table, k: int) -> Columns:
-    found = [np.empty((4, 0), np.int64)]
-    for stored in page.to_pylist():
-        width = stored["dimensions"]
-        kinds = {"marks": np.int64, "cells": np.uint8, "exact": np.int64}
-        parts = (np.frombuffer(stored[name], kinds[name]).reshape(-1, width) for name in kinds)
-        file = ApproximationFile(np.frombuffer(stored["ids"], np.int64), *parts)
-
-        asked = block.filter(block["vector"].combine_chunks().value_lengths().to_numpy() == width)
-        queries = _matrix(asked["vector"], width)
-        keys = zip(asked["vec_id"].to_numpy(), asked["version"].to_numpy(), strict=True)
-        for key, query, bounds in zip(keys, queries, file.score_bounds(queries), strict=True):
-            found.append(np.broadcast_arrays(*key, *file.best(key[0], query, *bounds, k)))
-    names = ("query_id", "version", "vec_id", "score")
-    return dict(zip(names, np.concatenate(found, axis=1), strict=True))
+def _search_tile(shelf: pa.Table, block: pa.Table, k: int) -> Columns:
+    query_ids, versions = block["vec_id"].to_numpy(), block["version"].to_numpy()
+    widths = block["vector"].combine_chunks().value_lengths().to_numpy()
+    hits = [Hits()] * len(block)
+    for page in range(len(shelf)):
+        (stored,) = shelf.slice(page, 1).to_pylist()
+        file, asked = ApproximationFile.load(stored), np.flatnonzero(widths == stored["dimensions"])
+        queries = _matrix(block["vector"].take(asked), stored["dimensions"])
+        for at, query, bounds in zip(asked, queries, file.score_bounds(queries), strict=True):
+            hits[at] = file.best(query_ids[at], query, *bounds, k, hits[at])
+
+    asker = owners(np.array([len(own.ids) for own in hits], np.int64))
+    ids, scores = map(np.concatenate, zip(Hits(), *hits, strict=True))
+    keys = {"query_id": query_ids[asker], "version": versions[asker]}
+    return keys | {"vec_id": ids, "score": scores}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.llm.cover_tree import CoverTree, build_levels
 from sluiceway.llm.near_vectors import near_duplicate_vectors
-from sluiceway.llm.search import ApproximationFile, quantize, top_k
+from sluiceway.llm.search import ApproximationFile, Hits, quantize, top_k
 from tests.llm.corpus import in_order
 from tests.llm.graphs import components
 
@@ -95,6 +95,20 @@ def test_bounds_hold_and_spare_most_exact_vectors():
     assert file.exact.reads < 200
 
 
+@pytest.mark.parametrize("largest", [1, 127, 128, 32_768, 1 << 30])
+def test_hits_carry_from_page_to_page_with_their_ties(largest):
+    rng = np.random.default_rng(largest)
+    ids, vectors = rng.permutation(300), rng.choice([-largest, 0, largest], (300, 4))
+    hits = Hits()
+    for page in np.split(np.arange(300), [3, 7, 150]):
+        built = ApproximationFile.build(ids[page], vectors[page])
+        stored = {name: part.tobytes() for name, part in built._asdict().items()}
+        file = ApproximationFile.load(stored | {"dimensions": 4})
+        hits = file.best(ids[0], vectors[0], *next(file.score_bounds(vectors[:1])), 10, hits)
+    expected = sorted(zip(-(vectors[1:] @ vectors[0]), ids[1:], strict=True))[:10]
+    assert list(zip(-hits.scores, hits.ids, strict=True)) == expected
+
+
 @pytest.mark.parametrize(("page_rows", "block_queries"), [(16, 10), (8192, 4096)])
 def test_search_matches_scoring_every_row(spark, page_rows, block_queries):
     rows = odd_vectors()
