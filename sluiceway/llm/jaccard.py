@@ -1,29 +1,21 @@
 """An exact Jaccard self-join on word shingles, by rare-first prefix filtering.
 
-Documents with equal sets are compared as one. The others are gathered into bounded blocks of
-likely partners, and blocks are joined on the shingles of their prefixes. Two sets meet in one pair
-of blocks only, so they are verified once, and a large group of near copies is spread over tasks
-without a row for each of its pairs.
+`shingles` orders each document's set rare first, `block_join` brings together the sets that share
+a prefix shingle, and `pair_filters` applies the length, positional and suffix filters and verifies.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.llm.classes import LINKS, resolve_classes, spanning_links
+from sluiceway.llm.block_join import BlockJoin
+from sluiceway.llm.classes import resolve_classes
 from sluiceway.llm.documents import keyed_rows
-from sluiceway.llm.pair_filters import RankedSets
 from sluiceway.llm.shingles import ranked_sets
-from sluiceway.llm.tasks import Columns, map_partitions, stage
-from sluiceway.operators.joins import join_by
-from sluiceway.operators.totals import summarize, with_group_totals
-
-# A set counts towards the size of its block as if it had at least this many shingles.
-_LEAST_LOAD = 1024
+from sluiceway.llm.tasks import stage
+from sluiceway.operators.totals import summarize
 
 
 def jaccard_join(
@@ -40,7 +32,7 @@ def jaccard_join(
     repeated rows are linked to each other. A null id takes part, but names a component only if it
     has no other. Other columns are left out. `block_sets` sizes the tasks and changes no result.
     """
-    joined = _components(docs, words, threshold, block_sets, key="doc_id")
+    joined = _components(docs, words, threshold, block_sets, "doc_id", BlockJoin.all_links)
     return joined.selectExpr("doc_id", "size AS n_shingles", "first AS component_id", "n_links")
 
 
@@ -50,87 +42,27 @@ def drop_near_duplicates(
     """One row, with all its columns, of each component of `jaccard_join`.
 
     The least id stays, nulls last; a hash of the text and then the other columns settle ties.
-    Documents without words all stay, but rows equal in id and text only once.
+    Documents without words all stay, but rows equal in id and text only once. As no links are
+    counted, a large group of near copies is not compared further once it is known to be connected.
     """
-    winners = _components(docs, words, threshold, block_sets, key="doc").where("doc = first")
+    grouped = _components(docs, words, threshold, block_sets, "doc", BlockJoin.connecting_links)
+    winners = stage(grouped.where("doc = first").select("doc"), "winners")
     content = F.xxhash64(F.col("row").cast("string"))
     once = summarize(keyed_rows(docs), ["doc"], row=F.min_by("row", content))
-    return once.join(stage(winners.select("doc"), "winners"), "doc", "left_semi").select("row.*")
+    return once.join(winners, "doc", "left_semi").select("row.*")
 
 
 def _components(
-    docs: DataFrame, words: int, threshold: float, block_sets: int, key: str
+    docs: DataFrame,
+    words: int,
+    threshold: float,
+    block_sets: int,
+    key: str,
+    find_links: Callable[[BlockJoin], DataFrame],
 ) -> DataFrame:
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must be in (0, 1].")
     exact = Fraction(threshold).limit_denominator(1_000_000)
     members = stage(ranked_sets(docs, words, exact), "shingle-sets")
-    content = {name: F.any_value(name, True) for name in ("size", "prefix", "shared")}
-    sets = summarize(members, ["node"], copies=F.count("*"), **content).where("shared IS NOT NULL")
-    sets = stage(sets.withColumn("holder", F.xxhash64("node")), "distinct-sets")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        tiles = (tile for batch in batches for tile in batch.to_pylist())
-        return (_tile_links(tile["left"], tile["right"], exact) for tile in tiles)
-
-    links = map_partitions(_tiles(sets, exact, block_sets), compare, LINKS)
+    links = find_links(BlockJoin(members, exact, block_sets))
     return resolve_classes(members.select(key, "node", "size"), links, key)
-
-
-def _tiles(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
-    """The `left` and `right` sets of each pair of blocks to compare; no `right` within a block."""
-    postings = stage(_shared_postings(sets), "postings")
-    places = stage(_blocks(postings, block_sets), "blocks")
-    pairs = _block_pairs(join_by(postings, places, ["holder"]), threshold)
-    members = F.collect_list(F.struct("node", "size", "copies", "shared"))
-    blocks = summarize(sets.join(places, "holder"), ["block"], left=members)
-    halves = join_by(pairs, blocks, ["block"])
-    tiles = join_by(halves, blocks.toDF("partner", "right"), ["partner"])
-    return tiles.select("left", F.when(F.expr("block <> partner"), F.col("right")).alias("right"))
-
-
-def _shared_postings(sets: DataFrame) -> DataFrame:
-    """The prefix shingles of two or more sets, by `holder`, with the least holder as `anchor`.
-
-    `rest` is the number of elements from that shingle to the end of the set.
-    """
-    listed = sets.select("holder", "size", (F.length("shared") / 8).alias("length"), "prefix")
-    postings = listed.select("*", F.posexplode("prefix").alias("at", "shingle")).selectExpr(
-        "holder", "size", "shingle", "bigint(length - at) AS rest"
-    )
-    holders = summarize(postings, ["shingle"], anchor=F.min("holder"), holders=F.count("*"))
-    return join_by(postings, holders.where("holders > 1").drop("holders"), ["shingle"])
-
-
-def _blocks(postings: DataFrame, block_sets: int) -> DataFrame:
-    """Each `holder`'s `block`. Sets with one anchor go together, split by hash if they are many."""
-    load = F.greatest(F.max("size"), F.lit(_LEAST_LOAD))
-    anchored = summarize(postings, ["holder"], anchor=F.min("anchor"), load=load)
-    parts = F.ceil(F.sum("load") / (block_sets * _LEAST_LOAD))
-    counted = with_group_totals(anchored, ["anchor"], parts=parts)
-    return counted.select("holder", F.xxhash64("anchor", F.pmod("holder", "parts")).alias("block"))
-
-
-def _block_pairs(postings: DataFrame, threshold: Fraction) -> DataFrame:
-    """The blocks that share a prefix shingle at lengths and positions that allow a link."""
-    extremes = {"least": F.min("size"), "most": F.max("size"), "rest": F.max("rest")}
-    mine = summarize(postings, ["shingle", "block"], **extremes)
-    theirs = mine.toDF("shingle", "partner", "their_least", "their_most", "their_rest")
-    top, bottom = threshold.as_integer_ratio()
-    return (
-        join_by(mine, theirs, ["shingle"])
-        .where("block <= partner")
-        .where(f"{bottom} * least(most, their_most) >= {top} * greatest(least, their_least)")
-        .where(f"{top + bottom} * least(rest, their_rest) >= {top} * (least + their_least)")
-        .select("block", "partner")
-        .distinct()
-    )
-
-
-def _tile_links(left: list[dict], right: list[dict] | None, threshold: Fraction) -> Columns:
-    members = left + (right or [])
-    sizes, copies = (np.array([member[name] for member in members]) for name in ("size", "copies"))
-    shared = [np.frombuffer(member["shared"], np.uint64) for member in members]
-    partners = np.arange(len(left) if right else 0, len(members))
-    pairs = RankedSets(sizes, shared, threshold).similar(np.arange(len(left)), partners)
-    return spanning_links([member["node"] for member in members], copies, *pairs)

@@ -5,9 +5,11 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from sluiceway.llm.block_join import BlockJoin
 from sluiceway.llm.jaccard import drop_near_duplicates, jaccard_join
 from sluiceway.llm.pair_filters import RankedSets
-from sluiceway.llm.shingles import prefix_length
+from sluiceway.llm.shingles import prefix_length, ranked_sets
+from sluiceway.llm.tasks import stage
 from tests.llm.corpus import documents, edited, in_order, odd_rows, prose
 from tests.llm.graphs import components
 
@@ -82,5 +84,26 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert in_order(found) == in_order(documents(spark, kept))
 
 
+def test_groups_that_span_many_blocks_keep_one_document_each(spark):
+    words = prose("drift", 400).split()
+    hubs = [" ".join(words[at : at + 120]) for at in (0, 20, 40, 66, 250)]
+    texts = [edited(hub, f"{seed}{hub}", 1 + seed % 2) for hub in hubs for seed in range(30)]
+    bridges = [" ".join(words[at : at + 120]) for at in (5, 10, 15, 25, 30, 35)]
+    rows = near_copies() + list(enumerate(texts + bridges, 1000))
+    found = drop_near_duplicates(documents(spark, rows), block_sets=6).select("doc_id")
+    firsts = {first for _, _, first, _ in brute_force(rows, 5, Fraction("0.8"))}
+    assert sorted(row.doc_id for row in found.collect()) == sorted(firsts)
+
+
+def test_connecting_a_dense_group_verifies_few_of_its_pairs(spark):
+    hub, threshold = prose("hub", 200), Fraction("0.8")
+    texts = sorted({edited(hub, seed, 1) for seed in range(600)})
+    size, docs = len(texts), documents(spark, list(enumerate(texts)))
+    join = BlockJoin(stage(ranked_sets(docs, 5, threshold), "sets"), threshold, block_sets=10)
+    links = join.connecting_links().collect()
+    assert len({bytes(link.node) for link in links}) == size
+    assert sum(link.n_links for link in links) < size * (size - 1) / 5
+
+
 def test_no_documents_give_no_rows(spark):
     assert in_order(jaccard_join(documents(spark, []))) == []
