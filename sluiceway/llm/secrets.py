@@ -50,10 +50,13 @@ _PUBLIC = re.compile(
     re.VERBOSE,
 )
 
-# The words and numbers of a name in snake, kebab or camel case. Those of a random string average
-# two characters.
+# The words and numbers of a name in snake, kebab or camel case. Those of a random string in mixed
+# case average two characters.
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 _MEAN_NAME_PART = 3.5
+_UNPRONOUNCEABLE = re.compile(r"[^aeiouy ]{4}")
+# With fewer different letters, long words are a drawn-out sound, a filler or a gene sequence.
+_LEAST_ALPHABET = 8
 
 # How text is split before the ranks of a `.tiktoken` file apply.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -168,12 +171,32 @@ def _is_covered(run: Span, ordered: list[Span]) -> bool:
 
 
 def _is_random(run: str, test: EfficiencyTest, encoding: tiktoken.Encoding) -> bool:
-    is_name = len(run) >= _MEAN_NAME_PART * len(_NAME_PART.findall(run))
-    if is_name or run in test.known or _PUBLIC.fullmatch(run):
+    if run in test.known or _PUBLIC.fullmatch(run) or _is_name(run, test, encoding):
         return False
-    starts = range(0, len(run), _CHARACTERS_AT_ONCE)
-    tokens = sum(len(encoding.encode_ordinary(run[at : at + _CHARACTERS_AT_ONCE])) for at in starts)
-    return len(run) < test.max_ratio * tokens
+    return len(run) < test.max_ratio * _count_tokens(run, encoding)
+
+
+def _is_name(run: str, test: EfficiencyTest, encoding: tiktoken.Encoding) -> bool:
+    """Whether a run is made of words.
+
+    A key in one case, such as base 32, has long parts too. But they can neither be pronounced nor,
+    written out as prose, be covered by few tokens.
+    """
+    parts = _NAME_PART.findall(run)
+    if len(run) < _MEAN_NAME_PART * len(parts):
+        return False
+    words = [part.lower() for part in parts if part.isalpha()]
+    letters, prose = "".join(words), " ".join(["", *words])
+    return (
+        len(set(letters)) < _LEAST_ALPHABET
+        or not _UNPRONOUNCEABLE.search(prose)
+        or len(letters) >= test.max_ratio * _count_tokens(prose, encoding)
+    )
+
+
+def _count_tokens(text: str, encoding: tiktoken.Encoding) -> int:
+    starts = range(0, len(text), _CHARACTERS_AT_ONCE)
+    return sum(len(encoding.encode_ordinary(text[at : at + _CHARACTERS_AT_ONCE])) for at in starts)
 
 
 @functools.lru_cache(maxsize=1)

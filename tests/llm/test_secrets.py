@@ -66,6 +66,21 @@ def test_random_strings_are_exposed_by_their_tokens(spark, test):
     assert found[100] == (("random", len(rows[-1][1]) - 32, len(rows[-1][1])),)
 
 
+@pytest.mark.parametrize(
+    "alphabet",
+    [
+        string.ascii_lowercase,
+        string.ascii_uppercase,
+        string.ascii_uppercase + "234567",
+        string.ascii_lowercase + string.digits,
+    ],
+)
+def test_keys_in_one_case_are_not_taken_for_words(spark, test, alphabet):
+    rows = [(seed, "".join(random.Random(seed).choices(alphabet, k=32))) for seed in range(500)]
+    found = find_secrets(documents(spark, rows), test).where("size(spans) > 0")
+    assert found.count() >= 0.95 * len(rows)
+
+
 def test_digests_identifiers_and_words_are_left_alone(spark, test):
     harmless = [
         hashlib.sha256(b"x").hexdigest().upper(),
@@ -73,6 +88,8 @@ def test_digests_identifiers_and_words_are_left_alone(spark, test):
         str(uuid.uuid5(uuid.NAMESPACE_DNS, "example.org")),
         "AbstractSingletonProxyFactoryBean MAX_RETRY_COUNT_PER_HOST_2 2024-01-02T030405-0600",
         "usr/local/lib/python3/site-packages Donaudampfschifffahrtsgesellschaft",
+        "VARIANT_SIZE_LIMIT_EXCEEDED dtype_to_arrow_c_fmt humuhumunukunukuapuaa",
+        f"{'z' * 41} {''.join(random.Random(0).choices('ACGT', k=200))}",
         "-" * 60,
         random_key("known"),
     ]
