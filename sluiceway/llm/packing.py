@@ -2,16 +2,18 @@
 
 Which pieces fit together depends only on their lengths. So windows are planned from the histogram
 of lengths, whose size is the capacity whatever the size of the corpus, and every piece then finds
-its place from its number among the pieces of its length.
+its place from its number among the pieces of its length. Where the lengths fit badly, as when many
+documents are copies of one, the histogram also tells which pieces to cut so that they fit.
 """
 
-from collections import Counter
-from collections.abc import Iterator, Mapping
+import itertools
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluiceway.llm.arrays import owners, ranges
@@ -31,6 +33,32 @@ class Pattern(NamedTuple):
     windows: int
 
 
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int,
+    end_id: int,
+    packed: bool = False,
+    tolerance: float = 0.01,
+    shape: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
+) -> DataFrame:
+    """The pieces of `cut_pieces`, placed by `place_pieces`, with the same results for odd rows.
+
+    If they would take more than `tolerance` above the least possible number of sequences, the
+    texts are read again and some pieces are cut further: about one per sequence that would have
+    had more than that share of padding. `shape` picks what is kept of each piece before anything
+    is stored or shuffled, and must keep its `length`.
+    """
+    whole = cut_pieces(docs, tokenizer_path, capacity, end_id, packed)
+    pieces, counts = _counted(shape(whole), capacity)
+    patterns = list(plan_windows(counts, capacity))
+    least = -(-sum(length * count for length, count in counts.items()) // capacity)
+    if sum(pattern.windows for pattern in patterns) <= least * (1 + tolerance):
+        return _placed(pieces, counts, patterns, capacity)
+    cuts = plan_cuts(counts, capacity, int(capacity * tolerance))
+    return place_pieces(shape(_cut_further(whole, counts, cuts, packed)), capacity)
+
+
 def cut_pieces(
     docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, packed: bool = False
 ) -> DataFrame:
@@ -67,27 +95,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     the outcome does not depend on partitioning; identical pieces each get a place of their own.
     Columns named like the two new ones are replaced. No pieces make no sequences.
     """
-    spark = pieces.sparkSession
-    pieces = stage(pieces.drop("sequence_id", "offset"), "pieces")
-    length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    counts = dict(pieces.groupBy(length).count().collect())
-    if None in counts:
-        raise ValueError(f"Every piece needs a length from 1 to {capacity}.")
-
-    columns = ("length", "first", "last", "per_window", "first_sequence", "first_offset")
-    table = np.array(list(_slots(plan_windows(counts, capacity))), np.int64).reshape(-1, 6)
-    slots = spark.createDataFrame(pa.table(dict(zip(columns, table.T, strict=True))))
-    turn = F.col("number") - F.col("first")
-    return (
-        _numbered(pieces, counts, capacity)
-        .join(F.broadcast(slots), "length")
-        .where("number BETWEEN first AND last")
-        .select(
-            "piece.*",
-            F.expr("first_sequence + (number - first) DIV per_window").alias("sequence_id"),
-            (F.col("first_offset") + turn % F.col("per_window") * F.col("length")).alias("offset"),
-        )
-    )
+    pieces, counts = _counted(pieces, capacity)
+    return _placed(pieces, counts, plan_windows(counts, capacity), capacity)
 
 
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
@@ -112,13 +121,33 @@ def plan_windows(counts: Mapping[int, int], capacity: int) -> Iterator[Pattern]:
     while pieces last, which at least halves the stock of some length and takes it below the
     capacity. So there are at most about `capacity * log2(capacity)` patterns.
     """
-    stock = Counter(dict(sorted(counts.items(), reverse=True)))
+    stock = Counter(counts)
     while stock := +stock:
-        longest = Counter([next(iter(stock))])
-        pieces = longest + closest_fill(stock - longest, capacity - max(longest))
-        windows = min(stock[length] // count for length, count in pieces.items())
-        stock.subtract({length: count * windows for length, count in pieces.items()})
-        yield Pattern(pieces, windows)
+        pieces = _fullest_window(stock, capacity)
+        yield Pattern(pieces, _take(stock, pieces))
+
+
+def plan_cuts(counts: Mapping[int, int], capacity: int, max_slack: int) -> Counter:
+    """How many pieces to cut into each run of lengths, so that windows can be filled.
+
+    A window whose closest fill leaves more than `max_slack` gets the head of another piece. The
+    tails are the stock of the next pass. They are at most half as many as the pieces of this one,
+    so the number of passes is logarithmic.
+    """
+    cuts = Counter({(length,): count for length, count in counts.items()})
+    stock, depth = Counter(counts), 1
+    while stock:
+        tails, ending_in = Counter(), defaultdict(list)
+        for parts in sorted(parts for parts in +cuts if len(parts) == depth):
+            ending_in[parts[-1]].append(parts)
+        for head, tail, wanted in _gap_fillers(stock, capacity, max_slack):
+            tails[tail] += wanted
+            for parts in ending_in[head + tail]:
+                taken = min(cuts[parts], wanted)
+                cuts.update({parts: -taken, (*parts[:-1], head, tail): taken})
+                wanted -= taken
+        stock, depth = tails, depth + 1
+    return +Counter({parts: count for parts, count in cuts.items() if len(parts) > 1})
 
 
 def closest_fill(stock: Mapping[int, int], room: int) -> Counter:
@@ -143,7 +172,86 @@ def closest_fill(stock: Mapping[int, int], room: int) -> Counter:
     return chosen
 
 
-def _slots(patterns: Iterator[Pattern]) -> Iterator[tuple[int, ...]]:
+def _fullest_window(stock: Counter, capacity: int) -> Counter:
+    longest = Counter([max(stock)])
+    return longest + closest_fill(stock - longest, capacity - max(longest))
+
+
+def _take(stock: Counter, pieces: Counter) -> int:
+    """Remove the pieces from the stock as often as they last, and say how often that is."""
+    times = min(stock[length] // count for length, count in pieces.items())
+    stock.subtract({length: count * times for length, count in pieces.items()})
+    return times
+
+
+def _gap_fillers(stock: Counter, capacity: int, max_slack: int) -> Iterator[tuple[int, int, int]]:
+    """For each loose pattern: the head that fills it, the tail left of that piece, and how many."""
+    while stock := +stock:
+        pieces = _fullest_window(stock, capacity)
+        slack = capacity - sum(pieces.elements())
+        if slack > max_slack and (spare := stock - pieces):
+            yield slack, max(spare) - slack, _take(stock, pieces + Counter([max(spare)]))
+        else:
+            _take(stock, pieces)
+
+
+def _counted(pieces: DataFrame, capacity: int) -> tuple[DataFrame, dict[int, int]]:
+    """The pieces as a table, and how many there are of each length."""
+    pieces = stage(pieces.drop("sequence_id", "offset"), "pieces")
+    length = F.when(F.col("length").between(1, capacity), F.col("length"))
+    counts = dict(pieces.groupBy(length).count().collect())
+    if None in counts:
+        raise ValueError(f"Every piece needs a length from 1 to {capacity}.")
+    return pieces, counts
+
+
+def _cut_further(
+    pieces: DataFrame, counts: Mapping[int, int], cuts: Counter, packed: bool
+) -> DataFrame:
+    """The pieces after about the planned cuts. Each draws a lot by hash, so none is shuffled."""
+    rows, drawn = [], Counter()
+    for parts, count in sorted(cuts.items()):
+        whole = sum(parts)
+        lots = (whole, counts[whole], drawn[whole], drawn[whole] + count - 1)
+        rows += [(*lots, *part) for part in zip(itertools.accumulate(parts, initial=0), parts)]
+        drawn[whole] += count
+    plan = _plan_table(pieces.sparkSession, rows, "whole lots first last skipped kept")
+    applies = "length = whole AND pmod(xxhash64(doc_id, start, ids), lots) BETWEEN first AND last"
+    part = "substr(ids, 4 * skipped + 1, 4 * kept)" if packed else "slice(ids, skipped + 1, kept)"
+    return pieces.join(plan, F.expr(applies), "left").selectExpr(
+        "doc_id",
+        "start + coalesce(skipped, 0) AS start",
+        "coalesce(kept, length) AS length",
+        "doc_tokens",
+        f"coalesce({part}, ids) AS ids",
+    )
+
+
+def _placed(
+    pieces: DataFrame, counts: Mapping[int, int], patterns: Iterable[Pattern], capacity: int
+) -> DataFrame:
+    columns = "length first last per_window first_sequence first_offset"
+    turn = F.col("number") - F.col("first")
+    return (
+        _numbered(pieces, counts, capacity)
+        .join(_plan_table(pieces.sparkSession, _slots(patterns), columns), "length")
+        .where("number BETWEEN first AND last")
+        .select(
+            "piece.*",
+            F.expr("first_sequence + (number - first) DIV per_window").alias("sequence_id"),
+            (F.col("first_offset") + turn % F.col("per_window") * F.col("length")).alias("offset"),
+        )
+    )
+
+
+def _plan_table(spark: SparkSession, rows: Iterable[tuple[int, ...]], columns: str) -> DataFrame:
+    """A plan for every executor. It is made from the histogram, whose size the capacity bounds."""
+    names = columns.split()
+    table = np.array(list(rows), np.int64).reshape(-1, len(names))
+    return F.broadcast(spark.createDataFrame(pa.table(dict(zip(names, table.T, strict=True)))))
+
+
+def _slots(patterns: Iterable[Pattern]) -> Iterator[tuple[int, ...]]:
     """For each length of each pattern: which pieces of that length it takes, and where they go."""
     used, sequence = Counter(), 0
     for pieces, windows in patterns:

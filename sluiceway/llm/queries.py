@@ -96,12 +96,15 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
+
+    def digests(pieces: DataFrame) -> DataFrame:
+        checksum = F.crc32("ids").alias("ids_crc32")
+        return pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
+
     docs, tokenizer = read_documents(spark, data_dir), vocabulary_path(BYTE_BPE)
-    pieces = packing.cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0, packed=True)
-    digests = pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"
+    return packing.pack_documents(
+        docs, tokenizer, SEQUENCE_TOKENS, end_id=0, packed=True, shape=digests
     )
-    return packing.place_pieces(digests, SEQUENCE_TOKENS)
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@ import itertools
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,12 +12,22 @@ from sluiceway.llm.packing import (
     assemble_sequences,
     closest_fill,
     cut_pieces,
+    pack_documents,
     place_pieces,
+    plan_cuts,
     plan_windows,
 )
 from sluiceway.llm.queries import BYTE_BPE
 from sluiceway.llm.tokenizing import vocabulary_path
-from tests.llm.corpus import checksum, documents, in_order, library_ids, odd_rows, sample_rows
+from tests.llm.corpus import (
+    checksum,
+    documents,
+    in_order,
+    library_ids,
+    odd_rows,
+    prose,
+    sample_rows,
+)
 
 examples = settings(max_examples=200, deadline=None, derandomize=True, database=None)
 
@@ -62,6 +73,44 @@ def test_a_perfect_packing_that_first_fit_misses_is_found():
     assert sum(pattern.windows for pattern in plan_windows({4: 2, 3: 4}, 10)) == 2
 
 
+@examples
+@given(st.dictionaries(st.integers(1, 64), st.integers(1, 10**12)), st.integers(0, 8))
+def test_cuts_take_pieces_that_exist_and_number_no_more_than_the_windows(counts, max_slack):
+    cuts, taken = plan_cuts(counts, 64, max_slack), Counter()
+    for parts, count in cuts.items():
+        assert min(parts) > 0
+        taken[sum(parts)] += count
+    assert taken <= Counter(counts)
+    n_cuts = sum((len(parts) - 1) * count for parts, count in cuts.items())
+    assert 64 * n_cuts <= math.sumprod(counts, counts.values())
+
+
+def test_tails_are_cut_again_until_they_fit():
+    assert plan_cuts({600: 1200}, 1024, 10) == {(424, 176): 500, (424, 144, 32): 100}
+    assert plan_cuts({600: 1200, 420: 1200}, 1024, 10) == {}
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_copies_that_fit_badly_are_cut_to_fill_the_sequences(spark, packed):
+    copy = prose("copy", 50)
+    capacity = len(library_ids(BYTE_BPE, copy)) * 5 // 3
+    rows = [*odd_rows(), *((at, copy) for at in range(100, 2100))]
+    docs, tokenizer = documents(spark, rows), vocabulary_path(BYTE_BPE)
+    placed = pack_documents(docs, tokenizer, capacity, 0, packed).collect()
+
+    def tokens(pieces):
+        return Counter(
+            (doc_id, total, *token)
+            for doc_id, start, length, total, ids in pieces
+            for token in zip(range(start, start + length), ids, strict=True)
+        )
+
+    found = [(*row[:4], np.frombuffer(row.ids, "<u4") if packed else row.ids) for row in placed]
+    assert tokens(found) == tokens(cut(rows, capacity))
+    ends = filled(placed, capacity)
+    assert ends.total() > 0.99 * capacity * len(ends)
+
+
 def test_a_hot_length_is_numbered_across_lanes(spark):
     pieces = spark.range(12_000).selectExpr("id", "if(id % 3 = 0, 1 + id % 16, 5) AS length")
     placed = place_pieces(pieces, 16).collect()

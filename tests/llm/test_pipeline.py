@@ -1,3 +1,5 @@
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -39,8 +41,10 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
     pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
 
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    decode = library(BYTE_BPE).decode
-    found = {row.doc_id: decode(np.frombuffer(row.ids, "<u4")[:-1].tolist()) for row in pieces}
+    ids = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    found = {doc_id: library(BYTE_BPE).decode(own[:-1]) for doc_id, own in ids.items()}
     assert found == clean | {54: body, 62: f"{leak} password=[REDACTED]"}
     assert len({row.sequence_id for row in pieces}) < len(pieces)
 
