@@ -53,9 +53,13 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is packed, null ids and repeated rows too; a null or empty text is just the end id.
     """
-    tokenizer = vocabulary_path(BYTE_BPE)
-    pieces = packing.cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0, packed=True)
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
+
+    def with_checksum(pieces: DataFrame) -> DataFrame:
+        return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+    return packing.pack_documents(
+        docs, vocabulary_path(BYTE_BPE), SEQUENCE_TOKENS, end_id=0, packed=True, shape=with_checksum
+    )
 
 
 STAGES = [
