@@ -152,4 +152,4 @@ def _tile_links(left: list[dict], right: list[dict] | None, threshold: Fraction)
     shared = [np.frombuffer(member["shared"], np.uint64) for member in members]
     partners = np.arange(len(left) if right else 0, len(members))
     pairs = RankedSets(sizes, shared, threshold).similar(np.arange(len(left)), partners)
-    return spanning_links([member["node"] for member in members], copies, *pairs)
+    return spanning_links([member["node"] for member in members], copies, [pairs])

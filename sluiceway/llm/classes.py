@@ -4,6 +4,8 @@ Similarity operators compare one representative per class, called a node. A task
 pairs that it finds: only each node's count of links and one edge that keeps it connected.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,21 +19,25 @@ LINKS = "node binary, other binary, n_links long"
 
 
 def spanning_links(
-    nodes: list[bytes], copies: np.ndarray, left: np.ndarray, right: np.ndarray
+    nodes: list[bytes], copies: np.ndarray, pairs: Iterable[tuple[np.ndarray, np.ndarray]]
 ) -> Columns:
-    """`LINKS` for the pairs of positions in `left` and `right`: one row per node that has any.
+    """`LINKS` for batches of pairs of positions: one row per node that has any.
 
     `other` is the least node that the pairs connect it to, and `n_links` counts its partners'
     copies.
     """
-    counts = np.bincount(left, copies[right], len(nodes))
-    counts = (counts + np.bincount(right, copies[left], len(nodes))).astype(np.int64)
+    counts = np.zeros(len(nodes), np.int64)
     by_rank = np.array(sorted(range(len(nodes)), key=nodes.__getitem__))
     least = np.argsort(by_rank)
-    while (least[left] != least[right]).any():
-        np.minimum.at(least, left, least[right])
-        np.minimum.at(least, right, least[left])
-        least = least[by_rank[least]]
+    for left, right in pairs:
+        np.add.at(counts, left, copies[right])
+        np.add.at(counts, right, copies[left])
+        while (apart := least[left] != least[right]).any():
+            left, right = left[apart], right[apart]
+            lower, higher = np.sort([least[left], least[right]], axis=0)
+            np.minimum.at(least, by_rank[higher], lower)
+            while (least != (further := least[by_rank[least]])).any():
+                least = further
     linked = np.flatnonzero(counts)
     return {
         "node": [nodes[at] for at in linked],

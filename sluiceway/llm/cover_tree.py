@@ -74,8 +74,8 @@ class CoverTree:
         itself gives each pair of different points once.
         """
         reach = chord(min_cosine) + ROUNDING
-        mine = theirs = np.zeros(1, np.int64)
-        for depth in range(max(len(self._levels), len(other._levels)) - 1):
+        mine, theirs, cosines = self._below_roots(other, reach)
+        for depth in range(2, max(len(self._levels), len(other._levels)) - 1):
             here, there = self._level(depth), other._level(depth)
             mine, theirs = _with_children(mine, theirs, here)
             theirs, mine = _with_children(theirs, mine, there)
@@ -85,6 +85,23 @@ class CoverTree:
         is_close = (cosines >= min_cosine) & ((mine < theirs) | (other is not self))
         return mine[is_close], theirs[is_close]
 
+    def _below_roots(self, other: "CoverTree", reach: float) -> tuple[np.ndarray, ...]:
+        """The pairs of the roots' children that are in reach, and the cosines of their centres.
+
+        In many dimensions most points are children of the root, so this step is one matrix product.
+        """
+        here, there = self._level(1), other._level(1)
+        mine, theirs = here.siblings, there.siblings
+        if chord(self.points[0] @ other.points[0]) > reach + self.radius + other.radius:
+            return mine[:0], theirs[:0], np.empty(0)
+        cosines = self.points[mine] @ other.points[theirs].T
+        farthest = reach + here.radius[mine, None]
+        may_hold = cosines >= _cosine(farthest)
+        wide = np.flatnonzero(there.radius[theirs])
+        may_hold[:, wide] = cosines[:, wide] >= _cosine(farthest + there.radius[theirs[wide]])
+        x, y = np.divmod(np.flatnonzero(may_hold), len(theirs))
+        return mine[x], theirs[y], cosines[x, y]
+
     def _level(self, depth: int) -> _Level:
         """The last level has each leaf as its own child, so it stands for all deeper ones."""
         return self._levels[min(depth, len(self._levels) - 1)]
@@ -104,6 +121,11 @@ def chord(cosine):
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
 
+def _cosine(distance: np.ndarray) -> np.ndarray:
+    """The inverse of `chord`."""
+    return 1 - distance**2 / 2
+
+
 def _with_children(
     nodes: np.ndarray, partners: np.ndarray, below: _Level
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,9 +1,9 @@
 """Exact near-duplicate detection among embeddings, by dual traversal of cover trees.
 
 Identical vectors are compared as one. The rest of a label are ordered so that neighbours tend to
-be adjacent and cut into blocks, and each block gets a cover tree. Spark joins the roots, drops the
-pairs of trees that are too far apart, and tasks traverse the others. However large a label is, a
-task holds two blocks of it.
+be adjacent and cut into blocks. Each block gets a cover tree, and adjacent trees form a *grove*
+under one covering ball. Spark joins the balls and drops the pairs of groves that are too far apart,
+and tasks traverse the trees of the others. However large a label is, a task holds two groves of it.
 """
 
 import itertools
@@ -14,21 +14,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.llm.arrays import offsets_of
 from sluiceway.llm.classes import LINKS, resolve_classes, spanning_links
 from sluiceway.llm.cover_tree import ROUNDING, CoverTree, build_levels, chord
-from sluiceway.llm.tasks import Columns, map_partitions, stage
+from sluiceway.llm.tasks import Columns, map_groups, map_partitions, stage
 from sluiceway.operators.joins import join_by
 from sluiceway.operators.totals import summarize
 
 _SIGNS = 32
+_GROVE_COMPONENTS = 1 << 21
 _TREES = (
-    "space binary, tree binary, centre array<double>, radius double,"
-    " body struct<nodes: array<binary>, copies: binary, points: binary, levels: binary>"
+    "space binary, grove binary, centre array<double>, radius double,"
+    " nodes array<binary>, copies binary, points binary, levels binary"
 )
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, min_cosine: float, within: str | None = "label", block_rows: int = 1024
+    embeddings: DataFrame,
+    min_cosine: float,
+    within: str | None = "label",
+    block_rows: int = 1024,
+    grove_trees: int = 16,
 ) -> DataFrame:
     """Each row's `vec_id`, `n_links`, `component_id` and whether it is `kept`.
 
@@ -38,20 +44,16 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or has a null or non-finite component, has no links.
     Repeated rows are linked to each other. A null id takes part, but names a component only if it
-    has no other. Other columns are left out. `block_rows` sizes the tasks and changes no result.
+    has no other. Other columns are left out. The last two arguments only size the tasks.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("A cosine lies between -1 and 1.")
     members = stage(_members(embeddings, within), "vectors")
     content = {name: F.any_value(name) for name in ("space", "vector")}
     nodes = summarize(members.where("node IS NOT NULL"), ["node"], copies=F.count("*"), **content)
-    trees = stage(_trees(nodes, block_rows), "cover-trees")
-
-    def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        tiles = (tile for batch in batches for tile in batch.to_pylist())
-        return (_tile_links(tile["left"], tile["right"], min_cosine) for tile in tiles)
-
-    links = map_partitions(_tiles(trees, min_cosine), traverse, LINKS)
+    trees = stage(_trees(nodes, block_rows, grove_trees), "cover-trees")
+    tiles = _tiles(trees, min_cosine)
+    links = map_groups(tiles, ["left", "right"], lambda tile: _tile_links(tile, min_cosine), LINKS)
     return resolve_classes(members.select("vec_id", "node"), links, "vec_id").selectExpr(
         "vec_id", "n_links", "first AS component_id", "vec_id <=> first AS kept"
     )
@@ -82,13 +84,15 @@ def _members(embeddings: DataFrame, within: str | None) -> DataFrame:
     )
 
 
-def _trees(nodes: DataFrame, block_rows: int) -> DataFrame:
+def _trees(nodes: DataFrame, block_rows: int, grove_trees: int) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         names = ("space", "node", "copies", "vector")
         columns = ([batch[name].to_numpy(False) for name in names] for batch in batches)
         rows = itertools.chain.from_iterable(zip(*batch, strict=True) for batch in columns)
-        for _, same_space in itertools.groupby(rows, key=lambda row: row[0]):
-            yield from map(_tree, itertools.batched(same_space, block_rows))
+        for (_, width), same_space in itertools.groupby(rows, lambda row: (row[0], len(row[-1]))):
+            trees = min(grove_trees, _GROVE_COMPONENTS // (block_rows * width)) or 1
+            for grove in itertools.batched(same_space, trees * block_rows):
+                yield _grove(grove, block_rows)
 
     signs = F.transform(F.slice("vector", 1, _SIGNS), lambda x: x > 0)
     order = ("space", "signs", "node")
@@ -96,45 +100,56 @@ def _trees(nodes: DataFrame, block_rows: int) -> DataFrame:
     return map_partitions(ranged.sortWithinPartitions(*order).drop("signs"), build, _TREES)
 
 
-def _tree(block: tuple[tuple, ...]) -> Columns:
-    spaces, nodes, copies, vectors = zip(*block, strict=True)
+def _grove(rows: tuple[tuple, ...], block_rows: int) -> Columns:
+    """One row per tree, each with the `centre` and `radius` of the whole grove."""
+    spaces, nodes, copies, vectors = zip(*rows, strict=True)
     points = np.stack(vectors)
     points = np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    levels = build_levels(points)
-    body = (list(nodes), np.array(copies).tobytes(), points.tobytes(), levels.tobytes())
-    return {
-        "space": spaces[:1],
-        "tree": nodes[:1],
-        "centre": [points[0]],
-        "radius": [CoverTree(points, levels).radius],
-        "body": [body],
+    radius = np.linalg.norm(points - points[0], axis=1).max()
+    ball = {"space": spaces[0], "grove": nodes[0], "centre": points[0], "radius": radius}
+    blocks = [slice(start, start + block_rows) for start in range(0, len(rows), block_rows)]
+    return {name: [value] * len(blocks) for name, value in ball.items()} | {
+        "nodes": [list(nodes[block]) for block in blocks],
+        "copies": [np.array(copies[block]).tobytes() for block in blocks],
+        "points": [points[block].tobytes() for block in blocks],
+        "levels": [build_levels(points[block]).tobytes() for block in blocks],
     }
 
 
 def _tiles(trees: DataFrame, min_cosine: float) -> DataFrame:
-    """The `left` and `right` tree of each pair whose roots are in reach; no `right` within one."""
-    roots = trees.select("space", "tree", "centre", "radius")
-    others = roots.toDF("space", "partner", "their_centre", "their_radius")
+    """The trees of both groves, for each `left` and `right` grove whose balls are in reach."""
+    balls = trees.select("space", "grove", "centre", "radius").distinct()
+    others = balls.toDF("space", "right", "their_centre", "their_radius")
     squares = F.zip_with("centre", "their_centre", lambda x, y: (x - y) * (x - y))
     gap = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     reach = F.col("radius") + F.col("their_radius") + float(chord(min_cosine) + ROUNDING)
-    pairs = join_by(roots, others, ["space"]).where("tree <= partner").where(gap <= reach)
+    met = join_by(balls.withColumnRenamed("grove", "left"), others, ["space"])
+    pairs = met.where((F.col("left") <= F.col("right")) & (gap <= reach))
+
+    grove = F.explode(F.array_distinct(F.array("left", "right"))).alias("grove")
+    bodies = trees.drop("space", "centre", "radius")
+    return join_by(bodies, pairs.select("left", "right", grove), ["grove"])
 
-    bodies = trees.select("tree", "body")
-    halves = join_by(pairs.select("tree", "partner"), bodies.toDF("tree", "left"), ["tree"])
-    tiles = join_by(halves, bodies.toDF("partner", "right"), ["partner"])
-    return tiles.select("left", F.when(F.expr("tree <> partner"), F.col("right")).alias("right"))
 
+def _tile_links(tile: pa.Table, min_cosine: float) -> Columns:
+    """The links between two groves, or within one. Only two trees' pairs are held at a time."""
 
-def _tile_links(left: dict, right: dict | None, min_cosine: float) -> Columns:
     def load(body: dict) -> CoverTree:
         count = len(body["nodes"])
         points = np.frombuffer(body["points"]).reshape(count, -1)
         return CoverTree(points, np.frombuffer(body["levels"], np.int32).reshape(-1, count))
 
-    tree, bodies = load(left), [left, right] if right else [left]
-    mine, theirs = tree.close_pairs(load(right) if right else tree, min_cosine)
+    bodies = tile.to_pylist()
+    trees, starts = list(map(load, bodies)), offsets_of([len(body["nodes"]) for body in bodies])
+    is_one_grove = bodies[0]["left"] == bodies[0]["right"]
+
+    def pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for x, y in itertools.combinations_with_replacement(range(len(trees)), 2):
+            if is_one_grove or bodies[x]["grove"] != bodies[y]["grove"]:
+                mine, theirs = trees[x].close_pairs(trees[y], min_cosine)
+                yield mine + starts[x], theirs + starts[y]
+
     nodes = [node for body in bodies for node in body["nodes"]]
     copies = np.concatenate([np.frombuffer(body["copies"], np.int64) for body in bodies])
-    return spanning_links(nodes, copies, mine, theirs + len(left["nodes"]) * bool(right))
+    return spanning_links(nodes, copies, pairs())

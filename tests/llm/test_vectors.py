@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sluiceway.llm.classes import spanning_links
 from sluiceway.llm.cover_tree import CoverTree, build_levels
 from sluiceway.llm.near_vectors import near_duplicate_vectors
 from sluiceway.llm.search import ApproximationFile, Hits, quantize, top_k
@@ -62,8 +63,24 @@ def test_traversal_finds_exactly_the_close_pairs(dimensions, split, min_cosine):
         assert sorted(np.column_stack(one.close_pairs(tree, min_cosine)).tolist()) == expected
 
 
-@pytest.mark.parametrize(("block_rows", "within"), [(7, "label"), (1024, None)])
-def test_near_duplicates_match_comparing_every_pair(spark, block_rows, within):
+@pytest.mark.parametrize("seed", range(20))
+def test_links_found_in_batches_join_up(seed):
+    rng = np.random.default_rng(seed)
+    nodes = [bytes([name]) for name in rng.permutation(60)]
+    pairs = rng.permutation(list(itertools.combinations(range(60), 2)))[:45]
+    linked = set(map(frozenset, pairs.tolist()))
+    groups = components(nodes, lambda x, y: frozenset((x, y)) in linked)
+    expected = [(node, first, n) for node, (first, n) in zip(nodes, groups) if n]
+    batches = (batch.T for batch in np.split(pairs, [0, 1, 10, 30]))
+    found = spanning_links(nodes, np.ones(60, np.int64), batches)
+    assert list(zip(*found.values(), strict=True)) == expected
+
+
+@pytest.mark.parametrize(
+    ("block_rows", "grove_trees", "within"),
+    [(7, 1, "label"), (4, 3, "label"), (1, 16, None), (1024, 16, None)],
+)
+def test_near_duplicates_match_comparing_every_pair(spark, block_rows, grove_trees, within):
     rows = odd_vectors()
     units = [np.divide(v, math.hypot(*v)) if is_finite(v) and any(v) else () for *_, v in rows]
 
@@ -73,7 +90,7 @@ def test_near_duplicates_match_comparing_every_pair(spark, block_rows, within):
 
     ids = [row[0] for row in rows]
     expected = [(i, n, first, i == first) for i, (first, n) in zip(ids, components(ids, is_link))]
-    found = near_duplicate_vectors(embeddings(spark, rows), 0.93, within, block_rows)
+    found = near_duplicate_vectors(embeddings(spark, rows), 0.93, within, block_rows, grove_trees)
     assert in_order(found) == in_order(expected)
 
 
