@@ -24,7 +24,7 @@ def random_key(seed, length=32):
 def by_shape(text):
     shapes = {"assign": (ASSIGNMENT, 12), "access": ("AKIA[A-Z0-9]+", 18), "hex": ("[0-9a-f]+", 16)}
     spans = [
-        (match.start(match.lastindex or 0), order, kind, match.end())
+        (match.start(), order, kind, match.end())
         for order, (kind, (pattern, least)) in enumerate(shapes.items())
         for match in re.finditer(pattern, text)
         if len(match[match.lastindex or 0]) >= least
@@ -58,6 +58,13 @@ def test_query_reports_the_shapes_in_code_points(spark, sample_dir, tmp_path):
     assert all(sum(row[column] for row in found) > 10 for column in (1, 2, 3))
 
 
+def test_an_assignment_is_reported_whole_and_only_its_value_is_redacted(spark, test):
+    docs = documents(spark, [(1, "🙂 Token = '0123456789abcdef' and password=too.short")])
+    assert in_order(find_secrets(docs, test)) == [(1, (("assign", 2, 27), ("hex", 11, 27)))]
+    redacted = redact_secrets(docs, test, mark="#")
+    assert redacted.first().text == "🙂 Token = '#' and password=too.short"
+
+
 def test_random_strings_are_exposed_by_their_tokens(spark, test):
     rows = [(seed, f"é {random_key(seed, 24 + seed)} then") for seed in range(100)]
     rows.append((100, f"{prose('long', 50_000)} {random_key(100)}"))
