@@ -55,3 +55,19 @@ def differences(
         "CASE WHEN gain > 0 THEN row END AS new",
         "abs(gain) AS copies",
     )
+
+
+def without_equal_parts(old: DataFrame, new: DataFrame, part: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides without the parts in which they hold the same rows, each as often.
+
+    `part` names a column of few values, such as a month. Every row is read, but a task sends on
+    only a count and a 128-bit checksum per part. Rows whose part is null are always kept.
+    """
+    # A hash passes over nulls, so where they stand is hashed too.
+    content = [term for name in old.columns for term in (F.isnull(name), F.col(name))]
+    hashes = {f"sum_{seed}": F.xxhash64(F.lit(seed), *content) for seed in (1, 2)}
+    sums = {name: F.sum(value.cast("decimal(20)")) for name, value in hashes.items()}
+    one, other = (summarize(side, [part], rows=F.count("*"), **sums) for side in (old, new))
+    equal = [row[0] for row in set(one.collect()) & set(other.collect())]
+    differs = ~F.col(part).isin(equal).eqNullSafe(True)
+    return old.where(differs), new.where(differs)

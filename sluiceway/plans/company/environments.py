@@ -1,28 +1,55 @@
-"""Comparing a trial environment with the live one, before its changes go live."""
+"""Starting a trial environment from the live one, and comparing them before changes go live."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.operators.differences import ADDED, CHANGED, REMOVED, differences
+from sluiceway.operators.differences import (
+    ADDED,
+    CHANGED,
+    REMOVED,
+    differences,
+    without_equal_parts,
+)
 from sluiceway.operators.joins import union_all
+from sluiceway.operators.quality import REJECTED_AT
 from sluiceway.operators.totals import summarize
+from sluiceway.plans.billing.jobs import billing_flows
 from sluiceway.plans.billing.tables import PERSONAL_COLUMNS
 from sluiceway.plans.company.rebuild import inventory
 from sluiceway.plans.company.tables import ENVIRONMENT_DIFFERENCE, PUBLISHED_TABLES
+from sluiceway.plans.finance.jobs import finance_flows
+from sluiceway.plans.landing.deliveries import raw_tables
 from sluiceway.storage.catalog import publish
-from sluiceway.storage.warehouse import GOLD, Table, Warehouse
+from sluiceway.storage.raw_tables import RawTable
+from sluiceway.storage.warehouse import GOLD, INCREMENT, MONTH, Table, Warehouse
+from sluiceway.streaming.flows import take_over
 
 # Sums of doubles depend on the order of their terms, by up to about this share.
 _SUM_TOLERANCE = 1e-9
 
 
+def start_trial(live: Warehouse, trial: Warehouse) -> None:
+    """Give a new trial its own copy of the tables that `live` has just built from their history.
+
+    The trial's jobs then apply only the files that they land, instead of validating and ranking the
+    whole history again. If either side has landed files of its own, their raw rows may differ, so
+    nothing is copied and those jobs work from the raw rows.
+    """
+    raw = (RawTable(side, table) for side in (live, trial) for table in raw_tables(side))
+    if not any(table.parts(history=False) for table in raw):
+        take_over(trial, [*billing_flows(trial), *finance_flows(trial)], live)
+
+
 def compare_environments(live: Warehouse, trial: Warehouse) -> DataFrame:
     """Per published table, its rows on both sides and how many are added, removed, changed or same.
 
     Each differing row is stored for review in the trial's `environment_difference`. No other table
     is written.
     """
-    found = union_all(_differences(live, trial, table) for table in PUBLISHED_TABLES)
+    with ThreadPoolExecutor() as threads:
+        found = union_all(threads.map(lambda t: _differences(live, trial, t), PUBLISHED_TABLES))
     stored = trial.replace(ENVIRONMENT_DIFFERENCE, found)
     publish(trial, [ENVIRONMENT_DIFFERENCE])
 
@@ -43,7 +70,7 @@ def compare_environments(live: Warehouse, trial: Warehouse) -> DataFrame:
 
 
 def _differences(live: Warehouse, trial: Warehouse, table: Table) -> DataFrame:
-    old, new = (side.read(table).select(*table.data_columns) for side in (live, trial))
+    old, new = (rows.select(*table.data_columns) for rows in _rows_to_pair(live, trial, table))
     found = differences(old, new, table.key, _SUM_TOLERANCE if table.layer == GOLD else 0)
     shown = {f"{side}_row": F.col(side).dropFields(*PERSONAL_COLUMNS) for side in ("old", "new")}
     return found.select(
@@ -52,3 +79,21 @@ def _differences(live: Warehouse, trial: Warehouse, table: Table) -> DataFrame:
         *(F.to_json(row).alias(name) for name, row in shown.items()),
         "copies",
     )
+
+
+def _rows_to_pair(live: Warehouse, trial: Warehouse, table: Table) -> list[DataFrame]:
+    """Each side's current rows, except those of folders with the same content on both sides.
+
+    Without a key, equal increments cancel out. With one, only a month holds all versions of a key.
+    """
+    if table.key and not table.month:
+        return [side.read(table) for side in (live, trial)]
+    part = MONTH if table.month else INCREMENT
+    old, new = (
+        side.versions(table).select(part, *table.stored_columns).drop(REJECTED_AT)
+        for side in (live, trial)
+    )
+    return [
+        table.current(versions) if len(side.increments(table)) > 1 else versions
+        for side, versions in zip((live, trial), without_equal_parts(old, new, part), strict=True)
+    ]

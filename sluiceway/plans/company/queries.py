@@ -42,8 +42,9 @@ def environment_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting files tried in dev; gives what they would change in each table of prod."""
     live = Warehouse.scratch(spark, "prod", history=data_dir)
     rebuild.rebuild_all(live)
-    trial = _run_both(replace(live, environment="dev"), data_dir)
-    return environments.compare_environments(live, trial)
+    trial = replace(live, environment="dev")
+    environments.start_trial(live, trial)
+    return environments.compare_environments(live, _run_both(trial, data_dir))
 
 
 def raw_added_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,18 @@ import json
 import math
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 from sluiceway.cli import main
-from sluiceway.operators.differences import differences
-from sluiceway.plans.billing.jobs import run_billing
-from sluiceway.plans.billing.tables import BILLING_TABLES
-from sluiceway.plans.company import queries
+from sluiceway.operators.differences import differences, without_equal_parts
+from sluiceway.plans.billing import bills
+from sluiceway.plans.billing.jobs import refresh_billing, run_billing
+from sluiceway.plans.billing.tables import BILLING_FEED, BILLING_TABLES, BILLING_TRANSACTION
+from sluiceway.plans.company import environments, queries
 from sluiceway.plans.company.tables import ENVIRONMENT_DIFFERENCE, PUBLISHED_TABLES
 from sluiceway.plans.landing.deliveries import delivery_inbox
 from sluiceway.storage.warehouse import Warehouse
+from sluiceway.streaming.landing import land
 from tests import awkward_data
 from tests.comparing import frame, in_order, rows
 from tests.test_worked_examples import LANDED, STORED
@@ -103,6 +106,69 @@ def test_a_trial_shows_what_the_waiting_files_would_change(spark, warehouse, tmp
     assert rows(warehouse.read(ENVIRONMENT_DIFFERENCE)) == in_order(for_review)
 
 
+def test_a_trial_ranks_and_pairs_only_what_the_waiting_files_touch(spark, tmp_path, monkeypatch):
+    def label(candidates):
+        ranked.append(candidates.count())
+        return label_bills(candidates)
+
+    def compare(old, new, key, tolerance):
+        paired[key] = old.count(), new.count()
+        return differences(old, new, key, tolerance)
+
+    history = [
+        {"account_id": str(account), "billing_period": f"2024-0{month}", "_source_file": "earlier"}
+        | {"_ingest_ts": awkward_data.TIMES[0]}
+        for account in range(50)
+        for month in (1, 2, 3)
+    ]
+    files = _files(billing="account_id,billing_period,service_zone\n1,2024-03,South\n1,2024-04,")
+    data_dir = awkward_data.write(tmp_path, {"billing_raw": history} | files)
+    ranked, paired, label_bills = [], {}, bills.label_bills
+    monkeypatch.setattr(bills, "label_bills", label)
+    monkeypatch.setattr(environments, "differences", compare)
+    found = {row[0]: row[1:] for row in queries.environment_diff_job(spark, data_dir).collect()}
+    assert found["billing_transaction"] == (150, 151, 1, 0, 1, 149)
+    assert found["reject_billing_transaction"] == (0, 1, 1, 0, 0, 0)
+    assert (ranked, paired[BILLING_TRANSACTION.key]) == ([150, 3], (50, 51))
+
+
+def test_a_trial_copies_only_finished_tables_of_the_same_raw_rows(warehouse, tmp_path):
+    def files_of_live():
+        return {file: file.stat().st_mtime_ns for file in Path(live.home.path).rglob("*")}
+
+    def copied(name, history):
+        trial = replace(warehouse, root=str(tmp_path / name), history=history)
+        environments.start_trial(live, trial)
+        tables = {table for table in PUBLISHED_TABLES if trial.folder(table).exists()}
+        assert all(rows(trial.read(t, True)) == rows(live.read(t, True)) for t in tables)
+        return {table.name for table in tables}
+
+    data_dir = awkward_data.write(tmp_path / "in", LANDED | _files(billing="account_id\n9"))
+    live = replace(warehouse, environment="prod", history=data_dir)
+    refresh_billing(live)
+    # As if the bills had been cut off in their second increment.
+    (live.state / "flows/bills/build-1/offsets").write_note("1", None)
+    before = files_of_live()
+    finished = {"dim_customer_account", "pii_customer", "reject_customer_raw"}
+    assert copied("same", data_dir) == finished
+    assert files_of_live() == before
+    assert copied("other", awkward_data.write(tmp_path / "other_in", LANDED)) == set()
+    land(live, delivery_inbox(data_dir), [BILLING_FEED])
+    assert copied("behind", data_dir) == set()
+
+
+def test_only_parts_with_the_same_rows_as_often_are_left_out(spark):
+    alike = [("alike", "a", None), ("alike", None, None), ("alike", "a", None), (None, "a", "b")]
+    old = [("null", "a", None), ("cut", "ab", "c"), ("case", "a", ""), *[("pair", "a", "a")] * 2]
+    new = [("null", None, "a"), ("cut", "a", "bc"), ("case", "A", ""), *[("pair", "b", "b")] * 2]
+    old += [("gone", "a", "b"), ("copies", "a", "b")]
+    new += [("come", "a", "b"), *[("copies", "a", "b")] * 2]
+    columns = "part string, one string, other string"
+    sides = (frame(spark, side, columns) for side in (alike + old, new + alike[::-1]))
+    left = [rows(side) for side in without_equal_parts(*sides, "part")]
+    assert left == [in_order([alike[-1], *side]) for side in (old, new)]
+
+
 def test_rows_pair_by_key_within_a_tolerance_or_one_to_one(spark):
     def compare(old, new, *key):
         sides = (frame(spark, side, "id int, value double") for side in (old, new))
