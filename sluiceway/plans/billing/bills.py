Shuffle bills once in stream_consumption_summary

Symptom: stream_consumption_summary shuffled 133 MB to summarize 0.03 GB of billing rows.
Evidence: Bills were shuffled by key to pick the latest (57 MB), then again, wider, only to gather them into month folders (76 MB).
Fix: The month now leads the ranking key, so tasks hold their bills in folder order and write them in place; each task still reduces hot keys before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 410 -> 432 s, shuffle 1.32 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.22 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1251 -> 1223 s, shuffle 7.94 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.31 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 393 -> 355 s, shuffle 1.11 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.20 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 235 -> 268 MB.

@@ -11,6 +11,7 @@ from sluiceway.operators.quality import REASON, Routed, Rules, accepted, label_f
 from sluiceway.operators.totals import summarize
 from sluiceway.plans.billing.accounts import route_accounts
 from sluiceway.plans.billing.tables import BILLING_TRANSACTION
+from sluiceway.storage.warehouse import MONTH
 
 MISSING_PERIOD = "missing_billing_period"
 DUPLICATE_BILL = "duplicate_account_period"
@@ -73,9 +74,17 @@ def standardize(versions: DataFrame) -> DataFrame:
     return versions.withColumns(standard).withColumn("is_suspect_reading", is_suspect)
 
 
-def current_bills(raw: DataFrame) -> DataFrame:
-    """The winning version of each bill, in standard form."""
-    return standardize(latest_per_key(bill_versions(raw), BILL_KEY, BILL_ORDER))
+def current_bills(raw: DataFrame, by_month: bool = False) -> DataFrame:
+    """The winning version of each bill, in standard form.
+
+    With `by_month` each has the `_month` it is filed under. That follows from the key, so it splits
+    no group, but leading the key it leaves a task's bills in the order in which they are written.
+    """
+    versions, key = bill_versions(raw), BILL_KEY
+    if by_month:
+        versions = versions.withColumn(MONTH, BILLING_TRANSACTION.month_folder())
+        key = (MONTH, *BILL_KEY)
+    return standardize(latest_per_key(versions, key, BILL_ORDER))
 
 
 def bills_by_account(raw: DataFrame) -> Groups:

@@ -1,6 +1,7 @@
 """The streams that keep the billing tables current as raw rows arrive."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -48,7 +49,7 @@ def bill_routing_flow(raw: DataFrame) -> Flow:
 
 def bill_flow(raw: DataFrame) -> Flow:
     """Upserts the billing fact and keeps no quarantine. Run it instead of `bill_routing_flow`."""
-    steps = {tables.BILLING_TRANSACTION: appending(bills.current_bills)}
+    steps = {tables.BILLING_TRANSACTION: appending(partial(bills.current_bills, by_month=True))}
     return Flow("bills", bills.bill_versions(raw), steps)
 
 

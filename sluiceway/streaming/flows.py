@@ -70,11 +70,18 @@ class Increment:
         return keys if self.is_first else materialize(keys, "keys")
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Write all that this increment adds to a table; if that is upserted, one row per key."""
+        """Write all that this increment adds to a table; if that is upserted, one row per key.
+
+        A table that is filed by month has its rows gathered by month, unless they already carry
+        their `_month`. Those are written from where they lie, as one file per task and month.
+        """
         folder, by_month = self._warehouse.folder(table), [MONTH] if table.month else []
-        rows = table.prepare(rows, bookkeeping=True)
-        if by_month:
-            rows = rows.withColumn(MONTH, table.month_folder()).hint("rebalance", MONTH)
+        if by_month and MONTH in rows.columns:
+            rows = rows.select(*table.stored_columns, MONTH)
+        else:
+            rows = table.prepare(rows, bookkeeping=True)
+            if by_month:
+                rows = rows.withColumn(MONTH, table.month_folder()).hint("rebalance", MONTH)
         if self.is_first and folder.exists():
             # The same place as below, but the increments of an earlier build go too.
             overwrite(rows.withColumn(INCREMENT, F.lit(0)), folder.path, [INCREMENT, *by_month])

@@ -14,6 +14,7 @@ from sluiceway.plans.finance import queries as finance
 from sluiceway.plans.finance import sql as finance_sql
 from sluiceway.settings import FILES_PER_INCREMENT
 from sluiceway.sources.datasets import stream_raw
+from sluiceway.storage.warehouse import MONTH, overwrite
 from sluiceway.streaming.flows import Flow, Increment, compact, run_flows
 from tests import awkward_data
 from tests.comparing import assert_same, rows, run_sql
@@ -77,6 +78,35 @@ def test_a_flow_survives_a_stop_after_each_of_its_writes(warehouse, in_increment
         assert_same(warehouse.read(table).drop("_rejected_at"), run_sql(statement, data_dir))
 
 
+def test_streamed_bills_are_ranked_and_filed_by_month_in_one_shuffle(
+    warehouse, tmp_path, monkeypatch, capsys
+):
+    def explaining(written, path, partition_by=()):
+        if MONTH in partition_by:
+            written.explain()
+        overwrite(written, path, partition_by)
+
+    monkeypatch.setattr("sluiceway.streaming.flows.overwrite", explaining)
+    for zone, time in zip(("East", None), awkward_data.TIMES):
+        bills = [
+            {"account_id": account, "billing_period": month, "amount_billed": amount}
+            | {"service_zone": zone, "_ingest_ts": time, "_source_file": "export"}
+            for account in ("1", "", None)
+            for month in ("2024-01", "2024-13", "", None)
+            for amount in ("2.5", "2.5", None)
+        ]
+        data_dir = awkward_data.add_part(tmp_path / "data", {"billing_raw": bills})
+        raw = stream_raw(warehouse.spark, data_dir, tables.BILLING_RAW)
+        run_flows(warehouse, [flows.with_summary(flows.bill_flow(raw))])
+        summary = warehouse.read(tables.FCT_CONSUMPTION_BILLING)
+        assert_same(summary, run_sql(sql.STREAM_CONSUMPTION_SUMMARY, data_dir))
+        plan = capsys.readouterr().out
+        assert plan.count("Exchange") == 1 and "partial_max" in plan
+
+    filed = warehouse.versions(tables.BILLING_TRANSACTION).select(MONTH, "billing_period")
+    assert rows(filed.distinct()) == [("2024-01", "2024-01"), ("other", ""), ("other", "2024-13")]
+
+
 def test_a_first_increment_that_is_replayed_counts_once(warehouse, awkward_dir):
     def cut_off(_increment, _table):
         raise OSError("cut off")
