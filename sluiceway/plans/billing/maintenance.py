Stop repeating passes over raw rows in billing_file_reload_job

Symptom: billing_file_reload_job read 27.0 million rows to reload a few files of a table with 1.2 million.
Evidence: Without stored tables it built all six only to note the earlier bills, then built them again; it also shuffled the whole raw table to pick out the resent paths, and scanned it again to learn which increments hold them.
Fix: With no stored bills the earlier ones are only ranked, so each table is written once; resent files are located through the ledger and a path list of measured size, which is broadcast only while small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1849 -> 1438 s, shuffle 5.95 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.62 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 8312 -> 5572 s, shuffle 37.04 -> 22.32 GB, spill 5.13 -> 4.67 GB, read 24.15 -> 18.51 GB, longest task 40 -> 38 s, peak JVM execution memory of a task 1141 -> 1074 MB; with hot keys, at 1 GB of input CPU 1630 -> 1419 s, shuffle 5.60 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.53 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from sluiceway.operators.differences import paired
 from sluiceway.operators.joins import join_by, union_all
+from sluiceway.operators.quality import accepted
 from sluiceway.operators.totals import summarize
-from sluiceway.plans.billing.bills import BILL_KEY, BILL_ORDER
+from sluiceway.plans.billing.bills import BILL_KEY, BILL_ORDER, bill_candidates, label_bills
 from sluiceway.plans.billing.jobs import billing_flows, refresh_billing
 from sluiceway.plans.billing.tables import (
     BILLING_FEED,
@@ -39,13 +40,20 @@ def reload_files(warehouse: Warehouse, inbox: Inbox, run_id: str) -> DataFrame:
     if some file's records really differ. Returns each bill's `change_kind`, with its amount and
     file before and after.
     """
+    raw = RawTable(warehouse, BILLING_RAW)
 
     def bills() -> DataFrame:
         refresh_billing(warehouse)
         return warehouse.read(BILLING_TRANSACTION, bookkeeping=True).select(*BILL_KEY, *BILL_ORDER)
 
-    RawTable(warehouse, BILLING_RAW).settle()
-    before = warehouse.remember(f"reloads/{run_id}", bills)
+    def earlier_bills() -> DataFrame:
+        if warehouse.increments(BILLING_TRANSACTION):
+            return bills()
+        # Tables that do not exist yet are built only once, from the corrected rows.
+        return accepted(label_bills(bill_candidates(raw.read())))
+
+    raw.settle()
+    before = warehouse.remember(f"reloads/{run_id}", earlier_bills)
     land_again(warehouse, inbox, BILLING_FEED, run_id)
     return paired(before, bills(), BILL_KEY).selectExpr(
         *BILL_KEY,

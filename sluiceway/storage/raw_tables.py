@@ -134,13 +134,18 @@ class RawTable:
         self._commit(widen(self.schema(), schema))
 
     def revise(
-        self, affected: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]
+        self,
+        affected: Callable[[DataFrame], DataFrame],
+        change: Callable[[DataFrame], DataFrame],
+        by_file: bool = False,
     ) -> None:
         """Correct or erase landed rows, which is the one exception to only appending.
 
         The increments in which `affected` finds rows give way to a new one, with what `change`
         makes of all their rows. The history is treated alike, but is only no longer read: it is
         never written to. After a stop, `settle` finishes or undoes the revision.
+
+        With `by_file`, `affected` needs only `_source_file`, and searches the ledger instead.
         """
         parts = self.parts()
         schema = self.common_schema(parts)
@@ -151,7 +156,8 @@ class RawTable:
         ]
         frames = [conform(part.read(), schema) for part in singles]
         nothing = conform(self._spark.range(0), schema)
-        labelled = (frame.withColumn(INCREMENT, F.lit(at)) for at, frame in enumerate(frames))
+        searched = map(self._listed_files, singles) if by_file else frames
+        labelled = (frame.withColumn(INCREMENT, F.lit(at)) for at, frame in enumerate(searched))
         found = affected(union_all([nothing.withColumn(INCREMENT, F.lit(0)), *labelled]))
         touched = [at for (at,) in found.select(INCREMENT).distinct().collect()]
 
@@ -167,6 +173,8 @@ class RawTable:
 
     def replace_files(self, paths: DataFrame, rows: DataFrame, run_id: str) -> None:
         """Make `rows` the only ones from the given `_source_file`s, if they are not already."""
+        # Unless measured, paths count as large as their files, and the join shuffles every row.
+        paths = materialize(paths, "paths")
         stored = self.read().join(paths, "_source_file", "left_semi").drop(RUN_ID)
         both = union_all([stored.withColumn(RUN_ID, F.lit(-1)), rows.withColumn(RUN_ID, F.lit(1))])
         content = [quote_name(name) for name in both.columns if name != RUN_ID]
@@ -178,6 +186,7 @@ class RawTable:
         self.revise(
             lambda old: old.join(changed, "_source_file", "left_semi"),
             lambda old: union_all([old.join(changed, "_source_file", "left_anti"), new]),
+            by_file=True,
         )
 
     def settle(self) -> None:
@@ -221,6 +230,11 @@ class RawTable:
         paths = [self._ledger(part) for part in parts]
         return self._spark.read.schema(_LEDGER).parquet(*paths) if paths else None
 
+    def _listed_files(self, single: Part) -> DataFrame:
+        """What the ledger has for one increment, or for the history."""
+        part = str(single.increments[0]) if single.increments else self._list_history(single.folder)
+        return self._spark.read.schema(_LEDGER).parquet(self._ledger(part))
+
     def _list_history(self, history: Folder) -> str:
         """The part of the ledger that names the history's files, written on first use."""
         part = f"history-{uuid.uuid5(uuid.NAMESPACE_URL, history.uri())}"

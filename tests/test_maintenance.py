@@ -9,12 +9,14 @@ import pytest
 
 from sluiceway.cli import main
 from sluiceway.plans.billing import sql
-from sluiceway.plans.billing.jobs import run_billing
+from sluiceway.plans.billing.jobs import refresh_billing, run_billing
 from sluiceway.plans.billing.maintenance import erase_inactive, reload_files
-from sluiceway.plans.billing.tables import BILLING_RAW, BILLING_TABLES, PII_CUSTOMER
+from sluiceway.plans.billing.tables import BILLING_FEED, BILLING_RAW, BILLING_TABLES, PII_CUSTOMER
 from sluiceway.plans.landing.deliveries import delivery_inbox
 from sluiceway.storage.files import Journal
 from sluiceway.storage.raw_tables import RawTable
+from sluiceway.streaming.flows import Increment
+from sluiceway.streaming.landing import land, land_again
 from tests import awkward_data
 from tests.comparing import assert_same, rows, run_sql
 
@@ -104,6 +106,49 @@ def test_after_a_reload_every_table_is_true_to_the_corrected_rows(warehouse, awk
     assert [warehouse.read(table).inputFiles() for table in BILLING_TABLES] == files
 
 
+@pytest.mark.parametrize("is_built", [False, True], ids=["no tables yet", "tables published"])
+def test_a_reload_writes_each_table_once(warehouse, tmp_path, monkeypatch, is_built):
+    def noting(increment, table, added):
+        written.append(table.name)
+        append(increment, table, added)
+
+    history = [
+        {"account_id": account, "billing_period": month, "amount_billed": amount}
+        | {"_source_file": f"land_billing/{name}", "_ingest_ts": OLD}
+        for name in ("kept", "resent", "withdrawn")
+        for account in (name, "shared", "", None)
+        for month in ("2024-01", "", None)
+        for amount in ("1", "1", None)
+    ]
+    text = "account_id,billing_period,amount_billed\nresent,2024-01,2\nnew,2024-02,\n,2024-01,3"
+    files = [_file("resent", NEW, text), _file("withdrawn", NEW, "")]
+    data_dir = awkward_data.write(tmp_path / "in", {"billing_raw": history, "billing_files": files})
+    warehouse, written, append = replace(warehouse, history=data_dir), [], Increment.append
+    if is_built:
+        refresh_billing(warehouse)
+    monkeypatch.setattr(Increment, "append", noting)
+    report = reload_files(warehouse, delivery_inbox(data_dir), "1")
+    assert_same(report, run_sql(sql.BILLING_FILE_RELOAD_JOB, data_dir))
+    assert sorted(written) == sorted(table.name for table in BILLING_TABLES)
+
+
+def test_a_reload_rewrites_only_the_increments_that_hold_the_file(warehouse, tmp_path):
+    def inbox(folder, name, account):
+        files = {"billing_files": [_file(name, NEW, f"account_id\n{account}")]}
+        return delivery_inbox(awkward_data.add_part(tmp_path / folder, files))
+
+    history = {"billing_raw": [{"account_id": "0", "_source_file": "earlier", "_ingest_ts": OLD}]}
+    warehouse = replace(warehouse, history=awkward_data.write(tmp_path / "in", history))
+    raw = RawTable(warehouse, BILLING_RAW)
+    land(warehouse, inbox("routine", "kept", "1"), [BILLING_FEED])
+    untouched = set(raw.read().inputFiles())
+    land(warehouse, inbox("routine", "resent", "2"), [BILLING_FEED])
+    for account in ("3", "4"):
+        land_again(warehouse, inbox(account, "resent", account), BILLING_FEED, account)
+        assert rows(raw.read().select("account_id")) == [("0",), ("1",), (account,)]
+        assert untouched <= set(raw.read().inputFiles())
+
+
 def test_the_commands_reload_compact_and_erase_from_real_folders(warehouse, tmp_path):
     def run(*args, **files):
         for name, record in files.items():
