@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sluiceway.operators.joins import union_all
@@ -57,17 +57,30 @@ def differences(
     )
 
 
-def without_equal_parts(old: DataFrame, new: DataFrame, part: str) -> tuple[DataFrame, DataFrame]:
-    """Both sides without the parts in which they hold the same rows, each as often.
+def part_checksums(rows: DataFrame, part: str) -> list[Row]:
+    """Each value of `part`, with its number of `rows` and a 128-bit checksum of them.
 
     `part` names a column of few values, such as a month. Every row is read, but a task sends on
-    only a count and a 128-bit checksum per part. Rows whose part is null are always kept.
+    only a count and a checksum per part.
     """
     # A hash passes over nulls, so where they stand is hashed too.
-    content = [term for name in old.columns for term in (F.isnull(name), F.col(name))]
+    content = [term for name in rows.columns for term in (F.isnull(name), F.col(name))]
     hashes = {f"sum_{seed}": F.xxhash64(F.lit(seed), *content) for seed in (1, 2)}
     sums = {name: F.sum(value.cast("decimal(20)")) for name, value in hashes.items()}
-    one, other = (summarize(side, [part], rows=F.count("*"), **sums) for side in (old, new))
-    equal = [row[0] for row in set(one.collect()) & set(other.collect())]
+    return summarize(rows, [part], rows=F.count("*"), **sums).collect()
+
+
+def without_equal_parts(
+    old: DataFrame, new: DataFrame, part: str, old_sums: Sequence[Row] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides without the parts in which they hold the same rows, each as often.
+
+    Parts are compared by their `part_checksums`; give `old_sums` if those of `old` are at hand. A
+    part that `old` lacks has no equal, so is not read. Rows whose part is null are always kept.
+    """
+    if old_sums is None:
+        old_sums = part_checksums(old, part)
+    shared = new.select(*old.columns).where(F.col(part).isin([row[0] for row in old_sums]))
+    equal = [row[0] for row in set(old_sums) & set(part_checksums(shared, part))]
     differs = ~F.col(part).isin(equal).eqNullSafe(True)
     return old.where(differs), new.where(differs)

@@ -1,6 +1,8 @@
 """Starting a trial environment from the live one, and comparing them before changes go live."""
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +12,12 @@ from sluiceway.operators.differences import (
     CHANGED,
     REMOVED,
     differences,
+    part_checksums,
     without_equal_parts,
 )
 from sluiceway.operators.joins import union_all
 from sluiceway.operators.quality import REJECTED_AT
+from sluiceway.operators.shaping import text_table
 from sluiceway.operators.totals import summarize
 from sluiceway.plans.billing.jobs import billing_flows
 from sluiceway.plans.billing.tables import PERSONAL_COLUMNS
@@ -30,6 +34,15 @@ from sluiceway.streaming.flows import take_over
 _SUM_TOLERANCE = 1e-9
 
 
+class _Sides(NamedTuple):
+    """The rows of a table that are left to pair, and its size in `live` if that is known."""
+
+    table: Table
+    old: DataFrame
+    new: DataFrame
+    live_rows: int | None = None
+
+
 def start_trial(live: Warehouse, trial: Warehouse) -> None:
     """Give a new trial its own copy of the tables that `live` has just built from their history.
 
@@ -49,16 +62,16 @@ def compare_environments(live: Warehouse, trial: Warehouse) -> DataFrame:
     is written.
     """
     with ThreadPoolExecutor() as threads:
-        found = union_all(threads.map(lambda t: _differences(live, trial, t), PUBLISHED_TABLES))
+        compared = list(threads.map(lambda t: _rows_to_pair(live, trial, t), PUBLISHED_TABLES))
+        found = union_all(threads.map(_differences, compared))
     stored = trial.replace(ENVIRONMENT_DIFFERENCE, found)
     publish(trial, [ENVIRONMENT_DIFFERENCE])
 
-    sizes = inventory(live, PUBLISHED_TABLES).select("table_name", "row_count")
     counts = {
         f"{kind}_rows": F.sum(F.when(F.col("change_kind") == kind, F.col("copies")).otherwise(0))
         for kind in (ADDED, REMOVED, CHANGED)
     }
-    facts = union_all([sizes, stored])
+    facts = union_all([_sizes(live, compared), stored])
     totals = summarize(facts, ["table_name"], rows=F.sum("row_count"), **counts)
     return totals.selectExpr(
         "table_name",
@@ -69,8 +82,18 @@ def compare_environments(live: Warehouse, trial: Warehouse) -> DataFrame:
     )
 
 
-def _differences(live: Warehouse, trial: Warehouse, table: Table) -> DataFrame:
-    old, new = (rows.select(*table.data_columns) for rows in _rows_to_pair(live, trial, table))
+def _sizes(live: Warehouse, compared: Sequence[_Sides]) -> DataFrame:
+    """Each table's `row_count` in `live`. Only those that have not been counted yet are read."""
+    counted = [(s.table.name, str(s.live_rows)) for s in compared if s.live_rows is not None]
+    known = text_table(live.spark, counted, ["table_name", "row_count"])
+    others = inventory(live, [sides.table for sides in compared if sides.live_rows is None])
+    size = F.col("row_count").cast("bigint")
+    return union_all(sizes.select("table_name", size) for sizes in (known, others))
+
+
+def _differences(sides: _Sides) -> DataFrame:
+    table = sides.table
+    old, new = (rows.select(*table.data_columns) for rows in (sides.old, sides.new))
     found = differences(old, new, table.key, _SUM_TOLERANCE if table.layer == GOLD else 0)
     shown = {f"{side}_row": F.col(side).dropFields(*PERSONAL_COLUMNS) for side in ("old", "new")}
     return found.select(
@@ -81,19 +104,23 @@ def _differences(live: Warehouse, trial: Warehouse, table: Table) -> DataFrame:
     )
 
 
-def _rows_to_pair(live: Warehouse, trial: Warehouse, table: Table) -> list[DataFrame]:
+def _rows_to_pair(live: Warehouse, trial: Warehouse, table: Table) -> _Sides:
     """Each side's current rows, except those of folders with the same content on both sides.
 
     Without a key, equal increments cancel out. With one, only a month holds all versions of a key.
     """
     if table.key and not table.month:
-        return [side.read(table) for side in (live, trial)]
+        return _Sides(table, live.read(table), trial.read(table))
     part = MONTH if table.month else INCREMENT
     old, new = (
         side.versions(table).select(part, *table.stored_columns).drop(REJECTED_AT)
         for side in (live, trial)
     )
-    return [
-        table.current(versions) if len(side.increments(table)) > 1 else versions
-        for side, versions in zip((live, trial), without_equal_parts(old, new, part), strict=True)
-    ]
+    old_sums = part_checksums(old, part)
+    old, new = without_equal_parts(old, new, part, old_sums)
+    if len(trial.increments(table)) > 1:
+        new = table.current(new)
+    if table.order and len(live.increments(table)) > 1:
+        # The checksums cover outdated versions too, so their counts are not the table's size.
+        return _Sides(table, table.current(old), new)
+    return _Sides(table, old, new, live_rows=sum(folder.rows for folder in old_sums))

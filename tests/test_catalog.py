@@ -6,13 +6,17 @@ from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from sluiceway.cli import main
 from sluiceway.operators.differences import differences, without_equal_parts
 from sluiceway.plans.billing import bills
 from sluiceway.plans.billing.jobs import refresh_billing, run_billing
 from sluiceway.plans.billing.tables import BILLING_FEED, BILLING_TABLES, BILLING_TRANSACTION
 from sluiceway.plans.company import environments, queries
+from sluiceway.plans.company.rebuild import inventory, rebuild_all
 from sluiceway.plans.company.tables import ENVIRONMENT_DIFFERENCE, PUBLISHED_TABLES
+from sluiceway.plans.finance.jobs import publish_spend
 from sluiceway.plans.landing.deliveries import delivery_inbox
 from sluiceway.storage.warehouse import Warehouse
 from sluiceway.streaming.landing import land
@@ -132,6 +136,34 @@ def test_a_trial_ranks_and_pairs_only_what_the_waiting_files_touch(spark, tmp_pa
     assert (ranked, paired[BILLING_TRANSACTION.key]) == ([150, 3], (50, 51))
 
 
+def test_a_comparison_counts_no_table_twice_and_no_outdated_bill(warehouse, tmp_path, monkeypatch):
+    def count(side, tables):
+        counted.append({table.name for table in tables})
+        return inventory(side, tables)
+
+    history = [
+        {"account_id": account, "billing_period": month, "_source_file": "earlier"}
+        | {"_ingest_ts": awkward_data.TIMES[0]}
+        for account in ("1", "1", "", None)
+        for month in ("2024-01", "", None)
+    ]
+    files = _files(billing="account_id,billing_period,service_zone\n1,2024-01,South\n2,2024-02,")
+    data_dir = awkward_data.write(tmp_path / "in", {"billing_raw": history} | files)
+    prod, dev = (replace(warehouse, environment=name, history=data_dir) for name in ("prod", "dev"))
+    rebuild_all(prod)
+    environments.start_trial(prod, dev)
+    run_billing(dev, delivery_inbox(data_dir))
+    publish_spend(dev)
+
+    counted, columns = [], ("table_name", "prod_rows", "dev_rows")
+    sizes = sorted((t.name, prod.read(t).count(), dev.read(t).count()) for t in PUBLISHED_TABLES)
+    monkeypatch.setattr(environments, "inventory", count)
+    for sides in ((prod, dev), (dev, prod)):
+        assert rows(environments.compare_environments(*sides).select(*columns)) == sizes
+    keyed = {table.name for table in PUBLISHED_TABLES if table.key}
+    assert counted == [keyed - {"billing_transaction"}, keyed]
+
+
 def test_a_trial_copies_only_finished_tables_of_the_same_raw_rows(warehouse, tmp_path):
     def files_of_live():
         return {file: file.stat().st_mtime_ns for file in Path(live.home.path).rglob("*")}
@@ -169,6 +201,14 @@ def test_only_parts_with_the_same_rows_as_often_are_left_out(spark):
     assert left == [in_order([alike[-1], *side]) for side in (old, new)]
 
 
+def test_a_part_that_only_the_new_side_has_gets_no_checksum(spark):
+    old = spark.range(1).select(F.col("id").alias("part"), F.lit("a").alias("value"))
+    value = F.when(F.col("id") == 0, "a").otherwise(F.raise_error("read in vain"))
+    new = spark.range(2).select(F.col("id").alias("part"), value.alias("value"))
+    left = [rows(side.select("part")) for side in without_equal_parts(old, new, "part")]
+    assert left == [[], [(1,)]]
+
+
 def test_rows_pair_by_key_within_a_tolerance_or_one_to_one(spark):
     def compare(old, new, *key):
         sides = (frame(spark, side, "id int, value double") for side in (old, new))
